@@ -51,7 +51,8 @@ def keyed_value(variant: ColumnOrName, key: str, type_name: str) -> Column:
     """
     in_list = F.try_variant_get(variant, "$", f"array<struct<`{key}`:variant>>")[key]
     in_object = F.try_variant_get(variant, f"$['{key}']", "variant")
-    return F.try_variant_get(F.coalesce(in_object, F.get(F.array_compact(in_list), 0)), "$", type_name)
+    found = F.coalesce(in_object, F.get(F.array_compact(in_list), 0))
+    return F.try_variant_get(found, "$", type_name)
 
 
 def _once(value: Column, body: Callable[[Column], Column]) -> Column:

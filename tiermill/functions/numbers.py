@@ -15,15 +15,18 @@ from pyspark.sql import functions as F
 from tiermill.functions import ColumnOrName, as_column
 
 # A product or quotient of short decimals that is exactly a half can come out a few units in the
-# last place too low (1.005 * 100 is 100.49999999999999). Stretching it by this factor carries every
-# such half past the midpoint, and moves no other value of up to 14 digits across one.
-_PAST_THE_HALF = 1 + 2.0**-49
+# last place too low (1.005 * 100 is 100.49999999999999). A nudge of this share of the value carries
+# every such half past the midpoint, and moves no other value of up to 14 digits across one.
+_NUDGE_SHARE = 2.0**-49
+# The limit keeps the nudge from changing a huge value that needs no rounding.
+_NUDGE_LIMIT = 0.125
 
 
 def rounded(value: ColumnOrName, decimals: int = 0) -> Column:
     """Round the decimal that a double stands for, halves away from zero; never gives -0.0."""
-    scale = 10**decimals
-    return F.rint(as_column(value) * (scale * _PAST_THE_HALF)) / scale + 0.0
+    units = as_column(value) * 10.0**decimals
+    nudge = F.least(F.greatest(units * _NUDGE_SHARE, F.lit(-_NUDGE_LIMIT)), F.lit(_NUDGE_LIMIT))
+    return F.rint(units + nudge) / 10**decimals + 0.0
 
 
 def whole_units(value: ColumnOrName, decimals: int = 2) -> Column:

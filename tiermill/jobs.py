@@ -11,8 +11,18 @@ from tiermill.plans.property_sales import quality as property_quality
 from tiermill.plans.ratings import exports, recommendations
 from tiermill.plans.ratings import layers as rating_layers
 from tiermill.plans.ratings import reports as rating_reports
-from tiermill.plans.stations import status
-from tiermill.plans.taxi import files, rides, sequences, sql_reports, streams, tips, trends, zones
+from tiermill.plans.stations import status, usage
+from tiermill.plans.taxi import (
+    files,
+    payments,
+    rides,
+    sequences,
+    sql_reports,
+    streams,
+    tips,
+    trends,
+    zones,
+)
 from tiermill.plans.taxi import layers as trip_layers
 from tiermill.plans.taxi import quality as trip_quality
 from tiermill.plans.text import words
@@ -33,6 +43,7 @@ JOBS = {
         trip_quality.trip_quartile_summary,
         trip_quality.trip_rule_set_report,
         trip_quality.trip_rejects,
+        trip_quality.trip_delivery_audit,
         trip_quality.trip_dedupe_and_fill,
         trip_quality.trip_sample,
         trip_quality.fare_anomalies,
@@ -41,6 +52,8 @@ JOBS = {
         rides.cleaned_trip_metrics,
         rides.passenger_histogram,
         rides.longest_trip,
+        payments.payment_type_summary,
+        payments.refund_reconciliation,
         zones.zone_revenue_top10,
         zones.best_tipping_zones,
         zones.zone_activity_report,
@@ -50,6 +63,7 @@ JOBS = {
         zones.zone_coverage,
         zones.zone_distinct_counts,
         zones.top_routes,
+        zones.borough_flows,
         zones.trips_with_zone_names,
         sequences.top_trips_per_zone,
         sequences.top_trips_zone_share,
@@ -59,6 +73,7 @@ JOBS = {
         trends.daily_revenue_moving_average,
         trends.daily_revenue_trend,
         trends.zone_calendar_moving_average,
+        trends.borough_year_over_year,
         trends.revenue_by_hour,
         trends.duration_by_weekday,
         sql_reports.sql_card_trips,
@@ -81,6 +96,7 @@ JOBS = {
         prices.property_price_by_kind,
         prices.department_price_trend,
         prices.commune_price_by_year,
+        prices.department_market_by_year,
         accident_layers.accident_layers_end_to_end,
         accident_ingest.accident_csv_ingest,
         accident_ingest.persons_database_read,
@@ -93,11 +109,13 @@ JOBS = {
         accident_reports.accidents_by_hour_weekday,
         accident_reports.accidents_yearly_trend,
         accident_reports.department_accident_ranking,
+        accident_reports.accident_grid_map,
         accident_reports.road_user_profiles,
         rating_layers.rating_layers_end_to_end,
         rating_reports.top_rated_movies,
         rating_reports.genre_ranking,
         rating_reports.genre_popularity,
+        rating_reports.release_year_ratings,
         rating_reports.user_rating_stats,
         exports.ratings_orc_roundtrip,
         exports.ratings_codec_comparison,
@@ -107,6 +125,8 @@ JOBS = {
         status.station_bike_types,
         status.station_availability,
         status.stream_station_status,
+        usage.station_hourly_profile,
+        usage.station_turnover,
         words.document_tokens,
         words.word_count_top5,
         words.word_counts_to_text,

@@ -69,11 +69,11 @@ class Factors:
             tiled = df.withColumn("tile", tile).repartitionById(math.prod(bands.values()), "tile")
             return tiled.groupBy("tile")
 
-        seen_lists = seen.groupBy("user", own_band("item")).agg(F.collect_list("item").alias("seen"))
+        known = seen.groupBy("user", own_band("item")).agg(F.collect_list("item").alias("seen"))
         users = self.users.select("*", own_band("user"), every_band("item"))
         items = self.items.select("*", own_band("item"), every_band("user"))
         candidates = (
-            by_tile(users.join(seen_lists, ["user", "item_band"], "left"))
+            by_tile(users.join(known, ["user", "item_band"], "left"))
             .cogroup(by_tile(items))
             .applyInArrow(_tile_scorer(k), "user bigint, item bigint, score double")
         )

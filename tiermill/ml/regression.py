@@ -11,20 +11,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiermill.functions import ColumnOrName, as_column
+from tiermill.operators.layout import cached
 
 
 def fit_linear(train: DataFrame, features: Sequence[str], label: str) -> PipelineModel | None:
     """Fit unregularised least squares with an intercept; None if there are no rows.
 
-    Tasks add up the normal equations in one pass, so only a matrix of features by features leaves
-    them. The result is an ordinary pipeline model that can be saved and loaded.
+    Rows with equal features enter as one weighted row with their mean label, which gives the same
+    fit from far fewer vectors. The result is an ordinary pipeline model that can be saved.
     """
-    if train.isEmpty():
-        return None
+    weighted = train.groupBy(*features).agg(F.avg(label).alias(label), F.count("*").alias("_rows"))
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     # The iteration settings matter only for dependent features, where MLlib cannot solve directly.
-    regression = LinearRegression(labelCol=label, solver="normal", maxIter=1000, tol=1e-14)
-    return Pipeline(stages=[assembler, regression]).fit(train.select(*features, label))
+    regression = LinearRegression(
+        labelCol=label, weightCol="_rows", solver="normal", maxIter=1000, tol=1e-14
+    )
+    with cached(weighted) as examples:
+        return Pipeline(stages=[assembler, regression]).fit(examples) if examples.count() else None
 
 
 def coefficients(model: PipelineModel) -> dict[str, float]:

@@ -12,7 +12,7 @@ from tiermill.functions import ColumnOrName
 from tiermill.functions.numbers import percent
 from tiermill.functions.parsing import blank_to_null, read_as
 from tiermill.functions.predicates import all_of, any_of, not_passed
-from tiermill.operators.counting import RowCounter
+from tiermill.operators.counting import Counted
 from tiermill.operators.profiling import labelled_totals
 
 
@@ -30,17 +30,18 @@ class Step:
 
 def with_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Select text columns in their declared types; empty and unreadable fields become null."""
-    return df.select(*(read_as(name, kind).alias(name) for name, kind in types.items()))
+    typed = F.struct(*(read_as(name, kind).alias(name) for name, kind in types.items()))
+    # Below a plain projection, a later filter would parse a field again each time it names it.
+    return df.select(F.inline(F.array(typed)))
 
 
-def run_steps(df: DataFrame, steps: Sequence[Step]) -> tuple[DataFrame, dict[str, RowCounter]]:
-    """Clean ``df``, with a counter on the ``raw`` rows and one after each step."""
-    counters = {"raw": RowCounter()}
-    df = counters["raw"].watch(df)
+def run_steps(df: DataFrame, steps: Sequence[Step]) -> tuple[DataFrame, dict[str, Counted]]:
+    """Clean ``df``, counting the ``raw`` rows and those left after each step on the way."""
+    latest = Counted(df)
+    counts = {"raw": latest}
     for step in steps:
-        counters[step.name] = RowCounter()
-        df = counters[step.name].watch(step.apply(df))
-    return df, counters
+        latest = counts[step.name] = Counted(step.apply(latest.table))
+    return latest.table, counts
 
 
 def cleaning_funnel(df: DataFrame, steps: Sequence[Step]) -> DataFrame:

@@ -26,14 +26,11 @@ def require_same_rows(old: DataFrame, new: DataFrame, label: str) -> None:
     shuffled. Only the others are compared row by row.
     """
     row_hash = F.xxhash64(*old.columns, *(F.isnull(name) for name in old.columns))
-    checksums = (
-        _side_by_side(old, new)
-        .groupBy("_is_old")
-        .agg(F.count("*"), F.sum(row_hash.cast("decimal(28,0)")))
-        .drop("_is_old")
-        .collect()
-    )
-    if len(checksums) != 1 and len(set(checksums)) <= 1:
+    sign = F.when(F.col("_is_old"), 1).otherwise(-1)
+    # Summing the hash in 16-bit pieces cannot overflow.
+    pieces = [F.shiftright(row_hash, bits).bitwiseAND(0xFFFF) for bits in range(0, 64, 16)]
+    balances = [F.sum(sign * term) for term in (F.lit(1), *pieces)]
+    if not any(_side_by_side(old, new).agg(*balances).first()):
         return
     examples = bag_difference(old, new).take(5)
     if examples:

@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
-class RowCounter:
-    """Counts the rows that pass one point of a plan during its first action.
+class Counted:
+    """A ``table`` whose rows are counted as they pass, during the first action that uses it.
 
     Directly before a write the count is exact. Before a shuffle it suits progress reports only,
     because rows that are recomputed after the loss of an executor count again.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, df: DataFrame) -> None:
+        self._plain = df
         self._observation = Observation()
+        self.table = df.observe(self._observation, F.count("*").alias("rows"))
 
-    def watch(self, df: DataFrame) -> DataFrame:
-        """Return ``df`` with the counter attached."""
-        return df.observe(self._observation, F.count("*").alias("rows"))
-
-    @property
+    @cached_property
     def rows(self) -> int:
-        """The count. Waits until an action on the watched table has finished."""
-        return self._observation.get["rows"]
+        """The count. Waits until an action on ``table`` has finished."""
+        try:
+            return self._observation.get["rows"]
+        except (Py4JJavaError, KeyError):
+            # Adaptive execution discards a part of the plan that turns out empty, with its counts.
+            return self._plain.count()

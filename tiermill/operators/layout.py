@@ -44,11 +44,11 @@ def in_total_order(
     """Yield the table sorted across its partitions, with each row's ``position`` from 1.
 
     Written inside the block, its files hold the rows in that order when taken by name. The rows are
-    shuffled once: a position is the row's offset in its partition plus the size of all earlier ones.
+    shuffled once: a position is the row's offset in its partition plus all earlier rows.
     """
     with cached(sorted_slices(df, order), StorageLevel.DISK_ONLY) as rows:
-        through = F.sum("count").over(Window.orderBy(SLICE))
-        starts = rows.groupBy(SLICE).count().select(SLICE, (through - F.col("count")).alias("_start"))
+        earlier = F.sum("count").over(Window.orderBy(SLICE)) - F.col("count")
+        starts = rows.groupBy(SLICE).count().select(SLICE, earlier.alias("_start"))
         # ``starts`` has one row per partition.
         yield rows.join(F.broadcast(starts), SLICE, "left").select(
             (F.col("_start") + F.col(OFFSET) + 1).alias(position), *df.columns

@@ -96,12 +96,13 @@ def next_value(value: ColumnOrName, steps: int = 1) -> Scan:
 def sorted_slices(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Sort a table into partitions of similar size and add each row's ``SLICE`` and ``OFFSET``.
 
-    Equal rows are told apart by the partition they come from, so a huge run of them is cut too.
+    Equal rows are told apart by the partition they come from, so a huge run of them is cut too. The
+    number of slices is fixed, as adaptive execution would merge such well-compressing slices again.
     Spark samples the cuts anew for every action: persist or write the result before using it twice.
     """
     return (
         df.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
+        .repartitionByRange(shuffle_width(df.sparkSession), *order, "_origin")
         .sortWithinPartitions(*order)
         .drop("_origin")
         .withColumn(SLICE, F.spark_partition_id())

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiermill.functions.numbers import percent
+from tiermill.operators.ordered import exact_quantiles
 from tiermill.operators.ranking import top_k
 
 
@@ -46,24 +47,18 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return labelled_totals(df, "column_name", report)
 
 
-def quartile_summary(df: DataFrame, columns: Sequence[str], accuracy: int = 4000) -> DataFrame:
-    """One row per numeric column: count, exact extremes and approximate quartiles.
+def quartile_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per numeric column: count, extremes and quartiles, which are observed values.
 
-    Each quartile is an observed value, at most ``count / accuracy`` positions from the true one.
+    They come from a count per distinct value. For amounts, which repeat a lot, that is exact and
+    cheaper than quantile sketches, which a single task would have to merge.
     """
-    report = {}
-    for name in columns:
-        value = F.col(name).cast("double")
-        quartiles = F.percentile_approx(value, [0.25, 0.5, 0.75], accuracy)
-        report[name] = {
-            "value_count": F.count(value),
-            "min_value": F.min(value),
-            "q25": quartiles[0],
-            "q50": quartiles[1],
-            "q75": quartiles[2],
-            "max_value": F.max(value),
-        }
-    return labelled_totals(df, "column_name", report)
+    doubles = df.select(*(F.col(name).cast("double") for name in columns))
+    values = doubles.unpivot([], list(columns), "column_name", "value")
+    fractions = {"min_value": 0, "q25": 0.25, "q50": 0.5, "q75": 0.75, "max_value": 1}
+    summary = exact_quantiles(values, ["column_name"], "value", **fractions)
+    names = df.sparkSession.range(1).select(F.explode(F.lit(list(columns))).alias("column_name"))
+    return names.join(summary, "column_name", "left").fillna(0, ["value_count"])
 
 
 def key_skew(df: DataFrame, key: str, top: int = 10) -> DataFrame:

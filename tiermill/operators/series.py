@@ -20,6 +20,12 @@ def previous(value: ColumnOrName, period: str, keys: Sequence[str] = ()) -> Colu
     return F.lag(value).over(Window.partitionBy(*keys).orderBy(period))
 
 
+def year_before(value: ColumnOrName, month: str, keys: Sequence[str] = ()) -> Column:
+    """The value in the same month of the previous year; null if that month has no row."""
+    months = Window.partitionBy(*keys).orderBy(F.year(month) * 12 + F.month(month))
+    return F.first(value).over(months.rangeBetween(-12, -12))
+
+
 def last_rows(rows: int, period: str, keys: Sequence[str] = ()) -> WindowSpec:
     """The frame of this row and those before it, ``rows`` in all. It reaches across gaps."""
     return Window.partitionBy(*keys).orderBy(period).rowsBetween(1 - rows, 0)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiermill.functions.numbers import band, percent
-from tiermill.functions.parsing import minute_of_day
+from tiermill.functions.parsing import decimal_comma, minute_of_day
 from tiermill.operators.series import previous, rank_by, share_of_group
 from tiermill.plans.accidents.data import (
     ACCIDENT,
@@ -32,6 +32,23 @@ def persons_by_severity(accidents: DataFrame, persons: DataFrame, condition: str
     return matched.groupBy(condition, "grav").agg(F.sum("count").alias("persons"))
 
 
+def toll_by(accidents: DataFrame, persons: DataFrame, *keys: str) -> DataFrame:
+    """Count distinct accidents, their ``persons`` and the ``killed``, by accident columns."""
+    was_killed = F.col("grav") == SEVERITIES["killed"]
+    people = persons.groupBy(ACCIDENT).agg(
+        F.count("*").alias("persons"), F.count_if(was_killed).alias("killed")
+    )
+    return (
+        accidents.join(people, ACCIDENT, "left")
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("accident_count"),
+            F.zeroifnull(F.sum("persons")).alias("persons"),
+            F.zeroifnull(F.sum("killed")).alias("killed"),
+        )
+    )
+
+
 def severity_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how badly people are hurt in each kind of weather, in numbers and shares."""
     accidents = read_accidents(spark, data_dir, recorded("atm"))
@@ -52,23 +69,8 @@ def accidents_by_hour_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accidents_yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow accidents, people involved and deaths, with the change on the calendar year before."""
-    was_killed = F.col("grav") == SEVERITIES["killed"]
-    people = (
-        read_persons(spark, data_dir, "grav")
-        .groupBy(ACCIDENT)
-        .agg(F.count("*").alias("persons"), F.count_if(was_killed).alias("killed"))
-    )
-    years = (
-        read_accidents(spark, data_dir, "an")
-        .where(F.col("an").isNotNull())
-        .join(people, ACCIDENT, "left")
-        .groupBy("an")
-        .agg(
-            F.count("*").alias("accident_count"),
-            F.zeroifnull(F.sum("persons")).alias("persons"),
-            F.zeroifnull(F.sum("killed")).alias("killed"),
-        )
-    )
+    accidents = read_accidents(spark, data_dir, "an").where(F.col("an").isNotNull())
+    years = toll_by(accidents, read_persons(spark, data_dir, "grav"), "an")
     year_before = F.when(previous("an", "an") + 1 == F.col("an"), previous("accident_count", "an"))
     change = percent(F.col("accident_count") - F.col("previous_count"), "previous_count")
     return years.withColumn("previous_count", year_before).withColumn("change_pct", change)
@@ -87,6 +89,22 @@ def department_accident_ranking(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def accident_grid_map(spark: SparkSession, data_dir: str, cells_per_degree: int = 4) -> DataFrame:
+    """Count accidents, people and deaths per map cell, named by its south-west corner.
+
+    Accidents without a usable position, which includes the placeholder 0, 0, share one row with
+    null corners, so that the map accounts for all of them.
+    """
+    lat, lon = decimal_comma("lat"), decimal_comma("lon")
+    usable = lat.between(-90, 90) & lon.between(-180, 180) & ((lat != 0) | (lon != 0))
+    corners = [
+        F.when(usable, F.floor(degrees * cells_per_degree) / cells_per_degree).alias(name)
+        for name, degrees in (("south", lat), ("west", lon))
+    ]
+    accidents = read_accidents(spark, data_dir, *corners)
+    return toll_by(accidents, read_persons(spark, data_dir, "grav"), "south", "west")
+
+
 def road_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count people by kind of road user, age band and severity, with each severity's share.
 

@@ -107,13 +107,10 @@ def price_per_m2() -> Column:
 
 
 def home_sales(lines: DataFrame) -> DataFrame:
-    """Distinct sales of homes above 9 m², at between 500 and 50,000 euros per m², with that price."""
-    credible = all_of(
-        F.col(KIND).isin(*HOMES),
-        F.col(AREA) > 9,
-        in_range(price_per_m2(), 500, 50_000, closed="neither"),
-    )
-    return sale_values(lines).where(credible).distinct().select("*", price_per_m2())
+    """Distinct sales of homes above 9 m² with their price per m², between 500 and 50,000 euros."""
+    homes = sale_values(lines.where(F.col(KIND).isin(*HOMES)))
+    credible = (F.col(AREA) > 9) & in_range(price_per_m2(), 500, 50_000, closed="neither")
+    return homes.where(credible).distinct().select("*", price_per_m2())
 
 
 def monthly_table_steps() -> list[Step]:

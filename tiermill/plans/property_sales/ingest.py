@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiermill.operators.cleaning import run_steps
-from tiermill.operators.counting import RowCounter
+from tiermill.operators.counting import Counted
 from tiermill.plans.property_sales.data import (
     DEPARTMENT,
     KIND,
@@ -25,21 +25,20 @@ log = logging.getLogger(__name__)
 
 def property_ingest_by_department(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Load the home sales in raw CSV into a table with one folder per department."""
-    read = RowCounter()
-    sales = home_sales(read.watch(read_line_csv(spark, source)))
-    table = overwrite_verified(sales, target, [DEPARTMENT])
-    log.info("%d lines before cleaning, %d sales after", read.rows, table.count())
+    lines = Counted(read_line_csv(spark, source))
+    table = overwrite_verified(home_sales(lines.table), target, [DEPARTMENT])
+    log.info("%d lines before cleaning, %d sales after", lines.rows, table.count())
     return table
 
 
 def property_ingest_by_month(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Load raw CSV without gaps, repeats and outliers into one folder per month of the year."""
-    kept, counters = run_steps(sale_values(read_line_csv(spark, source)), monthly_table_steps())
+    kept, counts = run_steps(sale_values(read_line_csv(spark, source)), monthly_table_steps())
     sales = kept.select("*", price_per_m2(), F.month("date_mutation").alias("mois"))
     table = overwrite_verified(sales, target, ["mois"])
 
-    for step, counter in counters.items():
-        log.info("%s: %d rows", step, counter.rows)
+    for step, counted in counts.items():
+        log.info("%s: %d rows", step, counted.rows)
     log.info("rows per month: %s", dict(table.groupBy("mois").count().collect()))
     for kind, count, mean in table.groupBy(KIND).agg(F.count("*"), F.avg("prix_m2")).collect():
         log.info("%s: %d sales at a mean of %.0f euros per m²", kind, count, mean)

@@ -1,15 +1,24 @@
-"""Prices per square metre of flats and houses, by kind, place and time."""
+"""Property prices and turnover, by kind, place and time."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiermill.functions.numbers import rounded_mean
+from tiermill.functions.numbers import money_sum, rounded_mean
+from tiermill.functions.predicates import positive
 from tiermill.functions.times import month_start
+from tiermill.operators.cleaning import best_row_per_key, with_types
 from tiermill.operators.ordered import exact_quantiles
 from tiermill.operators.series import previous, rank_by
-from tiermill.plans.property_sales.data import DEPARTMENT, KIND, home_sales, read_lines
+from tiermill.plans.property_sales.data import (
+    DEPARTMENT,
+    FIELD_TYPES,
+    KIND,
+    PRICE,
+    home_sales,
+    read_lines,
+)
 
 
 def property_price_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,3 +61,24 @@ def commune_price_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     medians = exact_quantiles(sales, town_year, "prix_m2", slice_width=10_000, median_prix_m2=0.5)
     rank = rank_by("median_prix_m2", [DEPARTMENT, "sale_year"])
     return medians.withColumnRenamed("value_count", "sale_count").withColumn("rank_no", rank)
+
+
+def department_market_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each department's yearly sales of all kinds and add up their prices, each only once.
+
+    Adding up lines would count a block sale hundreds of times. Of a sale's lines with a date, a
+    department and a positive price, the one with the highest price stands for it.
+    """
+    fields = ("id_mutation", PRICE, "date_mutation", DEPARTMENT)
+    lines = with_types(read_lines(spark, data_dir), {name: FIELD_TYPES[name] for name in fields})
+    sales = best_row_per_key(
+        lines.dropna(subset=["date_mutation", DEPARTMENT]).where(positive(PRICE)),
+        ["id_mutation"],
+        [PRICE],
+        line_count=F.count("*"),
+    )
+    return sales.groupBy(DEPARTMENT, F.year("date_mutation").alias("sale_year")).agg(
+        F.count("*").alias("sale_count"),
+        F.sum("line_count").alias("line_count"),
+        money_sum(PRICE).alias("turnover"),
+    )

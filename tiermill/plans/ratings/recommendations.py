@@ -34,7 +34,7 @@ def movie_recommendations(
     iterations: int = 8,
     regularization: float = 0.1,
 ) -> DataFrame:
-    """Recommend to each user the movies with the highest predicted rating that they have not rated."""
+    """Recommend to each user the unrated movies with the highest predicted rating."""
     opinions = current_opinions(read_ratings(spark, data_dir)).drop("rated_at")
     opinions = scratch.materialize(opinions, "opinions")
     model = fit_factors(opinions, rank, iterations, regularization)
@@ -69,6 +69,6 @@ def rating_holdout_predictions(
 
     model = fit_factors(divided.where(~F.col("held_out")), rank, iterations, regularization)
     predicted = scratch.materialize(model.predict(held_out), "predictions")
-    quality = predicted.agg(F.count("*").alias("rows"), *fit_quality("rating", "prediction")).first()
-    log.info("held-out RMSE %s; %d ratings dropped", quality.rmse, held_out.count() - quality.rows)
+    rows, rmse, _ = predicted.agg(F.count("*"), *fit_quality("rating", "prediction")).first()
+    log.info("held-out RMSE %s; %d ratings dropped", rmse, held_out.count() - rows)
     return predicted.withColumnsRenamed(_OUTPUT_NAMES)

@@ -31,15 +31,7 @@ def movie_totals(cast_votes: DataFrame, movies: DataFrame) -> DataFrame:
 
 def genre_totals(totals: DataFrame) -> DataFrame:
     """Votes, rated movies and mean rating per genre; a movie counts in each of its genres."""
-    return (
-        totals.withColumn("genre", F.explode(genre_list()))
-        .groupBy("genre")
-        .agg(
-            F.sum("votes").alias("votes"),
-            F.count("*").alias("movie_count"),
-            (F.sum("stars") / F.sum("votes")).alias("mean_rating"),
-        )
-    )
+    return _rolled_up(totals.withColumn("genre", F.explode(genre_list())), "genre")
 
 
 def best_by_genre(totals: DataFrame, min_votes: int = MIN_VOTES, top: int = 10) -> DataFrame:
@@ -76,6 +68,13 @@ def genre_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return popularity.select("genre", "votes", "movie_count", "user_count", "mean_rating")
 
 
+def release_year_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare old and new movies by votes and mean rating, per year at the end of their title."""
+    year = F.regexp_extract("title", r"\(([0-9]{4})\) *\z", 1).try_cast("int")
+    dated = _read_totals(spark, data_dir).withColumn("release_year", year)
+    return _rolled_up(dated, "release_year")
+
+
 def user_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe how much and how generously each user rates."""
     return (
@@ -96,6 +95,14 @@ def _read_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return movie_totals(votes(read_ratings(spark, data_dir)), read_movies(spark, data_dir))
 
 
+def _rolled_up(totals: DataFrame, key: str) -> DataFrame:
+    return totals.groupBy(key).agg(
+        F.sum("votes").alias("votes"),
+        F.count("*").alias("movie_count"),
+        (F.sum("stars") / F.sum("votes")).alias("mean_rating"),
+    )
+
+
 def _contenders(totals: DataFrame, min_votes: int, *extra: Column) -> DataFrame:
     mean = (F.col("stars") / F.col("votes")).alias("mean_rating")
     popular = totals.where(F.col("votes") >= min_votes)

@@ -1,8 +1,8 @@
 """The two polled feeds of a bike-share system: station status and the station list.
 
 A poll is a row of ``poll_id``, ``fetched_at`` and the raw ``payload``. A payload is readable if all
-of it is valid JSON with a list at ``data.stations``. Error pages and cut-off responses give nothing,
-not even their complete entries.
+of it is valid JSON with a list at ``data.stations``. Error pages and cut-off responses give
+nothing, not even their complete entries.
 """
 
 from __future__ import annotations

@@ -75,8 +75,8 @@ def stream_station_status(
     """
 
     def named(state: DataFrame) -> DataFrame:
-        names = read_station_list(state.sparkSession, data_dir)
-        return state.join(names, STATION, "left").select(STATION, "station_name", *state.columns[1:])
+        listed = state.join(read_station_list(state.sparkSession, data_dir), STATION, "left")
+        return listed.select(STATION, "station_name", *state.columns[1:])
 
     polls = watch_folder(spark, watched, POLL_SCHEMA, files_per_batch, file_format)
     return publish_whole(latest_reports(polls), target, follow_seconds, present=named)

@@ -5,11 +5,15 @@ Times are local wall-clock times without a zone. Miles and dollars have at most
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiermill.functions.parsing import blank_to_null
+from tiermill.operators.layout import union_all
 from tiermill.sources.delimited import read_csv_inferred
+from tiermill.sources.storage import matching_paths
 from tiermill.sources.tables import read_table
 
 PICKUP = "tpep_pickup_datetime"
@@ -24,9 +28,6 @@ TRIP_SCHEMA = """
     fare_amount double, tip_amount double, total_amount double, cbd_congestion_fee double
 """
 
-# A ``yyyy-MM`` that ends the name of a file, or of the folder that holds it.
-_MONTH_IN_PATH = r"([0-9]{4}-[0-9]{2})(?:\.parquet)?(?:/part-[^/]*)?\z"
-
 
 def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the trips, each with the ``file_month`` in which it was delivered."""
@@ -36,11 +37,21 @@ def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_monthly_files(spark: SparkSession, pattern: str) -> DataFrame:
     """Read all deliveries matching a pattern such as ``trips_*.parquet`` as one table.
 
-    A column that only some files have is null for the others. ``file_month`` comes from the path.
+    A column that only some files have is null for the others. Each row's ``file_month`` is the last
+    ``yyyy-MM`` in the path of its delivery. It is worked out once per path, not once per row, and
+    a filter on it skips the other files.
     """
-    month = F.regexp_extract("_metadata.file_path", _MONTH_IN_PATH, 1)
-    trips = spark.read.option("mergeSchema", True).parquet(pattern)
-    return trips.withColumn("file_month", blank_to_null(month))
+    schema = spark.read.option("mergeSchema", True).parquet(pattern).schema
+    deliveries = defaultdict(list)
+    for path in matching_paths(spark, pattern):
+        months = re.findall(r"(?<!\d)\d{4}-(?:0[1-9]|1[0-2])(?![0-9a-f])", path)
+        if not months:
+            raise ValueError(f"{path} does not name the month of its trips")
+        deliveries[months[-1]].append(path)
+    return union_all(
+        spark.read.schema(schema).parquet(*paths).withColumn("file_month", F.lit(month))
+        for month, paths in deliveries.items()
+    )
 
 
 def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:

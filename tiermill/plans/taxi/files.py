@@ -18,7 +18,7 @@ from tiermill.session import run_together
 from tiermill.sources.formats import StoredCopy, write_copies
 from tiermill.sources.incremental import replace_delivery
 from tiermill.sources.storage import make_folder, stored_bytes
-from tiermill.sources.tables import overwrite, read_stored, try_write
+from tiermill.sources.tables import clustered, overwrite, read_stored, try_write
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +45,10 @@ def load_monthly_file(trips: DataFrame, file_month: str, target: str) -> None:
 
     Loading a file again, also after a stop or in a corrected version, replaces exactly its rows.
     """
-    replace_delivery(_loadable(trips), target, MONTH, "file_month", file_month)
+    rows, on_time = _loadable(trips), F.col(MONTH) == file_month
+    # Most rows share one folder as they are. Only the strays are gathered, to avoid tiny files.
+    arranged = rows.where(on_time).union(clustered(rows.where(~on_time), [MONTH]))
+    replace_delivery(arranged, target, MONTH, "file_month", file_month)
     log.info("loaded the file of %s", file_month)
 
 

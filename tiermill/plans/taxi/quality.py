@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tiermill import scratch
 from tiermill.functions.numbers import whole_units
 from tiermill.functions.predicates import positive
+from tiermill.functions.times import month_start
 from tiermill.operators.cleaning import rejects, rule_report
 from tiermill.operators.joins import lookup
 from tiermill.operators.ordered import exact_quantiles
@@ -50,7 +51,7 @@ def trip_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_quartile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the raw distance and money columns by extremes and approximate quartiles."""
+    """Summarise the raw distance and money columns by extremes and quartiles."""
     return quartile_summary(read_trips(spark, data_dir), PROFILED_COLUMNS)
 
 
@@ -72,6 +73,33 @@ def trip_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects(trips, tests)
 
 
+def trip_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each monthly file how many of its rows are misdated or were already delivered.
+
+    ``undated``, ``late`` and ``future_dated`` compare the pickup with the file's month.
+    ``repeated`` counts further copies within the file, and ``resent`` its trips that an earlier
+    file holds too.
+    """
+    trips = read_trips(spark, data_dir)
+    pickup_month, file_month = month_start(PICKUP), month_start("file_month")
+    timing = trips.groupBy("file_month").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(pickup_month.isNull()).alias("undated"),
+        F.count_if(pickup_month < file_month).alias("late"),
+        F.count_if(pickup_month > file_month).alias("future_dated"),
+    )
+    # However often a trip is repeated, its list has at most one entry per monthly file.
+    novelty = (
+        trips.groupBy(*trips.drop("file_month").columns)
+        .agg(F.sort_array(F.collect_set("file_month")).alias("files"))
+        .select(F.posexplode("files").alias("earlier_files", "file_month"))
+        .groupBy("file_month")
+        .agg(F.count("*").alias("different"), F.count_if(positive("earlier_files")).alias("resent"))
+    )
+    repeated = (F.col("row_count") - F.col("different")).alias("repeated")
+    return timing.join(novelty, "file_month").select(*timing.columns, repeated, "resent")
+
+
 def trip_dedupe_and_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove repeated trips, also across files, then set missing passengers, tips and fees to 0."""
     distinct = read_trips(spark, data_dir).drop("file_month").distinct()

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiermill.functions.numbers import money_sum, percent, rounded, whole_units
+from tiermill.functions.numbers import percent, rounded, whole_units
 from tiermill.functions.times import seconds_between
 from tiermill.operators.joins import join_groups
 from tiermill.operators.ordered import (
@@ -35,10 +35,16 @@ def top_trips_per_zone(spark: SparkSession, data_dir: str, top: int = 3) -> Data
 def top_trips_zone_share(
     spark: SparkSession, data_dir: str, zones_csv: str | None = None, top: int = 3
 ) -> DataFrame:
-    """Show the dearest trips of each zone with their share of the revenue of the whole zone."""
-    amounts = _billed_amounts(spark, data_dir)
-    revenue = amounts.groupBy(ZONE).agg(money_sum("total_amount").alias("zone_revenue"))
-    dearest = top_per_group(amounts, [ZONE], [F.desc("total_amount")], top)
+    """Show the dearest trips of each zone with their share of the revenue of the whole zone.
+
+    Both come from one count per zone and amount, so the trips are read once and never sorted.
+    """
+    amounts = _billed_amounts(spark, data_dir).groupBy(ZONE, "total_amount").count()
+    cents = F.sum(whole_units("total_amount") * F.col("count"))
+    revenue = amounts.groupBy(ZONE).agg((cents / 100).alias("zone_revenue"))
+    copies = F.array_repeat("total_amount", F.least("count", F.lit(top)).cast("int"))
+    contenders = amounts.select(ZONE, F.explode(copies).alias("total_amount"))
+    dearest = top_per_group(contenders, [ZONE], [F.desc("total_amount")], top)
     share = rounded(percent("total_amount", "zone_revenue"), 3).alias("share_pct")
     return (
         join_groups(dearest, revenue, [ZONE])

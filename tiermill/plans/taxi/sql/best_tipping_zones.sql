@@ -5,7 +5,8 @@ WITH measured AS (
     FROM taxi_trips
 ), figures AS (
     SELECT pulocationid, count(*) AS trips, sum(total_amount::DECIMAL(18, 2))::DOUBLE AS revenue,
-           round(sum(tip_amount::DECIMAL(24, 2) * 100)::DOUBLE / count(tip_amount)) / 100 AS mean_tip,
+           round(sum(tip_amount::DECIMAL(24, 2) * 100)::DOUBLE / count(tip_amount)) / 100
+               AS mean_tip,
            round(sum(tenths) / count(*)) / 10 AS mean_minutes
     FROM measured
     WHERE tenths > 0 AND tenths < 1800 AND km > 0 AND fare_amount >= 0

@@ -27,7 +27,7 @@ LABEL = "tip_amount"
 def tip_training_split(
     spark: SparkSession, data_dir: str, train_share: float = 0.8, seed: int = 42
 ) -> DataFrame:
-    """Prepare the usable trips as feature lists with their tip, each marked ``train`` or ``test``."""
+    """Prepare the usable trips as feature lists with their tip, marked for training or testing."""
     features = F.array(*(F.col(name).cast("double") for name in FEATURES))
     examples = _examples(read_trips(spark, data_dir), train_share, seed)
     return examples.select(features.alias("features"), LABEL, "set_name")

@@ -1,20 +1,29 @@
-"""Trips and revenue over hours, weekdays and days. Windows run on daily totals, never on trips."""
+"""Trips and revenue over hours, days and months. Windows run on totals, never on single trips."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiermill.functions.numbers import percent, rounded, whole_units
+from tiermill.functions.numbers import money_sum, percent, rounded, whole_units
+from tiermill.functions.times import month_start
 from tiermill.operators.series import (
     last_days,
     last_rows,
     moving_average,
     previous,
     share_of_group,
+    year_before,
+)
+from tiermill.plans.taxi.data import PICKUP, ZONE, read_trips, zone_names
+from tiermill.plans.taxi.measures import (
+    billed,
+    in_file_month,
+    minutes,
+    sane_duration,
+    totals_by,
+    trips_and_revenue,
 )
-from tiermill.plans.taxi.data import PICKUP, ZONE, read_trips
-from tiermill.plans.taxi.measures import billed, in_file_month, minutes, sane_duration, totals_by
 
 DAY = "pickup_day"
 
@@ -61,6 +70,29 @@ def zone_calendar_moving_average(spark: SparkSession, data_dir: str, days: int =
     )
 
 
+def borough_year_over_year(
+    spark: SparkSession, data_dir: str, zones_csv: str | None = None
+) -> DataFrame:
+    """Set each borough's month beside the same month a year before, with its congestion fees.
+
+    Comparing like months takes the season out of the change that came with the fee in 2025.
+    """
+    trips = read_trips(spark, data_dir).where(billed() & in_file_month())
+    months = (
+        trips.groupBy(ZONE, "file_month")
+        .agg(*trips_and_revenue(), money_sum("cbd_congestion_fee").alias("congestion_fees"))
+        .join(zone_names(spark, data_dir, zones_csv), ZONE, "left")
+        .groupBy("borough", month_start("file_month").alias("pickup_month"))
+        .agg(
+            F.sum("trips").alias("trips"),
+            *(money_sum(name).alias(name) for name in ("revenue", "congestion_fees")),
+        )
+    )
+    earlier = year_before("trips", "pickup_month", ["borough"])
+    change = percent(F.col("trips") - F.col("trips_year_before"), "trips_year_before")
+    return months.withColumn("trips_year_before", earlier).withColumn("change_pct", change)
+
+
 def revenue_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how billed trips and their revenue are spread over the hours of the day."""
     trips = read_trips(spark, data_dir).where(billed() & F.col(PICKUP).isNotNull())

@@ -15,8 +15,10 @@ from tiermill.functions.numbers import money_sum, rounded, rounded_mean
 from tiermill.operators.comparison import require_same_rows
 from tiermill.operators.joins import LookupSize, lookup
 from tiermill.operators.ranking import top_k
+from tiermill.operators.series import share_of_group
 from tiermill.plans.taxi.data import DESTINATION, PICKUP, ZONE, read_trips, zone_names
 from tiermill.plans.taxi.measures import (
+    billed,
     minutes,
     occupied_fare,
     plausible,
@@ -164,6 +166,15 @@ def top_routes(
     ).orderBy("place")
 
 
+def borough_flows(spark: SparkSession, data_dir: str, zones_csv: str | None = None) -> DataFrame:
+    """Total the billed trips between each pair of boroughs, with their share of the departures."""
+    routes = totals_by(read_trips(spark, data_dir).where(billed()), ZONE, DESTINATION)
+    pickups, dropoffs = _both_ends(zone_names(spark, data_dir, zones_csv))
+    named = routes.join(pickups, ZONE, "left").join(dropoffs, DESTINATION, "left")
+    flows = roll_up(named, "pickup_borough", "dropoff_borough")
+    return flows.withColumn("share_pct", share_of_group("trips", ["pickup_borough"]))
+
+
 def trips_with_zone_names(
     spark: SparkSession,
     data_dir: str,

@@ -55,7 +55,7 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def released(spark: SparkSession) -> Iterator[None]:
-    """Remove this run's scratch folder when the block ends, with all results not saved elsewhere."""
+    """Remove this run's scratch folder when the block ends, and any result that lies in it."""
     own_folder = f"{shared_root(spark)}/{_RUN_NAME}"
     try:
         yield

@@ -25,6 +25,8 @@ def get_session(
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.enabled": "true",
             "spark.ui.enabled": "false",
+            # Recording a Python call site for every column expression slows down building plans.
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }
     )

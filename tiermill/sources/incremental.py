@@ -7,18 +7,13 @@ replaced without reading anything else.
 
 from __future__ import annotations
 
+import posixpath
 import re
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiermill.functions.parsing import blank_to_null
-from tiermill.sources.storage import make_folder, matching_paths
-from tiermill.sources.tables import clustered
-
-# Spark's folder name for a null or empty key.
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+from tiermill.sources.storage import matching_paths
 
 
 def replace_delivery(
@@ -32,21 +27,13 @@ def replace_delivery(
     """
     if not re.fullmatch(r"[\w.-]+", delivery):
         raise ValueError(f"a delivery name must be usable as a folder name, not {delivery!r}")
-    spark = rows.sparkSession
-    make_folder(spark, path)
-    filled_before = matching_paths(spark, f"{path}/{folder_key}=*/{delivery_key}={delivery}")
-
-    written = Observation()
-    folder_name = F.coalesce(blank_to_null(F.col(folder_key).cast("string")), F.lit(_NULL_FOLDER))
-    (
-        clustered(rows, [folder_key])
-        .withColumn(delivery_key, F.lit(delivery))
-        .observe(written, F.collect_set(folder_name).alias("folders"))
-        .write.option("partitionOverwriteMode", "dynamic")
-        .parquet(path, mode="overwrite", partitionBy=[folder_key, delivery_key])
-    )
-
-    for part in filled_before:
-        folder = unquote(part.split("/")[-2].partition("=")[2])
-        if folder not in written.get["folders"]:
-            rows.drop(folder_key, delivery_key).limit(0).write.parquet(part, mode="overwrite")
+    own_files = f"{path}/{folder_key}=*/{delivery_key}={delivery}/*.parquet"
+    earlier_files = set(matching_paths(rows.sparkSession, own_files))
+
+    labelled = rows.withColumn(delivery_key, F.lit(delivery))
+    writer = labelled.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite", partitionBy=[folder_key, delivery_key])
+
+    outdated_files = earlier_files.intersection(matching_paths(rows.sparkSession, own_files))
+    for part in set(map(posixpath.dirname, outdated_files)):
+        rows.drop(folder_key, delivery_key).limit(0).write.parquet(part, mode="overwrite")

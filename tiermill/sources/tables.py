@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tiermill.errors import DataCheckError
-from tiermill.operators.counting import RowCounter
+from tiermill.operators.counting import Counted
 
 log = logging.getLogger(__name__)
 
@@ -59,9 +59,9 @@ def overwrite(
 def overwrite_verified(
     df: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
 ) -> DataFrame:
-    """Like :func:`overwrite`, but fail unless the row count and the columns read back as written."""
-    written = RowCounter()
-    _replace(written.watch(clustered(df, partition_by)), path, partition_by, file_format)
+    """Like :func:`overwrite`, but fail unless row count and columns read back as written."""
+    written = Counted(clustered(df, partition_by))
+    _replace(written.table, path, partition_by, file_format)
     verify(df.sparkSession, path, df.schema, written.rows, partition_by, file_format)
     log.info("wrote and verified %d rows at %s", written.rows, path)
     return read_stored(df.sparkSession, path, df.schema, file_format)
