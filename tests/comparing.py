@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def ask_duckdb(data_dir: str, sql: str) -> pa.Table:
@@ -40,6 +41,12 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_per_task(df: DataFrame) -> list[int]:
+    """How many rows each task of the last stage produces."""
+    tasks = df.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return tasks.value_counts().field("counts").to_pylist()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def kind(arrow_type: pa.DataType) -> str:
         is_list = pa.types.is_list(arrow_type)
