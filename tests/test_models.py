@@ -102,6 +102,14 @@ def test_constant_and_dependent_features_still_give_a_best_fit(spark, tmp_path,
     assert list(scored["prediction"]) == pytest.approx(best, abs=1e-7)
 
 
+def test_a_constant_that_doubles_cannot_hold_does_not_spoil_the_fit(spark):
+    rows = [(7.07, 53.26, 1, 0.63), (7.07, 54.85, 1, 8.4), (7.07, 4.89, 3, 8.69)]
+    train = spark.createDataFrame(rows, "miles double, fare double, people int, tip double")
+    model = regression.fit_linear(train, ["miles", "fare", "people"], "tip")
+    assert list(regression.coefficients(model)) == ["fare", "people"]
+    assert train.agg(*regression.fit_quality("tip", regression.prediction(model))).first()[0] < 1e-9
+
+
 def test_without_training_rows_there_is_no_model(spark, empty_dir, tmp_path):
     one_month = write_tables(tmp_path, taxi_trips=[trip()])
     assert tips.tip_scoring_newest_month(spark, one_month).isEmpty()

@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import ask_duckdb, tuples
+from tests.tables import payload, polls, write_tables
 from tiermill.plans.property_sales.data import home_sales, read_lines
 from tiermill.plans.property_sales.prices import property_price_by_kind
 from tiermill.plans.property_sales.quality import street_names_upper_case
 from tiermill.plans.ratings.exports import STORAGE_FORMS, ratings_codec_comparison
+from tiermill.plans.stations.status import station_status_flatten
 from tiermill.plans.taxi import files, quality, rides, sql_reports, zones
 from tiermill.plans.taxi.data import read_trips
 from tiermill.sources.formats import StoredCopy
@@ -113,6 +115,14 @@ def test_reports_come_in_order(spark, sample_dir, job, column, descending):
     assert values == sorted(values, reverse=descending)
 
 
+def test_unreadable_documents_are_counted_but_empty_lists_are_not(spark, tmp_path, reported):
+    # The broken responses are made up for the test.
+    feed = polls(payload([{}]), payload([]), payload([{}])[:-1], "<html>down</html>", None)
+    flat = station_status_flatten(spark, write_tables(tmp_path, station_status_feed=feed))
+    assert flat.count() == 1
+    assert "3 documents were unreadable" in reported.messages
+
+
 def test_the_overview_reports_schema_and_preview(spark, sample_dir, reported):
     quality.valid_trip_overview(spark, sample_dir)
     assert "tpep_pickup_datetime timestamp_ntz" in reported.text

@@ -10,7 +10,7 @@ from tiermill.errors import DataCheckError
 from tiermill.operators import series
 from tiermill.operators.cleaning import Step, best_row_per_key, cleaning_funnel, run_steps
 from tiermill.operators.comparison import bag_difference, require_same_rows
-from tiermill.operators.layout import cached, compact
+from tiermill.operators.layout import cached, compact, spread
 from tiermill.operators.profiling import describe
 from tiermill.operators.sampling import sample, split_label
 
@@ -101,6 +101,11 @@ def test_a_cache_is_released_after_a_failure(spark):
     assert not table.storageLevel.useMemory
 
 
+def test_only_a_scan_with_few_splits_is_spread(spark):
+    assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == 4
+    assert "Exchange" not in physical_plan(spread(spark.range(100, numPartitions=3)))
+
+
 def test_compacting_shuffles_only_if_it_must(spark):
     merged, spread = (compact(spark.range(100, numPartitions=n), 2) for n in (8, 1))
     assert merged.rdd.getNumPartitions() == spread.rdd.getNumPartitions() == 2

@@ -7,6 +7,7 @@ import pytest
 
 from tests.comparing import tuples
 from tests.tables import trip, write_tables
+from tiermill.errors import DataCheckError
 from tiermill.plans.accidents.ingest import accident_upsert
 from tiermill.plans.taxi.files import trip_incremental_load
 from tiermill.sources import catalog
@@ -68,6 +69,14 @@ def test_an_upsert_stopped_during_the_swap_loses_no_row(spark, table, tmp_path,
     assert not spark.catalog.tableExists(f"{table}_pending")
 
 
+def test_someone_elses_table_is_not_taken_for_a_stopped_upsert(spark, table):
+    spark.createDataFrame(UPDATES, SCHEMA).write.saveAsTable(f"{table}_pending")
+    with pytest.raises(DataCheckError, match="left alone"):
+        merge(spark, table, UPDATES)
+    assert tuples(spark.table(table)) == FIRST
+    assert tuples(spark.table(f"{table}_pending")) == UPDATES
+
+
 def test_an_existing_accident_table_can_take_its_last_delivery_again(spark, awkward_dir, database):
     name = f"{database}.accidents"
     once = tuples(accident_upsert(spark, awkward_dir, name))
@@ -108,5 +117,6 @@ def test_a_stopped_load_is_completed_by_running_it_again(load, tmp_path):
 
 
 def test_a_delivery_name_cannot_reach_other_folders(load):
-    with pytest.raises(ValueError, match="folder name"):
-        load("*")
+    load("2024-01", "2024-01-05")
+    load("*", "2024-01-05")
+    assert load("*", "2024-02-05") == [("2024-01", "2024-01", 1), ("2024-02", "*", 1)]

@@ -85,10 +85,11 @@ def test_folder_keys_keep_their_text_and_old_folders_go(spark, tmp_path):
 
 def test_verification_notices_missing_rows_and_columns(spark, texts, tmp_path):
     tables.overwrite(texts.drop("text"), str(tmp_path))
+    stored = tables.read_stored(spark, str(tmp_path), texts.schema)
     with pytest.raises(DataCheckError, match="rows instead of 1000"):
-        tables.verify(spark, str(tmp_path), texts.schema, 1000)
+        tables.verify(stored, str(tmp_path), 1000)
     with pytest.raises(DataCheckError, match="has the columns"):
-        tables.verify(spark, str(tmp_path), texts.schema, texts.count())
+        tables.verify(stored, str(tmp_path), texts.count())
 
 
 def test_a_hot_folder_is_written_by_several_tasks(spark, tmp_path):

@@ -126,6 +126,18 @@ def test_hours_close_once_and_ignore_wrong_clocks(spark, folders):
     assert run() == closed
 
 
+def test_the_month_can_come_from_the_file_name_but_must_be_known(spark, folders):
+    pickups = ["2024-01-01 00:30:00", "2024-01-01 09:00:00", "2024-02-01 00:00:00"]
+    rows = [trip(pickup, file_month=None) for pickup in pickups]
+    write_table(folders.next_file("trips_2024-01.parquet"), "taxi_trips", rows)
+    hours = streams.stream_hourly_revenue(spark, folders.watched, folders.target)
+    assert tuples(hours) == [(datetime(2024, 1, 1), 1, 1, 10.0)]
+
+    folders.land(*rows)
+    with pytest.raises(Exception, match="does not name the month"):
+        streams.stream_hourly_revenue(spark, folders.watched, folders.target)
+
+
 def test_a_stale_station_report_never_replaces_a_newer_one(spark, folders, tmp_path):
     def report(time, bikes):
         return payload([{"station_id": "01", "last_reported": time, "num_bikes_available": bikes}])

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tiermill import scratch
@@ -64,7 +64,7 @@ class Factors:
         def every_band(side: str) -> Column:
             return F.explode(F.sequence(F.lit(0), F.lit(bands[side] - 1))).alias(f"{side}_band")
 
-        def by_tile(df: DataFrame):
+        def by_tile(df: DataFrame) -> GroupedData:
             tile = F.col("user_band") * bands["item"] + F.col("item_band")
             tiled = df.withColumn("tile", tile).repartitionById(math.prod(bands.values()), "tile")
             return tiled.groupBy("tile")
@@ -92,6 +92,7 @@ def fit_factors(
     MLlib takes 32-bit ids, so a side with larger ones is numbered first and translated back after.
     """
     spark = ratings.sparkSession
+    # MLlib silently skips its checkpoints unless the session has a folder for them.
     scratch.shared_root(spark)
     too_wide = [F.bool_or(F.col(side).try_cast("int").isNull()).alias(side) for side in _SIDES]
     extent = ratings.agg(F.count("*").alias("ratings"), *too_wide).first()

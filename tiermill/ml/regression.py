@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -13,25 +14,29 @@ from pyspark.sql import functions as F
 from tiermill.functions import ColumnOrName, as_column
 from tiermill.operators.layout import cached
 
+# Correlated features count as dependent below this share of variance of their own.
+_LEAST_OWN_VARIANCE = 1e-11
+
 
 def fit_linear(train: DataFrame, features: Sequence[str], label: str) -> PipelineModel | None:
     """Fit unregularised least squares with an intercept; None if there are no rows.
 
     Rows with equal features enter as one weighted row with their mean label, which gives the same
-    fit from far fewer vectors. The result is an ordinary pipeline model that can be saved.
+    fit from far fewer vectors. Features that add nothing to the earlier ones are left out. The
+    result is an ordinary pipeline model that can be saved and loaded.
     """
     weighted = train.groupBy(*features).agg(F.avg(label).alias(label), F.count("*").alias("_rows"))
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    # The iteration settings matter only for dependent features, where MLlib cannot solve directly.
-    regression = LinearRegression(
-        labelCol=label, weightCol="_rows", solver="normal", maxIter=1000, tol=1e-14
-    )
     with cached(weighted) as examples:
-        return Pipeline(stages=[assembler, regression]).fit(examples) if examples.count() else None
+        informative = _independent_features(examples, features)
+        if informative is None:
+            return None
+        assembler = VectorAssembler(inputCols=informative, outputCol="features")
+        regression = LinearRegression(labelCol=label, weightCol="_rows", solver="normal")
+        return Pipeline(stages=[assembler, regression]).fit(examples)
 
 
 def coefficients(model: PipelineModel) -> dict[str, float]:
-    """The fitted weight of each feature, by name."""
+    """The fitted weight of each feature that the model uses, by name."""
     assembler, regression = model.stages
     return dict(zip(assembler.getInputCols(), regression.coefficients.toArray().tolist()))
 
@@ -52,3 +57,24 @@ def fit_quality(actual: ColumnOrName, predicted: ColumnOrName) -> list[Column]:
     squared_error = F.avg(F.pow(as_column(actual) - as_column(predicted), 2))
     explained = 1 - F.try_divide(squared_error, F.var_pop(actual))
     return [F.sqrt(squared_error).alias("rmse"), explained.alias("r2")]
+
+
+def _independent_features(rows: DataFrame, features: Sequence[str]) -> list[str] | None:
+    """The features that are neither constant nor a linear mix of earlier ones; None without rows.
+
+    Rounding can hide such a feature from MLlib's solver, which then returns a fit that is not the
+    best one.
+    """
+    varying = F.array(*(F.min(name) < F.max(name) for name in features))
+    pairs = F.array(*(F.covar_pop(a, b) for a in features for b in features))
+    count, varies, covariances = rows.agg(F.count("*"), varying, pairs).first()
+    if not count:
+        return None
+    covariance = np.reshape(covariances, (len(features), -1))
+    kept: list[int] = []
+    for candidate in np.flatnonzero(varies):
+        block = covariance[np.ix_([*kept, candidate], [*kept, candidate])]
+        spread = np.sqrt(np.diag(block))
+        if np.linalg.eigvalsh(block / np.outer(spread, spread))[0] > _LEAST_OWN_VARIANCE:
+            kept.append(candidate)
+    return [features[position] for position in kept]

@@ -5,21 +5,22 @@ from __future__ import annotations
 from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
 class Counted:
-    """A ``table`` whose rows are counted as they pass, during the first action that uses it.
+    """A ``table`` whose rows, or those ``where`` a test holds, are counted by its first action.
 
     Directly before a write the count is exact. Before a shuffle it suits progress reports only,
     because rows that are recomputed after the loss of an executor count again.
     """
 
-    def __init__(self, df: DataFrame) -> None:
-        self._plain = df
+    def __init__(self, df: DataFrame, where: Column | None = None) -> None:
+        test = F.lit(True) if where is None else where
+        self._plain = df.where(test)
         self._observation = Observation()
-        self.table = df.observe(self._observation, F.count("*").alias("rows"))
+        self.table = df.observe(self._observation, F.count_if(test).alias("rows"))
 
     @cached_property
     def rows(self) -> int:

@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 JoinKind = Literal["inner", "left", "right", "full", "left_semi", "left_anti"]
 LookupSize = Literal["small", "large"]
 
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 # Hot keys are cut into pieces of about this fraction of an even task's rows.
@@ -32,10 +32,9 @@ _STREAM_PIECES = 16
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure whether a table is within the broadcast limits, reading no more rows than those."""
-    row_bytes = table.select(F.octet_length(F.to_json(F.struct("*"))).alias("bytes"))
-    rows, size = row_bytes.limit(MAX_BROADCAST_ROWS + 1).agg(F.count("*"), F.sum("bytes")).first()
-    return rows <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES
+    """Measure whether a table is within the broadcast limits; a large one is not read in full."""
+    sizes = table.select(F.octet_length(F.to_json(F.struct("*")))).take(MAX_BROADCAST_ROWS + 1)
+    return len(sizes) <= MAX_BROADCAST_ROWS and sum(row[0] for row in sizes) <= MAX_BROADCAST_BYTES
 
 
 def lookup(

@@ -31,6 +31,15 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Deal a scan that would leave half the cores idle out to all, ahead of costly work per row.
+
+    A table with enough splits, as any large one has, is returned as it is and not shuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() * 2 <= cores else df
+
+
 def compact(df: DataFrame, partitions: int) -> DataFrame:
     """Merge into exactly that many partitions, without a shuffle unless there are fewer now."""
     enough = df.rdd.getNumPartitions() >= partitions

@@ -47,14 +47,15 @@ def read_delivery(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def read_accidents(spark: SparkSession, data_dir: str, *columns: ColumnOrName) -> DataFrame:
-    """Read one row per accident with the given columns; only those enter the shuffle."""
-    return read_table(spark, data_dir, "accidents").select(ACCIDENT, *columns).distinct()
+    """Read one row per accident with the given columns. A join on the id reuses this shuffle."""
+    accidents = read_table(spark, data_dir, "accidents")
+    return accidents.select(ACCIDENT, *columns).dropDuplicates([ACCIDENT])
 
 
 def read_vehicles(spark: SparkSession, data_dir: str, *columns: ColumnOrName) -> DataFrame:
     """Read one row per vehicle with its accident and the given columns."""
     vehicles = read_table(spark, data_dir, "accident_vehicles")
-    return vehicles.select(ACCIDENT, VEHICLE, *columns).distinct()
+    return vehicles.select(ACCIDENT, VEHICLE, *columns).dropDuplicates([ACCIDENT, VEHICLE])
 
 
 def read_persons(spark: SparkSession, data_dir: str, *columns: ColumnOrName) -> DataFrame:

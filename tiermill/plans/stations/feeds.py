@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tiermill.functions.documents import parse_document
 from tiermill.operators.cleaning import best_row_per_key
+from tiermill.operators.layout import spread
 from tiermill.sources.tables import read_table
 
 STATION = "station_id"
@@ -27,8 +28,8 @@ INFO_FIELDS = "station_id string, name string, lat double, lon double, capacity
 
 
 def read_status_polls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the polls of the status feed."""
-    return read_table(spark, data_dir, "station_status_feed")
+    """Read the polls of the status feed. They compress so well that a small file is much work."""
+    return spread(read_table(spark, data_dir, "station_status_feed"))
 
 
 def read_station_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiermill import scratch
 from tiermill.functions.documents import keyed_value
+from tiermill.operators.counting import Counted
 from tiermill.plans.stations.feeds import (
     POLL_SCHEMA,
     STATION,
@@ -30,12 +31,10 @@ def station_status_flatten(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Flatten the status documents into a Parquet table of entries, counting the broken ones."""
-    seen = Observation()
-    parsed = documents(read_status_polls(spark, data_dir), STATUS_FIELDS).observe(
-        seen, F.count("*").alias("all"), F.count_if(F.col("stations").isNull()).alias("unreadable")
-    )
-    table = overwrite(entries(parsed), target or scratch.new_folder(spark, "station-status"))
-    log.info("%(unreadable)d of %(all)d documents were unreadable", seen.get)
+    parsed = documents(read_status_polls(spark, data_dir), STATUS_FIELDS)
+    counted = Counted(parsed, where=F.col("stations").isNull())
+    table = overwrite(entries(counted.table), target or scratch.new_folder(spark, "station-status"))
+    log.info("%d documents were unreadable", counted.rows)
     return table
 
 

@@ -28,6 +28,9 @@ TRIP_SCHEMA = """
     fare_amount double, tip_amount double, total_amount double, cbd_congestion_fee double
 """
 
+# A ``yyyy-MM`` in a file name, but not inside the random id that Spark gives the files it writes.
+MONTH_IN_NAME = r"(?<!\d)\d{4}-\d{2}(?![0-9a-f])"
+
 
 def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the trips, each with the ``file_month`` in which it was delivered."""
@@ -44,7 +47,7 @@ def read_monthly_files(spark: SparkSession, pattern: str) -> DataFrame:
     schema = spark.read.option("mergeSchema", True).parquet(pattern).schema
     deliveries = defaultdict(list)
     for path in matching_paths(spark, pattern):
-        months = re.findall(r"(?<!\d)\d{4}-(?:0[1-9]|1[0-2])(?![0-9a-f])", path)
+        months = re.findall(MONTH_IN_NAME, path)
         if not months:
             raise ValueError(f"{path} does not name the month of its trips")
         deliveries[months[-1]].append(path)

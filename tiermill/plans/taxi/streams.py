@@ -6,11 +6,19 @@ returns the result so far. Call it on a schedule, or pass ``follow_seconds`` to
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tiermill.functions.times import month_start
 from tiermill.operators.joins import lookup
-from tiermill.plans.taxi.data import PICKUP, TRIP_SCHEMA, ZONE, as_pickup_zones, read_zone_csv
+from tiermill.plans.taxi.data import (
+    MONTH_IN_NAME,
+    PICKUP,
+    TRIP_SCHEMA,
+    ZONE,
+    as_pickup_zones,
+    read_zone_csv,
+)
 from tiermill.plans.taxi.measures import streamed, totals_by, trips_and_revenue
 from tiermill.streaming.event_time import windowed_totals
 from tiermill.streaming.runner import watch_folder
@@ -62,18 +70,25 @@ def stream_hourly_revenue(
     """Total trips per pickup hour and zone, appending each hour once it is ``delay`` old.
 
     Trips that come for a closed hour are dropped. Rows within a month are in no order, so a month
-    has to arrive in one batch: run this job after each delivery has landed completely. Its rows
-    must carry their ``file_month``; a pickup after that month is a wrong clock and is ignored.
+    has to arrive in one batch: run this job after each delivery has landed completely. A pickup
+    after the month of its delivery comes from a wrong clock and is ignored.
     """
     trips = _arriving_trips(spark, watched, files_per_batch=None)
-    credible = trips.where(month_start(PICKUP) <= month_start("file_month"))
+    credible = trips.where(month_start(PICKUP) <= month_start(_delivery_month()))
     hours = windowed_totals(credible, PICKUP, "1 hour", delay, [ZONE], *trips_and_revenue())
     return append_rows(hours, target)
 
 
 def _arriving_trips(spark: SparkSession, watched: str, files_per_batch: int | None) -> DataFrame:
     trips = watch_folder(spark, watched, f"{TRIP_SCHEMA}, file_month string", files_per_batch)
-    return trips.where(streamed()).select(PICKUP, ZONE, "total_amount", "file_month")
+    return trips.where(streamed())
+
+
+def _delivery_month() -> Column:
+    """The row's ``file_month``, or the month in its file's name if the file lacks that column."""
+    name = F.col("_metadata.file_name")
+    unknown = F.raise_error(F.format_string("%s does not name the month of its trips", name))
+    return F.coalesce("file_month", F.regexp_substr(name, F.lit(MONTH_IN_NAME)), unknown)
 
 
 def _with_names(trips: DataFrame, zones_csv: str) -> DataFrame:

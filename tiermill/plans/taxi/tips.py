@@ -95,6 +95,7 @@ def _fit(train: DataFrame) -> tuple[dict[str, float], Column]:
     if model is None:
         log.warning("there are no trips to train the tip model on")
         return {}, F.lit(None).cast("double")
-    weights = {**regression.coefficients(model), "intercept": regression.intercept(model)}
+    weights = dict.fromkeys(FEATURES, 0.0) | regression.coefficients(model)
+    weights["intercept"] = regression.intercept(model)
     log.info("tip model: %s", weights)
     return weights, regression.prediction(model)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tiermill import scratch
 from tiermill.functions.text import tokens
+from tiermill.operators.layout import spread
 from tiermill.operators.ranking import top_k
 from tiermill.sources.lines import read_lines, write_lines
 from tiermill.sources.tables import read_table
@@ -18,7 +19,7 @@ from tiermill.sources.tables import read_table
 
 def word_counts(documents: DataFrame, text: str = "text") -> DataFrame:
     """The ``occurrences`` of every ``word``. Each task counts its own words before the shuffle."""
-    words = documents.select(F.explode(tokens(text)).alias("word"))
+    words = spread(documents.select(text)).select(F.explode(tokens(text)).alias("word"))
     return words.groupBy("word").agg(F.count("*").alias("occurrences"))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiermill import scratch
+from tiermill.errors import DataCheckError
 from tiermill.sources.tables import clustered
 
 log = logging.getLogger(__name__)
@@ -87,13 +88,17 @@ def _affected_partitions(
 
 def _publish(spark: SparkSession, pending: str, table: str, partition_by: str) -> None:
     """Swap the pending partitions into the table. Every step can be repeated."""
+    recorded = spark.sql("SHOW TBLPROPERTIES IDENTIFIER(?)", args=[pending]).collect()
+    emptied = dict(recorded).get("emptied")
+    if emptied is None:
+        raise DataCheckError(f"{pending} was not made by an upsert, so it is left alone")
+
     # The overwrite mode of a catalog insert is a session setting, so it gets a session of its own.
     swapping = spark.newSession()
     swapping.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     swapping.table(pending).write.insertInto(table, overwrite=True)
 
-    emptied = spark.sql("SHOW TBLPROPERTIES IDENTIFIER(?) ('emptied')", args=[pending]).first()
-    for value in json.loads(emptied["value"]):
+    for value in json.loads(emptied):
         spark.sql(
             f"ALTER TABLE IDENTIFIER(?) DROP IF EXISTS PARTITION (`{partition_by}` = ?)",
             args=[table, value],

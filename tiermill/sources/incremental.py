@@ -7,8 +7,8 @@ replaced without reading anything else.
 
 from __future__ import annotations
 
-import posixpath
-import re
+from posixpath import basename, dirname
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,15 +25,17 @@ def replace_delivery(
     a corrected delivery has no rows left for a folder that it filled before, its part of that
     folder is overwritten with an empty file.
     """
-    if not re.fullmatch(r"[\w.-]+", delivery):
-        raise ValueError(f"a delivery name must be usable as a folder name, not {delivery!r}")
-    own_files = f"{path}/{folder_key}=*/{delivery_key}={delivery}/*.parquet"
-    earlier_files = set(matching_paths(rows.sparkSession, own_files))
+    spark = rows.sparkSession
 
+    def own_files() -> set[str]:
+        parts = matching_paths(spark, f"{path}/{folder_key}=*/{delivery_key}=*")
+        own = [part for part in parts if unquote(basename(part)) == f"{delivery_key}={delivery}"]
+        return {file for part in own for file in matching_paths(spark, f"{part}/part-*")}
+
+    earlier_files = own_files()
     labelled = rows.withColumn(delivery_key, F.lit(delivery))
     writer = labelled.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=[folder_key, delivery_key])
 
-    outdated_files = earlier_files.intersection(matching_paths(rows.sparkSession, own_files))
-    for part in set(map(posixpath.dirname, outdated_files)):
-        rows.drop(folder_key, delivery_key).limit(0).write.parquet(part, mode="overwrite")
+    for outdated in set(map(dirname, earlier_files & own_files())):
+        rows.drop(folder_key, delivery_key).limit(0).write.parquet(outdated, mode="overwrite")

@@ -62,35 +62,35 @@ def overwrite_verified(
     """Like :func:`overwrite`, but fail unless row count and columns read back as written."""
     written = Counted(clustered(df, partition_by))
     _replace(written.table, path, partition_by, file_format)
-    verify(df.sparkSession, path, df.schema, written.rows, partition_by, file_format)
+    stored = read_stored(df.sparkSession, path, df.schema, file_format)
+    verify(stored, path, written.rows, partition_by, file_format)
     log.info("wrote and verified %d rows at %s", written.rows, path)
-    return read_stored(df.sparkSession, path, df.schema, file_format)
+    return stored
 
 
 def verify(
-    spark: SparkSession,
+    stored: DataFrame,
     path: str,
-    schema: StructType,
     rows: int,
     partition_by: Sequence[str] = (),
     file_format: str = "parquet",
 ) -> None:
-    """Check a stored table's row count and columns, from file footers and folder names alone."""
-    found_rows = read_stored(spark, path, schema, file_format).count()
+    """Check that a table read from ``path`` has that many rows, and its files all its columns.
+
+    File footers and folder names are enough for both.
+    """
+    found_rows = stored.count()
     if found_rows != rows:
         raise DataCheckError(f"{path} holds {found_rows} rows instead of {rows}")
     if not rows:
         return
 
-    def layout(fields: StructType) -> dict[str, str]:
-        return {
-            field.name: "folder" if field.name in partition_by else field.dataType.simpleString()
-            for field in fields
-        }
+    def columns(table: DataFrame) -> dict[str, str]:
+        return {name: "folder" if name in partition_by else kind for name, kind in table.dtypes}
 
-    found = layout(spark.read.format(file_format).load(path).schema)
-    if found != layout(schema):
-        raise DataCheckError(f"{path} has the columns {found} instead of {layout(schema)}")
+    found = columns(stored.sparkSession.read.format(file_format).load(path))
+    if found != columns(stored):
+        raise DataCheckError(f"{path} has the columns {found} instead of {columns(stored)}")
 
 
 def try_write(df: DataFrame, path: str, mode: str) -> bool:
