@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -10,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiermill.session import run_together
+
 
 def ask_duckdb(data_dir: str, sql: str) -> pa.Table:
     """Run a statement with each table of the folder registered as a view."""
@@ -36,6 +39,17 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
         assert row == expected_row or all(map(_close, row, expected_row)), (row, expected_row)
 
 
+def assert_job_matches_sql(
+    spark: SparkSession, job: Callable[..., DataFrame], data_dirs: list[str], sql: str
+) -> None:
+    """Compare a job with a statement on several data folders at once, each in its own session."""
+
+    def compare(data_dir: str) -> None:
+        assert_matches_sql(job(spark.newSession(), data_dir), data_dir, sql)
+
+    run_together(spark, compare, data_dirs)
+
+
 def physical_plan(df: DataFrame) -> str:
     """The text of the physical plan, as it stands before or after running the DataFrame."""
     return df._jdf.queryExecution().executedPlan().toString()

@@ -57,6 +57,12 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
 
 
+@pytest.fixture(scope="session")
+def all_dirs(sample_dir: str, awkward_dir: str, empty_dir: str) -> list[str]:
+    """The three sets of tables."""
+    return [sample_dir, awkward_dir, empty_dir]
+
+
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
 def any_dir(request: pytest.FixtureRequest) -> str:
     """Each of the three sets of tables in turn."""

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_job_matches_sql
 from tiermill.jobs import JOBS
 from tiermill.plans import check_sql
 
@@ -13,6 +13,6 @@ STATEMENTS = sorted(Path(str(files("tiermill.plans"))).glob("*/sql/*.sql"))
 
 
 @pytest.mark.parametrize("statement", STATEMENTS, ids=lambda path: path.stem)
-def test_job_matches_its_sql(spark, any_dir, statement):
+def test_job_matches_its_sql(spark, all_dirs, statement):
     sql = check_sql(f"tiermill.plans.{statement.parents[1].name}", statement.stem)
-    assert_matches_sql(JOBS[statement.stem](spark, any_dir), any_dir, sql)
+    assert_job_matches_sql(spark, JOBS[statement.stem], all_dirs, sql)
