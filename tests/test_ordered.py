@@ -71,12 +71,13 @@ def test_unfolded_ranks_equal_plain_windows(events, descending, monkeypatch):
     assert tuples(found) == tuples(events.select("key", "score", *ranks))
 
 
-def test_quantiles_equal_positions_in_the_sorted_values(events):
+@pytest.mark.parametrize("slice_width", [None, 0.5, 10.0])
+def test_quantiles_equal_positions_in_the_sorted_values(events, slice_width):
     fractions = {"lowest": 0, "quarter": 0.25, "half": 0.5, "highest": 1}
     scores = {}
     for row in events.collect():
         scores.setdefault(row.key, []).append(row.score)
-    found = ordered.exact_quantiles(events, ["key"], "score", **fractions)
+    found = ordered.exact_quantiles(events, ["key"], "score", slice_width, **fractions)
     assert {key: rest for key, *rest in found.collect()} == {
         key: [len(v), *(sorted(v)[max(math.ceil(p * len(v)), 1) - 1] for p in fractions.values())]
         for key, v in scores.items()

@@ -109,7 +109,7 @@ def test_views_are_listed(spark, texts):
 def test_database_rows_come_once_however_they_are_ranged(spark, database, awkward_dir, ranges):
     persons = tables.read_table(spark, awkward_dir, "accident_persons")
     persons.write.jdbc(database, "persons", mode="overwrite")
-    read = persons_database_read(spark, database, "persons", '"an_nais"', ranges)
+    read = persons_database_read(spark, database, "persons", '"an_nais"', ranges, '"id_usager"')
     assert read.dtypes == persons.dtypes
     assert tuples(read) == tuples(persons)
 
@@ -117,13 +117,23 @@ def test_database_rows_come_once_however_they_are_ranged(spark, database, awkwar
 def test_a_stray_value_does_not_unbalance_the_ranges(spark, database):
     year = F.when(F.col("id") == 0, -(2**31)).otherwise(1920 + F.col("id") % 100)
     spark.range(2000).select(year.alias("BORN")).write.jdbc(database, "births", mode="overwrite")
-    sizes = rows_per_task(DatabaseTable(database, "births").read(spark, "BORN", ranges=4))
+    sizes = rows_per_task(DatabaseTable(database, "births", "BORN", ranges=4).read(spark))
     assert sum(sizes) == 2000
     assert max(sizes) <= 520
 
 
+def test_a_hot_value_and_many_nulls_are_read_by_several_tasks(spark, database):
+    number = F.col("id")
+    year = F.when(number < -500, 1980).when(number > 500, 1920 + number % 100)
+    rows = spark.range(-1500, 1500).select(F.nullif(number, F.lit(0)), year).toDF("ID", "BORN")
+    rows.write.jdbc(database, "lopsided", mode="overwrite")
+    read = DatabaseTable(database, "lopsided", "BORN", ranges=10, spread_column="ID").read(spark)
+    assert tuples(read) == tuples(rows)
+    assert max(rows_per_task(read)) < 450
+
+
 def test_a_table_that_changed_while_it_was_read_fails(spark, database, tmp_path, monkeypatch):
     spark.range(5).toDF("N").write.jdbc(database, "changing", mode="overwrite")
     monkeypatch.setattr(DatabaseTable, "row_count", lambda self, spark: 6)
     with pytest.raises(DataCheckError, match="read 5 rows"):
-        DatabaseTable(database, "changing").copy_to(spark, str(tmp_path), "N")
+        DatabaseTable(database, "changing", "N").copy_to(spark, str(tmp_path))

@@ -129,27 +129,29 @@ def value_ranks(
     keys: Sequence[str],
     value: str,
     descending: bool = False,
-    slice_width: float = 10.0,
+    slice_width: float | None = 10.0,
 ) -> DataFrame:
-    """Rank the distinct non-null values of a numeric column within each group.
+    """Rank the distinct non-null values of a column of finite numbers within each group.
 
     Returns the keys, the value, its number of ``copies``, its ``rank_no`` (ties leave a gap), its
     ``dense_rank_no`` and the group's ``value_count``. Rows are counted before they are shuffled. A
     slice covers ``slice_width`` of the value's range: by default at most 1,000 amounts in cents.
+    Pass None if the column can only take a small number of values, which need no slices.
     """
     position = -F.col(value) if descending else F.col(value)
-    counts = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*keys, value)
-        .agg(F.count("*").alias("copies"))
-        .withColumn(SLICE, F.floor(position / slice_width))
-    )
+    present = df.where(F.col(value).isNotNull())
+    counts = present.groupBy(*keys, value).agg(F.count("*").alias("copies"))
     scans = {
         "_through": running_sum("copies"),
         "dense_rank_no": row_number(),
         "value_count": group_sum("copies"),
     }
-    ranked = _finished(counts, _carried(counts, keys, scans), keys, [position], scans)
+    if slice_width is None:
+        group, nothing = Window.partitionBy(*keys).orderBy(position), F.lit(None)
+        ranked = counts.withColumns({n: scan.finish(nothing, group) for n, scan in scans.items()})
+    else:
+        sliced = counts.withColumn(SLICE, F.floor(position / slice_width))
+        ranked = _finished(sliced, _carried(sliced, keys, scans), keys, [position], scans)
     rank = (F.col("_through") - F.col("copies") + 1).alias("rank_no")
     return ranked.select(*keys, value, "copies", rank, "dense_rank_no", "value_count")
 
@@ -174,16 +176,19 @@ def one_row_per_copy(ranks: DataFrame) -> DataFrame:
 
 
 def exact_quantiles(
-    df: DataFrame, keys: Sequence[str], value: str, slice_width: float = 10.0, **fractions: float
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    slice_width: float | None = 10.0,
+    **fractions: float,
 ) -> DataFrame:
     """Give each group's ``value_count`` n and, per named fraction p, its value at ceil(p * n)."""
     ranks = value_ranks(df, keys, value, slice_width=slice_width)
-    quantiles = []
+    below, quantiles = F.col("rank_no") - 1, []
     for name, fraction in fractions.items():
-        share = Fraction(fraction).limit_denominator(10_000)
-        reached = (F.col("rank_no") - 1) * share.denominator < F.greatest(
-            F.col("value_count") * share.numerator, F.lit(1)
-        )
+        # The quantile is the greatest value with fewer than p * n rows below it, in whole numbers.
+        part, whole = Fraction(fraction).limit_denominator(10_000).as_integer_ratio()
+        reached = (below == 0) | (below * whole < F.col("value_count") * part)
         quantiles.append(F.max(F.when(reached, F.col(value))).alias(name))
     return ranks.groupBy(*keys, "value_count").agg(*quantiles)
 

@@ -58,7 +58,8 @@ def commune_price_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("sale_year", F.year("date_mutation"))
     )
     town_year = [DEPARTMENT, "nom_commune", "sale_year"]
-    medians = exact_quantiles(sales, town_year, "prix_m2", slice_width=10_000, median_prix_m2=0.5)
+    # However many sales a town has, they take fewer than 50,000 different whole prices.
+    medians = exact_quantiles(sales, town_year, "prix_m2", slice_width=None, median_prix_m2=0.5)
     rank = rank_by("median_prix_m2", [DEPARTMENT, "sale_year"])
     return medians.withColumnRenamed("value_count", "sale_count").withColumn("rank_no", rank)
 

@@ -117,14 +117,14 @@ def trainable() -> Column:
     )
 
 
-RULE_SETS = (
-    occupied_fare,
-    occupied_total,
-    billed,
-    timed,
-    card,
-    streamed,
-    short,
-    plausible,
-    trainable,
-)
+RULE_SETS = {
+    "occupied_fare": occupied_fare,
+    "occupied_total": occupied_total,
+    "billed": billed,
+    "timed": timed,
+    "card": card,
+    "streamed": streamed,
+    "short": short,
+    "plausible": plausible,
+    "trainable": trainable,
+}

@@ -57,7 +57,8 @@ def trip_quartile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_rule_set_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many trips each named definition of a valid trip keeps and discards."""
-    return rule_report(read_trips(spark, data_dir), {rule.__name__: rule() for rule in RULE_SETS})
+    rules = {name: rule() for name, rule in RULE_SETS.items()}
+    return rule_report(read_trips(spark, data_dir), rules)
 
 
 def trip_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
