@@ -2,21 +2,25 @@
 
 import csv
 import gzip
-from datetime import date
+import os
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import tuples
-from tests.tables import trip, write_table
+from tests.tables import payload, trip, write_table
 from tiermill.plans.accidents.ingest import accident_csv_ingest
 from tiermill.plans.accidents.layers import accident_layers_end_to_end
 from tiermill.plans.layers import Layers
 from tiermill.plans.property_sales import ingest
 from tiermill.plans.property_sales.data import FIELD_TYPES
+from tiermill.plans.published.importing import published_files_import
 from tiermill.plans.ratings.layers import rating_layers_end_to_end
 from tiermill.plans.taxi.files import trip_monthly_files_merge
 from tiermill.plans.taxi.layers import trip_layers_end_to_end
+from tiermill.plans.taxi.zones import zone_revenue_top10
+from tiermill.sources.tables import read_table
 
 ACCIDENT_FILES = {
     "accidents": [
@@ -89,8 +93,9 @@ def trip_files(tmp_path):
         path = tmp_path / f"trips_{month}.parquet"
         write_table(path, "taxi_trips", rows)
         absent = ["file_month"] if month >= "2025" else ["file_month", "cbd_congestion_fee"]
-        pq.write_table(pq.read_table(path).drop_columns(absent), path)
-    (tmp_path / "zones.csv").write_text("locationid,borough,zone_name\n1,North,Park\n")
+        table = pq.read_table(path).drop_columns(absent)
+        pq.write_table(table.rename_columns({"pulocationid": "PULocationID"}), path)
+    (tmp_path / "zones.csv").write_text("LocationID,Borough,Zone\n1,North,Park\n")
     return tmp_path
 
 
@@ -193,3 +198,29 @@ def test_trip_layers_can_be_rerun_after_a_stop(spark, trip_files, monkeypatch):
     clean = spark.read.parquet(f"{trip_files}/layers/clean/trips")
     assert tuples(clean.select("duration_minutes")) == [(10.0,), (10.0,)]
     assert_one_file_each(trip_files / "layers" / "results", ["borough", "day", "hour"])
+
+
+def test_imported_files_feed_the_reports(spark, trip_files, accident_files, sales_csv, tmp_path):
+    tables = str(tmp_path / "tables")
+    counts = published_files_import(
+        spark,
+        tables,
+        trips=f"{trip_files}/trips_*.parquet",
+        zones=f"{trip_files}/zones.csv",
+        property_lines=sales_csv,
+    )
+    assert tuples(counts) == [("property_lines", 7), ("taxi_trips", 5), ("taxi_zones", 1)]
+    assert published_files_import(spark, tables, accidents=str(accident_files)).count() == 4
+    best = zone_revenue_top10(spark, tables).first()
+    assert (best.pulocationid, best.zone_name, best.revenue) == (1, "Park", 20.0)
+
+
+def test_saved_responses_become_polls_in_the_order_of_saving(spark, tmp_path):
+    for name, text, saved in (("a", payload([]), 1_704_067_260), ("b", "{\n}", 1_704_067_200)):
+        (tmp_path / f"{name}.json").write_text(text)
+        os.utime(tmp_path / f"{name}.json", (saved, saved))
+    published_files_import(spark, f"{tmp_path}/tables", station_status=f"{tmp_path}/*.json")
+    assert tuples(read_table(spark, f"{tmp_path}/tables", "station_status_feed")) == [
+        (1, datetime(2024, 1, 1, 0, 0), "{\n}"),
+        (2, datetime(2024, 1, 1, 0, 1), payload([])),
+    ]

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from tests.comparing import rows_per_task, tuples
 from tests.tables import AWKWARD_TEXT
 from tiermill.errors import DataCheckError
+from tiermill.functions.documents import parse_document
 from tiermill.plans.accidents.ingest import persons_database_read
 from tiermill.sources import tables
 from tiermill.sources.database import DatabaseTable
 from tiermill.sources.delimited import read_csv, read_csv_inferred, write_csv
 from tiermill.sources.formats import write_copies
-from tiermill.sources.lines import read_documents, read_lines, write_lines
+from tiermill.sources.lines import read_lines, read_whole_files, write_lines
 from tiermill.sources.storage import stored_bytes
 from tiermill.sources.views import register_views
 
@@ -62,8 +63,8 @@ def test_documents_are_read_file_by_file(spark, tmp_path):
     (tmp_path / "a.json").write_text('{\n  "data": {"ids": [1, 2]}\n}')
     # A made-up response that was cut off.
     (tmp_path / "b.json").write_text('{"data": {"ids": [3]}')
-    read = read_documents(spark, str(tmp_path), "struct<data struct<ids array<int>>>")
-    assert tuples(read.select("document.data.ids")) == [(None,), ([1, 2],)]
+    ids = parse_document("text", "struct<data struct<ids array<int>>>")["data"]["ids"]
+    assert tuples(read_whole_files(spark, str(tmp_path)).select(ids)) == [(None,), ([1, 2],)]
 
 
 def test_every_format_keeps_nulls_and_microseconds(spark, tmp_path):

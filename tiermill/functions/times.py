@@ -43,6 +43,12 @@ def calendar_date(year: ColumnOrName, month: ColumnOrName, day: ColumnOrName) ->
     return F.when(day.between(1, F.dayofmonth(F.last_day(first))), F.date_add(first, day - 1))
 
 
+def utc_time(epoch_seconds: ColumnOrName) -> Column:
+    """The UTC wall-clock time, as a zone-less timestamp, of a count of seconds since 1970."""
+    since_1970 = F.make_dt_interval(secs=as_column(epoch_seconds))
+    return F.lit("1970-01-01").cast("timestamp_ntz") + since_1970
+
+
 def utc_date(epoch_seconds: ColumnOrName) -> Column:
     """The UTC date of a count of seconds since 1970."""
     days = F.floor(as_column(epoch_seconds) / SECONDS_PER_DAY)

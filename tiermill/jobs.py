@@ -8,6 +8,7 @@ from tiermill.plans.diagnostics import cluster
 from tiermill.plans.property_sales import ingest as property_ingest
 from tiermill.plans.property_sales import prices
 from tiermill.plans.property_sales import quality as property_quality
+from tiermill.plans.published import importing
 from tiermill.plans.ratings import exports, recommendations
 from tiermill.plans.ratings import layers as rating_layers
 from tiermill.plans.ratings import reports as rating_reports
@@ -30,6 +31,7 @@ from tiermill.plans.text import words
 JOBS = {
     job.__name__: job
     for job in (
+        importing.published_files_import,
         trip_layers.trip_layers_end_to_end,
         files.trip_monthly_files_merge,
         files.trip_incremental_load,

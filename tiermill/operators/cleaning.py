@@ -28,6 +28,11 @@ class Step:
         return df.distinct() if self.test is None else df.where(self.test)
 
 
+def with_lower_case_names(df: DataFrame) -> DataFrame:
+    """Spell all column names in lower case, however the publisher wrote them."""
+    return df.toDF(*(name.lower() for name in df.columns))
+
+
 def with_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Select text columns in their declared types; empty and unreadable fields become null."""
     typed = F.struct(*(read_as(name, kind).alias(name) for name, kind in types.items()))

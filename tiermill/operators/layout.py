@@ -34,10 +34,11 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 def spread(df: DataFrame) -> DataFrame:
     """Deal a scan that would leave half the cores idle out to all, ahead of costly work per row.
 
-    A table with enough splits, as any large one has, is returned as it is and not shuffled.
+    A stream, or a table with enough splits as any large one has, is returned as it is.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() * 2 <= cores else df
+    few_splits = not df.isStreaming and df.rdd.getNumPartitions() * 2 <= cores
+    return df.repartition(cores) if few_splits else df
 
 
 def compact(df: DataFrame, partitions: int) -> DataFrame:

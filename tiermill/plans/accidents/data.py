@@ -1,6 +1,7 @@
 """The four accident tables, linked by ``num_acc``, and the meaning of their codes.
 
-Rows may be repeated, but rows with the same accident, vehicle or person id are identical.
+Rows may be repeated, but rows with the same accident, vehicle or person id are identical. A fifth
+table, ``accident_updates``, has later versions of whole accidents with their ``delivery`` number.
 """
 
 from __future__ import annotations
@@ -46,6 +47,11 @@ def read_delivery(spark: SparkSession, path: str, table: str) -> DataFrame:
     return read_csv(spark, path, SCHEMAS[table], SEMICOLON_LATIN1)
 
 
+def read_deliveries(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Read all four tables from ``<folder>/<table>.csv``, each a file or a folder of files."""
+    return {table: read_delivery(spark, f"{folder}/{table}.csv", table) for table in SCHEMAS}
+
+
 def read_accidents(spark: SparkSession, data_dir: str, *columns: ColumnOrName) -> DataFrame:
     """Read one row per accident with the given columns. A join on the id reuses this shuffle."""
     accidents = read_table(spark, data_dir, "accidents")

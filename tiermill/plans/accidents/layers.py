@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 from tiermill.operators.joins import lookup
 from tiermill.operators.layout import union_all
 from tiermill.operators.series import rank_by
-from tiermill.plans.accidents.data import (
-    ACCIDENT,
-    SCHEMAS,
-    accident_date,
-    department,
-    read_delivery,
-)
+from tiermill.plans.accidents.data import ACCIDENT, accident_date, department, read_deliveries
 from tiermill.plans.accidents.reports import persons_by_severity
 from tiermill.plans.layers import Layers, stack
 from tiermill.session import run_together
@@ -57,11 +51,8 @@ def accident_layers_end_to_end(spark: SparkSession, source: str, target: str) ->
     ``source`` holds ``accidents.csv``, ``accident_places.csv``, ``accident_vehicles.csv`` and
     ``accident_persons.csv``, each a file or a folder of files.
     """
-    layers = Layers(target)
-
-    def write_raw(name: str) -> DataFrame:
-        return layers.write_raw(name, read_delivery(spark, f"{source}/{name}.csv", name))
-
-    raw = dict(zip(SCHEMAS, run_together(spark, write_raw, SCHEMAS)))
-    results = layers.write_results(accident_results(write_clean_tables(layers, raw)))
+    layers, delivered = Layers(target), read_deliveries(spark, source)
+    raw = run_together(spark, lambda name: layers.write_raw(name, delivered[name]), delivered)
+    clean = write_clean_tables(layers, dict(zip(delivered, raw)))
+    results = layers.write_results(accident_results(clean))
     return stack(results).select("analysis", "group_key", "grav", "total", "rank_no")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiermill.functions.text import distinct_labels
+from tiermill.sources.delimited import SPLITTABLE, read_csv
 from tiermill.sources.tables import read_table
 
 # The columns of the published files. ``rated_at`` is in seconds since 1970, UTC.
@@ -25,6 +26,16 @@ def read_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "movies")
 
 
+def read_rating_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read the ratings as published. They hold only numbers, so a large file can be split."""
+    return read_csv(spark, path, RATING_SCHEMA, SPLITTABLE)
+
+
+def read_movie_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read the catalogue as published."""
+    return read_csv(spark, path, MOVIE_SCHEMA)
+
+
 def on_scale() -> Column:
     """The rating lies from half a star to five stars."""
     return F.col("rating").between(0.5, 5)

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from tiermill.functions.times import utc_date
 from tiermill.operators.layout import cached
 from tiermill.plans.layers import Layers, stack
-from tiermill.plans.ratings.data import MOVIE_SCHEMA, RATING_SCHEMA, votes
+from tiermill.plans.ratings.data import read_movie_csv, read_rating_csv, votes
 from tiermill.plans.ratings.reports import best_by_genre, genre_totals, movie_totals
-from tiermill.sources.delimited import SPLITTABLE, read_csv
 
 _LAST_SECOND_OF_9999 = 253_402_300_799
 
@@ -26,8 +25,7 @@ def rating_layers_end_to_end(
 ) -> DataFrame:
     """Take rating and movie CSV through a clean layer to yearly, genre and best-movie results."""
     layers = Layers(target)
-    raw = read_csv(spark, ratings_csv, RATING_SCHEMA, SPLITTABLE)
-    movies = read_csv(spark, movies_csv, MOVIE_SCHEMA)
+    raw, movies = read_rating_csv(spark, ratings_csv), read_movie_csv(spark, movies_csv)
     clean = layers.write_clean("votes", raw, dated_votes(raw), ["year"])
 
     years = clean.groupBy("year").agg(

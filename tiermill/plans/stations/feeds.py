@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiermill.functions.documents import parse_document
+from tiermill.functions.times import utc_time
 from tiermill.operators.cleaning import best_row_per_key
 from tiermill.operators.layout import spread
+from tiermill.operators.ordered import row_number, scan_groups
+from tiermill.sources.lines import read_whole_files
 from tiermill.sources.tables import read_table
 
 STATION = "station_id"
@@ -32,6 +35,17 @@ def read_status_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "station_status_feed"))
 
 
+def read_poll_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read responses saved as one file each as polls, numbered in the order they were saved."""
+    saved = "file_modification_time"
+    files = scan_groups(read_whole_files(spark, path), [], [saved, "file_path"], no=row_number())
+    return files.select(
+        F.col("no").alias("poll_id"),
+        utc_time(F.unix_seconds(saved)).alias("fetched_at"),
+        F.col("text").alias("payload"),
+    )
+
+
 def read_station_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read one row per station of the newest readable list; if listed twice, its last entry."""
     lists = documents(read_table(spark, data_dir, "station_info_feed"), INFO_FIELDS)

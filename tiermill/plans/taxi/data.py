@@ -11,6 +11,7 @@ from collections import defaultdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiermill.operators.cleaning import with_lower_case_names
 from tiermill.operators.layout import union_all
 from tiermill.sources.delimited import read_csv_inferred
 from tiermill.sources.storage import matching_paths
@@ -51,15 +52,17 @@ def read_monthly_files(spark: SparkSession, pattern: str) -> DataFrame:
         if not months:
             raise ValueError(f"{path} does not name the month of its trips")
         deliveries[months[-1]].append(path)
-    return union_all(
+    trips = union_all(
         spark.read.schema(schema).parquet(*paths).withColumn("file_month", F.lit(month))
         for month, paths in deliveries.items()
     )
+    return with_lower_case_names(trips)
 
 
 def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the zone lookup as it is published: CSV with a header, its types inferred."""
-    zones = read_csv_inferred(spark, path, as_text=["borough", "zone_name", "service_zone"])
+    """Read the zone lookup from CSV with inferred types; its name column may be called ``Zone``."""
+    zones = read_csv_inferred(spark, path, as_text=["borough", "zone", "zone_name", "service_zone"])
+    zones = with_lower_case_names(zones).withColumnRenamed("zone", "zone_name")
     return zones.withColumn("locationid", F.col("locationid").cast("long"))
 
 

@@ -65,8 +65,9 @@ def read_csv_inferred(
     """
     reader = spark.read.options(**dialect.options(), nullValue=_NEVER_IN_TEXT)
     inferred = reader.csv(path, inferSchema=True)
+    text_names = {name.lower() for name in as_text}
     fields = [
-        StructField(field.name, StringType()) if field.name in as_text else field
+        StructField(field.name, StringType()) if field.name.lower() in text_names else field
         for field in inferred.schema
     ]
     return inferred if fields == inferred.schema.fields else reader.csv(path, StructType(fields))

@@ -1,4 +1,4 @@
-"""Plain text files: one record per line, or one JSON document per file."""
+"""Plain text files: one record per line, or one document per file."""
 
 from __future__ import annotations
 
@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tiermill.functions.documents import parse_document
-
 
 def write_lines(df: DataFrame, path: str) -> None:
     """Overwrite a folder of UTF-8 text files with exactly one line per row.
@@ -23,8 +21,8 @@ def read_lines(spark: SparkSession, path: str, schema: StructType | str) -> Data
     return spark.read.text(path).select(record.alias("record")).select("record.*")
 
 
-def read_documents(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read each file as one nested JSON ``document``, null if broken, beside its ``file_path``."""
+def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read each file as one row of ``file_path``, ``file_modification_time`` and ``text``."""
     return spark.read.text(path, wholetext=True).select(
-        "_metadata.file_path", parse_document("value", schema).alias("document")
+        "_metadata.file_path", "_metadata.file_modification_time", F.col("value").alias("text")
     )

@@ -16,9 +16,14 @@ from tiermill.operators.counting import Counted
 log = logging.getLogger(__name__)
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table, as one file or as a folder of files."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder of files, with its own schema."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """Read a table of a data folder with its own schema."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_stored(

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiermill.functions.times import SECONDS_PER_DAY
+from tiermill.functions.times import SECONDS_PER_DAY, utc_time
 
 # A new stream's watermark starts at 1970, which would drop older rows that are not late, such as
 # those from a clock reset to 1969-12-31 19:00. So event times run 2,000 years ahead inside the
@@ -32,6 +32,5 @@ def windowed_totals(
         .groupBy(F.window("_event_time", size), *keys)
         .agg(*totals)
     )
-    since_1970 = F.make_dt_interval(secs=F.unix_seconds("window.start") - _HEAD_START_SECONDS)
-    start = F.lit("1970-01-01").cast("timestamp_ntz") + since_1970
+    start = utc_time(F.unix_seconds("window.start") - _HEAD_START_SECONDS)
     return windows.select(start.alias("window_start"), *windows.columns[1:])
