@@ -74,7 +74,7 @@ def test_every_format_keeps_nulls_and_microseconds(spark, tmp_path):
     for copy in write_copies(table, str(tmp_path), forms):
         assert tuples(copy.read(spark, table.schema)) == tuples(table)
         parts = (tmp_path / os.path.basename(copy.path)).glob("part-*")
-        assert stored_bytes(spark, copy.path).first()[0] == sum(p.stat().st_size for p in parts)
+        assert stored_bytes(spark, copy.path) == sum(part.stat().st_size for part in parts)
 
 
 def test_folder_keys_keep_their_text_and_old_folders_go(spark, tmp_path):
@@ -93,12 +93,19 @@ def test_verification_notices_missing_rows_and_columns(spark, texts, tmp_path):
         tables.verify(stored, str(tmp_path), texts.count())
 
 
-def test_a_hot_folder_is_written_by_several_tasks(spark, tmp_path):
+@pytest.mark.parametrize(("task_size", "least_files"), [("64m", 2), ("32k", 8)])
+def test_a_hot_folder_is_written_by_several_tasks(spark, tmp_path, task_size, least_files):
     session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", task_size)
     rows = session.range(100_000, numPartitions=8).withColumn("month", F.col("id") % 100 == 0)
     tables.overwrite(rows, str(tmp_path), ["month"])
-    assert len(list(tmp_path.glob("month=false/part-*"))) > 1
+    assert len(list(tmp_path.glob("month=false/part-*"))) >= least_files
+
+
+@pytest.mark.parametrize("rows", [[], [(None, None), (1, "a"), (2**40, "b")]])
+def test_literal_rows_take_the_declared_types(spark, rows):
+    table = tables.from_values(spark, rows, "n bigint, label string")
+    assert (table.dtypes, tuples(table)) == ([("n", "bigint"), ("label", "string")], rows)
 
 
 def test_views_are_listed(spark, texts):

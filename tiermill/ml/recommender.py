@@ -22,7 +22,9 @@ from tiermill.operators.ranking import top_per_group
 from tiermill.session import run_together
 
 _SIDES = ("user", "item")
-_RATINGS_PER_BLOCK = 5_000_000
+# Every block of users exchanges factors with every block of items, so the number of blocks grows
+# with the square root of the ratings.
+_RATINGS_PER_BLOCK_PAIR = 50_000
 _MIN_BLOCKS = 4
 # Users whose scores for a tile's items are in memory at once.
 _USERS_PER_PRODUCT = 512
@@ -110,7 +112,7 @@ def fit_factors(
         narrow = lookup(narrow, numbered, [side], "inner", key_source=ratings)
         narrow = narrow.withColumn(side, F.col("id")).drop("id")
 
-    blocks = max(math.ceil(extent["ratings"] / _RATINGS_PER_BLOCK), _MIN_BLOCKS)
+    blocks = max(math.isqrt(extent["ratings"] // _RATINGS_PER_BLOCK_PAIR), _MIN_BLOCKS)
     model = ALS(
         rank=rank,
         maxIter=iterations,

@@ -57,7 +57,7 @@ def quartile_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     values = doubles.unpivot([], list(columns), "column_name", "value")
     fractions = {"min_value": 0, "q25": 0.25, "q50": 0.5, "q75": 0.75, "max_value": 1}
     summary = exact_quantiles(values, ["column_name"], "value", **fractions)
-    names = df.sparkSession.range(1).select(F.explode(F.lit(list(columns))).alias("column_name"))
+    names = df.sparkSession.tvf.explode(F.lit(list(columns))).toDF("column_name")
     return names.join(summary, "column_name", "left").fillna(0, ["value_count"])
 
 

@@ -12,7 +12,7 @@ from tiermill.operators.joins import lookup
 from tiermill.plans.ratings.data import read_movies, read_ratings
 from tiermill.sources.formats import write_copies
 from tiermill.sources.storage import stored_bytes
-from tiermill.sources.tables import overwrite_verified
+from tiermill.sources.tables import from_values, overwrite_verified
 
 # The pairs of file format and compression codec that are compared.
 STORAGE_FORMS = (
@@ -51,9 +51,10 @@ def ratings_codec_comparison(
         rows = copy.read(spark, ratings.schema)
         figures = rows.agg(F.count("*"), F.count_distinct("movieid"), F.sum("rating")).first()
         seconds = time.perf_counter() - started
-        size = stored_bytes(spark, copy.path).first().size_bytes
+        size = stored_bytes(spark, copy.path)
         comparison.append((copy.file_format, copy.codec, *figures, size, seconds))
-    return spark.createDataFrame(
+    return from_values(
+        spark,
         comparison,
         "file_format string, codec string, row_count bigint, movie_count bigint, "
         "rating_sum double, size_bytes bigint, read_seconds double",

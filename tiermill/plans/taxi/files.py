@@ -18,7 +18,7 @@ from tiermill.session import run_together
 from tiermill.sources.formats import StoredCopy, write_copies
 from tiermill.sources.incremental import replace_delivery
 from tiermill.sources.storage import make_folder, stored_bytes
-from tiermill.sources.tables import clustered, overwrite, read_stored, try_write
+from tiermill.sources.tables import clustered, from_values, overwrite, read_stored, try_write
 
 log = logging.getLogger(__name__)
 
@@ -67,9 +67,7 @@ def trip_incremental_load(
     return totals_by(read_stored(spark, target, _loadable(trips).schema), MONTH, "file_month")
 
 
-def short_trips_in_period(
-    stored: DataFrame, start: str, end: str, below_miles: float
-) -> DataFrame:
+def short_trips_in_period(stored: DataFrame, start: str, end: str, below_miles: float) -> DataFrame:
     """Fetch a period's short trips from a table kept by pickup month, skipping other folders."""
     first, stop = datetime.fromisoformat(start), datetime.fromisoformat(end)
     last = stop - timedelta(microseconds=1)
@@ -113,7 +111,8 @@ def trip_format_conversion(
             F.count("*").alias("row_count"),
             money_sum(total).alias("revenue"),
             F.count_if(total > 100).alias("over_100"),
-        ).withColumn("size_bytes", stored_bytes(spark, copy.path).scalar())
+            F.lit(stored_bytes(spark, copy.path)).cast("long").alias("size_bytes"),
+        )
 
     copies = write_copies(read_trips(spark, data_dir), root, forms)
     return union_all(run_together(spark, figures, copies))
@@ -143,9 +142,8 @@ def trip_write_modes(spark: SparkSession, data_dir: str, target: str | None = No
             raise FileExistsError(f"{target} holds data that the last step would overwrite")
         totals = totals_by(read_stored(spark, target, trips.schema)).first()
         steps.append((step_no, mode, refused, totals.trips, totals.revenue))
-    return spark.createDataFrame(
-        steps, "step_no int, write_mode string, refused boolean, row_count bigint, revenue double"
-    )
+    columns = "step_no int, write_mode string, refused boolean, row_count bigint, revenue double"
+    return from_values(spark, steps, columns)
 
 
 def trip_files_rebalance_compact(

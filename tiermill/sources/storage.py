@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -26,7 +25,11 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in filesystem.globStatus(location) or [])
 
 
-def stored_bytes(spark: SparkSession, folder: str) -> DataFrame:
-    """One row with ``size_bytes``, the size of a folder's data files. No file is opened."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.agg(F.coalesce(F.sum("length"), F.lit(0)).alias("size_bytes"))
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of the data files under a folder, without markers such as ``_SUCCESS``."""
+
+    def size(path: str) -> int:
+        filesystem, location = hadoop_path(spark, path)
+        return filesystem.getContentSummary(location).getLength()
+
+    return size(folder) - sum(map(size, matching_paths(spark, f"{folder}/_*")))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +15,8 @@ from tiermill.operators.counting import Counted
 
 log = logging.getLogger(__name__)
 
+_LANES_PER_FOLDER = 4
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table, as one file or as a folder of files."""
@@ -37,6 +39,12 @@ def read_stored(
     return spark.read.schema(schema).format(file_format).load(path).select(*schema.names)
 
 
+def from_values(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A table of a few literal rows. Unlike ``createDataFrame``, it starts no Python workers."""
+    literals = (F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows)
+    return spark.tvf.inline(F.array(*literals).cast(f"array<struct<{schema}>>"))
+
+
 def stored_row_id() -> Column:
     """An identity for rows of a Parquet table that has no key: their file and their place in it.
 
@@ -48,9 +56,13 @@ def stored_row_id() -> Column:
 def clustered(df: DataFrame, folder_keys: Sequence[str]) -> DataFrame:
     """Arrange rows for a write with one folder per key, so that files are few and evenly filled.
 
-    Unlike a plain repartition by the keys, this splits a hot key over as many tasks as it needs.
+    A plain repartition by the keys would leave a hot key to one task. Here a key's rows travel in a
+    few lanes, by the partition they come from, and Spark splits any lane that is still too large.
     """
-    return df.hint("rebalance", *folder_keys) if folder_keys else df
+    if not folder_keys:
+        return df
+    in_lanes = df.withColumn("_lane", F.spark_partition_id() % _LANES_PER_FOLDER)
+    return in_lanes.hint("rebalance", *folder_keys, "_lane").drop("_lane")
 
 
 def overwrite(
