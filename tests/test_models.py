@@ -185,3 +185,26 @@ def test_held_out_ratings_are_predicted_better_than_by_the_mean(spark, sample_di
     mean = ratings["rating"][~ratings["held_out"]].mean()
     found = rating_holdout_predictions(spark, sample_dir).toPandas()
     assert rmse(found["rating"] - found["prediction"]) < 0.8 * rmse(found["rating"] - mean)
+
+
+@pytest.fixture
+def five_ratings_each():
+    """Ratings that depend on the movie's quality and the user's generosity, at times 0 to 4."""
+    dice = np.random.default_rng(7)
+    quality, rows = dice.normal(3.2, 0.7, size=300), []
+    for user, generosity in enumerate(dice.normal(0, 0.4, size=600)):
+        for time, movie in enumerate(dice.choice(300, size=5, replace=False)):
+            stars = np.clip(quality[movie] + generosity + dice.normal(0, 0.3), 0.5, 5)
+            rows.append({"userid": user, "movieid": movie, "rating": stars, "rated_at": time})
+    return rows
+
+
+def test_sparse_ratings_are_predicted_well_and_without_peeking(spark, five_ratings_each, tmp_path):
+    def predict(rows):
+        found = rating_holdout_predictions(spark, write_tables(tmp_path, movie_ratings=rows))
+        return found.toPandas().sort_values("userid")
+
+    found = predict(five_ratings_each)
+    assert rmse(found["rating"] - found["prediction"]) < 0.8 * found["rating"].std()
+    altered = [row | {"rating": 0.5} if row["rated_at"] == 4 else row for row in five_ratings_each]
+    assert list(predict(altered)["prediction"]) == pytest.approx(list(found["prediction"]))

@@ -26,6 +26,8 @@ _SIDES = ("user", "item")
 # with the square root of the ratings.
 _RATINGS_PER_BLOCK_PAIR = 50_000
 _MIN_BLOCKS = 4
+# An offset is averaged with this many imaginary neutral ratings, so one vote cannot make a hit.
+_NEUTRAL_RATINGS = 2
 # Users whose scores for a tile's items are in memory at once.
 _USERS_PER_PRODUCT = 512
 
@@ -85,56 +87,66 @@ class Factors:
 def fit_factors(
     ratings: DataFrame,
     rank: int = 8,
-    iterations: int = 8,
+    iterations: int = 5,
     regularization: float = 0.1,
     seed: int = 42,
 ) -> Factors:
     """Learn user and item factors and store them in scratch. ``ratings`` is read several times.
 
-    MLlib takes 32-bit ids, so a side with larger ones is numbered first and translated back after.
+    A prediction is the overall mean, plus the item's and the user's offset from it, plus what ALS
+    finds in the remainder. ALS alone does worse than the mean for users with few ratings. The
+    offsets become two more factors, so a prediction is still one dot product.
     """
     spark = ratings.sparkSession
-    # MLlib silently skips its checkpoints unless the session has a folder for them.
-    scratch.shared_root(spark)
     too_wide = [F.bool_or(F.col(side).try_cast("int").isNull()).alias(side) for side in _SIDES]
-    extent = ratings.agg(F.count("*").alias("ratings"), *too_wide).first()
-    if not extent["ratings"]:
+    extent = ratings.agg(F.count("*").alias("n"), F.avg("rating").alias("mean"), *too_wide).first()
+    if not extent.n:
         no_factors = F.array().cast("array<float>")
         return Factors(*(ratings.select(s, no_factors.alias(f"{s}_factors")) for s in _SIDES))
 
-    numbers = {
-        side: scan_groups(ratings.select(side).distinct(), [], [side], id=row_number())
-        for side in _SIDES
-        if extent[side]
-    }
-    narrow = ratings
-    for side, numbered in numbers.items():
-        narrow = lookup(narrow, numbered, [side], "inner", key_source=ratings)
-        narrow = narrow.withColumn(side, F.col("id")).drop("id")
-
-    blocks = max(math.isqrt(extent["ratings"] // _RATINGS_PER_BLOCK_PAIR), _MIN_BLOCKS)
+    remainder = ratings.select(*_SIDES, (F.col("rating") - extent.mean).alias("rating"))
+    offsets = {}
+    for side in ("item", "user"):
+        offsets[side] = _offsets(remainder, side, renumber=extent[side])
+        remainder = (
+            lookup(remainder, offsets[side], [side], "inner", key_source=ratings)
+            .withColumns({"rating": F.col("rating") - F.col("offset"), f"{side}_id": F.col("id")})
+            .drop("offset", "id")
+        )
+
+    blocks = max(math.isqrt(extent.n // _RATINGS_PER_BLOCK_PAIR), _MIN_BLOCKS)
     model = ALS(
+        userCol="user_id",
+        itemCol="item_id",
         rank=rank,
         maxIter=iterations,
         regParam=regularization,
         seed=seed,
         numUserBlocks=blocks,
         numItemBlocks=blocks,
-        checkpointInterval=5,
-    ).fit(narrow)
+        checkpointInterval=4,
+    ).fit(remainder)
 
     def stored(side: str) -> DataFrame:
-        factors = model.userFactors if side == "user" else model.itemFactors
-        if side in numbers:
-            factors = factors.join(numbers[side], "id")
-        else:
-            factors = factors.withColumn(side, F.col("id").cast("long"))
-        named = factors.select(side, F.col("features").alias(f"{side}_factors"))
-        return scratch.materialize(named, f"{side}-factors")
+        learned, extra = {
+            "user": (model.userFactors, F.array(F.col("offset") + extent.mean, F.lit(1.0))),
+            "item": (model.itemFactors, F.array(F.lit(1.0), "offset")),
+        }[side]
+        factors = F.concat("features", extra.cast("array<float>")).alias(f"{side}_factors")
+        return scratch.materialize(learned.join(offsets[side], "id").select(side, factors), side)
 
     return Factors(*run_together(spark, stored, _SIDES))
 
 
+def _offsets(remainder: DataFrame, side: str, renumber: bool) -> DataFrame:
+    """Each user's or item's damped mean as ``offset``, and an ``id`` within MLlib's 32 bits."""
+    damped_mean = F.sum("rating") / (F.count("*") + _NEUTRAL_RATINGS)
+    offsets = remainder.groupBy(side).agg(damped_mean.alias("offset"))
+    if renumber:
+        return scratch.materialize(scan_groups(offsets, [], [side], id=row_number()), "offsets")
+    return scratch.materialize(offsets.withColumn("id", F.col(side)), "offsets")
+
+
 def _tile_scorer(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """Build the task function. It is self-contained, so workers need not import this package."""
 

@@ -31,7 +31,7 @@ def movie_recommendations(
     data_dir: str,
     top: int = 10,
     rank: int = 8,
-    iterations: int = 8,
+    iterations: int = 5,
     regularization: float = 0.1,
 ) -> DataFrame:
     """Recommend to each user the unrated movies with the highest predicted rating."""
@@ -48,7 +48,7 @@ def rating_holdout_predictions(
     data_dir: str,
     hold_out_one_in: int = 5,
     rank: int = 8,
-    iterations: int = 8,
+    iterations: int = 5,
     regularization: float = 0.1,
 ) -> DataFrame:
     """Predict each user's newest ratings from a model of the earlier ones, and report the error.
