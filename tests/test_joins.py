@@ -41,6 +41,11 @@ def test_a_misleading_key_source_changes_no_row(spark, facts, names):
     assert tuples(found) == tuples(facts.join(names, "key", "left"))
 
 
+def test_facts_may_have_columns_that_spark_cannot_hash(facts, names):
+    tagged = facts.withColumn("tags", F.create_map(F.lit("number"), "number"))
+    assert joins.lookup(tagged, names, ["key"], "left_semi", "large").count() == 10_400
+
+
 def test_a_small_lookup_does_not_shuffle_the_facts(facts, names):
     plan = physical_plan(joins.lookup(facts, names, ["key"]))
     assert "BroadcastHashJoin" in plan

@@ -53,6 +53,13 @@ def test_repeated_and_empty_upserts_change_nothing(spark, table):
     assert [merge(spark, table, rows) for rows in (UPDATES, UPDATES, [])] == [MERGED] * 3
 
 
+@pytest.mark.parametrize("rows", [[(None, "who", 2020)], [(9, "this", 2020), (9, "that", 2021)]])
+def test_ambiguous_updates_are_refused(spark, table, rows):
+    with pytest.raises(DataCheckError, match="null or repeated"):
+        merge(spark, table, rows)
+    assert tuples(spark.table(table)) == FIRST
+
+
 def test_rows_without_a_year_survive_an_upsert_among_them(spark, table):
     assert merge(spark, table, [(7, "also undated", None)]) == [*FIRST, (7, "also undated", None)]
 

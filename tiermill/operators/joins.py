@@ -79,7 +79,8 @@ def _salted_join(
     """Deal each hot key's facts into pieces, and repeat its lookup rows once per piece."""
     # The salt depends on a row's values and partition, never on row order, so a retried task deals
     # its rows exactly as before. The partition keeps copies of one row from staying together.
-    salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), "_pieces")
+    hashable = [name for name, kind in facts.dtypes if "map<" not in kind and "variant" not in kind]
+    salt = F.pmod(F.hash(*hashable, F.spark_partition_id()), "_pieces")
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
     dealt = _with_pieces(facts, on, key_source).withColumn("_salt", salt).drop("_pieces")
     repeated = _with_pieces(table, on, key_source).withColumn("_salt", every_salt).drop("_pieces")

@@ -1,6 +1,6 @@
 """Intermediate tables that survive the loss of an executor.
 
-Everything lies in one folder per run under ``spark.checkpoint.dir``, which all machines share.
+They lie in one folder per run under ``spark.checkpoint.dir``, which all machines share.
 """
 
 from __future__ import annotations

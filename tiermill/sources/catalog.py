@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tiermill import scratch
 from tiermill.errors import DataCheckError
+from tiermill.functions.predicates import any_of
 from tiermill.sources.tables import clustered
 
 log = logging.getLogger(__name__)
@@ -37,8 +38,8 @@ def create_table(rows: DataFrame, table: str, partition_by: str) -> None:
 def upsert(updates: DataFrame, table: str, keys: Sequence[str], partition_by: str) -> None:
     """Replace the rows that have the keys of ``updates`` and insert the rest.
 
-    ``updates`` must hold one row per key, and no null key. Only partitions that gain or lose a row
-    are rewritten, and a partition that loses its last row is dropped from the catalog.
+    Updates with a null or repeated key are refused. Only partitions that gain or lose a row are
+    rewritten, and a partition that loses its last row is dropped from the catalog.
 
     Their new content is first saved as the table ``<table>_pending``. If the job stops while
     swapping partitions, the next call finds that table and finishes the swap before it goes on.
@@ -71,18 +72,27 @@ def _affected_partitions(
     current: DataFrame, updates: DataFrame, keys: list[str], partition_by: str
 ) -> tuple[list[str | None], list[str | None]]:
     """Name the partitions that an upsert changes, and those of them that it leaves empty."""
-    partition = F.col(partition_by).cast("string").alias("partition")
-    matched = current.join(updates.select(*keys, F.lit(True).alias("_matched")), keys, "left")
-    replaced = F.col("_matched").isNotNull()
-    old = matched.select(partition, replaced.alias("changes"), (~replaced).alias("stays"))
-    new = updates.select(partition, F.lit(True), F.lit(True))
+    partition = F.col(partition_by).cast("string")
+    ambiguous = any_of(F.count("*") > 1, *map(F.isnull, keys))
+    arriving = updates.groupBy(*keys).agg(
+        F.first(partition_by).alias("_target"), ambiguous.alias("_ambiguous")
+    )
+    replaced = F.col("_ambiguous").isNotNull()
+    old = current.join(arriving, keys, "left").select(
+        partition, replaced, ~replaced, "_ambiguous"
+    )
+    new = arriving.select(F.col("_target").cast("string"), F.lit(True), F.lit(True), "_ambiguous")
+    flags = ("changes", "stays", "ambiguous")
     affected = (
         old.union(new)
+        .toDF("partition", *flags)
         .groupBy("partition")
-        .agg(F.bool_or("changes").alias("changes"), F.bool_or("stays").alias("stays"))
+        .agg(*(F.bool_or(flag).alias(flag) for flag in flags))
         .where("changes")
         .collect()
     )
+    if any(row.ambiguous for row in affected):
+        raise DataCheckError(f"the updates have a null or repeated value of {keys}")
     return [row.partition for row in affected], [row.partition for row in affected if not row.stays]
 
 
@@ -103,5 +113,5 @@ def _publish(spark: SparkSession, pending: str, table: str, partition_by: str) -
             f"ALTER TABLE IDENTIFIER(?) DROP IF EXISTS PARTITION (`{partition_by}` = ?)",
             args=[table, value],
         )
-    spark.sql("DROP TABLE IDENTIFIER(?)", args=[pending])
     spark.catalog.refreshTable(table)
+    spark.sql("DROP TABLE IDENTIFIER(?)", args=[pending])

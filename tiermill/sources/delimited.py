@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 # A Unicode non-character. Naming it as the null marker keeps a quoted empty field apart from a
 # missing one, which Spark would otherwise both read as null.
-_NEVER_IN_TEXT = "￿"
+_NEVER_IN_TEXT = "\uffff"
 
 
 @dataclass(frozen=True)
