@@ -24,28 +24,28 @@ from tiermill.sources.tables import read_table
 def accident_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the broken links between the four tables, with the number of rows each one affects.
 
-    The tables are stacked and counted per accident rather than joined pair by pair.
+    The tables are stacked and counted per accident rather than joined pair by pair. Accidents and
+    vehicles only have to be present, so their repeats need no shuffle of their own.
     """
-    one = F.lit(1)
+
+    def marked(table: str, mark: str) -> DataFrame:
+        return read_table(spark, data_dir, table).withColumn(mark, F.lit(1))
+
+    persons = read_persons(spark, data_dir, VEHICLE)
     per_vehicle = (
-        union_all(
-            [
-                read_vehicles(spark, data_dir).withColumn("vehicles", one),
-                read_persons(spark, data_dir, VEHICLE).withColumn("persons", one),
-            ]
-        )
+        union_all([persons, marked("accident_vehicles", "vehicles")])
         .groupBy(ACCIDENT, VEHICLE)
-        .agg(F.count("vehicles").alias("vehicles"), F.count("persons").alias("persons"))
-        .withColumn("stranded", F.when(F.col("vehicles") == 0, F.col("persons")))
+        .agg(F.max("vehicles").alias("vehicles"), F.count(PERSON).alias("persons"))
+        .withColumn("stranded", F.when(F.col("vehicles").isNull(), F.col("persons")))
+    )
+    places = marked("accident_places", "places").distinct()
+    counted = ("places", "vehicles", "persons", "stranded")
+    per_accident = (
+        union_all([per_vehicle, places, marked("accidents", "accidents")])
+        .groupBy(ACCIDENT)
+        .agg(F.max("accidents").alias("accidents"), *(F.sum(name).alias(name) for name in counted))
+        .fillna(0)
     )
-    parts = [
-        per_vehicle,
-        read_accidents(spark, data_dir).withColumn("accidents", one),
-        read_roads(spark, data_dir).withColumnRenamed("road_count", "places"),
-    ]
-    counted = ("accidents", "places", "vehicles", "persons", "stranded")
-    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in counted]
-    per_accident = union_all(parts).groupBy(ACCIDENT).agg(*totals)
 
     problems = [F.col("stranded").alias("person_without_vehicle")]
     for child in ("place", "vehicle", "person"):

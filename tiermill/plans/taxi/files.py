@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiermill import scratch
@@ -18,7 +18,14 @@ from tiermill.session import run_together
 from tiermill.sources.formats import StoredCopy, write_copies
 from tiermill.sources.incremental import replace_delivery
 from tiermill.sources.storage import make_folder, stored_bytes
-from tiermill.sources.tables import clustered, from_values, overwrite, read_stored, try_write
+from tiermill.sources.tables import (
+    clustered,
+    from_values,
+    overwrite,
+    overwrite_as_arranged,
+    read_stored,
+    try_write,
+)
 
 log = logging.getLogger(__name__)
 
@@ -45,10 +52,8 @@ def load_monthly_file(trips: DataFrame, file_month: str, target: str) -> None:
 
     Loading a file again, also after a stop or in a corrected version, replaces exactly its rows.
     """
-    rows, on_time = _loadable(trips), F.col(MONTH) == file_month
-    # Most rows share one folder as they are. Only the strays are gathered, to avoid tiny files.
-    arranged = rows.where(on_time).union(clustered(rows.where(~on_time), [MONTH]))
-    replace_delivery(arranged, target, MONTH, "file_month", file_month)
+    rows = _by_pickup_month(_loadable(trips), F.lit(file_month))
+    replace_delivery(rows, target, MONTH, "file_month", file_month)
     log.info("loaded the file of %s", file_month)
 
 
@@ -88,7 +93,8 @@ def trip_partition_read(
 ) -> DataFrame:
     """Store all trips by pickup month, then fetch the short ones from ``start`` up to ``end``."""
     trips = read_trips(spark, data_dir).withColumn(MONTH, month_label(PICKUP))
-    stored = overwrite(trips, target or scratch.new_folder(spark, "trips-by-month"), [MONTH])
+    target = target or scratch.new_folder(spark, "trips-by-month")
+    stored = overwrite_as_arranged(_by_pickup_month(trips, F.col("file_month")), target, [MONTH])
     return short_trips_in_period(stored, start, end, below_miles)
 
 
@@ -182,6 +188,16 @@ def trips_sorted_export(spark: SparkSession, data_dir: str, target: str | None =
         return overwrite(ordered, target or scratch.new_folder(spark, "sorted-trips"))
 
 
+def _by_pickup_month(trips: DataFrame, file_month: Column) -> DataFrame:
+    """Arrange trips for a write with one folder per pickup month.
+
+    Nearly all lie with their month already, in its delivery. Only the strays are shuffled, as they
+    would otherwise leave a tiny file per task in many folders.
+    """
+    on_time = F.col(MONTH).eqNullSafe(file_month)
+    return trips.where(on_time).union(clustered(trips.where(~on_time), [MONTH]))
+
+
 def _loadable(trips: DataFrame) -> DataFrame:
     dated = trips.where(billed() & F.col(PICKUP).isNotNull())
     return dated.distinct().withColumn(MONTH, month_label(PICKUP))

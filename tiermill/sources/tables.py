@@ -69,7 +69,15 @@ def overwrite(
     df: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
 ) -> DataFrame:
     """Replace the whole table at ``path`` and return it as read back."""
-    _replace(clustered(df, partition_by), path, partition_by, file_format)
+    return overwrite_as_arranged(clustered(df, partition_by), path, partition_by, file_format)
+
+
+def overwrite_as_arranged(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
+) -> DataFrame:
+    """Like :func:`overwrite`, without a shuffle, for rows that already lie together by folder."""
+    writer = df.write.format(file_format).mode("overwrite").partitionBy(*partition_by)
+    writer.option("partitionOverwriteMode", "static").save(path)
     return read_stored(df.sparkSession, path, df.schema, file_format)
 
 
@@ -78,8 +86,7 @@ def overwrite_verified(
 ) -> DataFrame:
     """Like :func:`overwrite`, but fail unless row count and columns read back as written."""
     written = Counted(clustered(df, partition_by))
-    _replace(written.table, path, partition_by, file_format)
-    stored = read_stored(df.sparkSession, path, df.schema, file_format)
+    stored = overwrite_as_arranged(written.table, path, partition_by, file_format)
     verify(stored, path, written.rows, partition_by, file_format)
     log.info("wrote and verified %d rows at %s", written.rows, path)
     return stored
@@ -123,8 +130,3 @@ def try_write(df: DataFrame, path: str, mode: str) -> bool:
         log.info("write refused: %s already exists", path)
         return False
     return True
-
-
-def _replace(df: DataFrame, path: str, partition_by: Sequence[str], file_format: str) -> None:
-    writer = df.write.format(file_format).mode("overwrite").partitionBy(*partition_by)
-    writer.option("partitionOverwriteMode", "static").save(path)
