@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_per_task, tuples
-from tiermill.operators import ordered
+from tiermill.operators import joins, ordered
 from tiermill.operators.layout import in_total_order
 from tiermill.operators.ranking import top_per_group
 
@@ -71,6 +71,15 @@ def test_unfolded_ranks_equal_plain_windows(events, descending, monkeypatch):
     assert tuples(found) == tuples(events.select("key", "score", *ranks))
 
 
+@pytest.mark.parametrize("broadcast_rows", [joins.MAX_BROADCAST_ROWS, 1])
+def test_whole_rows_get_the_ranks_of_plain_windows(events, broadcast_rows, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+    window, present = Window.partitionBy("key").orderBy(F.desc("value")), F.isnotnull("value")
+    ranks = [F.when(present, rank().over(window)) for rank in (F.rank, F.dense_rank)]
+    found = ordered.with_ranks(events, ["key"], "value", descending=True)
+    assert tuples(found) == tuples(events.select("*", *ranks))
+
+
 @pytest.mark.parametrize("slice_width", [None, 0.5, 10.0])
 def test_quantiles_equal_positions_in_the_sorted_values(events, slice_width):
     fractions = {"lowest": 0, "quarter": 0.25, "half": 0.5, "highest": 1}

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tiermill import scratch
 from tiermill.functions import ColumnOrName, as_column
-from tiermill.operators.joins import join_groups
+from tiermill.operators.joins import join_groups, lookup
 from tiermill.session import shuffle_width
 
 SLICE = "_slice"
@@ -156,6 +156,16 @@ def value_ranks(
     return ranked.select(*keys, value, "copies", rank, "dense_rank_no", "value_count")
 
 
+def with_ranks(
+    df: DataFrame, keys: Sequence[str], value: str, descending: bool = False
+) -> DataFrame:
+    """Add ``rank_no`` and ``dense_rank_no`` to whole rows; both are null for a null value."""
+    # Structs with null fields match each other, so a null key stays a group.
+    tie = F.struct(*keys, value).alias("_tie")
+    ranks = value_ranks(df, keys, value, descending).select(tie, "rank_no", "dense_rank_no")
+    return lookup(df.select("*", tie), scratch.materialize(ranks, "ranks"), ["_tie"]).drop("_tie")
+
+
 def one_row_per_copy(ranks: DataFrame) -> DataFrame:
     """Unfold the output of :func:`value_ranks` to one row per input row, each with its ``row_no``.
 
