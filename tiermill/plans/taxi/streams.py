@@ -65,18 +65,25 @@ def stream_enrich_append(
 
 
 def stream_hourly_revenue(
-    spark: SparkSession, watched: str, target: str, delay: str = "2 hours"
+    spark: SparkSession,
+    watched: str,
+    target: str,
+    delay: str = "2 hours",
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Total trips per pickup hour and zone, appending each hour once it is ``delay`` old.
 
     Trips that come for a closed hour are dropped. Rows within a month are in no order, so a month
     has to arrive in one batch: run this job after each delivery has landed completely. A pickup
     after the month of its delivery comes from a wrong clock and is ignored.
+
+    The first run fixes ``state_partitions``, by default at one per core that the cluster has then.
     """
     trips = _arriving_trips(spark, watched, files_per_batch=None)
     credible = trips.where(month_start(PICKUP) <= month_start(_delivery_month()))
     hours = windowed_totals(credible, PICKUP, "1 hour", delay, [ZONE], *trips_and_revenue())
-    return append_rows(hours, target)
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    return append_rows(hours, target, state_partitions=partitions)
 
 
 def _arriving_trips(spark: SparkSession, watched: str, files_per_batch: int | None) -> DataFrame:

@@ -22,12 +22,17 @@ from tiermill.streaming.runner import run_stream
 FEW_GROUPS = 2
 
 
-def append_rows(stream: DataFrame, target: str, follow_seconds: float | None = None) -> DataFrame:
+def append_rows(
+    stream: DataFrame,
+    target: str,
+    follow_seconds: float | None = None,
+    state_partitions: int | None = None,
+) -> DataFrame:
     """Append every finished row exactly once; the sink's log hides files of failed attempts."""
     spark, table = stream.sparkSession, f"{target}/table"
     make_folder(spark, table)
     writer = stream.writeStream.outputMode("append").format("parquet").option("path", table)
-    run_stream(spark, writer, f"{target}/checkpoint", follow_seconds)
+    run_stream(spark, writer, f"{target}/checkpoint", follow_seconds, state_partitions)
     return read_stored(spark, table, stream.schema)
 
 
