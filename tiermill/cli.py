@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from types import NoneType, UnionType
 from typing import Any, Literal, get_args, get_origin, get_type_hints
 
@@ -17,12 +17,14 @@ from tiermill.session import get_session
 
 log = logging.getLogger(__name__)
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-def build_parser() -> argparse.ArgumentParser:
+
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """Build a parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="tiermill", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -32,9 +34,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> int:
     """Run one job, print or save its result, and return the exit status: 0, or 1 on failure."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     name, output, show = options.pop("job"), options.pop("output"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tiermill").setLevel(logging.INFO)
@@ -42,7 +44,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = get_session(f"tiermill {name}")
     try:
         with scratch.released(spark):
-            result = JOBS[name](spark, **options)
+            result = jobs[name](spark, **options)
             if output:
                 result.write.parquet(output)
             else:

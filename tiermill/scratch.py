@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tiermill.sources.storage import hadoop_path
 
 _RUN_NAME = f"tiermill-{uuid.uuid4().hex}"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -53,6 +54,22 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, let Spark drop a query's shuffle files as soon as the query ends.
+
+    In a chain of :func:`materialize` steps no step needs the shuffles of the one before, but they
+    would stay on the executors' disks until their plans happen to be garbage collected.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 @contextmanager
 def released(spark: SparkSession) -> Iterator[None]:
     """Remove this run's scratch folder when the block ends, and any result that lies in it."""
