@@ -90,7 +90,10 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
     def per_pattern(per_length: np.ndarray) -> np.ndarray:
         return sum((weights * per_length)[lengths] for lengths in chosen.T)
 
-    wanted, estimate = per_pattern(histogram), np.ones(len(chosen))
+    # The start gives single pieces and pairs all they can take, and leaves little to the triples.
+    available = np.append(np.inf, histogram[1:])[chosen].min(axis=1)
+    estimate = np.where(chosen[:, -1] > 0, available / len(histogram), available)
+    wanted = per_pattern(histogram)
     for _ in range(_SOLVER_STEPS):
         estimate *= wanted / per_pattern(_pieces_used(chosen, estimate, len(histogram)))
     repeats = np.zeros(len(patterns))
