@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit, Sequence
 
 from tiermill.llm.batches import chunks
 
@@ -65,6 +66,11 @@ class BatchTokenizer:
         if _works_word_by_word(spec):
             vocabulary = spec["model"]["vocab"].items()
             self._word_ends = [number for token, number in vocabulary if token.endswith(_WORD_END)]
+            # Plain words in lower case need neither the normalizer nor the splitting pattern.
+            self._word_tokenizer = Tokenizer(self._tokenizer.model)
+            self._word_tokenizer.pre_tokenizer = Sequence(
+                [CharDelimiterSplit(" "), ByteLevel(add_prefix_space=False, use_regex=False)]
+            )
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -80,25 +86,25 @@ class BatchTokenizer:
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         encoded = [pa.array([], _IDS)]
         for rows in chunks(texts, _ENCODED_BYTES):
-            encoded.append(pa.array(self._ids(texts[rows].to_pylist()), _IDS))
+            encoded.append(pa.array(_ids(self._tokenizer, texts[rows].to_pylist()), _IDS))
         return pa.concat_arrays(encoded)
 
     def _encode_parts(self, parts: pa.Array) -> pa.ListArray:
         """Encode plain words many to a call, and tell them apart again by their last ids."""
         is_plain = pc.match_substring_regex(parts, _PLAIN_WORD)
-        words, ids = parts.filter(is_plain), [np.zeros(0, np.int32)]
+        words, ids = pc.utf8_lower(parts.filter(is_plain)), [np.zeros(0, np.int32)]
         for start in range(0, len(words), _WORDS_PER_CALL):
             sentence = " ".join(words[start : start + _WORDS_PER_CALL].to_pylist())
-            ids.append(np.array(self._ids([sentence])[0], np.int32))
+            ids.append(np.array(_ids(self._word_tokenizer, [sentence])[0], np.int32))
         ids = np.concatenate(ids)
         bounds = np.append(0, np.flatnonzero(np.isin(ids, self._word_ends)) + 1)
         others = self._encode_each(parts.filter(pc.invert(is_plain)))
         others_then_words = pa.concat_arrays([others, pa.ListArray.from_arrays(bounds, ids)])
         return others_then_words.take(pc.rank(is_plain, tiebreaker="first").to_numpy() - 1)
 
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+
+def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
+    return [one.ids for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 def _works_word_by_word(spec: dict) -> bool:
