@@ -20,7 +20,7 @@ SCORE_UNIT = 2.0**-30
 
 _BLOCK_DOCS = 64
 # The longest lists are only probed, as long as their bounds stay under this share of the threshold.
-_PROBED_SHARE = 0.7
+_PROBED_SHARE = 0.5
 # The threshold settles as documents go by, so a stride may be this many times those already passed.
 _STRIDE_GROWTH = 8
 
