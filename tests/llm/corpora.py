@@ -26,7 +26,8 @@ _SYLLABLES = "ka lo mi nu pe ra si to vu ze an or é ß".split()
 def prose(seed: int, words: int) -> str:
     """Words that look random, the same for the same seed."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(_SYLLABLES, k=chance.randint(2, 4))) for _ in range(words))
+    spelled = (chance.choices(_SYLLABLES, k=chance.randint(2, 4)) for _ in range(words))
+    return " ".join(map("".join, spelled))
 
 
 def odd_rows() -> Rows:

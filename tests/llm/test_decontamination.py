@@ -61,8 +61,12 @@ def test_odd_rows_match_comparing_every_window(spark, max_broadcast_bytes):
         (None, " ".join(passage.split()[:9])),
         *odd_rows(),
     ]
-    result = find_contamination(corpus(spark, rows), benchmark(spark, items), 10, max_broadcast_bytes)
-    found = [(r.doc_id, r.n_words, r.n_hit, (*r.item_ids,), r.contaminated) for r in result.collect()]
+    docs = corpus(spark, rows)
+    result = find_contamination(docs, benchmark(spark, items), 10, max_broadcast_bytes)
+    found = [
+        (row.doc_id, row.n_words, row.n_hit, tuple(row.item_ids), row.contaminated)
+        for row in result.collect()
+    ]
     assert Counter(found) == Counter(compare_every_window(rows, items))
     assert_extras_kept(result, "n_words", "item_ids")
 

@@ -31,7 +31,7 @@ def test_calibration_undoes_overconfidence():
 
 
 def test_odd_rows_have_defined_languages(spark):
-    examples = [("el", "καλημέρα κόσμε"), ("en", "good morning world"), ("en", "good morning world")]
+    examples = [("el", "καλημέρα κόσμε"), *[("en", "good morning world")] * 2]
     examples += [(None, "bonjour"), ("xx", None), ("yy", "123")]
     model = fit_language_model(from_values(spark, examples, LABELLED))
     assert model.languages == ["el", "en"]

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tests.comparing import tuples
 from tests.llm.corpora import assert_extras_kept, bag, corpus, odd_rows, sample_rows
 from tiermill.errors import DataCheckError
 from tiermill.llm.jobs import default_tokenizer_file, packed_pieces
@@ -33,7 +34,7 @@ def encode_one_by_one(rows, capacity):
 def sequence_lengths(packed):
     """The length of each sequence, after checking that its pieces leave no gaps."""
     filled = defaultdict(int)
-    for sequence, offset, length in sorted(packed.select("sequence_id", "offset", "length").collect()):
+    for sequence, offset, length in tuples(packed.select("sequence_id", "offset", "length")):
         assert offset == filled[sequence]
         filled[sequence] += length
     return list(filled.values())

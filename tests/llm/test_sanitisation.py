@@ -41,11 +41,12 @@ def plain_search(text):
     return sorted(spans, key=lambda span: span[1])
 
 
-FRAGMENTS = [*"a@.-+ (é1", "b.c", "@d.e", "1.2", "255.", "256.", "0007.", "4111", "1111 1111", "+49"]
+FRAGMENTS = [*"a@.-+ (é1", "b.c", "@d.e", "1.2", "255.", "256.", "0007.", "+49"]
+FRAGMENTS += ["4111", "1111 1111", "4111111111111111"]
 
 
 @settings(max_examples=1000, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*FRAGMENTS, "4111111111111111"]), max_size=16).map("".join))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=16).map("".join))
 def test_identifiers_are_those_of_the_plain_patterns(text):
     assert [found[:3] for found in find_identifiers(text)] == plain_search(text)
 

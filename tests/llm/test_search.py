@@ -27,7 +27,8 @@ def score_every_document(rows, queries, k):
 
     def score(terms, counts):
         norm = 1.2 * (0.25 + 0.75 * counts.total() / mean)
-        return math.fsum(idf[t] * counts[t] * 2.2 / (counts[t] + norm) for t in terms & counts.keys())
+        shared = terms & counts.keys()
+        return math.fsum(idf[term] * counts[term] * 2.2 / (counts[term] + norm) for term in shared)
 
     for query_id in sorted(asked.keys() - {None}):
         ranked = sorted((-score(asked[query_id], counts), doc_id) for doc_id, counts in docs)

@@ -39,8 +39,9 @@ def test_suffixes_are_sorted_and_compared_like_plain_bytes(parts, length):
 
 
 def test_cases_worked_by_hand(spark):
-    rows = [(1, "xxABCDEyy"), (2, "ABCDEz"), (3, "wABCD"), (4, "Eoooooo!"), (5, "1234é"), (6, "1234è")]
-    found = bag(dedup_substrings(corpus(spark, [*rows, (7, None)]), 5), "doc_id", "text", "kept")
+    rows = [(1, "xxABCDEyy"), (2, "ABCDEz"), (3, "wABCD"), (4, "Eoooooo!")]
+    rows += [(5, "1234é"), (6, "1234è"), (7, None)]
+    found = bag(dedup_substrings(corpus(spark, rows), 5), "doc_id", "text", "kept")
     assert sorted(found) == [
         (1, "xxyy", b"xxyy"),
         (2, "z", b"z"),
@@ -58,9 +59,13 @@ def test_odd_rows_match_counting_every_string(spark, length, shard_bytes):
     rows = [(n, f"{prose(n, 20)} {passage[n : 7 * n + 380]} {prose(-n, 9)}") for n in range(1, 40)]
     rows += [(50, f"<{passage[:399].upper()}>"), (51, f"({passage[:399].upper()})")]
     rows += [(52, f"<{passage[:400].title()}>"), (53, f"({passage[:400].title()})")]
-    rows += [(54, "ab" * 200), (55, "cd" * 201), (56, odd_rows()[-2][1][58_000:64_000]), *odd_rows()]
+    rows += [(54, "ab" * 200), (55, "cd" * 201), *odd_rows()]
+    rows += [(56, dict(rows)[9008][58_000:64_000])]
     result = dedup_substrings(corpus(spark, rows), length, shard_bytes)
-    found = [(r.doc_id, r.n_bytes, r.n_removed, (*r.removed_spans,), r.kept) for r in result.collect()]
+    found = [
+        (row.doc_id, row.n_bytes, row.n_removed, tuple(row.removed_spans), row.kept)
+        for row in result.collect()
+    ]
     assert Counter(found) == Counter(count_every_string(rows, length))
     assert_extras_kept(result, "removed_spans", "kept")
 

@@ -49,6 +49,7 @@ _COMMAS = ",，、،"
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 # A text of fewer characters earns only a part of a point, and only for its own container.
 _FULL_PARAGRAPH = 25
+_STORY_PARAGRAPHS = 3
 _ARTICLE_BONUS = 25
 _SIBLING_SHARE = 0.2
 _MIN_SIBLING_SCORE = 10
@@ -85,9 +86,7 @@ def main_text(html: str) -> str:
     if not any(scores.values()):
         return ""
     best = _whole_article(max(scores, key=scores.get), paragraphs)
-    prose = _branches(
-        element for element in density if element.tag == "p" and density[element] <= _MAX_LINK_DENSITY
-    )
+    prose = _branches(p for p in density if p.tag == "p" and density[p] <= _MAX_LINK_DENSITY)
     kept = {best}
     for element in filter(density.__contains__, elements):
         if element.parent in kept:
@@ -125,12 +124,17 @@ def _name_words(element: Element) -> set[str]:
 
 
 def _boilerplate(elements: list[Element]) -> set[Element]:
-    """The elements that their markup, or an ancestor's, shows to be no part of an article."""
-    holds_headline, wraps_article = set(), set()
+    """The elements that their markup, or an ancestor's, shows to be no part of an article.
+
+    A wrapper around the article is spared whatever its name, as is a form around the whole page.
+    """
+    holds_headline, wraps_article, paragraphs = set(), set(), Counter()
     for element in reversed(elements):
+        paragraphs[element.parent] += paragraphs[element] + (element.tag == "p")
         if element.tag == "h1" or element in holds_headline:
             holds_headline.add(element.parent)
-        titled = element.tag == "article" and element in holds_headline
+        has_body = element.tag == "article" or paragraphs[element] >= _STORY_PARAGRAPHS
+        titled = has_body and element in holds_headline
         if titled or element.tag in ("body", "main") or element in wraps_article:
             wraps_article |= {element, element.parent}
 

@@ -15,7 +15,9 @@ _BLOCK_TAGS = HEADINGS | frozenset(
     "summary table tbody td tfoot th thead tr ul".split()
 )
 # Elements that have no content and no end tag.
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 # For each start tag, the open elements that it ends because their end tag may be left out.
 _ENDED_BY = {
     "li": {"li"},

@@ -11,7 +11,7 @@ _IN_EVERY_IDENTIFIER = re.compile(r"[0-9@]")
 
 
 class Identifier(NamedTuple):
-    """One mention, in code points with an exclusive end. ``value`` is the same for all spellings."""
+    """One mention, in code points with an exclusive end. ``value`` is its standard spelling."""
 
     kind: str
     start: int

@@ -23,6 +23,7 @@ from tiermill.llm.sanitisation import TERM, sanitise
 from tiermill.llm.search import build_index, search
 from tiermill.llm.simhash import near_duplicate_groups
 from tiermill.llm.substring_dedup import dedup_substrings
+from tiermill.operators.layout import spread
 from tiermill.sources.tables import read_table
 
 
@@ -48,7 +49,7 @@ def personal_data(spark: SparkSession, data_dir: str, max_disclosure: float = 0.
         each = F.transform(spans, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
         return F.array_join(each, ",")
 
-    return sanitise(read_table(spark, data_dir, "documents"), max_disclosure).select(
+    return sanitise(_read(spark, data_dir), max_disclosure).select(
         "doc_id",
         *(_count(of_kind(kind)).alias(f"n_{kind}") for kind in KINDS),
         F.sha2(listed(of_kind(*KINDS)), 256).alias("base_sha256"),
@@ -59,7 +60,7 @@ def personal_data(spark: SparkSession, data_dir: str, max_disclosure: float = 0.
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every web page."""
-    return extract_main_text(read_table(spark, data_dir, "pages")).select(
+    return extract_main_text(_read(spark, data_dir, "pages")).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
     )
 
@@ -68,7 +69,7 @@ def similar_documents(
     spark: SparkSession, data_dir: str, every: int = 100, k: int = 10
 ) -> DataFrame:
     """Search all documents by BM25 for the text of each one whose id is a multiple of ``every``."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = _read(spark, data_dir)
     queries = docs.where(F.col("doc_id") % every == 0)
     return search(build_index(docs), queries.select(F.col("doc_id").alias("query_id"), "text"), k)
 
@@ -77,7 +78,7 @@ def quality_scores(spark: SparkSession, data_dir: str, max_rows: int = 50_000) -
     """Score every document's quality, with the labels of a third held out for evaluation."""
     held_out = _in_fold(1, folds=3)
     labels = read_table(spark, data_dir, "labels").where(~held_out)
-    scored = classify_quality(read_table(spark, data_dir, "documents"), labels, max_rows)
+    scored = classify_quality(_read(spark, data_dir), labels, max_rows)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
@@ -85,16 +86,15 @@ def near_duplicates(
     spark: SparkSession, data_dir: str, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
     """Give every document its SimHash fingerprint and the smallest id among its near copies."""
-    docs = read_table(spark, data_dir, "documents")
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
-    return near_duplicate_groups(docs, shingle_words, max_distance).select(
+    return near_duplicate_groups(_read(spark, data_dir), shingle_words, max_distance).select(
         "doc_id", digits.alias("fingerprint"), "component_id"
     )
 
 
-def document_languages(spark: SparkSession, data_dir: str, max_rows: int = 8000) -> DataFrame:
+def document_languages(spark: SparkSession, data_dir: str, max_rows: int = 4000) -> DataFrame:
     """Predict every document's language, with a fifth of them held out for evaluation."""
-    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, folds=5)
+    docs, held_out = _read(spark, data_dir), _in_fold(0, folds=5)
     model = fit_language_model(docs.where(~held_out), max_rows)
     return identify_languages(docs, model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score"
@@ -116,7 +116,7 @@ def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_file: str | None = None, capacity: int = 2048
 ) -> DataFrame:
     """Tokenize all documents, and give each piece its place in a training sequence."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = _read(spark, data_dir)
     pieces = cut_pieces(docs, tokenizer_file or default_tokenizer_file(), capacity)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
@@ -135,6 +135,11 @@ def benchmark_overlap(spark: SparkSession, data_dir: str, window: int = 10) -> D
     )
 
 
+def _read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
+    """Read a table for costly work per row, which even a single small file should share out."""
+    return spread(read_table(spark, data_dir, table))
+
+
 def _count(items: Column | str) -> Column:
     return F.size(items).cast("long")
 

@@ -52,7 +52,7 @@ class LanguageModel(NamedTuple):
 
 
 def fit_language_model(
-    labelled: DataFrame, max_rows: int = 8000, settings: FtrlSettings = FtrlSettings()
+    labelled: DataFrame, max_rows: int = 4000, settings: FtrlSettings = FtrlSettings()
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of the rows that have a language and a letter.
 
@@ -73,8 +73,10 @@ def fit_language_model(
     sample = _training_sample(examples, sizes, max_rows)
     labels = pc.index_in(sample["lang"], pa.array(languages)).to_numpy()
     rows = _tf_idf(_from_arrow(sample["counts"].combine_chunks()), idf)
-    seen = np.flatnonzero(np.bincount(rows.features))
-    rows = rows._replace(features=np.searchsorted(seen, rows.features).astype(np.int32))
+    is_seen = np.zeros(_BUCKETS, bool)
+    is_seen[rows.features] = True
+    seen = np.flatnonzero(is_seen)
+    rows = rows._replace(features=(np.cumsum(is_seen, dtype=np.int32) - 1)[rows.features])
 
     aside = sample["aside"].to_numpy()
     aside = aside & (np.bincount(labels, aside)[labels] >= _MIN_CALIBRATION_ROWS / len(languages))

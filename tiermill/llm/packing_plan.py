@@ -45,7 +45,7 @@ class _Run(NamedTuple):
 
 
 def plan_packing(histogram: np.ndarray) -> Plan:
-    """Find a slot for every piece. ``histogram[n]`` counts those of length n, up to the capacity."""
+    """Find a slot for every piece, given their number per length from 0 to the capacity."""
     patterns = full_patterns(histogram)
     repeats, left = np.zeros(len(patterns), np.int64), histogram
     for _ in range(_FITS):

@@ -89,7 +89,7 @@ def search(
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
 
     def search_shard(segments: pa.Table, block: pa.Table) -> pa.Table:
-        opened = (_open(segments[row : row + 1], mean_length, k1, b) for row in range(len(segments)))
+        opened = (_open(row, mean_length, k1, b) for row in segments.to_batches(max_chunksize=1))
         return _best_of_shard(opened, block, k)
 
     shards = index.segments.where(F.size("terms") > 0).select(
@@ -166,7 +166,7 @@ def _weighted_terms(index: SearchIndex, queries: DataFrame) -> DataFrame:
     )
 
 
-def _open(row: pa.Table, mean_length: float, k1: float, b: float) -> Segment:
+def _open(row: pa.RecordBatch, mean_length: float, k1: float, b: float) -> Segment:
     """Make a stored segment searchable, by turning its counts into BM25 impacts."""
     doc_ids, lengths, terms, list_sizes = (
         row[name][0].values.to_numpy() for name in ("doc_ids", "lengths", "terms", "list_sizes")
@@ -174,7 +174,8 @@ def _open(row: pa.Table, mean_length: float, k1: float, b: float) -> Segment:
     docs = np.frombuffer(row["docs"][0].as_buffer(), np.uint16)
     counts = np.frombuffer(row["counts"][0].as_buffer(), np.uint32)
     saturation = k1 * (1 - b + b * lengths / mean_length)
-    return Segment(doc_ids, terms, list_sizes, docs, counts / (counts + saturation[docs]) * (k1 + 1))
+    impacts = counts / (counts + saturation[docs]) * (k1 + 1)
+    return Segment(doc_ids, terms, list_sizes, docs, impacts)
 
 
 def _best_of_shard(segments: Iterable[Segment], block: pa.Table, k: int) -> pa.Table:
@@ -184,6 +185,7 @@ def _best_of_shard(segments: Iterable[Segment], block: pa.Table, k: int) -> pa.T
     for segment in segments:
         for (terms, weights), top in zip(queries, tops):
             segment.search(terms, weights / SCORE_UNIT, top)
+        del segment
     doc_ids = pa.array([top.doc_ids for top in tops], pa.list_(pa.int64()))
     scores = pa.array([top.scores * SCORE_UNIT for top in tops], pa.list_(pa.float64()))
     query_ids = block["query_id"].take(doc_ids.value_parent_indices())
