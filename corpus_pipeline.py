@@ -51,12 +51,12 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words, or a shorter item, with the benchmark."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or all of one."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document, with its token ids, a place in a sequence of 2048 tokens."""
+    """Give each document's pieces, with their token ids, places in sequences of 2048 tokens."""
     return pack(cut_pieces(docs, default_tokenizer_file()))
 
 
@@ -70,7 +70,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of a data folder, and return the packed pieces."""
+    """Apply all stages to a data folder's ``documents``, and return the packed pieces."""
     table = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         table = scratch.materialize(stage(spark, table, sf_dir), name)
