@@ -43,7 +43,7 @@ def odd_rows() -> Rows:
         (9004, prose(910, 90)),
         (9004, prose(911, 90)),
         (9005, lines),
-        (9006, "İstanbul ΣΟΦΟΣ 𝒳😀 é a\x00b c d"),
+        (9006, "İstanbul ΣΟΦΟΣ 𝒳😀 e\u0301 a\x00b\u00a0c\u2028d"),
         (-9007, "x"),
         (9008, "\n".join(prose(seed, 12) for seed in range(1000, 3000))),
         (9009, "a" * 70_000),

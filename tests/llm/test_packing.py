@@ -19,7 +19,8 @@ from tiermill.llm.packing import assemble_sequences, cut_pieces, pack
 from tiermill.llm.packing_plan import fit_repeats, full_patterns, plan_packing
 from tiermill.llm.tokenizing import BatchTokenizer
 
-FRAGMENTS = [*"aZ é.,!'<7\n\x0b\x1c\x00 ̸́İΣж中😀", "'s", "'RE", "Word", "<|endoftext|>"]
+FRAGMENTS = [*"aZ é.,!'<7\n\x0b\x1c\x00\u00a0\u0301\u0338İΣж中😀"]
+FRAGMENTS += ["'s", "'RE", "Word", "<|endoftext|>"]
 
 
 def encode_one_by_one(rows, capacity):

@@ -47,8 +47,8 @@ def test_cases_worked_by_hand(spark):
         (2, "z", b"z"),
         (3, "wABCD", b"wABCD"),
         (4, "E!", b"E!"),
-        (5, "�", b"\xa9"),
-        (6, "�", b"\xa8"),
+        (5, "\ufffd", b"\xa9"),
+        (6, "\ufffd", b"\xa8"),
         (7, None, b""),
     ]
 

@@ -185,6 +185,7 @@ def _best_of_shard(segments: Iterable[Segment], block: pa.Table, k: int) -> pa.T
     for segment in segments:
         for (terms, weights), top in zip(queries, tops):
             segment.search(terms, weights / SCORE_UNIT, top)
+        # Free this segment before the next one is opened.
         del segment
     doc_ids = pa.array([top.doc_ids for top in tops], pa.list_(pa.int64()))
     scores = pa.array([top.scores * SCORE_UNIT for top in tops], pa.list_(pa.float64()))
