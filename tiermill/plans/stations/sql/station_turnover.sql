@@ -15,14 +15,15 @@ WITH documents AS (
         PARTITION BY station_id, reported ORDER BY poll_id DESC, entry_no DESC
     ) = 1
 ), steps AS (
-    SELECT station_id, lead(reported) OVER in_time - reported AS gap,
+    SELECT station_id, reported, lead(reported) OVER in_time - reported AS gap,
            lead(bikes) OVER in_time - bikes AS change
     FROM readings
     WINDOW in_time AS (PARTITION BY station_id ORDER BY reported)
 )
 SELECT station_id, count(*) AS readings,
-       coalesce(sum(gap) FILTER (gap <= 3600), 0)::BIGINT AS observed_seconds,
-       coalesce(sum(-change) FILTER (gap <= 3600 AND change < 0), 0)::BIGINT AS bikes_taken,
-       coalesce(sum(change) FILTER (gap <= 3600 AND change > 0), 0)::BIGINT AS bikes_returned
+       (max(reported) - min(reported))::BIGINT AS observed_seconds,
+       coalesce(sum(-change) FILTER (change < 0), 0)::BIGINT AS bikes_taken,
+       coalesce(sum(change) FILTER (change > 0), 0)::BIGINT AS bikes_returned,
+       count(*) FILTER (gap > 3600) AS long_gaps
 FROM steps
 GROUP BY station_id

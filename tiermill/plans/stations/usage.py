@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiermill import scratch
 from tiermill.functions.numbers import percent
 from tiermill.functions.times import utc_hour
 from tiermill.operators.cleaning import best_row_per_key
@@ -44,25 +45,27 @@ def station_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def station_turnover(spark: SparkSession, data_dir: str, max_gap_seconds: int = 3600) -> DataFrame:
+def station_turnover(spark: SparkSession, data_dir: str, long_gap_seconds: int = 3600) -> DataFrame:
     """Estimate the bikes taken from and returned to each station, from one reading to the next.
 
-    These are lower bounds, as opposite moves between two readings cancel out. A gap of more than
-    ``max_gap_seconds`` is time without observation and counts for nothing.
+    Every pair of consecutive readings counts. The figures are lower bounds, as opposite moves
+    between two readings cancel out. ``long_gaps`` tells how far to trust them: it counts the pairs
+    that lie more than ``long_gap_seconds`` apart.
     """
+    stored = readings(read_status_polls(spark, data_dir)).drop("docks")
     steps = scan_groups(
-        readings(read_status_polls(spark, data_dir)).drop("docks"),
+        scratch.materialize(stored, "readings"),
         [STATION],
         ["last_reported"],
         next_time=next_value("last_reported"),
         next_bikes=next_value("bikes"),
     )
     gap = F.col("next_time") - F.col("last_reported")
-    observed = gap <= max_gap_seconds
-    change = F.when(observed, F.col("next_bikes") - F.col("bikes"))
+    change = F.col("next_bikes") - F.col("bikes")
     return steps.groupBy(STATION).agg(
         F.count("*").alias("readings"),
-        F.sum(F.when(observed, gap).otherwise(0)).alias("observed_seconds"),
+        F.sum(F.zeroifnull(gap)).alias("observed_seconds"),
         F.sum(F.greatest(-change, F.lit(0))).alias("bikes_taken"),
         F.sum(F.greatest(change, F.lit(0))).alias("bikes_returned"),
+        F.count_if(gap > long_gap_seconds).alias("long_gaps"),
     )
