@@ -20,6 +20,7 @@ from tiermill.functions import ColumnOrName, as_column
 _NUDGE_SHARE = 2.0**-49
 # The limit keeps the nudge from changing a huge value that needs no rounding.
 _NUDGE_LIMIT = 0.125
+_ABSURD_CENTS = 1e11
 
 
 def rounded(value: ColumnOrName, decimals: int = 0) -> Column:
@@ -30,13 +31,22 @@ def rounded(value: ColumnOrName, decimals: int = 0) -> Column:
 
 
 def whole_units(value: ColumnOrName, decimals: int = 2) -> Column:
-    """Express a value with at most ``decimals`` decimals as an integer: dollars as cents."""
-    return F.rint(as_column(value) * 10**decimals).cast("long")
+    """Express a value with at most ``decimals`` decimals as a whole number: dollars as cents.
+
+    It stays a double, which no amount overflows and whose sums are exact up to 9e15 units.
+    """
+    return F.rint(as_column(value) * 10**decimals) + 0.0
 
 
 def money_sum(amount: ColumnOrName) -> Column:
-    """Aggregate: the sum to the cent, whatever the order of rows. Null without values."""
-    return F.sum(whole_units(amount)) / 100
+    """Aggregate: the sum to the cent, whatever the order of rows. Null without values.
+
+    Absurd amounts, which would overflow an integer sum, are added in a second term as doubles.
+    """
+    cents = whole_units(amount)
+    is_absurd = F.abs(cents) >= _ABSURD_CENTS
+    ordinary = F.sum(F.when(is_absurd, 0).otherwise(cents.cast("long")))
+    return (ordinary + F.sum(F.when(is_absurd, cents).otherwise(0.0))) / 100
 
 
 def rounded_mean(value: ColumnOrName, decimals: int = 2) -> Column:
