@@ -2,6 +2,7 @@
 
 import math
 import random
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import Window
@@ -34,8 +35,7 @@ def mostly_copies(spark):
 
 @pytest.mark.parametrize("keys", [["key"], [], ["key", "value"]])
 def test_scans_equal_plain_windows(events, keys):
-    order = [F.desc("score"), "id"]
-    window = Window.partitionBy(*keys).orderBy(*order)
+    window = Window.partitionBy(*keys).orderBy(F.desc("score"), "id")
     plain = events.select(
         "*",
         F.row_number().over(window),
@@ -47,7 +47,7 @@ def test_scans_equal_plain_windows(events, keys):
     sliced = ordered.scan_groups(
         events,
         keys,
-        order,
+        [ordered.descending("score"), "id"],
         number=ordered.row_number(),
         so_far=ordered.running_sum("value"),
         whole=ordered.group_sum("value"),
@@ -57,6 +57,16 @@ def test_scans_equal_plain_windows(events, keys):
     assert tuples(sliced) == tuples(plain)
 
 
+def test_tied_rows_are_scanned_in_one_consistent_order(events):
+    scans = {"no": ordered.row_number(), "following": ordered.next_value("id")}
+    scanned = ordered.scan_groups(events, [], ["value"], **scans, so_far=ordered.running_sum("id"))
+    rows = sorted(scanned.collect(), key=lambda row: row.no)
+    ids = [row.id for row in rows]
+    assert [row.no for row in rows] == list(range(1, 301))
+    assert [row.following for row in rows] == [*ids[1:], None]
+    assert [row.so_far for row in rows] == list(accumulate(ids))
+
+
 def test_next_value_reaches_over_several_short_slices(spark):
     found = ordered.scan_groups(spark.range(8), [], ["id"], ahead=ordered.next_value("id", 5))
     assert tuples(found) == [(n, n + 5 if n < 3 else None) for n in range(8)]
@@ -76,7 +86,7 @@ def test_whole_rows_get_the_ranks_of_plain_windows(events, broadcast_rows, monke
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
     window, present = Window.partitionBy("key").orderBy(F.desc("value")), F.isnotnull("value")
     ranks = [F.when(present, rank().over(window)) for rank in (F.rank, F.dense_rank)]
-    found = ordered.with_ranks(events, ["key"], "value", descending=True)
+    found = ordered.with_ranks(events, ["key"], "value", greatest_first=True)
     assert tuples(found) == tuples(events.select("*", *ranks))
 
 

@@ -11,13 +11,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tiermill import scratch
 from tiermill.operators.joins import lookup
-from tiermill.operators.ordered import row_number, scan_groups
+from tiermill.operators.ordered import running_sum, scan_groups
 from tiermill.operators.ranking import top_per_group
 from tiermill.session import run_together
 
@@ -26,6 +26,9 @@ _SIDES = ("user", "item")
 # with the square root of the ratings.
 _RATINGS_PER_BLOCK_PAIR = 50_000
 _MIN_BLOCKS = 4
+# A user or item is fitted in parts of at most this share of a block, but not of fewer ratings.
+_PART_OF_BLOCK = 0.25
+_MIN_PART_RATINGS = 1000
 # An offset is averaged with this many imaginary neutral ratings, so one vote cannot make a hit.
 _NEUTRAL_RATINGS = 2
 # Users whose scores for a tile's items are in memory at once.
@@ -96,6 +99,10 @@ def fit_factors(
     A prediction is the overall mean, plus the item's and the user's offset from it, plus what ALS
     finds in the remainder. ALS alone does worse than the mean for users with few ratings. The
     offsets become two more factors, so a prediction is still one dot product.
+
+    ALS keeps all ratings of an item in one block. So an item that very many users rate is fitted as
+    several virtual items, each with a random part of its raters, and their factors are averaged.
+    The same goes for a user.
     """
     spark = ratings.sparkSession
     too_wide = [F.bool_or(F.col(side).try_cast("int").isNull()).alias(side) for side in _SIDES]
@@ -104,17 +111,19 @@ def fit_factors(
         no_factors = F.array().cast("array<float>")
         return Factors(*(ratings.select(s, no_factors.alias(f"{s}_factors")) for s in _SIDES))
 
+    blocks = max(math.isqrt(extent.n // _RATINGS_PER_BLOCK_PAIR), _MIN_BLOCKS)
+    part_ratings = max(_PART_OF_BLOCK * extent.n / blocks, _MIN_PART_RATINGS)
     remainder = ratings.select(*_SIDES, (F.col("rating") - extent.mean).alias("rating"))
     offsets = {}
     for side in ("item", "user"):
-        offsets[side] = _offsets(remainder, side, renumber=extent[side])
+        offsets[side] = _offsets(remainder, side, part_ratings, too_wide=extent[side])
+        own_id = F.col("first_id") + F.pmod(F.xxhash64(*_SIDES), F.col("parts"))
         remainder = (
             lookup(remainder, offsets[side], [side], "inner", key_source=ratings)
-            .withColumns({"rating": F.col("rating") - F.col("offset"), f"{side}_id": F.col("id")})
-            .drop("offset", "id")
+            .withColumns({"rating": F.col("rating") - F.col("offset"), f"{side}_id": own_id})
+            .drop("offset", "first_id", "parts")
         )
 
-    blocks = max(math.isqrt(extent.n // _RATINGS_PER_BLOCK_PAIR), _MIN_BLOCKS)
     model = ALS(
         userCol="user_id",
         itemCol="item_id",
@@ -132,19 +141,47 @@ def fit_factors(
             "user": (model.userFactors, F.array(F.col("offset") + extent.mean, F.lit(1.0))),
             "item": (model.itemFactors, F.array(F.lit(1.0), "offset")),
         }[side]
-        factors = F.concat("features", extra.cast("array<float>")).alias(f"{side}_factors")
-        return scratch.materialize(learned.join(offsets[side], "id").select(side, factors), side)
+        ids = F.explode(F.sequence("first_id", F.col("first_id") + F.col("parts") - 1)).alias("id")
+        mean = F.array(*(F.avg(F.col("features")[no]) for no in range(rank))).alias("mean")
+        parts = learned.join(offsets[side].select("*", ids), "id")
+        merged = parts.groupBy(side, "offset").agg(mean)
+        factors = F.concat("mean", extra).cast("array<float>").alias(f"{side}_factors")
+        return scratch.materialize(merged.select(side, factors), side)
 
-    return Factors(*run_together(spark, stored, _SIDES))
+    try:
+        return Factors(*run_together(spark, stored, _SIDES))
+    finally:
+        _release(model)
 
 
-def _offsets(remainder: DataFrame, side: str, renumber: bool) -> DataFrame:
-    """Each user's or item's damped mean as ``offset``, and an ``id`` within MLlib's 32 bits."""
-    damped_mean = F.sum("rating") / (F.count("*") + _NEUTRAL_RATINGS)
-    offsets = remainder.groupBy(side).agg(damped_mean.alias("offset"))
-    if renumber:
-        return scratch.materialize(scan_groups(offsets, [], [side], id=row_number()), "offsets")
-    return scratch.materialize(offsets.withColumn("id", F.col(side)), "offsets")
+def _offsets(remainder: DataFrame, side: str, part_ratings: float, too_wide: bool) -> DataFrame:
+    """Each user's or item's damped mean as ``offset``, and the ids of its ``parts`` for MLlib.
+
+    These run on from ``first_id``, which puts them into different blocks, and fit 32 bits.
+    """
+    offsets = remainder.groupBy(side).agg(
+        (F.sum("rating") / (F.count("*") + _NEUTRAL_RATINGS)).alias("offset"),
+        F.ceil(F.count("*") / part_ratings).alias("parts"),
+    )
+    offsets = scratch.materialize(offsets, "offsets")
+    if not too_wide and offsets.where(F.col("parts") > 1).isEmpty():
+        return offsets.withColumn("first_id", F.col(side))
+    numbered = scan_groups(offsets, [], [side], first_id=running_sum("parts"))
+    numbered = numbered.withColumn("first_id", F.col("first_id") - F.col("parts"))
+    return scratch.materialize(numbered, "ids")
+
+
+def _release(model: ALSModel) -> None:
+    """Drop the factors that MLlib leaves cached in a model's lineage; it has no method for that."""
+    pending, seen = [model.userFactors._jdf.rdd(), model.itemFactors._jdf.rdd()], set()
+    while pending:
+        rdd = pending.pop()
+        if rdd.id() not in seen:
+            seen.add(rdd.id())
+            parents = rdd.dependencies()
+            pending += [parents.apply(no).rdd() for no in range(parents.size())]
+            if (rdd.name() or "").startswith(("userFactors", "itemFactors")):
+                rdd.unpersist(False)
 
 
 def _tile_scorer(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:

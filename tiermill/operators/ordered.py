@@ -26,6 +26,8 @@ OFFSET = "_offset"
 _OFFSET_BITS = 33
 # A run of equal rows is unfolded in pieces of at most this many rows.
 _PIECE_ROWS = 10_000
+_SAMPLED_ROWS_PER_SLICE = 100
+_PLACE = "_place"
 
 
 @dataclass(frozen=True)
@@ -34,12 +36,19 @@ class Scan:
 
     ``summary`` aggregates a group's rows in one slice. ``carry`` combines those summaries over a
     window of the group's slices. ``finish`` computes a row's result from what was carried to its
-    slice, which is null for a group in one piece, and a window of the rows in that slice.
+    slice, which is null for a group in one piece, and a window of the rows in that slice. The
+    summary may use the ``OFFSET`` of the first ``leading_rows`` rows of the slice.
     """
 
     summary: Column
     carry: Callable[[Column, WindowSpec], Column]
     finish: Callable[[Column, WindowSpec], Column]
+    leading_rows: int = 0
+
+
+def descending(number: ColumnOrName) -> Column:
+    """An order for :func:`scan_groups` that puts the greatest number first and null last."""
+    return F.struct(F.isnull(number).alias("is_null"), (-as_column(number)).alias("negated"))
 
 
 def row_number() -> Scan:
@@ -78,19 +87,19 @@ def next_value(value: ColumnOrName, steps: int = 1) -> Scan:
     leading = F.array(*(F.max(F.when(F.col(OFFSET) == i, as_column(value))) for i in range(steps)))
     summary = F.struct(
         F.slice(leading, 1, F.least(F.count("*"), F.lit(steps)).cast("int")).alias("values"),
-        F.max(OFFSET).alias("end"),
+        F.count("*").alias("rows"),
     )
 
     def carry(own: Column, slices: WindowSpec) -> Column:
         ahead = F.flatten(F.collect_list(own["values"]).over(slices.rowsBetween(1, steps)))
-        return F.struct(ahead.alias("values"), own["end"].alias("end"))
+        return F.struct(ahead.alias("values"), own["rows"].alias("rows"))
 
     def finish(carried: Column, rows: WindowSpec) -> Column:
-        overshoot = (F.col(OFFSET) + steps - carried["end"]).cast("int")
+        overshoot = (F.row_number().over(rows) + steps - carried["rows"]).cast("int")
         from_next_slice = F.when(overshoot > 0, F.get(carried["values"], overshoot - 1))
         return from_next_slice.otherwise(F.lead(value, steps).over(rows))
 
-    return Scan(summary, carry, finish)
+    return Scan(summary, carry, finish, leading_rows=steps)
 
 
 def sorted_slices(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
@@ -115,20 +124,38 @@ def scan_groups(
 ) -> DataFrame:
     """Add one column per named scan over the groups of ``keys`` in ``order``. Null is a key.
 
-    The sorted rows are written to scratch once, which fixes the slices for all later steps.
+    ``order`` is ascending with null first; see :func:`descending`. The cuts between slices are rows
+    of a sample, so a row's slice follows from the row itself. The summaries are then partial
+    aggregates, and the rows are shuffled once, or twice to look more than one row ahead.
+
+    ``df`` is read several times and must give the same partitions each time, as a scan does. Store
+    a table that is costly to compute first.
     """
-    rows = scratch.materialize(sorted_slices(df, [*keys, *order]), "slices")
+    slices = shuffle_width(df.sparkSession)
+    # Tied rows are ordered by their content, and copies of one row by the partition they lie in.
+    order = [*map(as_column, order), _content_hash(df)]
+    ranks = (part.alias(f"rank_{no}") for no, part in enumerate([*order, F.spark_partition_id()]))
+    placed = df.withColumn(_PLACE, F.struct(F.struct(F.lit(0), *keys).alias("group"), *ranks))
+    cuts = _cuts(placed, df.count(), slices)
+    rows = _with_slice(placed, cuts, slices)
+
     # Only the first and the last group of a slice can cross a cut: at most two rows per slice.
-    carried = F.broadcast(_carried(rows, keys, scans))
-    rows = rows.repartitionById(shuffle_width(df.sparkSession), SLICE)
-    return _finished(rows, carried, keys, [OFFSET], scans).select(*df.columns, *scans)
+    first, following = (F.get(cuts, F.col(SLICE) + side) for side in (-1, 0))
+    crossing = rows.where(F.col(_PLACE)["group"].isin(first["group"], following["group"]))
+    offset = F.when(F.col(_PLACE) == first, 0)
+    if any(scan.leading_rows > 1 for scan in scans.values()):
+        offset = F.row_number().over(Window.partitionBy(*keys, SLICE).orderBy(_PLACE)) - 1
+    carried = F.broadcast(_carried(crossing.withColumn(OFFSET, offset), keys, scans))
+
+    dealt = rows.drop(_PLACE).repartitionById(slices, SLICE)
+    return _finished(dealt, carried, keys, order, scans).select(*df.columns, *scans)
 
 
 def value_ranks(
     df: DataFrame,
     keys: Sequence[str],
     value: str,
-    descending: bool = False,
+    greatest_first: bool = False,
     slice_width: float | None = 10.0,
 ) -> DataFrame:
     """Rank the distinct non-null values of a column of finite numbers within each group.
@@ -138,7 +165,7 @@ def value_ranks(
     slice covers ``slice_width`` of the value's range: by default at most 1,000 amounts in cents.
     Pass None if the column can only take a small number of values, which need no slices.
     """
-    position = -F.col(value) if descending else F.col(value)
+    position = -F.col(value) if greatest_first else F.col(value)
     present = df.where(F.col(value).isNotNull())
     counts = present.groupBy(*keys, value).agg(F.count("*").alias("copies"))
     scans = {
@@ -157,12 +184,12 @@ def value_ranks(
 
 
 def with_ranks(
-    df: DataFrame, keys: Sequence[str], value: str, descending: bool = False
+    df: DataFrame, keys: Sequence[str], value: str, greatest_first: bool = False
 ) -> DataFrame:
     """Add ``rank_no`` and ``dense_rank_no`` to whole rows; both are null for a null value."""
     # Structs with null fields match each other, so a null key stays a group.
     tie = F.struct(*keys, value).alias("_tie")
-    ranks = value_ranks(df, keys, value, descending).select(tie, "rank_no", "dense_rank_no")
+    ranks = value_ranks(df, keys, value, greatest_first).select(tie, "rank_no", "dense_rank_no")
     return lookup(df.select("*", tie), scratch.materialize(ranks, "ranks"), ["_tie"]).drop("_tie")
 
 
@@ -203,6 +230,30 @@ def exact_quantiles(
     return ranks.groupBy(*keys, "value_count").agg(*quantiles)
 
 
+def _content_hash(df: DataFrame) -> Column:
+    hashable = [name for name, kind in df.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.xxhash64(*hashable, *map(F.isnull, hashable))
+
+
+def _cuts(placed: DataFrame, rows: int, slices: int) -> Column:
+    """A constant array of places that cut the table into at most that many even slices."""
+    share = min(1.0, _SAMPLED_ROWS_PER_SLICE * slices / max(rows, 1))
+    sample = placed.sample(share, seed=0).agg(F.sort_array(F.collect_list(_PLACE)).alias("sample"))
+    stride = F.ceil(F.size("sample") / slices)
+    cuts = F.filter("sample", lambda _, index: (index > 0) & (index % stride == 0))
+    return scratch.materialize(sample.select(cuts.alias("cuts")), "cuts").scalar()
+
+
+def _with_slice(placed: DataFrame, cuts: Column, slices: int) -> DataFrame:
+    """Add each row's ``SLICE``, the number of cuts up to its place, by binary search."""
+    rows = placed.withColumn(SLICE, F.lit(0))
+    for bit in reversed(range((slices - 1).bit_length())):
+        further = F.col(SLICE) + 2**bit
+        is_passed = F.get(cuts, further - 1) <= F.col(_PLACE)
+        rows = rows.withColumn(SLICE, F.when(is_passed, further).otherwise(F.col(SLICE)))
+    return rows
+
+
 def _sum_of_earlier(own: Column, slices: WindowSpec) -> Column:
     return F.sum(own).over(slices.rowsBetween(Window.unboundedPreceding, -1))
 

@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiermill import scratch
 from tiermill.functions import ColumnOrName
+from tiermill.operators.layout import in_total_order
 from tiermill.operators.ordered import row_number, scan_groups
 
 
@@ -29,7 +31,9 @@ def top_per_group(
         group = Window.partitionBy(*keys).orderBy(*order)
         numbered = df.withColumn("place", F.row_number().over(group))
     else:
-        numbered = scan_groups(df, keys, order, place=row_number())
+        with in_total_order(df, order, "_position") as ordered:
+            stored = scratch.materialize(ordered, "ordered")
+        numbered = scan_groups(stored, keys, ["_position"], place=row_number())
     others = [name for name in df.columns if name not in keys]
     return numbered.where(F.col("place") <= n).select(*keys, F.col("place").cast("int"), *others)
 

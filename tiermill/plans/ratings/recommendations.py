@@ -12,7 +12,7 @@ from tiermill.ml.recommender import fit_factors
 from tiermill.ml.regression import fit_quality
 from tiermill.operators.cleaning import best_row_per_key
 from tiermill.operators.joins import lookup
-from tiermill.operators.ordered import group_sum, row_number, scan_groups
+from tiermill.operators.ordered import descending, group_sum, row_number, scan_groups
 from tiermill.plans.ratings.data import on_scale, read_movies, read_ratings
 
 log = logging.getLogger(__name__)
@@ -56,9 +56,9 @@ def rating_holdout_predictions(
     A held-out rating of a movie that has no training rating cannot be predicted and is dropped.
     """
     numbered = scan_groups(
-        current_opinions(read_ratings(spark, data_dir)),
+        scratch.materialize(current_opinions(read_ratings(spark, data_dir)), "opinions"),
         ["user"],
-        [F.desc_nulls_last("rated_at"), "item"],
+        [descending("rated_at"), "item"],
         recency=row_number(),
         rated=group_sum(F.lit(1)),
     )

@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiermill import scratch
 from tiermill.functions.documents import parse_document
 from tiermill.functions.times import utc_time
 from tiermill.operators.cleaning import best_row_per_key
+from tiermill.operators.joins import lookup
 from tiermill.operators.layout import spread
 from tiermill.operators.ordered import row_number, scan_groups
 from tiermill.sources.lines import read_whole_files
@@ -36,12 +38,17 @@ def read_status_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_poll_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read responses saved as one file each as polls, numbered in the order they were saved."""
-    saved = "file_modification_time"
-    files = scan_groups(read_whole_files(spark, path), [], [saved, "file_path"], no=row_number())
-    return files.select(
-        F.col("no").alias("poll_id"),
-        utc_time(F.unix_seconds(saved)).alias("fetched_at"),
+    """Read responses saved as one file each as polls, numbered in the order they were saved.
+
+    The numbers come from the file listing alone, so no payload is sorted.
+    """
+    listing = spark.read.format("binaryFile").load(path)
+    files = listing.select("_metadata.file_path", F.col("modificationTime").alias("saved"))
+    numbered = scan_groups(files, [], ["saved", "file_path"], poll_id=row_number())
+    numbered = scratch.materialize(numbered, "poll-numbers")
+    return lookup(read_whole_files(spark, path), numbered, ["file_path"], key_source=files).select(
+        "poll_id",
+        utc_time(F.unix_seconds("saved")).alias("fetched_at"),
         F.col("text").alias("payload"),
     )
 

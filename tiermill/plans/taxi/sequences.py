@@ -58,8 +58,8 @@ def trip_ranks_in_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Amounts repeat a lot, so only their counts are shuffled and the rows are unfolded afterwards.
     """
-    ranks = value_ranks(_billed_amounts(spark, data_dir), [ZONE], "total_amount", descending=True)
-    rows = one_row_per_copy(ranks)
+    amounts = _billed_amounts(spark, data_dir)
+    rows = one_row_per_copy(value_ranks(amounts, [ZONE], "total_amount", greatest_first=True))
     return rows.select(ZONE, "total_amount", "row_no", "rank_no", "dense_rank_no")
 
 
