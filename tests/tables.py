@@ -61,7 +61,7 @@ SCHEMAS = {
     "movie_ratings": {"userid": LONG, "movieid": LONG, "rating": DOUBLE, "rated_at": LONG},
     "station_status_feed": _POLL,
     "station_info_feed": _POLL,
-    "documents": {"doc_id": LONG, "text": TEXT},
+    "documents": {"doc_id": LONG, "text": TEXT, "lang": TEXT, "source": TEXT, "n_chars": LONG},
 }
 
 # Text that tends to get damaged on its way through CSV, folder names or line-based files.
@@ -137,7 +137,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         **_stations(dice),
         "documents": [
             {"doc_id": no, "text": text}
-            for no, text in enumerate([*AWKWARD_TEXT, "a b a", "b  a\tc\r", "ｚ 😀 ｚ 😀  "])
+            for no, text in enumerate([*AWKWARD_TEXT, "a b a", "b  a\tc\r", "ｚ 😀 ｚ 😀 \u2028"])
         ],
     }
 

@@ -127,6 +127,7 @@ def test_splitting_takes_the_separator_literally(check):
 def test_only_whole_valid_documents_are_parsed(check):
     broken = ['{"a": 1', '{"a": 1}}', '{"a": 1}]', '{"a": 1} x', '{"a": 1},{"a": 1}', "{'a': 1}"]
     broken += ['{"a": 1, "b": NaN}', '{"a": 1, "b": tru}', '{"a": 1,}', '[{"a": 1}]', "", None]
+    broken += ['{"a": 1}],"x":[1', '{"a": 1}],"closed":true} junk', '{"a": 1},{}]} junk']
     valid = {' {"a" : 1}\n': 1, '{"b": [{}], "a": 2}': 2, '{"a": 0, "a": 3}': 3, '{"A": 1}': None}
     check(parse_document("x", "struct<a int>")["a"], "string", {**valid, **dict.fromkeys(broken)})
 
@@ -134,6 +135,7 @@ def test_only_whole_valid_documents_are_parsed(check):
 def test_a_value_of_the_wrong_type_costs_only_itself(check):
     numbers = parse_document("x", "struct<items array<struct<n int>>>")["items"]["n"]
     check(numbers, "string", {'{"items": [{"n": "n/a"}, 5, {"n": 2}]}': [None, None, 2]})
+    check(numbers, "string", {'{"t": 1, "t": 1, "items": [{"n": "n/a"}, {"n": 2}]}': [None, 2]})
 
 
 def test_values_are_found_in_either_shape(check):
@@ -145,7 +147,9 @@ def test_values_are_found_in_either_shape(check):
         '{"k": "4"}': 4,
         '"k"': None,
     }
-    check(keyed_value(F.parse_json("x"), "k", "int"), "string", shapes)
+    check(keyed_value("x", "k", "int"), "string", shapes)
+    repeated = {'{"k": 1, "k": 1}': 1, '[5, {"j": 1, "j": 2}, {"k": 3}]': 3, '{"j":1,"j":1}': None}
+    check(keyed_value("x", "k", "int"), "string", repeated)
     check(json_field("x", "$.a[1].b", "int"), "string", {'{"a": [0, {"b": 4}]}': 4, "{": None})
 
 

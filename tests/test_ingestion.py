@@ -5,6 +5,7 @@ import gzip
 import os
 from datetime import date, datetime
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -15,9 +16,9 @@ from tiermill.plans.accidents.layers import accident_layers_end_to_end
 from tiermill.plans.layers import Layers
 from tiermill.plans.property_sales import ingest
 from tiermill.plans.property_sales.data import FIELD_TYPES
-from tiermill.plans.published.importing import published_files_import
+from tiermill.plans.published.importing import mapped_files_import, published_files_import
 from tiermill.plans.ratings.layers import rating_layers_end_to_end
-from tiermill.plans.taxi.files import trip_monthly_files_merge
+from tiermill.plans.taxi.files import trip_file_intake, trip_monthly_files_merge
 from tiermill.plans.taxi.layers import trip_layers_end_to_end
 from tiermill.plans.taxi.zones import zone_revenue_top10
 from tiermill.sources.tables import read_table
@@ -52,7 +53,7 @@ def write_lines(path, sales, header=tuple(FIELD_TYPES)):
 
 
 def folders(path):
-    return sorted(child.name for child in path.iterdir() if child.is_dir())
+    return sorted(child.name for child in path.glob("[!.]*") if child.is_dir())
 
 
 def assert_one_file_each(results, names):
@@ -127,6 +128,102 @@ def test_a_refused_file_leaves_the_table_as_it_was(spark, sales_csv, tmp_path, j
     assert spark.read.parquet(target).count() == rows
 
 
+ACCIDENT_LOADS = {
+    "table": lambda spark, folder, to: accident_csv_ingest(spark, f"{folder}/accidents.csv", to),
+    "import": lambda spark, folder, to: published_files_import(spark, to, accidents=folder),
+    "layers": accident_layers_end_to_end,
+}
+
+
+@pytest.mark.parametrize(
+    "load, table", [("table", ""), ("import", "accidents.parquet"), ("layers", "raw/accidents")]
+)
+def test_a_refused_accident_file_leaves_the_table_as_it_was(spark, accident_files, load, table):
+    target, (header, *lines) = accident_files / "target", ACCIDENT_FILES["accidents"]
+    ACCIDENT_LOADS[load](spark, str(accident_files), str(target))
+    before = tuples(spark.read.parquet(str(target / table)))
+    for faulty in ([header.replace("jour", "day"), *lines], [header, *lines, "4;1;1"]):
+        (accident_files / "accidents.csv").write_bytes("\n".join(faulty).encode("latin-1"))
+        with pytest.raises(Exception, match="CSV header|lacks the column jour|MALFORMED"):
+            ACCIDENT_LOADS[load](spark, str(accident_files), str(target))
+        assert tuples(spark.read.parquet(str(target / table))) == before
+
+
+def test_damaged_lines_go_to_the_quarantine_unchanged(spark, tmp_path):
+    def line(sale, **fields):
+        return ",".join({**dict.fromkeys(FIELD_TYPES, ""), "id_mutation": sale, **fields}.values())
+
+    damaged = [
+        line("#2", latitude='"'),
+        "3,2021-01-05,1",
+        line("4") + ",",
+        line("5", nombre_lots="T3", longitude="1,5".join('""')),
+    ]
+    sound = line("1", date_mutation="2021-01-05", adresse_nom_voie='" Le ""Clos"", é"')
+    source, target = tmp_path / "lines.csv", tmp_path / "target"
+    source.write_text("\r\n".join([",".join(FIELD_TYPES), sound, *damaged, sound]))
+    expected = [
+        ("#2", "malformed", None, None, None, None),
+        *[("1", "loaded", None, date(2021, 1, 5), None, ' Le "Clos", é')] * 2,
+        ("3", "malformed", None, None, None, None),
+        ("4", "malformed", None, None, None, None),
+        ("5", "unreadable", "nombre_lots", None, None, None),
+    ]
+    assert tuples(ingest.property_csv_quarantine(spark, str(source), str(target))) == expected
+
+    (tmp_path / "other.csv").write_text(",".join(sorted(FIELD_TYPES)) + f"\n{sound}")
+    with pytest.raises(Exception, match="CSV header"):
+        ingest.property_csv_quarantine(spark, f"{tmp_path}/*.csv", str(target))
+    kept = spark.read.parquet(f"{target}/quarantine").select("line", "file")
+    assert tuples(kept) == [(one, f"file:{source}") for one in damaged]
+    assert spark.read.parquet(f"{target}/loaded").columns == list(FIELD_TYPES)
+
+
+def test_mapped_files_may_each_have_their_own_column_order(spark, tmp_path):
+    (tmp_path / "films_1.csv").write_text('Film,title,genres,year\n1,"É,\n2",A,1999\n')
+    (tmp_path / "films_2.csv").write_text('genres,title,film\n"",B,2\n')
+    (tmp_path / "texts.jsonl").write_text('{"id": 7, "body": ""}\n')
+    text_fields = {"doc_id": "id", "text": "body"}
+    sources = {
+        "movies": {"path": f"{tmp_path}/films_*.csv", "columns": {"movieid": "film"}},
+        "documents": {"path": f"{tmp_path}/texts.jsonl", "columns": text_fields},
+    }
+    assert tuples(mapped_files_import(spark, sources, f"{tmp_path}/tables")) == [
+        ("documents", "doc_id", 1, 1, 7),
+        *[("documents", name, 1, 0, None) for name in ("lang", "n_chars", "source")],
+        ("documents", "text", 1, 1, 0),
+        ("movies", "genres", 2, 1, 1),
+        ("movies", "movieid", 2, 2, 3),
+        ("movies", "title", 2, 2, 6),
+    ]
+    (tmp_path / "films_3.csv").write_text("title,genres\nC,D\n")
+    with pytest.raises(Exception, match="films_3.csv lacks the column film"):
+        mapped_files_import(spark, sources, f"{tmp_path}/tables")
+    movies = read_table(spark, f"{tmp_path}/tables", "movies")
+    assert tuples(movies) == [(1, "É,\n2", "A"), (2, "B", None)]
+
+
+def test_drifting_trip_files_share_one_table_unless_a_value_does_not_fit(spark, trip_files):
+    def deliver(month, passengers):
+        table = pq.read_table(trip_files / "trips_2025-01.parquet").to_pydict()
+        drifted = {"PULocationID": pa.array([7], pa.int32()), "passenger_count": [passengers]}
+        pq.write_table(pa.table(table | drifted), trip_files / f"trips_{month}.parquet")
+
+    def take(name):
+        table = trip_file_intake(spark, f"{trip_files}/{name}", f"{trip_files}/raw")
+        return tuples(table.select("file_month", "pulocationid", "passenger_count"))
+
+    deliver("2025-02", 2.0)
+    expected = [*[("2024-01", 1, 1)] * 4, ("2025-01", 9, 1), ("2025-02", 7, 2)]
+    assert take("trips_*") == expected
+    untouched = list(trip_files.glob("raw/file_month=2025-0?/part-*"))
+    deliver("2025-02", 2.5)
+    with pytest.raises(Exception, match="passenger_count cannot hold the value 2.5"):
+        take("trips_*")
+    assert take("trips_2024-01.parquet") == expected
+    assert all(file.exists() for file in untouched)
+
+
 def test_accidents_are_typed_row_for_row(spark, accident_files):
     table = accident_csv_ingest(spark, f"{accident_files}/accidents.csv", f"{accident_files}/table")
     assert tuples(table) == [

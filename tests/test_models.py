@@ -1,16 +1,19 @@
-"""The tip model against NumPy's least squares, and the recommender against brute force."""
+"""The models against NumPy's least squares, brute force and held-out rows."""
 
 import math
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from tests.comparing import ask_duckdb, tuples
 from tests.tables import trip, write_tables
-from tiermill.ml import regression
-from tiermill.ml.recommender import Factors
+from tiermill.ml import recommender, regression
+from tiermill.ml.classifier import with_probability
+from tiermill.ml.recommender import Factors, fit_factors
+from tiermill.plans.accidents.severity import accident_severity_model
 from tiermill.plans.ratings.recommendations import movie_recommendations, rating_holdout_predictions
 from tiermill.plans.taxi import tips
 
@@ -208,3 +211,48 @@ def test_sparse_ratings_are_predicted_well_and_without_peeking(spark, five_ratin
     assert rmse(found["rating"] - found["prediction"]) < 0.8 * found["rating"].std()
     altered = [row | {"rating": 0.5} if row["rated_at"] == 4 else row for row in five_ratings_each]
     assert list(predict(altered)["prediction"]) == pytest.approx(list(found["prediction"]))
+
+
+def test_a_movie_that_everyone_rates_is_fitted_in_all_blocks(spark, monkeypatch):
+    """Even users like the even movies, among them the blockbuster 0, and odd users the odd ones."""
+    given, plain_fit = [], ALS.fit
+    monkeypatch.setattr(ALS, "fit", lambda als, rows: given.append(rows) or plain_fit(als, rows))
+    monkeypatch.setattr(recommender, "_MIN_PART_RATINGS", 50)
+    movies = "explode(array(0, 1 + id % 11, 12 + id % 13)) AS item"
+    ratings = spark.range(1200).selectExpr("id AS user", movies)
+    ratings = ratings.selectExpr("*", "if(user % 2 = item % 2, 5d, 1d) AS rating")
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    model = fit_factors(ratings, rank=2, iterations=8)
+
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+    assert given[0].count() == 3600 and model.items.count() == 25
+    per_block = given[0].where("item = 0").groupBy(F.col("item_id") % 4).count().collect()
+    assert len(per_block) == 4 and max(rows for _, rows in per_block) < 500
+    predicted = model.predict(ratings.where("item = 0")).collect()
+    errors = [row.prediction - row.rating for row in predicted]
+    assert len(errors) == 1200 and rmse(errors) < 1
+
+
+def test_probabilities_approach_the_shares_of_the_training_rows(spark):
+    counts = [("a", True, True, 800), ("a", False, True, 200), (None, True, True, 100)]
+    counts += [(None, False, True, 900), ("a", False, False, 5000), ("new", True, False, 1)]
+    rows = spark.createDataFrame(counts, "kind string, hurt boolean, train boolean, n int")
+    rows = rows.withColumn("n", F.explode(F.sequence(F.lit(1), "n")))
+    scored = with_probability(rows, [["kind"]], "hurt", F.col("train"), "risk")
+    missing, known, new = (risk for _, risk in tuples(scored.select("kind", "risk").distinct()))
+    assert (missing, known) == pytest.approx((0.1, 0.8), abs=0.01) and missing < new < known
+
+
+def test_every_injured_or_unharmed_person_gets_a_risk(spark, any_dir, reported):
+    people = """
+        SELECT DISTINCT id_usager, num_acc, grav IN (2, 3) FROM accident_persons
+        WHERE grav BETWEEN 1 AND 4 AND num_acc IN (SELECT num_acc FROM accidents)
+    """
+    rows = tuples(accident_severity_model(spark, any_dir))
+    assert [row[:3] for row in rows] == tuples(ask_duckdb(any_dir, people))
+    assert all(0 <= risk <= 1 for *_, risk in rows)
+    sets = {(accident, name) for _, accident, _, name, _ in rows}
+    training = sum(name == "train" for _, name in sets)
+    assert len(sets) == len(dict(sets))
+    assert abs(training - 0.8 * len(sets)) <= 2 * math.sqrt(len(sets)) + 2
+    assert "held-out mean squared error" in reported.text

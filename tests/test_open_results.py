@@ -1,22 +1,27 @@
 """Jobs whose output SQL cannot state exactly, and what jobs promise beyond their rows."""
 
 import math
-from collections import Counter
+import re
+import shutil
+from collections import Counter, defaultdict
+from contextlib import suppress
+from datetime import date
+from fractions import Fraction
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tests.comparing import ask_duckdb, tuples
-from tests.tables import payload, polls, write_tables
-from tiermill.plans.property_sales.data import home_sales, read_lines
+from tests.tables import payload, polls, trip, write_tables
+from tiermill.plans.property_sales.data import read_lines
 from tiermill.plans.property_sales.prices import property_price_by_kind
 from tiermill.plans.property_sales.quality import street_names_upper_case
 from tiermill.plans.ratings.exports import STORAGE_FORMS, ratings_codec_comparison
 from tiermill.plans.stations.status import station_status_flatten
-from tiermill.plans.taxi import files, quality, rides, sql_reports, zones
+from tiermill.plans.taxi import files, quality, rides, sql_reports, tips, zones
 from tiermill.plans.taxi.data import read_trips
 from tiermill.sources.formats import StoredCopy
+from tiermill.sources.storage import stored_bytes
 
 TRIP_TOTALS = """
     SELECT count(*), sum(total_amount::DECIMAL(18, 2))::DOUBLE, count(*) FILTER (total_amount > 100)
@@ -78,9 +83,54 @@ def test_the_sample_takes_a_fifth_of_every_group(spark, any_dir):
             assert abs(kept[key] - 0.2 * rows) <= 2 * math.sqrt(rows) + 2
 
 
+def home_prices(lines):
+    """The sorted prices per m² of each kind of home, worked out line by line in exact fractions."""
+
+    def read(text, form, convert):
+        with suppress(ValueError):
+            return convert(text) if re.fullmatch(form, text or "", re.ASCII) else None
+
+    numbers = ("valeur_fonciere", "surface_reelle_bati", "longitude", "latitude")
+    sales = {
+        (
+            line["type_local"],
+            *(read(line[name], r"[+-]?\d+(\.\d+)?", Fraction) for name in numbers),
+            *(line[name] or None for name in ("code_postal", "nom_commune", "code_departement")),
+            read(line["date_mutation"], r"\d{4}-\d\d-\d\d", date.fromisoformat),
+            read(line["nombre_pieces_principales"], r"[+-]?0*\d{1,9}", int),
+        )
+        for line in lines
+    }
+    prices = defaultdict(list)
+    for kind, price, area, *_ in sales:
+        if kind in ("Appartement", "Maison") and price and area and area > 9:
+            if 500 < (per_m2 := math.floor(price / area + Fraction(1, 2))) < 50_000:
+                prices[kind].append(per_m2)
+    return {kind: sorted(found) for kind, found in prices.items()}
+
+
+def test_equal_files_in_different_folders_are_drawn_separately(spark, tmp_path):
+    write_tables(tmp_path, taxi_trips=[trip(pulocationid=n, tip_amount=n) for n in range(50)])
+    for batch in range(20):
+        (folder := tmp_path / f"data/taxi_trips.parquet/batch={batch}").mkdir(parents=True)
+        shutil.copy(tmp_path / "taxi_trips.parquet", folder / "data.parquet")
+    drawn = tuples(quality.trip_sample(spark, f"{tmp_path}/data").select("pulocationid", "batch"))
+    assert 140 < len(drawn) < 260 and max(Counter(zone for zone, _ in drawn).values()) < 14
+    assert len(set(map(str, tips.tip_training_split(spark, f"{tmp_path}/data").collect()))) > 90
+
+    moved = shutil.copytree(tmp_path / "data", tmp_path / "other place")
+    assert tuples(quality.trip_sample(spark, str(moved)).select("pulocationid", "batch")) == drawn
+
+
+def test_file_counts_can_follow_from_a_file_size(spark, sample_dir):
+    megabytes = stored_bytes(spark, f"{sample_dir}/taxi_trips.parquet") / 1e6
+    sizes = {"rebalanced_megabytes": megabytes / 4.5, "compacted_megabytes": 10 * megabytes}
+    report = files.trip_files_rebalance_compact(spark, sample_dir, **sizes)
+    assert tuples(report.select("layout", "file_count")) == [("compacted", 1), ("rebalanced", 5)]
+
+
 def test_the_median_price_is_an_observed_value_near_the_middle(spark, any_dir):
-    sales = home_sales(read_lines(spark, any_dir)).groupBy("type_local")
-    prices = dict(sales.agg(F.sort_array(F.collect_list("prix_m2"))).collect())
+    prices = home_prices(pq.read_table(f"{any_dir}/property_lines.parquet").to_pylist())
     report = property_price_by_kind(spark, any_dir).collect()
     assert {row.type_local for row in report} == set(prices)
     for kind, count, mean, median in report:

@@ -1,6 +1,7 @@
 """The plans stay the ones that scale: narrow scans, few shuffles and costly work done once."""
 
 import re
+from itertools import pairwise
 
 import pytest
 
@@ -67,5 +68,14 @@ def test_a_count_that_is_used_twice_is_computed_once(plan_of, job):
 
 
 @pytest.mark.parametrize("job", ["station_bike_types", "station_hourly_profile"])
-def test_each_payload_is_parsed_once(plan_of, job):
-    assert plan_of(job).count("from_json") == 1
+def test_each_payload_is_parsed_in_one_place(plan_of, job):
+    assert len(re.findall(r"from_json\(StructField\(last_updated", plan_of(job))) == 1
+
+
+@pytest.mark.parametrize("job", ["zone_running_revenue", "zone_next_pickup_gap"])
+def test_a_scan_in_slices_shuffles_its_rows_once_and_stores_none(plan_of, job):
+    plan = plan_of(job)
+    assert plan.count("Exchange shufflepartitionidpassthrough") == 1
+    steps = re.findall(r"Exchange (?:hash|range)|Aggregate|Scan", plan)
+    assert {below for step, below in pairwise(steps) if "Exchange" in step} == {"Aggregate"}
+    assert set(re.findall(r"Location: .*/(\w+)[-.]\w+\]", plan)) == {"taxi_trips", "cuts"}

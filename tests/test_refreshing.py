@@ -1,22 +1,43 @@
 """Upserts and incremental loads: only changes are written, and a stopped run can be repeated."""
 
+import os
 import shutil
+import subprocess
+import sys
 import uuid
+from pathlib import Path
 
 import pytest
 
-from tests.comparing import tuples
-from tests.tables import trip, write_tables
+import tiermill
+from tests.comparing import assert_matches_sql, physical_plan, tuples
+from tests.tables import trip, write_table
 from tiermill.errors import DataCheckError
+from tiermill.plans import check_sql
 from tiermill.plans.accidents.ingest import accident_upsert
-from tiermill.plans.taxi.files import trip_incremental_load
+from tiermill.plans.taxi import files
 from tiermill.sources import catalog
+from tiermill.sources.incremental import replace_deliveries
 
 SCHEMA = "id int, note string, year int"
 FIRST = [(1, "a", 2020), (2, "b", 2020), (3, "c", 2021), (4, "typo", 2202), (5, "undated", None)]
 UPDATES = [(1, None, 2020), (4, "fixed", 2022), (5, "dated", 2020), (6, "new", 2022)]
 MERGED = sorted([*UPDATES, *FIRST[1:3]])
 
+DIES_DURING_THE_SWAP = """
+import os
+from tiermill import cli
+from tiermill.sources import catalog
+
+def die_with_a_year_missing(spark, entry, table, partition_by):
+    year = spark.read.parquet(f"{entry}/pending/content").dropna(subset="an").first().an
+    spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (an = {year})")
+    os._exit(9)
+
+catalog._publish = die_with_a_year_missing
+cli.main()
+"""
+
 
 def data_files(folder, pattern="**"):
     return {path: path.stat().st_mtime_ns for path in folder.glob(f"{pattern}/part-*")}
@@ -41,11 +62,11 @@ def merge(spark, table, rows):
 
 
 def test_an_upsert_moves_rows_and_leaves_other_years_alone(spark, table, tmp_path):
-    untouched = data_files(tmp_path, "events/year=2021")
+    untouched = data_files(tmp_path, "events.parquet/year=2021")
     assert merge(spark, table, UPDATES) == MERGED
-    assert data_files(tmp_path, "events/year=2021") == untouched
+    assert data_files(tmp_path, "events.parquet/year=2021") == untouched
     years = ["year=2020", "year=2021", "year=2022"]
-    assert sorted(path.name for path in tmp_path.glob("events/year=*")) == years
+    assert sorted(path.name for path in tmp_path.glob("events.parquet/year=*")) == years
     assert [row[0] for row in tuples(spark.sql(f"SHOW PARTITIONS {table}"))] == years
 
 
@@ -66,22 +87,32 @@ def test_rows_without_a_year_survive_an_upsert_among_them(spark, table):
 
 def test_an_upsert_stopped_during_the_swap_loses_no_row(spark, table, tmp_path, monkeypatch):
     def stop_with_a_year_missing(*_):
-        shutil.rmtree(tmp_path / "events" / "year=2020")
+        shutil.rmtree(tmp_path / "events.parquet" / "year=2020")
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(catalog, "_publish", stop_with_a_year_missing)
         merge(spark, table, UPDATES)
     assert merge(spark, table, UPDATES) == MERGED
-    assert not spark.catalog.tableExists(f"{table}_pending")
+    assert not list(tmp_path.glob("events.parquet/_refreshes/*/pending"))
 
 
-def test_someone_elses_table_is_not_taken_for_a_stopped_upsert(spark, table):
-    spark.createDataFrame(UPDATES, SCHEMA).write.saveAsTable(f"{table}_pending")
-    with pytest.raises(DataCheckError, match="left alone"):
-        merge(spark, table, UPDATES)
-    assert tuples(spark.table(table)) == FIRST
-    assert tuples(spark.table(f"{table}_pending")) == UPDATES
+def test_a_second_process_finishes_the_upsert_of_one_that_died(spark, awkward_dir, tmp_path):
+    arguments = ["accident_upsert", "--data-dir", awkward_dir, "--table", "acc", "--output", "out"]
+
+    def run(*program):
+        command = [sys.executable, *program, *arguments]
+        paths = {**os.environ, "PYTHONPATH": str(Path(tiermill.__file__).parents[1])}
+        return subprocess.run(command, cwd=tmp_path, env=paths, capture_output=True, timeout=600)
+
+    assert run("-c", DIES_DURING_THE_SWAP).returncode == 9
+    assert list(tmp_path.glob("spark-warehouse/acc.parquet/_refreshes/*/pending"))
+    assert run("-m", "tiermill").returncode == 0
+    result = spark.read.parquet(f"{tmp_path}/out")
+    expected = check_sql("tiermill.plans.accidents", "accident_upsert")
+    assert_matches_sql(result, awkward_dir, expected)
+    years = list(tmp_path.glob("spark-warehouse/acc.parquet/an=*"))
+    assert len(years) == result.select("an").distinct().count()
 
 
 def test_an_existing_accident_table_can_take_its_last_delivery_again(spark, awkward_dir, database):
@@ -93,9 +124,9 @@ def test_an_existing_accident_table_can_take_its_last_delivery_again(spark, awkw
 @pytest.fixture
 def load(spark, tmp_path, tmp_path_factory):
     def load_rows(month, *pickups):
-        rows = [trip(f"{day} 08:00:00", file_month=month) for day in pickups]
-        source = write_tables(tmp_path_factory.mktemp("delivery"), taxi_trips=rows)
-        totals = trip_incremental_load(spark, source, str(tmp_path), [month])
+        source = tmp_path_factory.mktemp("delivery") / f"trips_{month}.parquet"
+        write_table(source, "taxi_trips", [trip(f"{day} 08:00:00") for day in pickups])
+        totals = files.trip_incremental_load(spark, str(source), str(tmp_path))
         return tuples(totals.drop("revenue"))
 
     return load_rows
@@ -123,7 +154,15 @@ def test_a_stopped_load_is_completed_by_running_it_again(load, tmp_path):
     assert load("2024-02", "2024-01-05", "2024-02-01") == complete
 
 
-def test_a_delivery_name_cannot_reach_other_folders(load):
-    load("2024-01", "2024-01-05")
-    load("*", "2024-01-05")
-    assert load("*", "2024-02-05") == [("2024-01", "2024-01", 1), ("2024-02", "*", 1)]
+def test_a_load_scans_only_its_file_and_shuffles_once(load, monkeypatch):
+    plans = []
+    monkeypatch.setattr(files, "replace_deliveries", lambda df, *_: plans.append(physical_plan(df)))
+    load("2024-02", "2024-01-05", "2024-02-01")
+    assert [(plan.count("FileScan"), plan.count("Exchange")) for plan in plans] == [(1, 1)]
+
+
+def test_a_delivery_name_cannot_reach_other_folders(spark, tmp_path):
+    for row in [(1, "a", "first"), (2, "a", "*"), (3, "b", "*")]:
+        rows = spark.createDataFrame([row], "n int, key string, delivery string")
+        replace_deliveries(rows, str(tmp_path), ["key", "delivery"], row[-1:])
+    assert tuples(spark.read.parquet(str(tmp_path))) == [(1, "a", "first"), (3, "b", "*")]

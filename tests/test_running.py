@@ -45,8 +45,8 @@ def test_a_failing_job_exits_with_an_error(run, tmp_path):
 
 def test_options_follow_the_parameters():
     parse = cli.build_parser().parse_args
-    load = parse(["trip_incremental_load", "--data-dir", "d", "--months", "2024-01", "2024-02"])
-    assert (load.months, load.target) == (["2024-01", "2024-02"], None)
+    load = parse(["published_files_import", "--target", "t", "--columns", '{"text": "body"}'])
+    assert (load.columns, load.trips) == ({"text": "body"}, None)
     assert parse(["trip_sample", "--data-dir", "d", "--fraction", "0.5"]).fraction == 0.5
     for wrong in ("trip_sample", "borough_trip_totals --data-dir d --lookup-size medium"):
         with pytest.raises(SystemExit):

@@ -11,12 +11,13 @@ from tests.tables import AWKWARD_TEXT
 from tiermill.errors import DataCheckError
 from tiermill.functions.documents import parse_document
 from tiermill.plans.accidents.ingest import persons_database_read
-from tiermill.sources import tables
+from tiermill.sources import storage, tables
 from tiermill.sources.database import DatabaseTable
 from tiermill.sources.delimited import read_csv, read_csv_inferred, write_csv
 from tiermill.sources.formats import write_copies
 from tiermill.sources.lines import read_lines, read_whole_files, write_lines
 from tiermill.sources.storage import stored_bytes
+from tiermill.sources.tables import overwrite
 from tiermill.sources.views import register_views
 
 
@@ -47,6 +48,33 @@ def test_a_wrong_header_is_refused_even_outside_the_selected_columns(spark, tmp_
         read_csv(spark, str(tmp_path), "a int, b int, c int").select("a").collect()
 
 
+# Deliberately broken records, made up for the test.
+@pytest.mark.parametrize("record", ["1,x", "1,x,y,z", '1,"x,y', '1,x,"y', "one,x,y", "1.5,x,y"])
+def test_a_broken_record_is_refused_even_behind_a_filter(spark, tmp_path, record):
+    (tmp_path / "file.csv").write_text(f"a,b,c\n{record}\n2,x,y\n3,x,y\n")
+    with pytest.raises(Exception, match="MALFORMED|quote is left open|cannot hold"):
+        read_csv(spark, str(tmp_path), "a int, b string, c string").where("c = 'y'").collect()
+
+
+def test_quoted_numbers_may_be_empty(spark, tmp_path):
+    (tmp_path / "file.csv").write_text('"a","b"\n"1",""\n"2.0"," 3"\n')
+    assert tuples(read_csv(spark, str(tmp_path), "a int, b int")) == [(1, None), (2, 3)]
+
+
+@pytest.mark.parametrize("renames", [0, 1, 2])
+def test_a_stopped_swap_loses_no_version(spark, tmp_path, monkeypatch, renames):
+    path, steps = str(tmp_path / "table"), [storage.rename] * renames
+    overwrite(spark.range(1), path)
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(storage, "rename", lambda *arguments: steps.pop()(*arguments))
+        overwrite(spark.range(2), path)
+    with pytest.raises(Exception, match="refused"):
+        overwrite(spark.range(3).selectExpr("bigint(raise_error('refused')) AS id"), path)
+    assert spark.read.parquet(path).count() == (2 if renames == 2 else 1)
+    assert overwrite(spark.range(4), path).count() == 4
+    assert sorted(child.name for child in tmp_path.iterdir()) == [".table.spare", "table"]
+
+
 def test_inference_can_spare_codes(spark, tmp_path):
     (tmp_path / "rows.csv").write_text("postcode,people\n01000,42\n")
     assert read_csv_inferred(spark, str(tmp_path), as_text=["postcode"]).first() == ("01000", 42)

@@ -8,7 +8,7 @@ import pytest
 from tests.comparing import tuples
 from tests.tables import payload, polls, trip, write_table, write_tables
 from tiermill.operators import joins
-from tiermill.plans.stations.status import stream_station_status
+from tiermill.plans.stations.status import stream_station_history, stream_station_status
 from tiermill.plans.taxi import streams
 from tiermill.streaming.runner import run_stream, watch_folder
 from tiermill.streaming.sinks import publish_changes
@@ -157,6 +157,24 @@ def test_a_stale_station_report_never_replaces_a_newer_one(spark, folders, tmp_p
     assert run_after(report(200, 7), first_id=30) == [("01", "Gare", 3, 200, 7, None)]
 
 
+def test_the_history_takes_each_report_once_despite_repeats_and_a_replay(spark, folders):
+    def run_after(*reports):
+        entries = [
+            {"station_id": "01", "last_reported": time, "num_bikes_available": bikes}
+            for time, bikes in reports
+        ]
+        (poll,) = polls(payload(entries))
+        folders.next_file("json").write_text(json.dumps(poll, default=datetime.isoformat))
+        history = stream_station_history(spark, folders.watched, folders.target)
+        return [row[1:3] for row in tuples(history)]
+
+    year = 366 * 86_400
+    assert run_after((100, None), (100, None), (None, 4)) == [(100, None)]
+    assert run_after((year, 1), (100, 2)) == [(100, None), (100, 2), (year, 1)]
+    folders.forget_last_commit()
+    assert run_after((100, None), (50, 3)) == [(50, 3), (100, None), (100, 2), (year, 1)]
+
+
 def test_a_following_stream_takes_files_that_land_while_it_runs(spark, folders):
     batches = []
 

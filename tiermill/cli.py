@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from types import NoneType, UnionType
@@ -76,4 +77,6 @@ def _value_options(hint: Any) -> dict[str, Any]:
         return {"choices": inner}
     if origin is list:
         return {"type": inner[0], "nargs": "+"}
+    if origin is dict:
+        return {"type": json.loads, "metavar": "JSON"}
     return {"type": hint}

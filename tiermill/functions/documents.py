@@ -2,41 +2,47 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType
 
 from tiermill.functions import ColumnOrName, as_column
 
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "rejected",
-}
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_FAULT_REPORTED = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "rejected"}
+# A key that no document can know, and so cannot use to imitate the envelope around it.
+_SEAL = f"seal_{secrets.token_hex(16)}"
 
 
 def parse_document(text: ColumnOrName, schema: str) -> Column:
-    """Parse one JSON document into ``schema``; null unless the whole text is valid JSON.
+    """Parse one JSON object into the struct ``schema``; null unless the whole text is valid JSON.
 
     ``from_json`` alone hands out the readable start of a cut-off document and ignores whatever
-    follows a complete one. So the text is set into an envelope whose last field is only reached
-    if exactly one valid value came before it. The few documents that the fast parser rejects get a
-    second reading as a variant, where a field of the wrong type costs only that field.
+    follows a complete one. So the text is set into a list before a seal, which comes out as the
+    second element only if the text is exactly one valid value. The few documents that do not fit
+    the schema get a second reading, in which a field of the wrong type costs only that field.
     """
-    envelope = F.concat(F.lit('{"values":['), as_column(text), F.lit('],"closed":true}'))
-    fields = f"values:array<{schema}>,closed:boolean"
-    fast = F.from_json(envelope, f"struct<{fields},rejected:string>", _STANDARD_JSON)
-    tolerant = F.try_variant_get(F.try_parse_json(envelope), "$", f"struct<{fields}>")
+    declared = StructType.fromDDL(schema)
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), as_column(text), F.lit(f',{{"{_SEAL}":true}}]}}'))
 
-    def only_value(parsed: Column) -> Column:
-        return F.when(parsed["closed"] & (F.size(parsed["values"]) == 1), parsed["values"][0])
+    def unsealed(fields: list[StructField]) -> Column:
+        element = StructType([*fields, StructField(_SEAL, BooleanType())])
+        layout = StructType().add(_SEAL, ArrayType(element)).add("rejected", "string")
 
-    def checked(parsed: Column) -> Column:
-        accepted = parsed["rejected"].isNull()
-        return F.when(accepted, only_value(parsed)).otherwise(_once(tolerant, only_value))
+        def content(parsed: Column) -> Column:
+            is_whole = parsed["rejected"].isNull() & F.get(parsed[_SEAL], 1)[_SEAL]
+            return F.when(is_whole, parsed[_SEAL][0])
 
-    return _once(fast, checked)
+        return _once(F.from_json(envelope, layout, _FAULT_REPORTED), content)
+
+    # A variant copes with any wrong type but refuses repeated keys, which the plain parser takes.
+    as_variant = F.try_variant_get(F.try_parse_json(text), "$", schema)
+    tolerant = F.coalesce(as_variant, F.from_json(text, schema, _STANDARD_JSON))
+    fitting = _once(unsealed(declared.fields), lambda document: document.dropFields(_SEAL))
+    return F.coalesce(fitting, F.when(unsealed([]).isNotNull(), tolerant))
 
 
 def json_field(text: ColumnOrName, path: str, type_name: str) -> Column:
@@ -44,15 +50,26 @@ def json_field(text: ColumnOrName, path: str, type_name: str) -> Column:
     return F.try_variant_get(F.try_parse_json(text), path, type_name)
 
 
-def keyed_value(variant: ColumnOrName, key: str, type_name: str) -> Column:
-    """The value under ``key`` in a variant that is either one object or a list of objects.
+def keyed_value(text: ColumnOrName, key: str, type_name: str) -> Column:
+    """The value under ``key`` in JSON text that is either one object or a list of objects.
 
-    In a list the first object with the key decides. A value that is not of the type gives null.
+    The first occurrence of the key decides. A value that is not of the type gives null.
     """
-    in_list = F.try_variant_get(variant, "$", f"array<struct<`{key}`:variant>>")[key]
-    in_object = F.try_variant_get(variant, f"$['{key}']", "variant")
-    found = F.coalesce(in_object, F.get(F.array_compact(in_list), 0))
-    return F.try_variant_get(found, "$", type_name)
+
+    def in_variant(variant: Column) -> Column:
+        in_list = F.try_variant_get(variant, "$", f"array<struct<`{key}`:variant>>")[key]
+        in_object = F.try_variant_get(variant, f"$['{key}']", "variant")
+        found = F.coalesce(in_object, F.get(F.array_compact(in_list), 0))
+        return F.try_variant_get(found, "$", type_name)
+
+    # A variant refuses repeated keys. Such text takes a slower way, object by object.
+    items = F.coalesce(F.from_json(text, "array<string>"), F.array(text))
+    objects = F.transform(items, lambda item: F.from_json(item, "map<string, string>"))
+    holder = F.get(F.filter(objects, lambda one: F.map_contains_key(one, key)), 0)
+    in_text = holder[key].try_cast(type_name)
+    return _once(
+        F.try_parse_json(text), lambda one: F.when(one.isNull(), in_text).otherwise(in_variant(one))
+    )
 
 
 def _once(value: Column, body: Callable[[Column], Column]) -> Column:

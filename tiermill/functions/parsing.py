@@ -1,4 +1,4 @@
-"""Strict readers for text fields: a value in any other form becomes null, never an error.
+"""Strict readers for fields: a value in any other form becomes null, or is refused on request.
 
 Spark's own casts are too forgiving for ingestion. They read ``1e5``, ``NaN``, ``12d`` and padded
 text as numbers, and ``2021`` as a date, so each cast here is guarded by the exact form.
@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType, StringType, StructField
 
 from tiermill.functions import ColumnOrName, as_column
 
@@ -33,6 +34,24 @@ def read_as(text: ColumnOrName, type_name: str) -> Column:
     return F.when(text.rlike(_FORMS[type_name]), text.try_cast(type_name))
 
 
+def cast_or_refuse(stored: StructField, wanted: DataType) -> Column:
+    """Give a column another type, and fail the job at a value that this type cannot hold.
+
+    Blank text is null. A number becomes an integer only if it is whole, as ``2.0`` is.
+    """
+    value = F.col("`" + stored.name.replace("`", "``") + "`")
+    if stored.dataType == wanted:
+        return value
+    converted, missing = value.try_cast(wanted), value.isNull()
+    if stored.dataType == StringType():
+        missing |= F.trim(value) == ""
+        converted = F.coalesce(converted, F.regexp_replace(value, r"\.0+\z", "").try_cast(wanted))
+    elif isinstance(wanted, IntegralType):
+        converted = F.when(converted == value, converted)
+    complaint = F.concat(F.lit(f"{stored.name} cannot hold the value "), value.cast("string"))
+    return F.when(~missing, F.coalesce(converted, F.raise_error(complaint))).alias(stored.name)
+
+
 def decimal_comma(text: ColumnOrName) -> Column:
     """Read a plain decimal written with a comma or a point, ignoring outer spaces."""
     return read_as(F.replace(F.trim(text), F.lit(","), F.lit(".")), "double")

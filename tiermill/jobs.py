@@ -2,7 +2,7 @@
 
 from tiermill.plans.accidents import ingest as accident_ingest
 from tiermill.plans.accidents import layers as accident_layers
-from tiermill.plans.accidents import links
+from tiermill.plans.accidents import links, severity
 from tiermill.plans.accidents import reports as accident_reports
 from tiermill.plans.diagnostics import cluster
 from tiermill.plans.property_sales import ingest as property_ingest
@@ -32,8 +32,10 @@ JOBS = {
     job.__name__: job
     for job in (
         importing.published_files_import,
+        importing.mapped_files_import,
         trip_layers.trip_layers_end_to_end,
         files.trip_monthly_files_merge,
+        files.trip_file_intake,
         files.trip_incremental_load,
         files.trip_partition_read,
         files.trip_format_conversion,
@@ -91,6 +93,7 @@ JOBS = {
         streams.stream_hourly_revenue,
         property_ingest.property_ingest_by_department,
         property_ingest.property_ingest_by_month,
+        property_ingest.property_csv_quarantine,
         property_quality.property_type_audit,
         property_quality.property_cleaning_report,
         property_quality.property_one_line_per_sale,
@@ -113,11 +116,13 @@ JOBS = {
         accident_reports.department_accident_ranking,
         accident_reports.accident_grid_map,
         accident_reports.road_user_profiles,
+        severity.accident_severity_model,
         rating_layers.rating_layers_end_to_end,
         rating_reports.top_rated_movies,
         rating_reports.genre_ranking,
         rating_reports.genre_popularity,
         rating_reports.release_year_ratings,
+        rating_reports.movie_catalogue_votes,
         rating_reports.user_rating_stats,
         exports.ratings_orc_roundtrip,
         exports.ratings_codec_comparison,
@@ -127,6 +132,7 @@ JOBS = {
         status.station_bike_types,
         status.station_availability,
         status.stream_station_status,
+        status.stream_station_history,
         usage.station_hourly_profile,
         usage.station_turnover,
         words.document_tokens,

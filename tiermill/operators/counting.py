@@ -22,6 +22,10 @@ class Counted:
         self._observation = Observation()
         self.table = df.observe(self._observation, F.count_if(test).alias("rows"))
 
+    def count(self) -> int:
+        """The count, for callers that take a plain table as well."""
+        return self.rows
+
     @cached_property
     def rows(self) -> int:
         """The count. Waits until an action on ``table`` has finished."""

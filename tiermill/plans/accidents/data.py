@@ -36,6 +36,7 @@ SCHEMAS = {
         sexe int, an_nais int
     """,
 }
+UPDATE_SCHEMA = f"{SCHEMAS['accidents']}, delivery int"
 
 # The codes of ``grav``, how badly a person was hurt, and the code for a value nobody recorded.
 SEVERITIES = {"unharmed": 1, "killed": 2, "hospitalised": 3, "slightly_injured": 4}

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiermill.operators.counting import Counted
 from tiermill.operators.layout import union_all
 from tiermill.session import run_together
 from tiermill.sources.tables import overwrite
@@ -30,11 +31,18 @@ class Layers:
         return overwrite(rows, f"{self.root}/raw/{name}")
 
     def write_clean(
-        self, name: str, raw: DataFrame, clean: DataFrame, partition_by: Sequence[str] = ()
+        self,
+        name: str,
+        raw: DataFrame | Counted,
+        clean: DataFrame,
+        partition_by: Sequence[str] = (),
     ) -> DataFrame:
-        """Store the rows of ``raw`` that survived cleaning, and report how many did."""
+        """Store the rows of ``raw`` that survived cleaning, and report how many did.
+
+        Rows that are costly to read again can be counted on their way into ``clean``.
+        """
         stored = overwrite(clean, f"{self.root}/clean/{name}", partition_by)
-        read, kept = run_together(raw.sparkSession, lambda rows: rows.count(), [raw, stored])
+        read, kept = run_together(clean.sparkSession, lambda rows: rows.count(), [raw, stored])
         log.info("%s: %d raw rows, %d kept, %d discarded", name, read, kept, read - kept)
         return stored
 

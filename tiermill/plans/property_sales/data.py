@@ -63,6 +63,7 @@ FIELD_TYPES = {
     "longitude": "double",
     "latitude": "double",
 }
+LINE_SCHEMA = ", ".join(f"{name} string" for name in FIELD_TYPES)
 
 # The fields that describe a sale.
 SALE_FIELDS = (
@@ -89,7 +90,7 @@ def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_line_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the raw lines from plain or gzip CSV, refusing a header other than the declared one."""
-    return read_csv(spark, path, ", ".join(f"{name} string" for name in FIELD_TYPES))
+    return read_csv(spark, path, LINE_SCHEMA)
 
 
 def sale_values(lines: DataFrame) -> DataFrame:

@@ -7,17 +7,22 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiermill.functions.parsing import blank_to_null
 from tiermill.operators.cleaning import run_steps
 from tiermill.operators.counting import Counted
+from tiermill.operators.layout import union_all
 from tiermill.plans.property_sales.data import (
     DEPARTMENT,
+    FIELD_TYPES,
     KIND,
+    PRICE,
     home_sales,
     monthly_table_steps,
     price_per_m2,
     read_line_csv,
     sale_values,
 )
+from tiermill.sources.quarantine import load_with_quarantine, split_line
 from tiermill.sources.tables import overwrite_verified
 
 log = logging.getLogger(__name__)
@@ -43,3 +48,16 @@ def property_ingest_by_month(spark: SparkSession, source: str, target: str) -> D
     for kind, count, mean in table.groupBy(KIND).agg(F.count("*"), F.avg("prix_m2")).collect():
         log.info("%s: %d sales at a mean of %.0f euros per m²", kind, count, mean)
     return table
+
+
+def property_csv_quarantine(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Load a damaged delivery into a typed table and a quarantine, and give each line's outcome."""
+    loaded, quarantine = load_with_quarantine(spark, source, target, FIELD_TYPES)
+    sale = blank_to_null(split_line("line", ["first"])["first"]).alias("id_mutation")
+    details = ("date_mutation", PRICE, "adresse_nom_voie")
+    return union_all(
+        [
+            quarantine.select(sale, F.col("reason").alias("outcome"), "bad_column"),
+            loaded.select("id_mutation", F.lit("loaded").alias("outcome"), *details),
+        ]
+    )

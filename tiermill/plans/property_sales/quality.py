@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,12 +50,17 @@ def street_names_upper_case(spark: SparkSession, data_dir: str) -> DataFrame:
     This is the way to vet a custom function before relying on it, or before replacing it with the
     built-in one: the job fails at the first row where one of them disagrees with Spark.
     """
+
+    def upper_at_once(names: pd.Series) -> pd.Series:
+        # No valid text holds a lone surrogate, so it can keep the names apart during one call.
+        return pd.Series("\ud800".join(names).upper().split("\ud800"))
+
     street = "adresse_nom_voie"
     variants = read_lines(spark, data_dir).select(
         "id_mutation",
         street,
         by_row(street, str.upper, "string").alias("upper_by_row"),
-        by_batch(street, lambda names: names.map(str.upper), "string").alias("upper_by_batch"),
+        by_batch(street, upper_at_once, "string").alias("upper_by_batch"),
         F.upper(street).alias("upper_native"),
     )
     return variants.withColumns(

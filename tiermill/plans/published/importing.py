@@ -2,18 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from dataclasses import asdict
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiermill.functions.parsing import blank_to_null
 from tiermill.operators.layout import union_all
-from tiermill.plans.accidents.data import read_deliveries
-from tiermill.plans.property_sales.data import read_line_csv
-from tiermill.plans.ratings.data import read_movie_csv, read_rating_csv
+from tiermill.plans.accidents.data import SCHEMAS, UPDATE_SCHEMA
+from tiermill.plans.property_sales.data import LINE_SCHEMA
+from tiermill.plans.ratings.data import MOVIE_SCHEMA, RATING_SCHEMA
 from tiermill.plans.stations.feeds import read_poll_files
 from tiermill.plans.taxi.data import read_monthly_files, read_zone_csv
+from tiermill.plans.text.words import DOCUMENT_SCHEMA
 from tiermill.session import run_together
+from tiermill.sources.delimited import SEMICOLON_LATIN1, SPLITTABLE, STANDARD, CsvDialect
+from tiermill.sources.mapped import Source, read_source
 from tiermill.sources.tables import overwrite_verified, table_path
 
+TABLE_SCHEMAS = {
+    **SCHEMAS,
+    "accident_updates": UPDATE_SCHEMA,
+    "property_lines": LINE_SCHEMA,
+    "movie_ratings": RATING_SCHEMA,
+    "movies": MOVIE_SCHEMA,
+    "documents": DOCUMENT_SCHEMA,
+}
+
+Reader = Callable[[SparkSession, str], DataFrame]
+
 
 def published_files_import(
     spark: SparkSession,
@@ -22,33 +40,84 @@ def published_files_import(
     zones: str | None = None,
     property_lines: str | None = None,
     accidents: str | None = None,
+    accident_updates: str | None = None,
     ratings: str | None = None,
     movies: str | None = None,
     station_status: str | None = None,
     station_info: str | None = None,
+    documents: str | None = None,
+    columns: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Fill the data folder ``target`` from published files, and count each table's rows.
+    """Fill the data folder ``target`` from files in their usual formats, and count their rows.
 
-    Each source is a path or pattern; ``accidents`` is the folder of the four accident files. Only
-    the tables of the given sources are overwritten.
+    Each source is a path or pattern; ``accidents`` is the folder of the four accident files, and
+    ``documents`` are JSON Lines. ``columns`` gives the publisher's name for any column of the
+    sales, accidents, ratings, movies or documents that has another. Only the tables of the given
+    sources are replaced, and one whose file is refused stays as it was.
     """
+
+    def declared(schema: str, dialect: CsvDialect = STANDARD, form: str = "csv") -> Reader:
+        layout = {"file_format": form, "columns": columns or {}, **asdict(dialect)}
+        return lambda session, path: read_source(session, Source(path, **layout), schema)
+
     sources = {
         "taxi_trips": (trips, read_monthly_files),
         "taxi_zones": (zones, read_zone_csv),
-        "property_lines": (property_lines, read_line_csv),
-        "movie_ratings": (ratings, read_rating_csv),
-        "movies": (movies, read_movie_csv),
+        "property_lines": (property_lines, declared(LINE_SCHEMA)),
+        "accident_updates": (accident_updates, declared(UPDATE_SCHEMA, SEMICOLON_LATIN1)),
+        "movie_ratings": (ratings, declared(RATING_SCHEMA, SPLITTABLE)),
+        "movies": (movies, declared(MOVIE_SCHEMA)),
         "station_status_feed": (station_status, read_poll_files),
         "station_info_feed": (station_info, read_poll_files),
+        "documents": (documents, declared(DOCUMENT_SCHEMA, form="json")),
     }
-    tables = {name: read(spark, path) for name, (path, read) in sources.items() if path}
-    if accidents:
-        tables |= read_deliveries(spark, accidents)
-    if not tables:
+    for name, schema in SCHEMAS.items():
+        sources[name] = accidents and f"{accidents}/{name}.csv", declared(schema, SEMICOLON_LATIN1)
+    given = [name for name, (path, _) in sources.items() if path]
+    if not given:
         raise ValueError("name at least one source to import")
 
     def store(name: str) -> DataFrame:
-        stored = overwrite_verified(tables[name], table_path(target, name))
+        path, read = sources[name]
+        stored = overwrite_verified(read(spark, path), table_path(target, name))
         return stored.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
 
-    return union_all(run_together(spark, store, tables))
+    return union_all(run_together(spark, store, given))
+
+
+def mapped_files_import(spark: SparkSession, sources: dict[str, dict], target: str) -> DataFrame:
+    """Import tables from files of any name, format and headers, and total each stored column.
+
+    ``sources`` maps table names to the fields of a :class:`~tiermill.sources.mapped.Source`, such
+    as ``{"movies": {"path": "films.csv", "columns": {"movieid": "film"}}}``. Empty CSV text becomes
+    null. A table whose file is refused stays as it was. ``value_total`` is the sum of a column's
+    numbers, or of its texts' lengths in bytes, to be held against the publisher's own figures.
+    """
+    if not sources or sources.keys() - TABLE_SCHEMAS.keys():
+        raise ValueError(f"name sources for some of the tables {sorted(TABLE_SCHEMAS)}")
+
+    def store(name: str) -> DataFrame:
+        source = Source(**sources[name])
+        rows = read_source(spark, source, TABLE_SCHEMAS[name])
+        if source.format_of(source.path) == "csv":
+            texts = [column for column, kind in rows.dtypes if kind == "string"]
+            rows = rows.withColumns({column: blank_to_null(column) for column in texts})
+        stored = overwrite_verified(rows, table_path(target, name))
+        return _column_totals(stored).select(F.lit(name).alias("table_name"), "*")
+
+    return union_all(run_together(spark, store, sources))
+
+
+def _column_totals(table: DataFrame) -> DataFrame:
+    def totals(name: str, kind: str) -> Column:
+        number = F.octet_length(name) if kind == "string" else F.col(name)
+        summand = number.cast("decimal(20)") if kind == "bigint" else number
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count(name).alias("value_count"),
+            F.sum(summand).cast("double").alias("value_total"),
+        )
+
+    each = F.array(*(totals(name, kind) for name, kind in table.dtypes))
+    return table.agg(each.alias("columns")).select(F.inline("columns"))

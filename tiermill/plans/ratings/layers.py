@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiermill.functions.times import utc_date
+from tiermill.operators.counting import Counted
 from tiermill.operators.layout import cached
 from tiermill.plans.layers import Layers, stack
 from tiermill.plans.ratings.data import read_movie_csv, read_rating_csv, votes
@@ -25,8 +26,8 @@ def rating_layers_end_to_end(
 ) -> DataFrame:
     """Take rating and movie CSV through a clean layer to yearly, genre and best-movie results."""
     layers = Layers(target)
-    raw, movies = read_rating_csv(spark, ratings_csv), read_movie_csv(spark, movies_csv)
-    clean = layers.write_clean("votes", raw, dated_votes(raw), ["year"])
+    raw, movies = Counted(read_rating_csv(spark, ratings_csv)), read_movie_csv(spark, movies_csv)
+    clean = layers.write_clean("votes", raw, dated_votes(raw.table), ["year"])
 
     years = clean.groupBy("year").agg(
         F.count("*").alias("votes"), F.avg("rating").alias("mean_rating")

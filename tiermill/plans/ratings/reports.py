@@ -75,6 +75,21 @@ def release_year_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rolled_up(dated, "release_year")
 
 
+def movie_catalogue_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every movie with its votes, audience and mean rating, also those that nobody rated."""
+    totals = (
+        votes(read_ratings(spark, data_dir))
+        .groupBy("movieid")
+        .agg(
+            F.count("*").alias("votes"),
+            F.count_distinct("userid").alias("user_count"),
+            F.avg("rating").alias("mean_rating"),
+        )
+    )
+    listed = totals.join(read_movies(spark, data_dir), "movieid", "right")
+    return listed.select("movieid", "title", *totals.columns[1:]).fillna(0, ["votes", "user_count"])
+
+
 def user_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe how much and how generously each user rates."""
     return (

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tiermill import scratch
 from tiermill.functions.documents import keyed_value
+from tiermill.functions.times import SECONDS_PER_DAY
 from tiermill.operators.counting import Counted
 from tiermill.plans.stations.feeds import (
     POLL_SCHEMA,
@@ -19,13 +20,18 @@ from tiermill.plans.stations.feeds import (
     latest_reports,
     read_station_list,
     read_status_polls,
+    reports,
 )
 from tiermill.sources.tables import overwrite
 from tiermill.streaming.runner import watch_folder
-from tiermill.streaming.sinks import publish_whole
+from tiermill.streaming.sinks import append_new_rows, publish_whole
 
 log = logging.getLogger(__name__)
 
+# The history has a folder per 30 days. The numbers wrap, which bounds those of wrong clocks.
+_PERIOD_SECONDS = 30 * SECONDS_PER_DAY
+_PERIODS = 1000
+
 
 def station_status_flatten(
     spark: SparkSession, data_dir: str, target: str | None = None
@@ -41,7 +47,7 @@ def station_status_flatten(
 def station_bike_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pull mechanical bikes, e-bikes and notices out of status entries whose shape varies."""
     types = "num_bikes_available_types"
-    fields = f"{STATION} string, {types} variant, notice struct<text string>"
+    fields = f"{STATION} string, {types} string, notice struct<text string>"
     return entries(documents(read_status_polls(spark, data_dir), fields)).select(
         "poll_id",
         "entry_no",
@@ -79,3 +85,22 @@ def stream_station_status(
 
     polls = watch_folder(spark, watched, POLL_SCHEMA, files_per_batch, file_format)
     return publish_whole(latest_reports(polls), target, follow_seconds, present=named)
+
+
+def stream_station_history(
+    spark: SparkSession,
+    watched: str,
+    target: str,
+    file_format: str = "json",
+    files_per_batch: int | None = None,
+    follow_seconds: float | None = None,
+) -> DataFrame:
+    """Collect every different station report once, however many polls repeat it and however late.
+
+    Each call resumes from the checkpoint under ``target``.
+    """
+    polls = watch_folder(spark, watched, POLL_SCHEMA, files_per_batch, file_format)
+    state = ("num_bikes_available", "num_docks_available", "is_installed", "is_renting")
+    arriving = reports(polls).select(STATION, "last_reported", *state)
+    period = F.pmod(F.floor(F.col("last_reported") / _PERIOD_SECONDS), F.lit(_PERIODS))
+    return append_new_rows(arriving, period, target, follow_seconds)

@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 
 from tiermill.operators.cleaning import with_lower_case_names
 from tiermill.operators.layout import union_all
+from tiermill.session import run_together
 from tiermill.sources.delimited import read_csv_inferred
-from tiermill.sources.storage import matching_paths
+from tiermill.sources.mapped import Source, read_paths
+from tiermill.sources.storage import existing_paths
 from tiermill.sources.tables import read_table
 
 PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
 ZONE = "pulocationid"
 DESTINATION = "dolocationid"
+CONGESTION_FEE = "cbd_congestion_fee"
 
 # The columns of a monthly file. Files before 2025 lack the last one, which then reads as null.
 TRIP_SCHEMA = """
@@ -38,25 +41,30 @@ def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "taxi_trips")
 
 
-def read_monthly_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """Read all deliveries matching a pattern such as ``trips_*.parquet`` as one table.
+def monthly_deliveries(spark: SparkSession, pattern: str) -> dict[str, DataFrame]:
+    """Read each delivery matching a pattern such as ``trips_*``, by its month, oldest first.
 
-    A column that only some files have is null for the others. Each row's ``file_month`` is the last
-    ``yyyy-MM`` in the path of its delivery. It is worked out once per path, not once per row, and
-    a filter on it skips the other files.
+    A delivery is Parquet, or CSV if its name says so, and is fitted to ``TRIP_SCHEMA`` whatever its
+    column order, case and number types. Its ``file_month`` is the last ``yyyy-MM`` in its path.
     """
-    schema = spark.read.option("mergeSchema", True).parquet(pattern).schema
-    deliveries = defaultdict(list)
-    for path in matching_paths(spark, pattern):
+    paths = defaultdict(list)
+    for path in existing_paths(spark, pattern):
         months = re.findall(MONTH_IN_NAME, path)
         if not months:
             raise ValueError(f"{path} does not name the month of its trips")
-        deliveries[months[-1]].append(path)
-    trips = union_all(
-        spark.read.schema(schema).parquet(*paths).withColumn("file_month", F.lit(month))
-        for month, paths in deliveries.items()
-    )
-    return with_lower_case_names(trips)
+        paths[months[-1]].append(path)
+
+    def read(month: str) -> DataFrame:
+        source = Source(pattern, multiline=False)
+        trips = read_paths(spark, paths[month], source, TRIP_SCHEMA, optional=[CONGESTION_FEE])
+        return trips.withColumn("file_month", F.lit(month))
+
+    return dict(zip(sorted(paths), run_together(spark, read, sorted(paths))))
+
+
+def read_monthly_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """Read :func:`monthly_deliveries` as one table. A filter on the month skips the other files."""
+    return union_all(monthly_deliveries(spark, pattern).values())
 
 
 def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:

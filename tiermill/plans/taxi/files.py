@@ -3,73 +3,72 @@
 from __future__ import annotations
 
 import logging
+import math
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiermill import scratch
 from tiermill.functions.numbers import money_sum
 from tiermill.functions.times import in_period, month_label
 from tiermill.operators.layout import compact, in_total_order, union_all
-from tiermill.plans.taxi.data import PICKUP, ZONE, read_monthly_files, read_trips
+from tiermill.plans.taxi.data import (
+    CONGESTION_FEE,
+    PICKUP,
+    ZONE,
+    monthly_deliveries,
+    read_monthly_files,
+    read_trips,
+)
 from tiermill.plans.taxi.measures import billed, totals_by, trips_and_revenue
-from tiermill.session import run_together
+from tiermill.session import run_together, shuffle_width
 from tiermill.sources.formats import StoredCopy, write_copies
-from tiermill.sources.incremental import replace_delivery
+from tiermill.sources.incremental import replace_deliveries
 from tiermill.sources.storage import make_folder, stored_bytes
-from tiermill.sources.tables import (
-    clustered,
-    from_values,
-    overwrite,
-    overwrite_as_arranged,
-    read_stored,
-    try_write,
-)
+from tiermill.sources.tables import from_values, overwrite, read_stored, table_path, try_write
 
 log = logging.getLogger(__name__)
 
 MONTH = "pickup_month"
 
+# Trips that a file holds for another month are few, and get this share of its tasks and files.
+_STRAY_SHARE = 1 / 16
+
 
 def trip_monthly_files_merge(spark: SparkSession, pattern: str) -> DataFrame:
     """Read monthly files as one table, although a column was added in 2025, and total each."""
-    trips = read_monthly_files(spark, pattern)
-    has_fee = "cbd_congestion_fee" in trips.columns
-    fee = F.col("cbd_congestion_fee") if has_fee else F.lit(None).cast("double")
+    trips, fee = read_monthly_files(spark, pattern), F.col(CONGESTION_FEE)
     return trips.groupBy("file_month").agg(
         *trips_and_revenue(), F.count(fee).alias("fee_rows"), money_sum(fee).alias("fee_total")
     )
 
 
-def delivered_months(trips: DataFrame) -> list[str]:
-    """The names of the monthly files that the trips came in, oldest first."""
-    return sorted(row.file_month for row in trips.select("file_month").distinct().collect())
-
+def trip_file_intake(spark: SparkSession, pattern: str, target: str) -> DataFrame:
+    """Take one or more monthly files of drifting layouts into a raw table, and return all of it.
 
-def load_monthly_file(trips: DataFrame, file_month: str, target: str) -> None:
-    """Put one file's distinct billed trips into the table at ``target``, under their pickup month.
-
-    Loading a file again, also after a stop or in a corrected version, replaces exactly its rows.
+    Only the months of those files are rewritten, and none if one of the files is refused.
     """
-    rows = _by_pickup_month(_loadable(trips), F.lit(file_month))
-    replace_delivery(rows, target, MONTH, "file_month", file_month)
-    log.info("loaded the file of %s", file_month)
+    deliveries = monthly_deliveries(spark, pattern)
+    trips = union_all(deliveries.values())
+    make_folder(spark, target)
+    replace_deliveries(trips, target, ["file_month"], deliveries)
+    return read_stored(spark, target, trips.schema)
 
 
-def trip_incremental_load(
-    spark: SparkSession, data_dir: str, target: str | None = None, months: list[str] | None = None
-) -> DataFrame:
-    """Load the files of ``months``, or all, one by one into a table kept by pickup month.
+def trip_incremental_load(spark: SparkSession, pattern: str, target: str) -> DataFrame:
+    """Load one or more monthly files, one by one, into a clean table kept by pickup month.
 
-    Returns the whole table's trips and revenue per pickup month and file, which shows late rows.
+    Each load reads only its file, once, and keeps its distinct billed trips. Loading a file again,
+    also after a stop or in a corrected version, replaces exactly its rows. Returns the whole
+    table's trips and revenue per pickup month and file, which shows late rows.
     """
-    trips = read_trips(spark, data_dir)
-    target = target or scratch.new_folder(spark, "trips-by-month")
+    loads = {month: _loadable(rows) for month, rows in monthly_deliveries(spark, pattern).items()}
     make_folder(spark, target)
-    for month in delivered_months(trips) if months is None else months:
-        load_monthly_file(trips.where(F.col("file_month") == month), month, target)
-    return totals_by(read_stored(spark, target, _loadable(trips).schema), MONTH, "file_month")
+    for month, rows in loads.items():
+        replace_deliveries(rows, target, [MONTH, "file_month"], [month])
+        log.info("loaded the file of %s", month)
+    return totals_by(read_stored(spark, target, loads[min(loads)].schema), MONTH, "file_month")
 
 
 def short_trips_in_period(stored: DataFrame, start: str, end: str, below_miles: float) -> DataFrame:
@@ -93,8 +92,7 @@ def trip_partition_read(
 ) -> DataFrame:
     """Store all trips by pickup month, then fetch the short ones from ``start`` up to ``end``."""
     trips = read_trips(spark, data_dir).withColumn(MONTH, month_label(PICKUP))
-    target = target or scratch.new_folder(spark, "trips-by-month")
-    stored = overwrite_as_arranged(_by_pickup_month(trips, F.col("file_month")), target, [MONTH])
+    stored = overwrite(trips, target or scratch.new_folder(spark, "trips-by-month"), [MONTH])
     return short_trips_in_period(stored, start, end, below_miles)
 
 
@@ -158,15 +156,23 @@ def trip_files_rebalance_compact(
     target: str | None = None,
     rebalanced_files: int = 8,
     compacted_files: int = 2,
+    rebalanced_megabytes: float | None = None,
+    compacted_megabytes: float | None = None,
 ) -> DataFrame:
     """Rewrite the trips as evenly filled files, compact those into fewer, and describe both.
 
-    Each file is written by one task, so choose numbers that give files of a few hundred megabytes.
+    Each file is written by one task. So for a large table give a layout's file size in megabytes,
+    from which its number of files then follows.
     """
+
+    def files_for(folder: str, megabytes: float | None, otherwise: int) -> int:
+        return math.ceil(stored_bytes(spark, folder) / 1e6 / megabytes) if megabytes else otherwise
+
     root = target or scratch.new_folder(spark, "trip-layouts")
-    even = read_trips(spark, data_dir).repartition(rebalanced_files)
-    rebalanced = overwrite(even, f"{root}/rebalanced")
-    compacted = overwrite(compact(rebalanced, compacted_files), f"{root}/compacted")
+    files = files_for(table_path(data_dir, "taxi_trips"), rebalanced_megabytes, rebalanced_files)
+    rebalanced = overwrite(read_trips(spark, data_dir).repartition(files), f"{root}/rebalanced")
+    files = files_for(f"{root}/rebalanced", compacted_megabytes, compacted_files)
+    compacted = overwrite(compact(rebalanced, files), f"{root}/compacted")
 
     def figures(layout: str, copy: DataFrame) -> DataFrame:
         return totals_by(copy, "_metadata.file_name").agg(
@@ -188,16 +194,17 @@ def trips_sorted_export(spark: SparkSession, data_dir: str, target: str | None =
         return overwrite(ordered, target or scratch.new_folder(spark, "sorted-trips"))
 
 
-def _by_pickup_month(trips: DataFrame, file_month: Column) -> DataFrame:
-    """Arrange trips for a write with one folder per pickup month.
-
-    Nearly all lie with their month already, in its delivery. Only the strays are shuffled, as they
-    would otherwise leave a tiny file per task in many folders.
-    """
-    on_time = F.col(MONTH).eqNullSafe(file_month)
-    return trips.where(on_time).union(clustered(trips.where(~on_time), [MONTH]))
-
-
 def _loadable(trips: DataFrame) -> DataFrame:
-    dated = trips.where(billed() & F.col(PICKUP).isNotNull())
-    return dated.distinct().withColumn(MONTH, month_label(PICKUP))
+    """A file's distinct billed trips. One shuffle both removes repeats and sorts them by folder."""
+    width = shuffle_width(trips.sparkSession)
+    on_time = F.col(MONTH) == F.col("file_month")
+    lanes = F.when(on_time, width).otherwise(math.ceil(width * _STRAY_SHARE))
+    task = (F.pmod(F.hash(MONTH), F.lit(width)) + F.pmod(F.hash(*trips.columns), lanes)) % width
+    return (
+        trips.where(billed() & F.col(PICKUP).isNotNull())
+        .withColumn(MONTH, month_label(PICKUP))
+        .withColumn("_task", task)
+        .repartitionById(width, "_task")
+        .distinct()
+        .drop("_task")
+    )

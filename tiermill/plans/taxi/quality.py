@@ -111,7 +111,7 @@ def trip_sample(
     spark: SparkSession, data_dir: str, fraction: float = 0.2, seed: int = 42
 ) -> DataFrame:
     """Draw a random sample without replacement; the same files and seed give the same trips."""
-    return sample(read_trips(spark, data_dir), fraction, stored_row_id(), seed)
+    return sample(read_trips(spark, data_dir), fraction, stored_row_id("taxi_trips"), seed)
 
 
 def fare_anomalies(spark: SparkSession, data_dir: str, spreads: float = 1.5) -> DataFrame:

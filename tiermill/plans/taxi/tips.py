@@ -85,7 +85,8 @@ def tip_scoring_newest_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _examples(trips: DataFrame, train_share: float, seed: int) -> DataFrame:
-    part = split_label({"train": train_share, "test": 1 - train_share}, stored_row_id(), seed)
+    shares = {"train": train_share, "test": 1 - train_share}
+    part = split_label(shares, stored_row_id("taxi_trips"), seed)
     return trips.where(trainable()).select(*FEATURES, LABEL, part.alias("set_name"))
 
 

@@ -16,6 +16,9 @@ from tiermill.operators.ranking import top_k
 from tiermill.sources.lines import read_lines, write_lines
 from tiermill.sources.tables import read_table
 
+# The columns of the table. The jobs here need only the first two.
+DOCUMENT_SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+
 
 def word_counts(documents: DataFrame, text: str = "text") -> DataFrame:
     """The ``occurrences`` of every ``word``. Each task counts its own words before the shuffle."""

@@ -40,9 +40,9 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def recovery_folder(spark: SparkSession, label: str) -> Iterator[str]:
+def recovery_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Yield a new folder that is removed if the block succeeds and kept for a rerun if not."""
-    folder = f"{shared_root(spark)}/tiermill-{label}-{uuid.uuid4().hex}"
+    folder = f"{parent}/{uuid.uuid4().hex}"
     yield folder
     _remove(spark, folder)
 

@@ -1,14 +1,15 @@
 """Partitioned Parquet tables in the session catalog, refreshed in place by upserts.
 
 Plain Parquet has no transactions: one job writes a table at a time, and a reader may see a refresh
-half applied. A stopped refresh never loses rows, though, and running it again completes it.
+half applied. A stopped refresh never loses rows, though, and running it again completes it. All
+that this needs lies in the table's own folder, so the catalog need not outlive the process.
 """
 
 from __future__ import annotations
 
-import json
 import logging
 from collections.abc import Sequence
+from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,39 +17,57 @@ from pyspark.sql import functions as F
 from tiermill import scratch
 from tiermill.errors import DataCheckError
 from tiermill.functions.predicates import any_of
-from tiermill.sources.tables import clustered
+from tiermill.sources.storage import exists, matching_paths, rename
+from tiermill.sources.tables import clustered, from_values, overwrite, read_stored, table_path
 
 log = logging.getLogger(__name__)
 
+# Spark's readers pass over a folder whose name begins with an underscore.
+_JOURNAL = "_refreshes"
+
 
 def create_database(spark: SparkSession, name: str, location: str) -> None:
-    """Create a catalog database whose managed tables lie under ``location``, unless it exists."""
+    """Create a catalog database whose tables lie under ``location``, unless it exists."""
     spark.sql(
         "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
         args={"name": name, "location": location},
     )
 
 
-def create_table(rows: DataFrame, table: str, partition_by: str) -> None:
-    """Create a managed table from its first rows; an existing table is left as it is."""
-    writer = clustered(rows, [partition_by]).write.format("parquet").partitionBy(partition_by)
-    writer.mode("ignore").saveAsTable(table)
+def create_table(
+    rows: DataFrame, table: str, partition_by: str, location: str | None = None
+) -> None:
+    """Enter a table into the catalog; ``rows`` are its first content unless its folder exists.
+
+    By default the folder is ``<name>.parquet`` in that of the database. A table that the catalog
+    knows is left as it is.
+    """
+    spark = rows.sparkSession
+    if spark.catalog.tableExists(table):
+        return
+    database, _, name = table.rpartition(".")
+    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    location = location or table_path(home, name)
+    if not exists(spark, location):
+        overwrite(rows, location, [partition_by])
+    # A table created with a location is external, and keeps the files of dropped partitions.
+    layout = f"({rows.schema.toNullable().toDDL()}) USING parquet PARTITIONED BY (`{partition_by}`)"
+    spark.sql(f"CREATE TABLE IDENTIFIER(?) {layout}", args=[table])
+    spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", args=[table, location])
+    spark.catalog.recoverPartitions(table)
 
 
 def upsert(updates: DataFrame, table: str, keys: Sequence[str], partition_by: str) -> None:
     """Replace the rows that have the keys of ``updates`` and insert the rest.
 
     Updates with a null or repeated key are refused. Only partitions that gain or lose a row are
-    rewritten, and a partition that loses its last row is dropped from the catalog.
+    rewritten, and a partition that loses its last row is dropped.
 
-    Their new content is first saved as the table ``<table>_pending``. If the job stops while
-    swapping partitions, the next call finds that table and finishes the swap before it goes on.
+    Their new content is first saved in a journal inside the table's folder. If the job stops while
+    swapping partitions, the next call, in any process, finishes the swap before it goes on.
     """
-    spark, keys, pending = updates.sparkSession, list(keys), f"{table}_pending"
-    if spark.catalog.tableExists(pending):
-        log.info("finishing a stopped refresh of %s", table)
-        _publish(spark, pending, table, partition_by)
-
+    spark, keys = updates.sparkSession, list(keys)
+    finish_stopped_upserts(spark, table, partition_by)
     current = spark.table(table)
     touched, emptied = _affected_partitions(current, updates, keys, partition_by)
     if not touched:
@@ -57,17 +76,27 @@ def upsert(updates: DataFrame, table: str, keys: Sequence[str], partition_by: st
     in_touched = partition.isin(touched) | (partition.isNull() & F.lit(None in touched))
     content = current.where(in_touched).join(updates, keys, "left_anti").unionByName(updates)
 
-    with scratch.recovery_folder(spark, "pending") as folder:
-        spark.sql(
-            "CREATE TABLE IDENTIFIER(:pending) USING parquet LOCATION :folder "
-            "TBLPROPERTIES ('emptied' = :emptied) AS SELECT * FROM {content}",
-            args={"pending": pending, "folder": folder, "emptied": json.dumps(emptied)},
-            content=clustered(content.select(*current.columns), [partition_by]),
-        )
-        _publish(spark, pending, table, partition_by)
+    with scratch.recovery_folder(spark, _journal(spark, table)) as entry:
+        clustered(content, [partition_by]).write.parquet(f"{entry}/draft/content")
+        from_values(spark, zip(emptied), "value string").write.parquet(f"{entry}/draft/emptied")
+        rename(spark, f"{entry}/draft", f"{entry}/pending")
+        _publish(spark, entry, table, partition_by)
     log.info("refreshed %s: partitions %s touched, %s left empty", table, touched, emptied)
 
 
+def finish_stopped_upserts(spark: SparkSession, table: str, partition_by: str) -> None:
+    """Complete the swap of an upsert that was stopped in the middle of it, if there is one."""
+    for entry in map(dirname, matching_paths(spark, f"{_journal(spark, table)}/*/pending")):
+        _publish(spark, entry, table, partition_by)
+        log.info("finished a stopped refresh of %s; %s is no longer needed", table, entry)
+
+
+def _journal(spark: SparkSession, table: str) -> str:
+    details = spark.sql("DESCRIBE EXTENDED IDENTIFIER(?)", args=[table]).collect()
+    location = {row.col_name: row.data_type for row in details}["Location"]
+    return f"{location}/{_JOURNAL}"
+
+
 def _affected_partitions(
     current: DataFrame, updates: DataFrame, keys: list[str], partition_by: str
 ) -> tuple[list[str | None], list[str | None]]:
@@ -96,22 +125,19 @@ def _affected_partitions(
     return [row.partition for row in affected], [row.partition for row in affected if not row.stays]
 
 
-def _publish(spark: SparkSession, pending: str, table: str, partition_by: str) -> None:
-    """Swap the pending partitions into the table. Every step can be repeated."""
-    recorded = spark.sql("SHOW TBLPROPERTIES IDENTIFIER(?)", args=[pending]).collect()
-    emptied = dict(recorded).get("emptied")
-    if emptied is None:
-        raise DataCheckError(f"{pending} was not made by an upsert, so it is left alone")
-
+def _publish(spark: SparkSession, entry: str, table: str, partition_by: str) -> None:
+    """Swap a journal entry's partitions into the table. Every step can be repeated."""
     # The overwrite mode of a catalog insert is a session setting, so it gets a session of its own.
     swapping = spark.newSession()
     swapping.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    swapping.table(pending).write.insertInto(table, overwrite=True)
+    swapping.catalog.setCurrentDatabase(spark.catalog.currentDatabase())
+    content = read_stored(swapping, f"{entry}/pending/content", spark.table(table).schema)
+    content.write.insertInto(table, overwrite=True)
 
-    for value in json.loads(emptied):
+    for (value,) in spark.read.schema("value string").parquet(f"{entry}/pending/emptied").collect():
         spark.sql(
             f"ALTER TABLE IDENTIFIER(?) DROP IF EXISTS PARTITION (`{partition_by}` = ?)",
             args=[table, value],
         )
     spark.catalog.refreshTable(table)
-    spark.sql("DROP TABLE IDENTIFIER(?)", args=[pending])
+    rename(spark, f"{entry}/pending", f"{entry}/published")

@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tiermill.functions.parsing import cast_or_refuse
+
 # A Unicode non-character. Naming it as the null marker keeps a quoted empty field apart from a
 # missing one, which Spark would otherwise both read as null.
 _NEVER_IN_TEXT = "\uffff"
+_STRICT = {
+    "enforceSchema": False,
+    "columnPruning": False,
+    "mode": "FAILFAST",
+    "unescapedQuoteHandling": "RAISE_ERROR",
+    "nullValue": _NEVER_IN_TEXT,
+}
 
 
 @dataclass(frozen=True)
@@ -43,17 +54,40 @@ SPLITTABLE = CsvDialect(multiline=False)
 SEMICOLON_LATIN1 = CsvDialect(separator=";", encoding="ISO-8859-1")
 
 
+def text_schema(names: Iterable[str]) -> StructType:
+    """A schema in which every column is text."""
+    return StructType([StructField(name, StringType()) for name in names])
+
+
+def read_header(spark: SparkSession, path: str, dialect: CsvDialect = STANDARD) -> list[str]:
+    """The column names of a file, or of the first file of a folder."""
+    return spark.read.options(**dialect.options()).csv(path).columns
+
+
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str, dialect: CsvDialect = STANDARD
+    spark: SparkSession,
+    path: str | list[str],
+    schema: StructType | str,
+    dialect: CsvDialect = STANDARD,
 ) -> DataFrame:
-    """Read CSV under a declared schema, refusing any file whose header differs from it.
+    """Read CSV under a declared schema, failing the job rather than losing anything silently.
 
-    Spark binds a CSV schema by position, so a moved column would otherwise be read as another one
-    without any error. Each task checks the full header of the file it opens, also when only some
-    columns are selected.
+    A file is refused if its header differs from the schema, since Spark binds columns by position.
+    So is one with a record of too few or too many fields, a quote that is left open over further
+    records, or a value that its type cannot hold. To load the sound lines of a damaged file, use
+    :mod:`tiermill.sources.quarantine`.
     """
-    strict = {"enforceSchema": False, "columnPruning": False, "nullValue": _NEVER_IN_TEXT}
-    return spark.read.schema(schema).options(**dialect.options(), **strict).csv(path)
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    reader = spark.read.schema(text_schema(declared.names)).options(**dialect.options(), **_STRICT)
+    records = reader.csv(path)
+    # An open quote in the last field leaves the count right, and takes in the rest of the file.
+    further_fields = f"(?>.*?{re.escape(dialect.separator)}){{{max(len(declared) - 1, 1)}}}"
+    swallowed = records[len(declared) - 1].rlike(rf"\n{further_fields}")
+    # Naming the file also keeps Spark from pushing a filter, and with it a fault, past the checks.
+    complaint = F.concat(F.lit("a quote is left open in "), F.input_file_name())
+    checked = records.where(F.when(swallowed, F.raise_error(complaint)).otherwise(True))
+    typed = (cast_or_refuse(text, own.dataType) for text, own in zip(records.schema, declared))
+    return checked.select(*typed)
 
 
 def read_csv_inferred(

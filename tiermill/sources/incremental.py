@@ -1,41 +1,41 @@
 """A Parquet table that grows delivery by delivery and tolerates replays.
 
-The table has one folder per business key, such as the month of an event, and inside it one folder
-per delivery. A late row thus joins an old month without rewriting it, and a delivery's rows can be
-replaced without reading anything else.
+The table has one folder per delivery. These may lie inside folders per business key, such as the
+month of an event. A late row then joins an old month without rewriting it, and a delivery's rows
+can be replaced without reading anything else.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
 from posixpath import basename, dirname
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tiermill.sources.storage import matching_paths
 
 
-def replace_delivery(
-    rows: DataFrame, path: str, folder_key: str, delivery_key: str, delivery: str
+def replace_deliveries(
+    rows: DataFrame, path: str, folder_keys: Sequence[str], deliveries: Collection[str]
 ) -> None:
-    """Make ``rows`` the whole content of one delivery in the table at ``path``.
+    """Make ``rows`` the whole content of some deliveries, which the last folder key names.
 
-    Other deliveries are not touched. Running it again, also after a stop, gives the same table. If
-    a corrected delivery has no rows left for a folder that it filled before, its part of that
-    folder is overwritten with an empty file.
+    Other deliveries are not touched, and nor is anything if reading ``rows`` fails. Running it
+    again, also after a stop, gives the same table. If a corrected delivery has no rows left for a
+    folder that it filled before, that folder is overwritten with an empty file.
     """
     spark = rows.sparkSession
+    own_names = {f"{folder_keys[-1]}={delivery}" for delivery in deliveries}
 
     def own_files() -> set[str]:
-        parts = matching_paths(spark, f"{path}/{folder_key}=*/{delivery_key}=*")
-        own = [part for part in parts if unquote(basename(part)) == f"{delivery_key}={delivery}"]
+        parts = matching_paths(spark, "/".join([path, *(f"{key}=*" for key in folder_keys)]))
+        own = [part for part in parts if unquote(basename(part)) in own_names]
         return {file for part in own for file in matching_paths(spark, f"{part}/part-*")}
 
     earlier_files = own_files()
-    labelled = rows.withColumn(delivery_key, F.lit(delivery))
-    writer = labelled.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=[folder_key, delivery_key])
+    writer = rows.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite", partitionBy=list(folder_keys))
 
     for outdated in set(map(dirname, earlier_files & own_files())):
-        rows.drop(folder_key, delivery_key).limit(0).write.parquet(outdated, mode="overwrite")
+        rows.drop(*folder_keys).limit(0).write.parquet(outdated, mode="overwrite")

@@ -1,7 +1,9 @@
-"""Facts about folders on any file system that Spark can reach."""
+"""Inspect and replace folders on any file system that Spark can reach."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -25,6 +27,14 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in filesystem.globStatus(location) or [])
 
 
+def existing_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Like :func:`matching_paths`, but fail if there are none."""
+    paths = matching_paths(spark, pattern)
+    if not paths:
+        raise FileNotFoundError(f"nothing matches {pattern}")
+    return paths
+
+
 def stored_bytes(spark: SparkSession, folder: str) -> int:
     """The size of the data files under a folder, without markers such as ``_SUCCESS``."""
 
@@ -33,3 +43,39 @@ def stored_bytes(spark: SparkSession, folder: str) -> int:
         return filesystem.getContentSummary(location).getLength()
 
     return size(folder) - sum(map(size, matching_paths(spark, f"{folder}/_*")))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at exactly this path."""
+    filesystem, location = hadoop_path(spark, path)
+    return filesystem.exists(location)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that nothing has yet."""
+    filesystem, location = hadoop_path(spark, path)
+    if exists(spark, new_path) or not filesystem.rename(location, hadoop_path(spark, new_path)[1]):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
+@contextmanager
+def next_version(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a folder to overwrite, which takes the place of ``path`` if the block succeeds.
+
+    That folder is ``.<name>.spare`` beside ``path``. The two swap names at the end, so nothing is
+    copied, readers never meet a half-written table, and the version before stays at hand. A swap
+    that was stopped is set right by the next one.
+    """
+    _, location = hadoop_path(spark, path)
+    hidden = f"{location.getParent().toString() or '.'}/.{location.getName()}"
+    spare, leaving = f"{hidden}.spare", f"{hidden}.leaving"
+    if exists(spark, leaving):
+        rename(spark, leaving, spare if exists(spark, path) else path)
+    yield spare
+    if exists(spark, path):
+        rename(spark, path, leaving)
+        rename(spark, spare, path)
+        rename(spark, leaving, spare)
+        spark.catalog.refreshByPath(path)
+    else:
+        rename(spark, spare, path)

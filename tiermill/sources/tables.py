@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tiermill.errors import DataCheckError
 from tiermill.operators.counting import Counted
+from tiermill.sources.storage import next_version
 
 log = logging.getLogger(__name__)
 
@@ -45,12 +46,14 @@ def from_values(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.tvf.inline(F.array(*literals).cast(f"array<struct<{schema}>>"))
 
 
-def stored_row_id() -> Column:
-    """An identity for rows of a Parquet table that has no key: their file and their place in it.
+def stored_row_id(table: str) -> Column:
+    """An identity for the rows of a data folder's table: their file and their place in it.
 
-    It tells copies of a row apart, and does not change with how Spark splits or retries the scan.
+    It tells copies of a row apart, also in equal files of different folders. It changes neither
+    with how Spark splits or retries the scan, nor when the data folder is moved.
     """
-    return F.xxhash64("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
+    inside_table = F.substring_index("_metadata.file_path", table_path("", table), -1)
+    return F.xxhash64(inside_table, "_metadata.row_index")
 
 
 def clustered(df: DataFrame, folder_keys: Sequence[str]) -> DataFrame:
@@ -68,28 +71,26 @@ def clustered(df: DataFrame, folder_keys: Sequence[str]) -> DataFrame:
 def overwrite(
     df: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
 ) -> DataFrame:
-    """Replace the whole table at ``path`` and return it as read back."""
-    return overwrite_as_arranged(clustered(df, partition_by), path, partition_by, file_format)
+    """Replace the whole table at ``path`` and return it as read back.
 
-
-def overwrite_as_arranged(
-    df: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
-) -> DataFrame:
-    """Like :func:`overwrite`, without a shuffle, for rows that already lie together by folder."""
-    writer = df.write.format(file_format).mode("overwrite").partitionBy(*partition_by)
-    writer.option("partitionOverwriteMode", "static").save(path)
+    The new table is written beside the old one, which stays as it is if that fails.
+    """
+    with next_version(df.sparkSession, path) as staged:
+        _write(clustered(df, partition_by), staged, partition_by, file_format)
     return read_stored(df.sparkSession, path, df.schema, file_format)
 
 
 def overwrite_verified(
     df: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
 ) -> DataFrame:
-    """Like :func:`overwrite`, but fail unless row count and columns read back as written."""
-    written = Counted(clustered(df, partition_by))
-    stored = overwrite_as_arranged(written.table, path, partition_by, file_format)
-    verify(stored, path, written.rows, partition_by, file_format)
+    """Like :func:`overwrite`, but only if row count and columns read back as written."""
+    spark, written = df.sparkSession, Counted(clustered(df, partition_by))
+    with next_version(spark, path) as staged:
+        _write(written.table, staged, partition_by, file_format)
+        stored = read_stored(spark, staged, df.schema, file_format)
+        verify(stored, staged, written.rows, partition_by, file_format)
     log.info("wrote and verified %d rows at %s", written.rows, path)
-    return stored
+    return read_stored(spark, path, df.schema, file_format)
 
 
 def verify(
@@ -130,3 +131,8 @@ def try_write(df: DataFrame, path: str, mode: str) -> bool:
         log.info("write refused: %s already exists", path)
         return False
     return True
+
+
+def _write(df: DataFrame, path: str, partition_by: Sequence[str], file_format: str) -> None:
+    writer = df.write.format(file_format).mode("overwrite").partitionBy(*partition_by)
+    writer.option("partitionOverwriteMode", "static").save(path)

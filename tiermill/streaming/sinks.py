@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiermill.operators.cleaning import best_row_per_key
+from tiermill.operators.layout import cached
 from tiermill.sources.storage import make_folder
-from tiermill.sources.tables import read_stored
+from tiermill.sources.tables import clustered, overwrite, read_stored
 from tiermill.streaming.runner import run_stream
 
 # State partitions for aggregates whose groups a code list bounds. Input tasks pre-aggregate, so
@@ -36,6 +37,32 @@ def append_rows(
     return read_stored(spark, table, stream.schema)
 
 
+def append_new_rows(
+    stream: DataFrame, period: Column, target: str, follow_seconds: float | None = None
+) -> DataFrame:
+    """Append each different row once, however often and however late it arrives; nulls are equal.
+
+    The table itself remembers what has arrived, so the stream has no state that would grow without
+    end. It has a folder per value of ``period``, and a batch is compared only with its own folders.
+    """
+    spark, table = stream.sparkSession, f"{target}/table"
+    make_folder(spark, table)
+    filed = stream.withColumn("period", period)
+
+    def append(batch: DataFrame, _batch_id: int) -> None:
+        with cached(batch.distinct()) as arrived:
+            periods = [row.period for row in arrived.select("period").distinct().collect()]
+            stored = read_stored(batch.sparkSession, table, filed.schema)
+            known = stored.where(F.col("period").isin(periods) | F.isnull("period"))
+            same = [arrived[name].eqNullSafe(known[name]) for name in stream.columns]
+            new = clustered(arrived.join(known, same, "left_anti"), ["period"])
+            new.write.parquet(table, mode="append", partitionBy="period")
+
+    writer = filed.writeStream.foreachBatch(append)
+    run_stream(spark, writer, f"{target}/checkpoint", follow_seconds)
+    return read_stored(spark, table, filed.schema).drop("period")
+
+
 def publish_whole(
     totals: DataFrame,
     target: str,
@@ -51,7 +78,7 @@ def publish_whole(
     make_folder(spark, table)
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
-        present(batch).write.parquet(table, mode="overwrite")
+        overwrite(present(batch), table)
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
     run_stream(spark, writer, f"{target}/checkpoint", follow_seconds, state_partitions)
