@@ -49,8 +49,10 @@ def find_contamination(
     than ``max_broadcast_bytes`` are broadcast in parts, with one scan of the corpus for each.
 
     Adds ``n_words``, ``hit_spans`` (word numbers from 0, end exclusive), ``n_hit``, ``item_ids``
-    and ``contaminated``. A null text has no words, and repeated rows get the same result. Items
-    that share an id are listed once; an item without an id causes hits but is not listed.
+    and ``contaminated``. A null or empty text has no words, and repeated rows get the same result.
+    Items that share an id are listed once; an item without an id causes hits but is not listed.
+    Texts of any length are scanned whole. Other columns are kept, unless they have the name of an
+    added one. An empty table gives an empty result, and an empty benchmark no hits.
     """
     n_words = F.coalesce(F.regexp_count("text", F.lit(f"[^{_BREAKS}]+")), F.lit(0))
 

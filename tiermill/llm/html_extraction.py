@@ -68,7 +68,8 @@ def extract_main_text(pages: DataFrame, html: ColumnOrName = "html") -> DataFram
     Character references are decoded, white space inside a block becomes one space, and the blocks
     are joined in page order by an empty line. A page that is null, empty or has no article gives
     an empty text. Pages are read whole and each by itself, so repeated rows get the same text. Of
-    containers with equal scores, the first wins.
+    containers with equal scores, the first wins. Other columns are kept, unless one is called
+    ``text``, and an empty table gives an empty result.
     """
 
     def extract(htmls: list[str]) -> pa.Array:

@@ -113,7 +113,11 @@ def language_of(text: ColumnOrName, model: LanguageModel) -> Column:
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to every row, as :func:`language_of` gives them."""
+    """Add ``lang_pred`` and ``score`` to every row, as :func:`language_of` gives them.
+
+    Both depend on the text alone, however long it is, so repeated rows agree. Other columns are
+    kept, unless they have one of these names, and an empty table gives an empty result.
+    """
     found = language_of("text", model)
     return docs.withColumns({"lang_pred": found["lang"], "score": found["score"]})
 

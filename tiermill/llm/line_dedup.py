@@ -30,7 +30,9 @@ def dedup_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     ``text`` becomes what is left, and ``n_lines``, ``n_removed_lines`` and ``removed_spans`` (line
     numbers from 0, end exclusive) are added. Every row is returned. A null text stays null and has
     no lines, and a text shorter than a window is never changed. Rows equal in id and text are one
-    document and get the same result; different texts under one id are ordered by their hash.
+    document and get the same result; different texts under one id are ordered by their hash. Texts
+    of any length are read whole. Other columns are kept, unless they have the name of an added one,
+    and an empty table gives an empty result.
     """
     if window < 1:
         raise ValueError(f"window must be at least 1, not {window}")

@@ -47,8 +47,8 @@ def cut_pieces(
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and
     ``ids`` (little-endian unsigned 32-bit numbers); other columns are ignored. A null or empty text
-    is one piece of just ``end_id``. Each repeated row gives its own pieces. The tokenizer file is
-    read where this function is called.
+    is one piece of just ``end_id``. Each row gives its own pieces, also if it is repeated or has no
+    id, and an empty table gives none. The tokenizer file is read where this function is called.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
@@ -78,7 +78,8 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     Sequences are numbered from 0, hold at most ``capacity`` and have no gaps. Rows of one length,
     repeated ones included, take their slots in the order in which they are read. A length that is
-    null or not from 1 to ``capacity`` raises :class:`DataCheckError`.
+    null or not from 1 to ``capacity`` raises :class:`DataCheckError`. Other columns are kept,
+    unless they have the name of an added one, and an empty table gives an empty result.
     """
     step = math.ceil(capacity / _MAX_PLANNED_LENGTHS)
     steps = F.least(F.ceil(F.col("length") / step), F.lit(capacity // step))

@@ -101,7 +101,8 @@ def classify_quality(
     Returns ``doc_id``, ``statistics``, ``score`` and ``predicted`` (1 from a score of one half) for
     every row; other columns are ignored. Null and empty texts get the same score. Labels that are
     null or match no document are ignored, and several labels of one id are averaged. Without any
-    label, every score is one half. ``max_rows`` bounds the examples that the trees are fitted on.
+    label, every score is one half. A score depends on the whole text alone, so repeated rows agree,
+    and an empty table gives an empty result. At most ``max_rows`` examples are used for fitting.
     """
     measured = docs.select("doc_id", text_statistics("text").alias("statistics"))
     measured = scratch.materialize(measured, "statistics")

@@ -54,8 +54,10 @@ def sanitise(
     identifier are never changed, and an entity that every document has carries no information.
 
     ``text`` is rewritten and ``spans`` is added: ``kind``, ``start``, ``end`` (code points of the
-    original text, end exclusive) and ``replacement``, ordered by start. A null text stays null and
-    has no spans. Repeated rows count as separate documents and get the same result.
+    original text, end exclusive) and ``replacement``, ordered by start. A null or empty text stays
+    as it is, without spans, and a text of any length is searched whole. Repeated rows count as
+    separate documents and get the same result; ids may be null. Other columns are kept, unless one
+    is called ``spans``, and an empty table gives an empty result.
     """
     exposed = scratch.materialize(_exposed_documents(docs, reach), "exposed")
     contexts = exposed.select(document_key(), F.inline("contexts"))

@@ -49,6 +49,7 @@ def build_index(docs: DataFrame) -> SearchIndex:
     """Index the whole ``text`` of every row that has a ``doc_id``, without a shuffle.
 
     A null or empty text is a document of length 0, and a repeated row is a document of its own.
+    Other columns are ignored, and an empty table gives an index in which nothing is found.
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long"), readable("text").alias("text")

@@ -61,7 +61,8 @@ def near_duplicate_groups(
     smallest id) and ``representative`` for every row; other columns are ignored. The representative
     is the document with that id; of several texts under it, the one with the lowest hash. Null ids
     come last, so ``component_id`` is null only if no member has an id. Null and empty texts form a
-    group like any other, and repeated rows get the same result.
+    group like any other, and repeated rows get the same result. Texts of any length are hashed
+    whole, and an empty table gives an empty result.
     """
     hashed = docs.select(document_key(), fingerprint("text", shingle_words).alias("fingerprint"))
     hashed = scratch.materialize(hashed, "fingerprints")

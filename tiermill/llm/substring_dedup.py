@@ -45,7 +45,9 @@ def dedup_substrings(
 
     Adds ``n_bytes``, ``removed_spans`` (byte positions, end exclusive), ``n_removed`` and ``kept``,
     the remaining bytes. ``text`` becomes those bytes, with U+FFFD where a cut went through a
-    character. A null text counts as empty and stays null.
+    character. A null text counts as empty and stays null, and a text of any length is compared
+    whole. Other columns are kept, unless they have the name of an added one, and an empty table
+    gives an empty result.
     """
     if not 1 <= length <= shard_bytes <= MAX_SHARD_BYTES:
         raise ValueError(f"need 1 <= length <= shard_bytes <= {MAX_SHARD_BYTES}")
