@@ -1,7 +1,9 @@
 """Turn a table of raw documents into packed training sequences.
 
 Every stage reads all that the stage before it kept, as a Parquet table in the shared scratch
-folder. All but the last return the columns of ``documents``.
+folder. All but the last return the columns of ``documents``, including any extra ones, whatever
+their names. In every stage, any value may be null, texts of any length are read whole, and an empty
+table gives an empty result.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     The model learns from the documents that state a ``lang``. A document is judged by its text
     alone, so it may stay without one. If none states a language, only those without a letter go.
+    Null and empty texts go, and repeated rows stay or go together.
     """
     return keep_identified(docs, fit_language_model(docs))
 
@@ -31,7 +34,8 @@ def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove three-line windows that occurred before, and drop documents of which nothing is left.
 
-    ``n_chars`` follows the shortened text. Texts that were null or empty before pass unchanged.
+    ``n_chars`` follows the shortened text. Texts that were null or empty before pass unchanged. The
+    smallest id keeps a window, with null first, and repeated rows are shortened alike.
     """
     shortened = dedup_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
     changed = F.col("n_removed_lines") > 0
@@ -46,17 +50,26 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group, and only one row of it."""
+    """Keep the document with the smallest id of each SimHash group, and only one row of it.
+
+    A null id comes last. Null and empty texts form one group.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or all of one."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or all of one.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document's pieces, with their token ids, places in sequences of 2048 tokens."""
+    """Give each document's pieces, with their token ids, places in sequences of 2048 tokens.
+
+    A null or empty text is a single end token, and a repeated row is packed again.
+    """
     return pack(cut_pieces(docs, default_tokenizer_file()))
 
 
