@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tests.llm.corpora import assert_extras_kept, bag, corpus, odd_rows, prose, sample_rows
+from tiermill.llm import simhash
 from tiermill.llm.components import connected_components
 from tiermill.llm.hamming_trie import build_tries, close_pairs
 from tiermill.llm.jobs import near_duplicates
@@ -77,6 +78,13 @@ def test_subtrees_too_large_for_a_task_are_descended_without_losing_links(spark)
     assert smallest_reachable(links) == smallest_reachable(all_close_pairs(values.tolist(), 2))
 
 
+def test_more_exact_blocks_find_the_same_groups(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "_MAX_MEAN_SUBTREE", 0)
+    values = np.array(clustered_values(4, 30, 8), np.uint64).view(np.int64)
+    links = close_links(spark.createDataFrame(pa.table({"fingerprint": values})), 4, 999).collect()
+    assert smallest_reachable(links) == smallest_reachable(all_close_pairs(values.tolist()))
+
+
 def test_components_follow_chains_and_hubs(spark):
     chain = random.Random(0).sample(range(-20, 20), 40)
     links = [*zip(chain, chain[1:]), *((500, n) for n in range(100, 400)), (7, 7), (900, 901)] * 2

@@ -88,13 +88,15 @@ def main_text(html: str) -> str:
         return ""
     best = _whole_article(max(scores, key=scores.get), paragraphs)
     prose = _branches(p for p in density if p.tag == "p" and density[p] <= _MAX_LINK_DENSITY)
+    enough = max(_MIN_SIBLING_SCORE, _SIBLING_SHARE * max(scores.values()))
     kept = {best}
     for element in filter(density.__contains__, elements):
+        few_links = density[element] <= _MAX_LINK_DENSITY
         if element.parent in kept:
-            is_menu = density[element] > _MAX_LINK_DENSITY and element not in prose
-            belongs = element.tag in _PARAGRAPH_TAGS or not is_menu
+            belongs = few_links or element.tag in _PARAGRAPH_TAGS or element in prose
         else:
-            belongs = element.parent is best.parent and _continues(element, best, scores, density)
+            is_candidate = few_links and element.parent is best.parent
+            belongs = is_candidate and _continues(element, best, scores.get(element, 0) >= enough)
         if belongs:
             kept.add(element)
     return "\n\n".join(paragraph.text for paragraph in paragraphs if paragraph.element in kept)
@@ -224,17 +226,12 @@ def _whole_article(best: Element, paragraphs: list[_Paragraph]) -> Element:
     return best
 
 
-def _continues(
-    sibling: Element, best: Element, scores: dict[Element, float], density: dict[Element, float]
-) -> bool:
+def _continues(sibling: Element, best: Element, scores_well: bool) -> bool:
     """Whether a sibling of the best container is more of the same article."""
-    if density[sibling] > _MAX_LINK_DENSITY:
-        return False
     if sibling.tag == "h1":
         return True
     if best.tag in ("article", "main"):
         return False
     kind = best.tag, best.attributes.get("class")
     alike = kind != ("div", None) and kind == (sibling.tag, sibling.attributes.get("class"))
-    enough = max(_MIN_SIBLING_SCORE, _SIBLING_SHARE * max(scores.values()))
-    return alike or sibling.tag in _PROSE_TAGS or scores.get(sibling, 0) >= enough
+    return scores_well or alike or sibling.tag in _PROSE_TAGS

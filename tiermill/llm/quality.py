@@ -19,6 +19,7 @@ from tiermill.functions import ColumnOrName
 from tiermill.llm.batches import map_chunks
 from tiermill.llm.boosted_trees import BoostingSettings, Forest, fit_forest
 from tiermill.llm.corpus import draw
+from tiermill.operators.joins import lookup
 
 _SENTENCE_MARKS = list(b".,;:?'\"()-")
 _SYMBOLS = sorted(set(string.punctuation.encode()) - set(_SENTENCE_MARKS))
@@ -107,7 +108,8 @@ def classify_quality(
     measured = docs.select("doc_id", text_statistics("text").alias("statistics"))
     measured = scratch.materialize(measured, "statistics")
     verdicts = labels.groupBy("doc_id").agg(F.avg("quality").alias("quality"))
-    model = fit_quality_model(measured.distinct().join(verdicts, "doc_id"), max_rows, settings)
+    examples = lookup(measured, verdicts, ["doc_id"], "inner", "large")
+    model = fit_quality_model(examples, max_rows, settings)
     scored = measured.withColumn("score", quality_score("statistics", model))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

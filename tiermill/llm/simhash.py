@@ -29,7 +29,9 @@ from tiermill.operators.layout import union_all
 
 _BITS = 64
 _SEED = 42
-_EXACT_BLOCKS = 2
+# While a subtree would hold more fingerprints than this, a further block is made exact.
+_MAX_MEAN_SUBTREE = 1000
+_EXACT_BLOCKS = (2, 3, 4)
 _BITS_PER_STEP = 2
 _VOTES_PER_STEP = (1 << 16) - 1
 # A pair of nodes: the bits that both have settled, those that differ, and the lower node's values.
@@ -101,11 +103,11 @@ def close_links(fingerprints: DataFrame, max_distance: int, max_task_rows: int)
     Each cluster that a task finds is returned as a star, so copies never turn into all pairs. No
     task walks a pair of nodes with more than ``max_task_rows`` fingerprints.
     """
-    if not 0 <= max_distance <= _BITS - _EXACT_BLOCKS:
-        raise ValueError(f"max_distance must be from 0 to {_BITS - _EXACT_BLOCKS}")
+    if not 0 <= max_distance <= _BITS // 2:
+        raise ValueError(f"max_distance must be from 0 to {_BITS // 2}, not {max_distance}")
     entries = fingerprints.select(
         "fingerprint",
-        F.explode(_longs(_exact_masks(max_distance))).alias("settled"),
+        F.explode(_longs(_exact_masks(max_distance, fingerprints.count()))).alias("settled"),
         F.lit(0).cast("long").alias("errors"),
     )
 
@@ -142,11 +144,17 @@ def _longs(masks: Iterable[int]) -> Column:
     return F.lit(np.array(list(masks), np.uint64).view(np.int64))
 
 
-def _exact_masks(max_distance: int) -> Iterator[int]:
-    """For each trie, the bits in which it allows no error."""
-    count = max_distance + _EXACT_BLOCKS
+def _exact_masks(max_distance: int, fingerprints: int) -> Iterator[int]:
+    """For each trie, the bits in which it allows no error.
+
+    Billions of fingerprints get more tries with smaller subtrees, which find the same links.
+    """
+    for exact in _EXACT_BLOCKS:
+        count = max_distance + exact
+        if fingerprints <= _MAX_MEAN_SUBTREE << (_BITS * exact // count):
+            break
     blocks = [sum(1 << bit for bit in range(first, _BITS, count)) for first in range(count)]
-    return map(sum, combinations(blocks, _EXACT_BLOCKS))
+    return map(sum, combinations(blocks, exact))
 
 
 def _small_node_pairs(
