@@ -43,24 +43,31 @@ def append_new_rows(
     """Append each different row once, however often and however late it arrives; nulls are equal.
 
     The table itself remembers what has arrived, so the stream has no state that would grow without
-    end. It has a folder per value of ``period``, and a batch is compared only with its own folders.
+    end. It has a folder per value of ``period``, and a batch is compared only with its own periods.
+    Inside those, each batch writes a folder of its own, which a replay overwrites.
     """
     spark, table = stream.sparkSession, f"{target}/table"
     make_folder(spark, table)
-    filed = stream.withColumn("period", period)
 
-    def append(batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch.distinct()) as arrived:
+    def filed(rows: DataFrame, batch_id: int) -> DataFrame:
+        return rows.withColumns({"period": period, "batch_id": F.lit(batch_id).cast("long")})
+
+    schema = filed(stream, 0).schema
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        with cached(filed(batch.distinct(), batch_id)) as arrived:
             periods = [row.period for row in arrived.select("period").distinct().collect()]
-            stored = read_stored(batch.sparkSession, table, filed.schema)
-            known = stored.where(F.col("period").isin(periods) | F.isnull("period"))
+            in_periods = F.col("period").isin(periods) | F.isnull("period")
+            stored = read_stored(batch.sparkSession, table, schema)
+            known = stored.where(in_periods & (F.col("batch_id") != batch_id))
             same = [arrived[name].eqNullSafe(known[name]) for name in stream.columns]
-            new = clustered(arrived.join(known, same, "left_anti"), ["period"])
-            new.write.parquet(table, mode="append", partitionBy="period")
+            writer = clustered(arrived.join(known, same, "left_anti"), ["period"]).write
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(table, mode="overwrite", partitionBy=["period", "batch_id"])
 
-    writer = filed.writeStream.foreachBatch(append)
+    writer = stream.writeStream.foreachBatch(append)
     run_stream(spark, writer, f"{target}/checkpoint", follow_seconds)
-    return read_stored(spark, table, filed.schema).drop("period")
+    return read_stored(spark, table, schema).select(*stream.columns)
 
 
 def publish_whole(
