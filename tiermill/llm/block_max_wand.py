@@ -21,6 +21,8 @@ SCORE_UNIT = 2.0**-30
 _BLOCK_DOCS = 64
 # The longest lists are only probed, as long as their bounds stay under this share of the threshold.
 _PROBED_SHARE = 0.5
+# As many of the longest lists as fit into this many cells are also kept as a table by document.
+_TABLE_CELLS = 1 << 22
 # The threshold settles as documents go by, so a stride may be this many times those already passed.
 _STRIDE_GROWTH = 8
 
@@ -42,7 +44,9 @@ class TopDocuments:
     def offer(self, doc_ids: np.ndarray, scores: np.ndarray) -> None:
         """Consider some fully scored documents."""
         self.scored += len(doc_ids)
-        doc_ids, scores = np.append(self.doc_ids, doc_ids), np.append(self.scores, scores)
+        entering = scores >= self.threshold
+        doc_ids = np.append(self.doc_ids, doc_ids[entering])
+        scores = np.append(self.scores, scores[entering])
         best = np.lexsort((doc_ids, -scores))[: self.k]
         self.doc_ids, self.scores = doc_ids[best], scores[best]
 
@@ -52,6 +56,7 @@ class Segment:
 
     ``terms`` is sorted, and list ``i`` is the next ``list_sizes[i]`` entries of ``docs`` (ascending
     places in ``doc_ids``) and of ``impacts``. A term adds its weight times its impact to a score.
+    The longest lists are also columns of a table, in which a document is found without a search.
     """
 
     def __init__(
@@ -73,30 +78,40 @@ class Segment:
         self._blocks = docs[block_starts] // _BLOCK_DOCS
         self._block_max = np.maximum.reduceat(impacts, block_starts)
 
+        self._n_blocks = self._size // _BLOCK_DOCS + 1
+        self._columns = np.argsort(np.argsort(-list_sizes))
+        width = min(len(terms), _TABLE_CELLS // (self._n_blocks * _BLOCK_DOCS))
+        tabled = np.flatnonzero(np.repeat(self._columns < width, list_sizes))
+        self._table = np.zeros((self._n_blocks * _BLOCK_DOCS, width))
+        self._table[docs[tabled], self._columns[lists[tabled]]] = impacts[tabled]
+        self._table_max = self._table.reshape(self._n_blocks, _BLOCK_DOCS, -1).max(axis=1).T.copy()
+
     def search(self, terms: np.ndarray, weights: np.ndarray, top: TopDocuments) -> None:
         """Offer ``top`` every document that might enter it. Weights are in units of the score."""
         lists, weights = self._longest_first(terms, weights)
         ceilings = np.rint(weights * self._list_max[lists])
         cursors, ends = self._list_bounds[lists], self._list_bounds[lists + 1]
-        block_ceilings = None
+        columns = self._columns[lists]
+        tabled = np.searchsorted(columns, self._table.shape[1])
+        long_ceilings = np.rint(weights[:tabled, None] * self._table_max[columns[:tabled]])
+        short_ceilings = self._block_ceilings(lists[tabled:], weights[tabled:])
+        block_ceilings = long_ceilings.sum(axis=0) + short_ceilings
         while (pivot := self._pivot(cursors, ends, ceilings, top.threshold)) is not None:
-            if block_ceilings is None:
-                block_ceilings = self._block_ceilings(lists, weights)
             first_block = pivot // _BLOCK_DOCS
-            promising = block_ceilings[:, first_block:].sum(axis=0) >= top.threshold
+            promising = block_ceilings[first_block:] >= top.threshold
             if not promising.any():
                 break
             start = max(pivot, (first_block + int(promising.argmax())) * _BLOCK_DOCS)
             stop = min(start + max(_BLOCK_DOCS, _STRIDE_GROWTH * (top.passed + start)), self._size)
-            probed = np.searchsorted(np.cumsum(ceilings), _PROBED_SHARE * top.threshold)
-            cursors = self._seek(lists, stop) if stop < self._size else ends
+            probed = np.searchsorted(np.cumsum(ceilings[:tabled]), _PROBED_SHARE * top.threshold)
+            cursors = self._seek(lists, stop)
 
             firsts = self._seek(lists[probed:], start)
             known = self._traverse(firsts, cursors[probed:], weights[probed:], stop)
-            unknown = np.repeat(block_ceilings[:probed].sum(axis=0), _BLOCK_DOCS)[:stop]
+            unknown = np.repeat(long_ceilings[:probed].sum(axis=0), _BLOCK_DOCS)[:stop]
             candidates = np.flatnonzero(known + unknown >= top.threshold)
             if len(candidates):
-                rest = self._probe(lists[:probed], weights[:probed], candidates)
+                rest = self._probe(columns[:probed], weights[:probed], candidates)
                 top.offer(self._doc_ids[candidates], known[candidates] + rest)
         top.passed += self._size
 
@@ -105,7 +120,7 @@ class Segment:
         lists = np.searchsorted(self._terms, terms)
         present = self._terms.take(lists, mode="clip") == terms
         lists, weights = lists[present], weights[present]
-        order = np.argsort(self._list_bounds[lists] - self._list_bounds[lists + 1])
+        order = np.argsort(self._columns[lists])
         return lists[order], weights[order]
 
     def _pivot(
@@ -119,17 +134,16 @@ class Segment:
         return int(docs[order[place]]) if place < len(docs) else None
 
     def _block_ceilings(self, lists: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """The most that each list, by row, can add to a document of each block, by column."""
+        """The most that the lists together can add to a document of each block."""
         sizes = self._block_bounds[lists + 1] - self._block_bounds[lists]
         entries = ranges(self._block_bounds[lists], sizes)
-        width = self._size // _BLOCK_DOCS + 1
-        ceilings = np.zeros(len(lists) * width)
-        cells = np.repeat(np.arange(0, len(ceilings), width), sizes) + self._blocks[entries]
-        ceilings[cells] = np.rint(np.repeat(weights, sizes) * self._block_max[entries])
-        return ceilings.reshape(len(lists), width)
+        gains = np.rint(np.repeat(weights, sizes) * self._block_max[entries])
+        return np.bincount(self._blocks[entries], gains, self._n_blocks)
 
     def _seek(self, lists: np.ndarray, doc: int) -> np.ndarray:
         """Each list's first posting at or after a document."""
+        if doc in (0, self._size):
+            return self._list_bounds[lists + (doc > 0)]
         return np.searchsorted(self._keys, lists * self._size + doc)
 
     def _traverse(
@@ -140,9 +154,7 @@ class Segment:
         gains = np.rint(np.repeat(weights, ends - firsts) * self._impacts[postings])
         return np.bincount(self._docs[postings], gains, stop)
 
-    def _probe(self, lists: np.ndarray, weights: np.ndarray, docs: np.ndarray) -> np.ndarray:
-        """What the lists add to just these documents."""
-        wanted = lists[:, None] * self._size + docs
-        postings = np.minimum(np.searchsorted(self._keys, wanted), len(self._keys) - 1)
-        gains = np.rint(weights[:, None] * self._impacts[postings])
-        return gains.sum(axis=0, where=self._keys[postings] == wanted)
+    def _probe(self, columns: np.ndarray, weights: np.ndarray, docs: np.ndarray) -> np.ndarray:
+        """What the lists in some columns of the table add to just these documents."""
+        impacts = self._table.take(docs[:, None] * self._table.shape[1] + columns)
+        return np.rint(weights * impacts).sum(axis=1)
