@@ -1,7 +1,8 @@
 """Pack tokenized documents into few sequences, cutting only those that are too long for one.
 
 Spark reduces the pieces to a histogram of lengths, for which :mod:`tiermill.llm.packing_plan` finds
-slots. Spark then numbers the pieces of each length, and each looks up its own slot.
+slots. Each partition, or lane, numbers its own pieces of a length and is told how many the lanes
+before it have. Every piece then looks up its own slot, so no task gathers all pieces of one length.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from tiermill.errors import DataCheckError
 from tiermill.llm.batches import chunks, readable
 from tiermill.llm.packing_plan import plan_packing
 from tiermill.llm.tokenizing import BatchTokenizer
+from tiermill.operators.joins import lookup
 
 log = logging.getLogger(__name__)
 
@@ -83,30 +85,31 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """
     step = math.ceil(capacity / _MAX_PLANNED_LENGTHS)
     steps = F.least(F.ceil(F.col("length") / step), F.lit(capacity // step))
-    stored = scratch.materialize(
-        pieces.select(
-            F.struct("*").alias("row"),
-            F.when(F.col("length").between(1, capacity), steps).alias("size"),
-            F.spark_partition_id().alias("lane"),
-            F.monotonically_increasing_id().alias("arrival"),
-        ),
-        "pieces",
+    sized = pieces.select(
+        F.struct("*").alias("row"),
+        F.when(F.col("length").between(1, capacity), steps).alias("size"),
+        F.monotonically_increasing_id().alias("place"),
+    )
+    numbered = sized.sortWithinPartitions("size", "place").withColumns(
+        {"lane": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    )
+    stored = scratch.materialize(numbered, "pieces")
+    per_lane = stored.groupBy("size", "lane").agg(
+        F.count("*").alias("count"), F.min("place").alias("first_place")
     )
-    per_lane = stored.groupBy("size", "lane").count()
     plan = plan_packing(_histogram(per_lane, capacity // step))
     log.info("planned %d sequences of up to %d tokens", plan.n_sequences, capacity)
 
     def sequences_of(sizes: pa.Array, ranks: pa.Array) -> pa.Array:
         return pa.array(plan.sequences_of(sizes.to_numpy(), ranks.to_numpy()))
 
-    # A length that most rows share is numbered lane by lane, not in one task.
     before = F.sum("count").over(Window.partitionBy("size").orderBy("lane")) - F.col("count")
-    in_lane = F.row_number().over(Window.partitionBy("size", "lane").orderBy("arrival")) - 1
-    filled = F.sum("row.length").over(Window.partitionBy("sequence_id").orderBy("arrival"))
+    shifts = per_lane.select("size", "lane", (before - F.col("first_place")).alias("shift"))
+    filled = F.sum("row.length").over(Window.partitionBy("sequence_id").orderBy("place"))
     kept = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
     return (
-        stored.join(per_lane.withColumn("before", before), ["size", "lane"])
-        .withColumn("rank", F.col("before") + in_lane)
+        lookup(stored, scratch.materialize(shifts, "shifts"), ["size", "lane"], "inner")
+        .withColumn("rank", F.col("place") + F.col("shift"))
         .withColumn("sequence_id", F.arrow_udf(sequences_of, "long")("size", "rank"))
         .withColumn("offset", filled - F.col("row.length"))
         .select(*(F.col("row")[name].alias(name) for name in kept), "sequence_id", "offset")
