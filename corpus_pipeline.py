@@ -37,16 +37,16 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     ``n_chars`` follows the shortened text. Texts that were null or empty before pass unchanged. The
     smallest id keeps a window, with null first, and repeated rows are shortened alike.
     """
-    shortened = dedup_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    row = F.struct("*").withField("text", F.lit("")).alias("row")
+    shortened = dedup_lines(docs.select("doc_id", "text", row))
     changed = F.col("n_removed_lines") > 0
     updated = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        updated = updated.withField("n_chars", F.length("text"))
-    return (
-        shortened.where(~changed | F.col("text").rlike(r"\S"))
-        .select(F.when(changed, updated).otherwise(F.col("row")).alias("row"))
-        .select("row.*")
-    )
+        n_chars = F.when(changed, F.length("text")).otherwise(F.col("row.n_chars"))
+        updated = updated.withField("n_chars", n_chars)
+    stays = ~changed | F.col("text").rlike(r"\S")
+    # Spark would push a filter below the shortening, and so compute that several times.
+    return shortened.select(F.explode(F.when(stays, F.array(updated))).alias("row")).select("row.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
