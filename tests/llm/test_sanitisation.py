@@ -91,6 +91,12 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark):
     assert "harbour" not in stricter.where("doc_id = 0").first().text
 
 
+def test_a_rare_name_beside_a_single_mention_is_generalised(spark):
+    others = [(n, f"please ask the woman at {prose(n, 2)}") for n in range(1, 1200)]
+    result = sanitise(corpus(spark, [(0, "Please ask Wombatson at w@mail.test"), *others]))
+    assert bag(result, "doc_id", "text") == Counter([(0, "Please ask Wom* at [EMAIL]"), *others])
+
+
 def test_the_job_lists_the_plain_matches_among_its_spans(spark, sample_dir):
     texts = dict(sample_rows(sample_dir, "documents", "doc_id", "text"))
     rows = personal_data(spark, sample_dir).collect()
