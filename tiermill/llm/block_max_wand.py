@@ -22,7 +22,7 @@ _BLOCK_DOCS = 64
 # The longest lists are only probed, as long as their bounds stay under this share of the threshold.
 _PROBED_SHARE = 0.5
 # As many of the longest lists as fit into this many cells are also kept as a table by document.
-_TABLE_CELLS = 1 << 22
+_TABLE_CELLS = 1 << 21
 # The threshold settles as documents go by, so a stride may be this many times those already passed.
 _STRIDE_GROWTH = 8
 
@@ -69,21 +69,25 @@ class Segment:
     ) -> None:
         self._doc_ids, self._terms, self._docs, self._impacts = doc_ids, terms, docs, impacts
         self._size = len(doc_ids)
+        self._n_blocks = self._size // _BLOCK_DOCS + 1
+        self._padded_size = self._n_blocks * _BLOCK_DOCS
         self._list_bounds = offsets(list_sizes)
-        lists = np.repeat(np.arange(len(terms)), list_sizes)
-        block_starts = run_starts(lists, docs // _BLOCK_DOCS)
-        self._keys = lists * self._size + docs
         self._list_max = np.maximum.reduceat(impacts, self._list_bounds[:-1])
+        self._keys = np.repeat(np.arange(len(terms)) * self._padded_size, list_sizes)
+        self._keys += docs
+
+        block_starts = run_starts(self._keys // _BLOCK_DOCS)
         self._block_bounds = np.searchsorted(block_starts, self._list_bounds)
         self._blocks = docs[block_starts] // _BLOCK_DOCS
         self._block_max = np.maximum.reduceat(impacts, block_starts)
 
-        self._n_blocks = self._size // _BLOCK_DOCS + 1
-        self._columns = np.argsort(np.argsort(-list_sizes))
-        width = min(len(terms), _TABLE_CELLS // (self._n_blocks * _BLOCK_DOCS))
-        tabled = np.flatnonzero(np.repeat(self._columns < width, list_sizes))
-        self._table = np.zeros((self._n_blocks * _BLOCK_DOCS, width))
-        self._table[docs[tabled], self._columns[lists[tabled]]] = impacts[tabled]
+        by_length = np.argsort(-list_sizes)
+        self._columns = np.argsort(by_length)
+        longest = by_length[: _TABLE_CELLS // self._padded_size]
+        postings = ranges(self._list_bounds[longest], list_sizes[longest])
+        columns = np.repeat(self._columns[longest], list_sizes[longest])
+        self._table = np.zeros((self._padded_size, len(longest)))
+        self._table[docs[postings], columns] = impacts[postings]
         self._table_max = self._table.reshape(self._n_blocks, _BLOCK_DOCS, -1).max(axis=1).T.copy()
 
     def search(self, terms: np.ndarray, weights: np.ndarray, top: TopDocuments) -> None:
@@ -144,7 +148,7 @@ class Segment:
         """Each list's first posting at or after a document."""
         if doc in (0, self._size):
             return self._list_bounds[lists + (doc > 0)]
-        return np.searchsorted(self._keys, lists * self._size + doc)
+        return np.searchsorted(self._keys, lists * self._padded_size + doc)
 
     def _traverse(
         self, firsts: np.ndarray, ends: np.ndarray, weights: np.ndarray, stop: int

@@ -26,9 +26,9 @@ from tiermill.llm.block_max_wand import SCORE_UNIT, Segment, TopDocuments
 from tiermill.operators.joins import lookup
 
 # Text per segment. It also keeps a segment's documents few enough to be numbered in 16 bits.
-_SEGMENT_BYTES = 40 << 20
+_SEGMENT_BYTES = 20 << 20
 # A task holds about this many segments and query terms.
-_SEGMENTS_PER_SHARD = 3
+_SEGMENTS_PER_SHARD = 5
 _TERMS_PER_BLOCK = 2_000_000
 _SEGMENT_SCHEMA = (
     "doc_ids array<long>, lengths array<long>, terms array<long>, list_sizes array<long>, "
