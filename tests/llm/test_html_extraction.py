@@ -35,6 +35,7 @@ LINKS = "<ul>" + f'<li><a href="/x">{NOISE}</a>' * 6 + "</ul>"
         f'<script>x = "<p>{NOISE}</p>"</script><style>p{{}}</style><!-- <p>{NOISE} -->{STORY}',
         f'</div></b><![odd]><p><b>{FIRST}<br><p>{SECOND}<a href="cut',
         "<div>" * 5000 + STORY,
+        f'<div class="text">{STORY}</div><div>{f"<div><b>Ann</b><p>{NOISE}</div>" * 4}</div>',
     ],
     ids=lambda page: page[:30],
 )
@@ -51,6 +52,17 @@ def test_all_blocks_of_the_article_stay_in_page_order():
     assert main_text(page).split("\n\n") == [*blocks, FIRST, "1", "2"]
 
 
+def test_a_headline_stays_in_the_header_of_a_post_but_not_of_the_site():
+    post = f'<div class="post"><header><h1>Flood</h1></header>{STORY}</div>'
+    page = f'<body class="single-post"><header><h1>Site</h1></header>{post}</body>'
+    assert main_text(page).split("\n\n") == ["Flood", FIRST, SECOND]
+
+
+def test_an_unnamed_sibling_with_running_text_continues_the_article():
+    page = f'<div class="text">{STORY}</div><div>Buy now</div><div>{STORY * 3}</div>'
+    assert main_text(page).split("\n\n") == [FIRST, SECOND] * 4
+
+
 def test_a_short_article_beats_longer_text_elsewhere():
     page = f"<div><div>{NOISE}</div></div><div><h1>Note</h1><p>Closed.</p></div>"
     assert main_text(page) == "Note\n\nClosed."

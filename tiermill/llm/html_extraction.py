@@ -35,8 +35,9 @@ _BOILERPLATE_WORDS = frozenset(
     "replies reply respond share sharing side sidebar signup social sponsor sponsored subscribe "
     "toolbar widget".split()
 )
-# Words in class names or ids that speak for an article.
-_ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
+# Words in class names or ids that name an article, and those that speak for one.
+_STORY_WORDS = frozenset("article entry post story".split())
+_ARTICLE_WORDS = _STORY_WORDS | frozenset("body content main text".split())
 # A name such as "has-sidebar" or "tag-menu" does not say what its element is.
 _QUALIFIERS = frozenset("category has no tag with without".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -61,6 +62,10 @@ class _Paragraph(NamedTuple):
     text: str
     link_chars: int
 
+    @property
+    def container(self) -> Element:
+        return self.element.parent if self.element.tag in _PARAGRAPH_TAGS else self.element
+
 
 def extract_main_text(pages: DataFrame, html: ColumnOrName = "html") -> DataFrame:
     """Add ``text``: each page's article without menus, adverts, comments and other surroundings.
@@ -89,14 +94,16 @@ def main_text(html: str) -> str:
     best = _whole_article(max(scores, key=scores.get), paragraphs)
     prose = _branches(p for p in density if p.tag == "p" and density[p] <= _MAX_LINK_DENSITY)
     enough = max(_MIN_SIBLING_SCORE, _SIBLING_SHARE * max(scores.values()))
-    kept = {best}
+    scattered, kept = _scattered(elements, paragraphs), {best}
     for element in filter(density.__contains__, elements):
         few_links = density[element] <= _MAX_LINK_DENSITY
         if element.parent in kept:
             belongs = few_links or element.tag in _PARAGRAPH_TAGS or element in prose
+        elif few_links and element.parent is best.parent:
+            scores_well = scores.get(element, 0) >= enough and element not in scattered
+            belongs = _continues(element, best, scores_well)
         else:
-            is_candidate = few_links and element.parent is best.parent
-            belongs = is_candidate and _continues(element, best, scores.get(element, 0) >= enough)
+            belongs = False
         if belongs:
             kept.add(element)
     return "\n\n".join(paragraph.text for paragraph in paragraphs if paragraph.element in kept)
@@ -143,7 +150,8 @@ def _boilerplate(elements: list[Element]) -> set[Element]:
 
     found, in_article = set(), set()
     for element in elements:
-        if element.tag in ("article", "main") or element.parent in in_article:
+        is_story = element in holds_headline and element.tag == "div" and _is_story(element)
+        if is_story or element.tag in ("article", "main") or element.parent in in_article:
             in_article.add(element)
         is_title = element in in_article and element in holds_headline
         if (
@@ -155,6 +163,10 @@ def _boilerplate(elements: list[Element]) -> set[Element]:
     return found
 
 
+def _is_story(element: Element) -> bool:
+    return bool(_name_words(element) & _STORY_WORDS)
+
+
 def _is_marked(element: Element, is_title: bool) -> bool:
     """Whether an element is a form or a page header, is hidden, or is named as boilerplate."""
     attributes = element.attributes
@@ -197,11 +209,11 @@ def _container_scores(
 ) -> dict[Element, float]:
     points: Counter[Element] = Counter()
     headed = set()
-    for element, text, _ in paragraphs:
+    for paragraph in paragraphs:
+        element, text, container = paragraph.element, paragraph.text, paragraph.container
         for_length = min(len(text) / _FULL_PARAGRAPH, 1) + min(len(text) // 100, 3)
         earned = for_length + sum(map(text.count, _COMMAS))
         shares = _SHARES if len(text) >= _FULL_PARAGRAPH else _SHARES[:1]
-        container = element.parent if element.tag in _PARAGRAPH_TAGS else element
         for share, ancestor in zip(shares, _lineage(container)):
             points[ancestor] += share * earned
         if element.tag == "h1":
@@ -217,6 +229,18 @@ def _container_scores(
     return {element: score(element) for element in points}
 
 
+def _scattered(elements: list[Element], paragraphs: list[_Paragraph]) -> set[Element]:
+    """The elements in which no container has most of the text, as in a thread of comments."""
+    chars: Counter[Element] = Counter()
+    for paragraph in paragraphs:
+        chars[paragraph.container] += len(paragraph.text)
+    largest = chars.copy()
+    for element in filter(chars.__contains__, reversed(elements[1:])):
+        chars[element.parent] += chars[element]
+        largest[element.parent] = max(largest[element.parent], largest[element])
+    return {element for element, total in chars.items() if 2 * largest[element] <= total}
+
+
 def _whole_article(best: Element, paragraphs: list[_Paragraph]) -> Element:
     """Widen a container to the article it is a section of, and past wrappers that add no text."""
     best = next((element for element in _lineage(best) if element.tag == "article"), best)
