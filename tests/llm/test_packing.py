@@ -11,13 +11,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tests.comparing import tuples
+from tests.comparing import physical_plan, tuples
 from tests.llm.corpora import assert_extras_kept, bag, corpus, odd_rows, sample_rows
 from tiermill.errors import DataCheckError
 from tiermill.llm.jobs import default_tokenizer_file, packed_pieces
 from tiermill.llm.packing import assemble_sequences, cut_pieces, pack
 from tiermill.llm.packing_plan import fit_repeats, full_patterns, plan_packing
 from tiermill.llm.tokenizing import BatchTokenizer
+from tiermill.operators import joins
 
 FRAGMENTS = [*"aZ é.,!'<7\n\x0b\x1c\x00\u00a0\u0301\u0338İΣж中😀"]
 FRAGMENTS += ["'s", "'RE", "Word", "<|endoftext|>"]
@@ -101,6 +102,15 @@ def test_any_rows_with_a_length_can_be_packed_into_long_sequences(spark):
         pack(rows.withColumn("length", F.nullif("doc_id", F.lit(1))), 10_000)
 
 
+def test_pieces_are_shuffled_once_and_placed_alike_without_a_broadcast(spark, monkeypatch):
+    rows = spark.range(900, numPartitions=5).selectExpr("id", "greatest(id % 32, 12) AS length")
+    packed = pack(rows, 32)
+    assert physical_plan(packed).count("hashpartitioning") == 1
+    assert max(sequence_lengths(packed)) == 32
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    assert bag(pack(rows, 32)) == bag(packed)
+
+
 def test_the_job_packs_all_tokens_close_to_the_lower_bound(spark, sample_dir):
     pieces = encode_one_by_one(sample_rows(sample_dir, "documents", "doc_id", "text"), 2048)
     packed = packed_pieces(spark, sample_dir)
