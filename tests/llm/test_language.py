@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import assert_extras_kept, bag, corpus, odd_rows, sample_rows
+from tiermill.llm import language
 from tiermill.llm.ftrl import FtrlSettings, SparseRows, fit_temperature, fit_weights, softmax
 from tiermill.llm.jobs import document_languages
 from tiermill.llm.language import fit_language_model, identify_languages, keep_identified
@@ -62,6 +63,15 @@ def test_a_tie_goes_to_the_first_language_and_is_rejected(spark):
     assert keep_identified(docs, model).isEmpty()
 
 
+def test_weights_mixed_from_shards_are_accurate_and_calibrated(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(language, "_TEXTS_PER_SHARD", 150)
+    truth = dict(sample_rows(sample_dir, "documents", "doc_id", "lang"))
+    rows = document_languages(spark, sample_dir).where("held_out").collect()
+    accuracy = np.mean([row.lang_pred == truth[row.doc_id] for row in rows])
+    assert accuracy > 0.97
+    assert np.mean([row.score for row in rows]) == pytest.approx(accuracy, abs=0.03)
+
+
 def test_the_job_predicts_held_out_languages_without_seeing_them(spark, sample_dir, tmp_path):
     truth = dict(sample_rows(sample_dir, "documents", "doc_id", "lang"))
     rows = document_languages(spark, sample_dir).collect()

@@ -1,22 +1,24 @@
 """Identify languages by logistic regression on TF-IDF weighted character n-grams.
 
 Document frequencies are counted over all labelled texts. The weights are fitted on a bounded
-sample with FTRL and elastic-net penalties, which leaves most of them zero, and the probabilities
-are calibrated with a temperature on a part of the sample that the fit has not seen.
+sample: each task runs FTRL with elastic-net penalties over one shard of it, which leaves most
+weights zero, and Spark averages the results (Mann et al., 2009). The probabilities are calibrated
+with a temperature on a part of the sample that the fit has not seen.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiermill import scratch
 from tiermill.functions import ColumnOrName
 from tiermill.llm.batches import ROW_BYTES, chunks, map_chunks, offsets, readable, run_starts
 from tiermill.llm.corpus import draw
@@ -33,8 +35,10 @@ _BUCKETS = 1 << _BUCKET_BITS
 _CHUNK_BYTES = 256 * ROW_BYTES
 # An odd multiplier near 2**32 divided by the golden ratio, which spreads values over the top bits.
 _MIXER = np.uint32(0x9E3779B1)
+_TEXTS_PER_SHARD = 1000
 _CALIBRATION_SHARE = 0.2
-_MIN_CALIBRATION_ROWS = 20
+# A language with fewer texts needs them all for its weights.
+_MIN_TEXTS_TO_CALIBRATE = 12
 _EXCERPT_CHARS = 40
 
 
@@ -65,30 +69,17 @@ def fit_language_model(
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
     languages = sorted(sizes)
-    columns = np.zeros(_BUCKETS, np.int32)
+    columns, weights = np.zeros(_BUCKETS, np.int32), np.zeros((len(languages), 1))
+    model = LanguageModel(languages, np.ones(_BUCKETS), columns, weights, 1.0)
     if not languages:
-        return LanguageModel([], np.ones(_BUCKETS), columns, np.zeros((0, 1)), 1.0)
-
-    idf = _inverse_frequencies(examples, sum(sizes.values()))
-    sample = _training_sample(examples, sizes, max_rows)
-    labels = pc.index_in(sample["lang"], pa.array(languages)).to_numpy()
-    rows = _tf_idf(_from_arrow(sample["counts"].combine_chunks()), idf)
-    is_seen = np.zeros(_BUCKETS, bool)
-    is_seen[rows.features] = True
-    seen = np.flatnonzero(is_seen)
-    rows = rows._replace(features=(np.cumsum(is_seen, dtype=np.int32) - 1)[rows.features])
-
-    aside = sample["aside"].to_numpy()
-    aside = aside & (np.bincount(labels, aside)[labels] >= _MIN_CALIBRATION_ROWS / len(languages))
-    shape = len(languages), len(seen)
-    weights = fit_weights(rows, labels, np.flatnonzero(~aside), shape, settings)
-    temperature = fit_temperature(rows.logits(weights)[aside], labels[aside])
-
-    active = weights.any(axis=0)
-    columns[seen[active]] = np.arange(1, active.sum() + 1)
-    log.info("%d of %d n-grams kept, temperature %.2f", active.sum(), len(seen), temperature)
-    weights = np.ascontiguousarray(np.pad(weights[:, active], [(0, 0), (1, 0)]))
-    return LanguageModel(languages, idf, columns, weights, temperature)
+        return model
+
+    model = model._replace(idf=_inverse_frequencies(examples, sum(sizes.values())))
+    sample = scratch.materialize(_training_sample(examples, sizes, max_rows), "sample")
+    model = _fitted(model, sample.where(~F.col("aside")), settings)
+    model = _calibrated(model, sample.where("aside"))
+    log.info("%d n-grams kept, temperature %.2f", model.columns.max(), model.temperature)
+    return model
 
 
 def language_of(text: ColumnOrName, model: LanguageModel) -> Column:
@@ -101,9 +92,7 @@ def language_of(text: ColumnOrName, model: LanguageModel) -> Column:
     def predict(texts: list[str]) -> pa.Array:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if model.languages:
-            rows = _tf_idf(_ngram_counts(texts), model.idf)
-            has_letters = np.diff(rows.bounds) > 0
-            logits = rows._replace(features=model.columns[rows.features]).logits(model.weights)
+            logits, has_letters = _logits(texts, model)
             probabilities = softmax(logits[has_letters] / model.temperature)
             names[has_letters] = np.array(model.languages, object)[probabilities.argmax(axis=1)]
             scores[has_letters] = probabilities.max(axis=1)
@@ -157,31 +146,87 @@ def _inverse_frequencies(examples: DataFrame, total: int) -> np.ndarray:
     return (1 + np.log((1 + total) / (1 + frequencies))).astype(np.float32)
 
 
-def _training_sample(examples: DataFrame, sizes: dict[str, int], max_rows: int) -> pa.Table:
-    """The n-gram ``counts`` of a sample in random order, with a part set ``aside``.
+def _training_sample(examples: DataFrame, sizes: dict[str, int], max_rows: int) -> DataFrame:
+    """Each ``example`` with its ``label``, ``shard`` and ``turn`` there; some are set ``aside``.
 
     Each text is used whole, and once more as a short excerpt from its middle. Long texts alone are
     so easy that they would teach neither the weights nor the temperature anything about short ones.
     """
     shares = [max_rows / len(sizes) / size for size in sizes.values()]
     share = F.map_from_arrays(F.lit(list(sizes)), F.lit(shares))[F.col("lang")]
+    shards = math.ceil(min(max_rows, sum(sizes.values())) / _TEXTS_PER_SHARD)
+    can_spare = F.count("*").over(Window.partitionBy("lang")) >= _MIN_TEXTS_TO_CALIBRATE
     excerpt = F.substring("text", (F.length("text") / 2).cast("int"), _EXCERPT_CHARS)
-    counts = map_chunks(
-        "example",
-        lambda texts: _to_arrow(_ngram_counts(texts)),
-        "array<struct<bucket: int, count: float>>",
-        _CHUNK_BYTES,
-    )
     return (
         examples.where(draw("text") < share)
         .distinct()
         .orderBy(draw("lang", "text"))
         .limit(max_rows)
-        .withColumn("aside", draw("text", "lang") < _CALIBRATION_SHARE)
-        .select("lang", "aside", F.explode(F.array("text", excerpt)).alias("example"))
-        .select("lang", "aside", counts.alias("counts"))
+        .withColumn("aside", can_spare & (draw("text", "lang") < _CALIBRATION_SHARE))
+        .select(
+            F.explode(F.array("text", excerpt)).alias("example"),
+            (F.array_position(F.lit(sorted(sizes)), F.col("lang")) - 1).alias("label"),
+            F.pmod(F.hash("text"), F.lit(shards)).alias("shard"),
+            draw("lang", "text").alias("turn"),
+            "aside",
+        )
+    )
+
+
+def _fitted(model: LanguageModel, sample: DataFrame, settings: FtrlSettings) -> LanguageModel:
+    """The model with the mean of the weights that the shards of a sample lead to."""
+
+    def fit_shard(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by([("turn", "ascending"), ("example", "ascending")])
+        rows = _vectors(shard["example"].combine_chunks(), model.idf)
+        buckets, features = np.unique(rows.features, return_inverse=True)
+        labels, shape = shard["label"].to_numpy(), (len(model.languages), len(buckets))
+        rows = rows._replace(features=features)
+        own = fit_weights(rows, labels, range(len(labels)), shape, settings)
+        label, column = np.nonzero(own)
+        return pa.table({"label": label, "bucket": buckets[column], "weight": own[label, column]})
+
+    mean = F.try_divide(F.sum("weight"), F.lit(sample.select("shard").distinct().count()))
+    mixed = (
+        sample.groupBy("shard")
+        .applyInArrow(fit_shard, "label long, bucket int, weight float")
+        .groupBy("label", "bucket")
+        .agg(mean.cast("float").alias("weight"))
         .toArrow()
     )
+    buckets, places = np.unique(mixed["bucket"].to_numpy(), return_inverse=True)
+    columns = np.zeros(_BUCKETS, np.int32)
+    columns[buckets] = np.arange(1, len(buckets) + 1)
+    weights = np.zeros((len(model.languages), len(buckets) + 1), np.float32)
+    weights[mixed["label"].to_numpy(), places + 1] = mixed["weight"].to_numpy()
+    return model._replace(columns=columns, weights=weights)
+
+
+def _calibrated(model: LanguageModel, unseen: DataFrame) -> LanguageModel:
+    """The model with the temperature that suits examples which the fit has not seen."""
+
+    def logits_of(texts: list[str]) -> pa.Array:
+        return pa.array(list(_logits(texts, model)[0]), pa.list_(pa.float64()))
+
+    logits = map_chunks("example", logits_of, "array<double>", _CHUNK_BYTES).alias("logits")
+    judged = unseen.select("label", logits).toArrow()
+    matrix = np.reshape(judged["logits"].to_pylist(), (-1, len(model.languages)))
+    return model._replace(temperature=fit_temperature(matrix, judged["label"].to_numpy()))
+
+
+def _logits(texts: list[str], model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's logits before calibration, and whether it has a letter."""
+    rows = _tf_idf(_ngram_counts(texts), model.idf)
+    logits = rows._replace(features=model.columns[rows.features]).logits(model.weights)
+    return logits, np.diff(rows.bounds) > 0
+
+
+def _vectors(texts: pa.Array, idf: np.ndarray) -> SparseRows:
+    """The weighted n-grams of any number of texts, counted a chunk at a time."""
+    counted = (_ngram_counts(texts[rows].to_pylist()) for rows in chunks(texts, _CHUNK_BYTES))
+    bounds, features, values = zip(*(_tf_idf(counts, idf) for counts in counted))
+    sizes = np.concatenate([np.diff(own) for own in bounds])
+    return SparseRows(offsets(sizes), np.concatenate(features), np.concatenate(values))
 
 
 def _ngram_counts(texts: list[str]) -> SparseRows:
@@ -209,13 +254,3 @@ def _tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
     values = (1 + np.log(counts.values)) * idf[counts.features]
     lengths = np.sqrt(counts.sums(values**2)).astype(np.float32)
     return counts._replace(values=values / np.repeat(lengths, np.diff(counts.bounds)))
-
-
-def _to_arrow(counts: SparseRows) -> pa.Array:
-    entries = pa.StructArray.from_arrays([counts.features, counts.values], ["bucket", "count"])
-    return pa.ListArray.from_arrays(counts.bounds, entries)
-
-
-def _from_arrow(counts: pa.Array) -> SparseRows:
-    buckets, values = (field.to_numpy() for field in counts.flatten().flatten())
-    return SparseRows(offsets(counts.value_lengths().to_numpy()), buckets, values)
