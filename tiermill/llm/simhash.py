@@ -92,9 +92,10 @@ def drop_near_duplicates(
     """Keep, unchanged, one row of each group: its representative, once even if it is repeated."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     key = spare_name(docs, "key")
-    kept = groups.where("representative").select(F.col(DOCUMENT).alias(key)).distinct()
-    once = docs.withColumn(key, document_key()).dropDuplicates([key])
-    return once.join(kept, key, "left_semi").drop(key)
+    # As text, the two keys have the very same type, so one shuffle of the rows serves both steps.
+    kept = groups.where("representative").select(F.col(DOCUMENT).cast("string").alias(key))
+    once = docs.withColumn(key, document_key().cast("string")).dropDuplicates([key])
+    return once.join(kept.distinct(), key, "left_semi").drop(key)
 
 
 def close_links(fingerprints: DataFrame, max_distance: int, max_task_rows: int) -> DataFrame:
