@@ -186,12 +186,13 @@ def _fitted(model: LanguageModel, sample: DataFrame, settings: FtrlSettings) ->
         label, column = np.nonzero(own)
         return pa.table({"label": label, "bucket": buckets[column], "weight": own[label, column]})
 
-    mean = F.try_divide(F.sum("weight"), F.lit(sample.select("shard").distinct().count()))
+    shards = max(sample.select("shard").distinct().count(), 1)
     mixed = (
-        sample.groupBy("shard")
+        sample.repartitionById(shards, "shard")
+        .groupBy("shard")
         .applyInArrow(fit_shard, "label long, bucket int, weight float")
         .groupBy("label", "bucket")
-        .agg(mean.cast("float").alias("weight"))
+        .agg((F.sum("weight") / shards).cast("float").alias("weight"))
         .toArrow()
     )
     buckets, places = np.unique(mixed["bucket"].to_numpy(), return_inverse=True)
