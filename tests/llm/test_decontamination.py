@@ -81,6 +81,21 @@ def test_documents_or_spans_are_removed(spark):
     assert dropped.columns == cut.columns == docs.columns
 
 
+def test_a_window_with_any_one_word_changed_is_clean(spark):
+    words = COUNTING.split()[:10]
+    rows = [(at, " ".join([*words[:at], "other", *words[at + 1 :]])) for at in range(11)]
+    result = find_contamination(corpus(spark, rows), benchmark(spark, [(1, " ".join(words))]))
+    assert bag(result.where("contaminated"), "doc_id", "n_hit") == {(10, 10): 1}
+
+
+def test_only_ascii_characters_other_than_letters_and_digits_part_words(spark):
+    rows = [(code, f"left{chr(code)}right") for code in [*range(0x180), 0x2028, 0x1F600]]
+    result = find_contamination(corpus(spark, rows), benchmark(spark, [(1, "left right")]))
+    parting = {code for code in range(128) if not chr(code).isalnum()}
+    expected = [(code, 2, 2) if code in parting else (code, 1, 0) for code, _ in rows]
+    assert bag(result, "doc_id", "n_words", "n_hit") == Counter(expected)
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     result = find_contamination(corpus(spark, [(1, COUNTING)]), benchmark(spark, []))
     assert bag(result, "n_words", "n_hit", "contaminated") == {(11, 0, False): 1}

@@ -27,8 +27,9 @@ from tiermill.llm.positions import (
 from tiermill.operators.joins import MAX_BROADCAST_BYTES
 from tiermill.operators.layout import union_all
 
-# The ASCII characters that are neither letters nor digits.
-_BREAKS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# The ASCII characters that are neither letters nor digits. Java looks up a class of single
+# characters in a table, which is several times faster than testing a chain of ranges.
+_BREAKS = "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 # Texts are scanned in blocks of this many windows, so that no scanned row grows with its document.
 _BLOCK_WINDOWS = 512
 # What a broadcast n-gram takes beside its letters.
@@ -155,12 +156,20 @@ def _word_blocks(docs: DataFrame, window: int) -> DataFrame:
     return docs.select(document_key(), "text").select(DOCUMENT, F.inline(let(_words(), blocks)))
 
 
+def _outline(words: Column, start: Column, length: Column) -> Column:
+    """Hash a window's first, middle and last word, which rules most out without copying them."""
+    middle, last = start + F.shiftright(length, 1), start + length - 1
+    return F.xxhash64(*(F.get(words, position) for position in (start, middle, last)))
+
+
 def _scan(blocks: DataFrame, ngrams: DataFrame) -> DataFrame:
     """One row per occurrence of an n-gram, with its ``span`` and the ``item_ids`` that have it.
 
-    A position is tried only with the lengths of the n-grams that begin with its word. The hash of
-    the window then selects candidates, and comparing the words themselves verifies them.
+    A position is tried only with the lengths of the n-grams that begin with its word, and only if
+    some n-gram has the window's outline. The hash of the whole window then selects candidates, and
+    comparing the words themselves verifies them.
     """
+    outlines = ngrams.select(_outline(F.col("ngram"), F.lit(0), F.size("ngram")).alias("outline"))
     openings = ngrams.select(F.col("ngram")[0].alias("word"), F.size("ngram").alias("length"))
     by_hash = (
         ngrams.groupBy("ngram")
@@ -170,11 +179,13 @@ def _scan(blocks: DataFrame, ngrams: DataFrame) -> DataFrame:
     )
     window_starts = F.posexplode(F.slice("words", 1, _BLOCK_WINDOWS)).alias("position", "word")
     content = F.slice("words", F.col("position") + 1, "length")
+    outline = _outline(F.col("words"), F.col("position"), F.col("length"))
     start = F.col("offset") + F.col("position")
     return (
         blocks.select("*", window_starts)
         .join(F.broadcast(openings.distinct()), "word")
         .where(F.col("position") + F.col("length") <= F.size("words"))
+        .join(F.broadcast(outlines.distinct()), outline == F.col("outline"), "left_semi")
         .join(F.broadcast(by_hash), F.xxhash64(content) == F.col("hash"))
         .select(
             DOCUMENT,
