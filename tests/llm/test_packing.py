@@ -111,6 +111,16 @@ def test_pieces_are_shuffled_once_and_placed_alike_without_a_broadcast(spark, mo
     assert bag(pack(rows, 32)) == bag(packed)
 
 
+def test_the_broadcast_has_one_row_per_lane_however_many_lengths_there_are(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 5)
+    rows = spark.range(640, numPartitions=5).selectExpr("id", "id % 64 + 1 AS length")
+    packed = pack(rows, 64)
+    plan = physical_plan(packed)
+    assert plan.count("hashpartitioning") == 1
+    assert "shifts" not in next(step for step in plan.splitlines() if "EvalPython" in step)
+    assert sum(sequence_lengths(packed)) == 10 * sum(range(65))
+
+
 def test_the_job_packs_all_tokens_close_to_the_lower_bound(spark, sample_dir):
     pieces = encode_one_by_one(sample_rows(sample_dir, "documents", "doc_id", "text"), 2048)
     packed = packed_pieces(spark, sample_dir)

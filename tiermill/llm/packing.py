@@ -103,13 +103,12 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     def sequences_of(sizes: pa.Array, ranks: pa.Array) -> pa.Array:
         return pa.array(plan.sequences_of(sizes.to_numpy(), ranks.to_numpy()))
 
-    before = F.sum("count").over(Window.partitionBy("size").orderBy("lane")) - F.col("count")
-    shifts = per_lane.select("size", "lane", (before - F.col("first_place")).alias("shift"))
-    filled = F.sum("row.length").over(Window.partitionBy("sequence_id").orderBy("place"))
+    shifts = scratch.materialize(_lane_shifts(per_lane, capacity // step), "shifts")
+    filled = F.sum("row.length").over(Window.partitionBy("sequence_id").orderBy("size", "rank"))
     kept = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
     return (
-        lookup(stored, scratch.materialize(shifts, "shifts"), ["size", "lane"], "inner")
-        .withColumn("rank", F.col("place") + F.col("shift"))
+        lookup(stored, shifts, ["lane"], "inner")
+        .withColumn("rank", F.col("place") + F.col("shifts")[F.col("size")])
         .withColumn("sequence_id", F.arrow_udf(sequences_of, "long")("size", "rank"))
         .withColumn("offset", filled - F.col("row.length"))
         .select(*(F.col("row")[name].alias(name) for name in kept), "sequence_id", "offset")
@@ -139,3 +138,18 @@ def _histogram(per_lane: DataFrame, largest: int) -> np.ndarray:
             raise DataCheckError(f"{count} pieces have no length that fits a sequence")
         histogram[size] = count
     return histogram
+
+
+def _lane_shifts(per_lane: DataFrame, largest: int) -> DataFrame:
+    """For each lane, the ``shifts`` by size that turn a place there into a rank among all pieces.
+
+    With one row per lane, thousands of lanes fit a broadcast, which spares the pieces a shuffle.
+    """
+    before = F.sum("count").over(Window.partitionBy("size").orderBy("lane")) - F.col("count")
+    every_size = F.sequence(F.lit(0), F.lit(largest))
+    return (
+        per_lane.withColumn("shift", before - F.col("first_place"))
+        .groupBy("lane")
+        .agg(F.map_from_entries(F.collect_list(F.struct("size", "shift"))).alias("found"))
+        .select("lane", F.transform(every_size, lambda size: F.col("found")[size]).alias("shifts"))
+    )
