@@ -103,7 +103,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     def sequences_of(sizes: pa.Array, ranks: pa.Array) -> pa.Array:
         return pa.array(plan.sequences_of(sizes.to_numpy(), ranks.to_numpy()))
 
-    shifts = scratch.materialize(_lane_shifts(per_lane, capacity // step), "shifts")
+    shifts = scratch.materialize(_lane_shifts(per_lane), "shifts")
     filled = F.sum("row.length").over(Window.partitionBy("sequence_id").orderBy("size", "rank"))
     kept = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
     return (
@@ -140,16 +140,18 @@ def _histogram(per_lane: DataFrame, largest: int) -> np.ndarray:
     return histogram
 
 
-def _lane_shifts(per_lane: DataFrame, largest: int) -> DataFrame:
+def _lane_shifts(per_lane: DataFrame) -> DataFrame:
     """For each lane, the ``shifts`` by size that turn a place there into a rank among all pieces.
 
     With one row per lane, thousands of lanes fit a broadcast, which spares the pieces a shuffle.
+    Sizes that a lane lacks are never looked up, and are filled with the shift of the next one.
     """
     before = F.sum("count").over(Window.partitionBy("size").orderBy("lane")) - F.col("count")
-    every_size = F.sequence(F.lit(0), F.lit(largest))
+    gap = F.col("size") - F.lag("size", 1, -1).over(Window.partitionBy("lane").orderBy("size"))
+    runs = F.sort_array(F.collect_list(F.struct("size", "run")))["run"]
     return (
         per_lane.withColumn("shift", before - F.col("first_place"))
+        .withColumn("run", F.array_repeat("shift", gap.cast("int")))
         .groupBy("lane")
-        .agg(F.map_from_entries(F.collect_list(F.struct("size", "shift"))).alias("found"))
-        .select("lane", F.transform(every_size, lambda size: F.col("found")[size]).alias("shifts"))
+        .agg(F.flatten(runs).alias("shifts"))
     )
