@@ -5,7 +5,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from tests.comparing import physical_plan
 from tests.llm.corpora import corpus, odd_rows, prose, sample_rows
+from tiermill import scratch
 from tiermill.llm import search as search_module
 from tiermill.llm.block_max_wand import SCORE_UNIT, Segment, TopDocuments
 from tiermill.llm.jobs import similar_documents
@@ -47,6 +49,22 @@ def test_ties_and_odd_rows_match_scoring_every_document(spark, monkeypatch):
     assert sorted(map(tuple, found)) == list(score_every_document(rows, queries, 5))
 
 
+def test_blocks_of_queries_take_turns_and_shuffle_the_index_once_each(spark, monkeypatch):
+    rows = [(n, f"word{n} shared") for n in range(30)]
+    index, plans, materialize = build_index(corpus(spark, rows)), [], scratch.materialize
+
+    def recording(df, label):
+        plans.append(physical_plan(df))
+        return materialize(df, label)
+
+    monkeypatch.setattr(scratch, "materialize", recording)
+    monkeypatch.setattr(search_module, "_TERMS_PER_BLOCK", 20)
+    found = search(index, corpus(spark, rows).withColumnRenamed("doc_id", "query_id"), k=1)
+    assert sorted(row[:3] for row in found.collect()) == [(n, 1, n) for n in range(30)]
+    # One exchange each for the segments, the queries and the findings.
+    assert [plan.count("Exchange") for plan in plans if "CoGroups" in plan] == [3, 3, 3]
+
+
 def test_a_corpus_without_words_gives_no_rows(spark):
     queries = corpus(spark, [(1, "word")]).withColumnRenamed("doc_id", "query_id")
     assert search(build_index(corpus(spark, [(1, None), (2, "...")])), queries).isEmpty()

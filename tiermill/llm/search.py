@@ -17,13 +17,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tiermill import scratch
 from tiermill.llm.batches import WORD, chunks, map_chunks, readable, run_starts
 from tiermill.llm.block_max_wand import SCORE_UNIT, Segment, TopDocuments
 from tiermill.operators.joins import lookup
+from tiermill.operators.layout import union_all
 
 # Text per segment. It also keeps a segment's documents few enough to be numbered in 16 bits.
 _SEGMENT_BYTES = 20 << 20
@@ -75,33 +76,41 @@ def search(
     query, and rows without an id are ignored. Only documents with a query term are returned, so a
     null or empty query has no rows. Equal scores rank by ``doc_id``.
 
-    Queries are cut into blocks and every block meets every shard, so no table is broadcast.
+    Queries are cut into blocks and every block meets every shard, so no table is broadcast. The
+    blocks take turns, so the executors' disks hold one copy of the index however many there are.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    weighted = scratch.materialize(_weighted_terms(index, queries), "queries")
-    n_terms = weighted.agg(F.sum(F.size("terms"))).first()[0] or 1
-    n_blocks = math.ceil(n_terms / _TERMS_PER_BLOCK)
-    cores = queries.sparkSession.sparkContext.defaultParallelism
+    with scratch.shuffles_released(queries.sparkSession):
+        weighted = scratch.materialize(_weighted_terms(index, queries), "queries")
+        n_terms = weighted.agg(F.sum(F.size("terms"))).first()[0] or 1
+        n_blocks = math.ceil(n_terms / _TERMS_PER_BLOCK)
+        own_block = F.pmod(F.xxhash64("query_id"), F.lit(n_blocks))
+        blocks = (weighted.where(own_block == number) for number in range(n_blocks))
+        return union_all(
+            scratch.materialize(_search_block(index, block, k, k1, b), "best") for block in blocks
+        )
+
+
+def _search_block(index: SearchIndex, block: DataFrame, k: int, k1: float, b: float) -> DataFrame:
+    """Search every shard for a block of queries, in a task of its own, and merge the findings."""
+    cores = block.sparkSession.sparkContext.defaultParallelism
     n_shards = max(index.n_segments // _SEGMENTS_PER_SHARD + 1, min(index.n_segments, cores))
     mean_length = index.mean_length
 
-    def each_of(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
+    def by_shard(table: DataFrame, shard: Column) -> GroupedData:
+        return table.withColumn("shard", shard).repartitionById(n_shards, "shard").groupBy("shard")
 
-    def search_shard(segments: pa.Table, block: pa.Table) -> pa.Table:
+    def search_shard(segments: pa.Table, queries: pa.Table) -> pa.Table:
         opened = (_open(row, mean_length, k1, b) for row in segments.to_batches(max_chunksize=1))
-        return _best_of_shard(opened, block, k)
+        return _best_of_shard(opened, queries, k)
 
-    shards = index.segments.where(F.size("terms") > 0).select(
-        "*", (F.col("number") % n_shards).alias("shard"), each_of(n_blocks).alias("block")
-    )
-    own_block = F.pmod(F.xxhash64("query_id"), F.lit(n_blocks))
-    blocks = weighted.select("*", each_of(n_shards).alias("shard"), own_block.alias("block"))
+    own_shard = (F.col("number") % n_shards).cast("int")
+    every_shard = F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1)))
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     return (
-        shards.groupBy("shard", "block")
-        .cogroup(blocks.groupBy("shard", "block"))
+        by_shard(index.segments.where(F.size("terms") > 0), own_shard)
+        .cogroup(by_shard(block, every_shard))
         .applyInArrow(search_shard, "query_id long, doc_id long, score double")
         .select("query_id", F.row_number().over(best_first).alias("rank"), "doc_id", "score")
         .where(F.col("rank") <= k)
