@@ -15,6 +15,9 @@ SECOND = "By noon, with pumps from three towns running, the water had begun to f
 NOISE = "Well, yes, I think, frankly, that this, too, is wrong, and long, and full of commas."
 STORY = f"<p>{FIRST}</p><p>{SECOND}</p>"
 LINKS = "<ul>" + f'<li><a href="/x">{NOISE}</a>' * 6 + "</ul>"
+HEADLINE = "<h1>Flood</h1>"
+TITLED = HEADLINE + STORY
+COMMENT = f"<div><b>Ann</b><p>{NOISE}</p></div>"
 
 
 @pytest.mark.parametrize(
@@ -43,6 +46,46 @@ def test_only_the_story_is_kept(page):
     assert main_text(page) == f"{FIRST}\n\n{SECOND}"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<table><tr><td>{LINKS}<td>{TITLED}<td>{NOISE}</table>",
+        f"<section>{TITLED}</section><section><h2>3 comments</h2>{COMMENT * 3}</section>",
+        f"<section>{TITLED}</section><section>{COMMENT * 3}</section>",
+        f"<body><p>{NOISE}</p><div>{TITLED}</div><p>&copy; 2020 The Site</p></body>",
+        f"<article>{TITLED}<section><h2>Comments</h2>{COMMENT}</section></article>",
+        f"<article>{TITLED}<section>{f'<article><p>{NOISE}</article>' * 3}</section></article>",
+        f"<main>{TITLED}<h3>Comments (2)</h3>{COMMENT * 2}</main>",
+        f"<div>{TITLED}</div><div>{COMMENT * 30}</div>",
+        f"<article>{TITLED}</article><div>{COMMENT * 400}</div>",
+        f"<div>{TITLED}</div><ol>{f'<li><b>Ann</b><p>{NOISE}' * 4}</ol>",
+        f'<div class="post comments-open">{TITLED}</div>',
+        f'<div><div class="title">{HEADLINE}</div><div class="text">{STORY}</div></div>',
+        f'<main><header>{HEADLINE}</header><div class="content">{STORY}</div></main>',
+        f"<div><h1>Site</h1><p>News daily</p></div><div>{TITLED}</div>",
+        f"<h1>Site</h1><article>{TITLED}</article>",
+        f"<header><h1>Site</h1><p>{NOISE}</header><div>{HEADLINE}{FIRST}<br><br>{SECOND}</div>",
+        f"<article>{HEADLINE}<b><p>{FIRST[:20]}</b>{FIRST[20:]}<p>{SECOND}</article>",
+        f'<div class="sidebar-right"><div>{TITLED}</div><div class="sidebar">{NOISE}</div></div>',
+        f'<article><h1 id="social-side-effects">Flood</h1>{STORY}</article>',
+    ],
+    ids=lambda page: page[:30],
+)
+def test_only_the_headline_and_its_story_are_kept(page):
+    assert main_text(page).split("\n\n") == ["Flood", FIRST, SECOND]
+
+
+def test_the_article_goes_on_after_a_section_of_related_links():
+    page = f"<article><p>{FIRST}<h2>Related</h2><h3>Storm</h3><p>{NOISE}<h2>Noon</h2><p>{SECOND}"
+    assert main_text(page).split("\n\n") == [FIRST, "Noon", SECOND]
+
+
+def test_labelled_steps_inside_an_article_are_not_taken_for_comments():
+    steps = f"<ol><li><b>One</b><p>{FIRST}<li><b>Two</b><p>{SECOND}</ol>"
+    page = f"<div>{HEADLINE}{steps}</div><div>Buy now</div>"
+    assert main_text(page).split("\n\n") == ["Flood", "One", FIRST, "Two", SECOND]
+
+
 def test_all_blocks_of_the_article_stay_in_page_order():
     page = f"""<article><header><h1>Flood &amp; ebb</h1></header>
         <p>A  <i>sh</i>ort\n one&#33;<br>Caf&eacute;&nbsp;&lt;b&gt;<p><a href="/x">A source</a>

@@ -8,8 +8,9 @@ The best container is kept, with those of its siblings that look like more of th
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise, takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -17,40 +18,19 @@ from pyspark.sql import DataFrame
 
 from tiermill.functions import ColumnOrName
 from tiermill.llm.batches import map_chunks
+from tiermill.llm.html_hints import boilerplate, is_named_as_article, is_named_as_title
 from tiermill.llm.html_tree import HEADINGS, Block, Element, parse_page
 
-# Elements, roles and words in class names or ids that mark what surrounds an article.
-_BOILERPLATE_TAGS = frozenset(
-    "aside audio button canvas dialog footer iframe menu nav noscript object script select style "
-    "svg template textarea title video".split()
-)
-_BOILERPLATE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
-    "search".split()
-)
-_BOILERPLATE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment "
-    "comments consent cookie cookies copyright disclaimer discussion foot footer gdpr masthead "
-    "menu modal nav navbar navigation newsletter notice pager pagination popup promo related "
-    "replies reply respond share sharing side sidebar signup social sponsor sponsored subscribe "
-    "toolbar widget".split()
-)
-# Words in class names or ids that name an article, and those that speak for one.
-_STORY_WORDS = frozenset("article entry post story".split())
-_ARTICLE_WORDS = _STORY_WORDS | frozenset("body content main text".split())
-# A name such as "has-sidebar" or "tag-menu" does not say what its element is.
-_QUALIFIERS = frozenset("category has no tag with without".split())
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
 _PARAGRAPH_TAGS = HEADINGS | {"p", "pre", "li", "dd", "dt", "figcaption"}
 _PROSE_TAGS = _PARAGRAPH_TAGS | {"blockquote", "dl", "ol", "ul", "table", "figure"}
+_COMMENT_TAGS = frozenset("article blockquote div li section".split())
+_LEGAL_NOTICE = re.compile(r"©|\ball rights reserved\b|\buses? cookies\b", re.IGNORECASE)
 _COMMAS = ",，、،"
 # The share of a paragraph's points that goes to its container, to that one's parent, and so on.
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 # A text of fewer characters earns only a part of a point, and only for its own container.
 _FULL_PARAGRAPH = 25
-_STORY_PARAGRAPHS = 3
+_BYLINE_CHARS = 60
 _ARTICLE_BONUS = 25
 _SIBLING_SHARE = 0.2
 _MIN_SIBLING_SCORE = 10
@@ -86,25 +66,19 @@ def extract_main_text(pages: DataFrame, html: ColumnOrName = "html") -> DataFram
 def main_text(html: str) -> str:
     """The article of one page."""
     elements, blocks = parse_page(html)
-    paragraphs = list(_paragraphs(blocks, _boilerplate(elements)))
-    density = _link_densities(elements, paragraphs)
-    scores = _container_scores(paragraphs, density)
+    paragraphs = list(_paragraphs(blocks, boilerplate(elements, blocks)))
+    density = _text_shares(elements, paragraphs, lambda paragraph: paragraph.link_chars)
+    comments = _comments(elements, paragraphs)
+    scores = _container_scores(paragraphs, density, comments)
     if not any(scores.values()):
         return ""
     best = _whole_article(max(scores, key=scores.get), paragraphs)
     prose = _branches(p for p in density if p.tag == "p" and density[p] <= _MAX_LINK_DENSITY)
-    enough = max(_MIN_SIBLING_SCORE, _SIBLING_SHARE * max(scores.values()))
-    scattered, kept = _scattered(elements, paragraphs), {best}
+    siblings = _continuations(best, elements, paragraphs, scores, comments)
+    kept = {best, *(sibling for sibling in siblings if density[sibling] <= _MAX_LINK_DENSITY)}
     for element in filter(density.__contains__, elements):
-        few_links = density[element] <= _MAX_LINK_DENSITY
-        if element.parent in kept:
-            belongs = few_links or element.tag in _PARAGRAPH_TAGS or element in prose
-        elif few_links and element.parent is best.parent:
-            scores_well = scores.get(element, 0) >= enough and element not in scattered
-            belongs = _continues(element, best, scores_well)
-        else:
-            belongs = False
-        if belongs:
+        is_text = element.tag in _PARAGRAPH_TAGS or element in prose
+        if element.parent in kept and (is_text or density[element] <= _MAX_LINK_DENSITY):
             kept.add(element)
     return "\n\n".join(paragraph.text for paragraph in paragraphs if paragraph.element in kept)
 
@@ -126,95 +100,82 @@ def _branches(leaves: Iterable[Element]) -> Counter[Element]:
     return branches
 
 
-def _name_words(element: Element) -> set[str]:
-    """The words that an element's classes and id use to say what it is."""
-    names = f"{element.attributes.get('class') or ''} {element.attributes.get('id') or ''}"
-    spelled = [{word.lower() for word in _NAME_WORD.findall(name)} for name in names.split()]
-    return set().union(*(words for words in spelled if not words & _QUALIFIERS))
-
-
-def _boilerplate(elements: list[Element]) -> set[Element]:
-    """The elements that their markup, or an ancestor's, shows to be no part of an article.
-
-    A wrapper around the article is spared whatever its name, as is a form around the whole page.
-    """
-    holds_headline, wraps_article, paragraphs = set(), set(), Counter()
-    for element in reversed(elements):
-        paragraphs[element.parent] += paragraphs[element] + (element.tag == "p")
-        if element.tag == "h1" or element in holds_headline:
-            holds_headline.add(element.parent)
-        has_body = element.tag == "article" or paragraphs[element] >= _STORY_PARAGRAPHS
-        titled = has_body and element in holds_headline
-        if titled or element.tag in ("body", "main") or element in wraps_article:
-            wraps_article |= {element, element.parent}
-
-    found, in_article = set(), set()
-    for element in elements:
-        is_story = element in holds_headline and element.tag == "div" and _is_story(element)
-        if is_story or element.tag in ("article", "main") or element.parent in in_article:
-            in_article.add(element)
-        is_title = element in in_article and element in holds_headline
-        if (
-            element.parent in found
-            or element.tag in _BOILERPLATE_TAGS
-            or (element not in wraps_article and _is_marked(element, is_title))
-        ):
-            found.add(element)
-    return found
-
-
-def _is_story(element: Element) -> bool:
-    return bool(_name_words(element) & _STORY_WORDS)
-
-
-def _is_marked(element: Element, is_title: bool) -> bool:
-    """Whether an element is a form or a page header, is hidden, or is named as boilerplate."""
-    attributes = element.attributes
-    words = _name_words(element) if attributes else set()
-    is_header = element.tag == "header" or ("header" in words and element.tag not in HEADINGS)
-    return bool(
-        element.tag == "form"
-        or (is_header and not is_title)
-        or words & _BOILERPLATE_WORDS
-        or attributes.get("role") in _BOILERPLATE_ROLES
-        or "hidden" in attributes
-        or attributes.get("aria-hidden") == "true"
-        or _HIDING_STYLE.search(attributes.get("style") or "")
-    )
-
-
-def _paragraphs(blocks: list[Block], boilerplate: set[Element]) -> Iterator[_Paragraph]:
+def _paragraphs(blocks: list[Block], left_out: set[Element]) -> Iterator[_Paragraph]:
     for block in blocks:
-        parts = [(element, data) for element, data in block.parts if element not in boilerplate]
+        parts = [(element, data) for element, data in block.parts if element not in left_out]
         text = " ".join("".join(data for _, data in parts).split())
         linked = " ".join("".join(data for element, data in parts if element.in_link).split())
         if text:
             yield _Paragraph(block.element, text, len(linked))
 
 
-def _link_densities(elements: list[Element], paragraphs: list[_Paragraph]) -> dict[Element, float]:
-    """For each element that holds a paragraph, the share of its text that lies in links."""
-    chars, link_chars = Counter(), Counter()
+def _text_shares(
+    elements: list[Element], paragraphs: list[_Paragraph], counted: Callable[[_Paragraph], int]
+) -> dict[Element, float]:
+    """For each element that holds a paragraph, the share of its characters that are counted."""
+    chars, parts = Counter(), Counter()
     for paragraph in paragraphs:
         chars[paragraph.element] += len(paragraph.text)
-        link_chars[paragraph.element] += paragraph.link_chars
+        parts[paragraph.element] += counted(paragraph)
     for element in filter(chars.__contains__, reversed(elements[1:])):
         chars[element.parent] += chars[element]
-        link_chars[element.parent] += link_chars[element]
-    return {element: link_chars[element] / total for element, total in chars.items()}
+        parts[element.parent] += parts[element]
+    return {element: parts[element] / total for element, total in chars.items()}
+
+
+def _kind(element: Element) -> tuple[str, str | None]:
+    return element.tag, element.attributes.get("class")
+
+
+def _comments(elements: list[Element], paragraphs: list[_Paragraph]) -> set[Element]:
+    """The elements in runs of like siblings of which each has a byline and then more text.
+
+    A run that comes right after a headline is the article itself.
+    """
+    openings: dict[Element, _Paragraph] = {}
+    for paragraph in paragraphs:
+        for element in takewhile(lambda one: one not in openings, _lineage(paragraph.element)):
+            openings[element] = paragraph
+    counts = Counter(paragraph.element for paragraph in paragraphs)
+    runs = defaultdict(list)
+    for element in filter(openings.__contains__, reversed(elements)):
+        counts[element.parent] += counts[element]
+        if element.tag in _COMMENT_TAGS:
+            runs[element.parent, _kind(element)].append(element)
+
+    leads = {after for before, after in pairwise(paragraphs) if before.element.tag == "h1"}
+
+    def is_signed(element: Element) -> bool:
+        first = openings[element]
+        is_prose = first.element.tag in HEADINGS or _kind(first.element) == ("p", None)
+        is_byline = len(first.text) <= _BYLINE_CHARS and not is_prose and first not in leads
+        return is_byline and counts[element] > 1
+
+    threads = (run for run in runs.values() if len(run) > 1 and all(map(is_signed, run)))
+    found = set().union(*threads) - _headed(paragraphs).keys()
+    for element in elements if found else ():
+        if element.parent in found:
+            found.add(element)
+    return found
+
+
+def _headed(paragraphs: list[_Paragraph]) -> Counter[Element]:
+    """The headlines and the elements around them."""
+    return _branches(paragraph.element for paragraph in paragraphs if paragraph.element.tag == "h1")
 
 
 def _container_scores(
-    paragraphs: list[_Paragraph], density: dict[Element, float]
+    paragraphs: list[_Paragraph], density: dict[Element, float], comments: set[Element]
 ) -> dict[Element, float]:
+    """Score each container. Comments do not add up, or a long thread would beat its article."""
     points: Counter[Element] = Counter()
     headed = set()
     for paragraph in paragraphs:
         element, text, container = paragraph.element, paragraph.text, paragraph.container
         for_length = min(len(text) / _FULL_PARAGRAPH, 1) + min(len(text) // 100, 3)
         earned = for_length + sum(map(text.count, _COMMAS))
-        shares = _SHARES if len(text) >= _FULL_PARAGRAPH else _SHARES[:1]
-        for share, ancestor in zip(shares, _lineage(container)):
+        passes_on = len(text) >= _FULL_PARAGRAPH and element not in comments
+        for share, ancestor in zip(_SHARES if passes_on else _SHARES[:1], _lineage(container)):
             points[ancestor] += share * earned
         if element.tag == "h1":
             headed.add(container)
@@ -223,8 +184,8 @@ def _container_scores(
             points[container] += _ARTICLE_BONUS
 
     def score(element: Element) -> float:
-        named = element.tag in ("article", "main") or bool(_name_words(element) & _ARTICLE_WORDS)
-        return (points[element] + named * _ARTICLE_BONUS) * (1 - density[element])
+        bonus = is_named_as_article(element) * _ARTICLE_BONUS
+        return (points[element] + bonus) * (1 - density[element])
 
     return {element: score(element) for element in points}
 
@@ -242,7 +203,8 @@ def _scattered(elements: list[Element], paragraphs: list[_Paragraph]) -> set[Ele
 
 
 def _whole_article(best: Element, paragraphs: list[_Paragraph]) -> Element:
-    """Widen a container to the article it is a section of, and past wrappers that add no text."""
+    """Widen a container to the list or article it is part of, and past wrappers without text."""
+    best = best.parent if best.tag in ("li", "dd") else best
     best = next((element for element in _lineage(best) if element.tag == "article"), best)
     branches = _branches(paragraph.element for paragraph in paragraphs)
     while best.tag != "article" and best.parent and branches[best.parent] == 1:
@@ -250,12 +212,38 @@ def _whole_article(best: Element, paragraphs: list[_Paragraph]) -> Element:
     return best
 
 
-def _continues(sibling: Element, best: Element, scores_well: bool) -> bool:
-    """Whether a sibling of the best container is more of the same article."""
-    if sibling.tag == "h1":
-        return True
-    if best.tag in ("article", "main"):
-        return False
-    kind = best.tag, best.attributes.get("class")
-    alike = kind != ("div", None) and kind == (sibling.tag, sibling.attributes.get("class"))
-    return scores_well or alike or sibling.tag in _PROSE_TAGS
+def _continuations(
+    best: Element,
+    elements: list[Element],
+    paragraphs: list[_Paragraph],
+    scores: dict[Element, float],
+    comments: set[Element],
+) -> Iterator[Element]:
+    """The siblings of the best container that are more of the same article."""
+
+    def foreign_chars(paragraph: _Paragraph) -> int:
+        is_comment = paragraph.element in comments and best not in comments
+        is_notice = paragraph.element.parent is best.parent and _LEGAL_NOTICE.search(paragraph.text)
+        return len(paragraph.text) if is_comment or is_notice else 0
+
+    foreign = _text_shares(elements, paragraphs, foreign_chars)
+    headed, scattered = _headed(paragraphs), _scattered(elements, paragraphs)
+    enough = max(_MIN_SIBLING_SCORE, _SIBLING_SHARE * max(scores.values()))
+    is_complete = best.tag in ("article", "main")
+    # Cells and divisions without a class are alike in any layout, so that says nothing.
+    is_part = not is_complete and (best.tag == "section" or bool(best.attributes.get("class")))
+    before = True
+    for sibling in (element for element in elements if element.parent is best.parent):
+        before &= sibling is not best
+        if sibling is best or foreign.get(sibling, 1) > 1 / 2:
+            continue
+        if is_part and _kind(sibling) == _kind(best):
+            yield sibling
+        elif before and best in headed:
+            continue
+        elif sibling.tag == "h1" or (before and sibling in headed and is_named_as_title(sibling)):
+            yield sibling
+        elif not is_complete:
+            scores_well = scores.get(sibling, 0) >= enough and sibling not in scattered
+            if scores_well or sibling.tag in _PROSE_TAGS:
+                yield sibling

@@ -18,6 +18,8 @@ _BLOCK_TAGS = HEADINGS | frozenset(
 _VOID_TAGS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
+# Elements that only format text. Closing one does not end the blocks that were opened inside it.
+_FORMATTING_TAGS = frozenset("b big code em font i s small strike strong tt u".split())
 # For each start tag, the open elements that it ends because their end tag may be left out.
 _ENDED_BY = {
     "li": {"li"},
@@ -97,6 +99,8 @@ class _TreeBuilder(HTMLParser):
         while self._open_tags[tag]:
             innermost = self._open[-1].tag
             if innermost in _BLOCK_TAGS:
+                if tag in _FORMATTING_TAGS:
+                    break
                 self._in_block = False
             self._open_tags[self._open.pop().tag] -= 1
             if innermost == tag:
