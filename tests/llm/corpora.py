@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from collections.abc import Iterable
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -58,6 +59,22 @@ def corpus(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(table).repartition(3).withColumns(extras)
 
 
+def write_folder(spark: SparkSession, folder: Path, rows: Rows, items: Rows) -> str:
+    """Store documents and benchmark items as a data folder, with labels and pages to match."""
+    docs = corpus(spark, rows)
+    tables = {
+        "documents": docs.withColumns(
+            {"lang": F.when(F.col("doc_id") > 1, "xx"), "n_chars": F.length("text").cast("long")}
+        ),
+        "benchmark": corpus(spark, items).withColumnRenamed("doc_id", "item_id"),
+        "labels": docs.select("doc_id", F.lit(1).alias("quality")),
+        "pages": docs.selectExpr("doc_id AS page_id", "text AS url", "text AS html"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def sample_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
     """Some columns of a sample table."""
     stored = pq.read_table(f"{data_dir}/{table}.parquet")

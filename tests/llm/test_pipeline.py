@@ -1,10 +1,9 @@
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpora import bag, corpus, odd_rows, prose
+from tests.llm.corpora import bag, odd_rows, prose, write_folder
 from tiermill import scratch
 from tiermill.cli import build_parser
 from tiermill.llm.jobs import JOBS
@@ -12,21 +11,6 @@ from tiermill.session import run_together
 from tiermill.sources.tables import read_table
 
 
-def write_folder(spark, folder, rows, items):
-    docs = corpus(spark, rows)
-    tables = {
-        "documents": docs.withColumns(
-            {"lang": F.when(F.col("doc_id") > 1, "xx"), "n_chars": F.length("text").cast("long")}
-        ),
-        "benchmark": corpus(spark, items).withColumnRenamed("doc_id", "item_id"),
-        "labels": docs.select("doc_id", F.lit(1).alias("quality")),
-        "pages": docs.selectExpr("doc_id AS page_id", "text AS url", "text AS html"),
-    }
-    for name, table in tables.items():
-        table.write.parquet(f"{folder}/{name}.parquet")
-    return str(folder)
-
-
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     footer, question = "home\nabout\ncontact", prose(9, 12)
     rows = [

@@ -2,7 +2,8 @@
 
 The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality), ``benchmark``
 (item_id, text) and ``pages`` (page_id, url, html). Where an operator's output is long, a job gives
-a digest of it, by which two runs can be compared.
+a digest of it, by which two runs can be compared. The ``sql`` folder states some of the results a
+second time, as plain DuckDB SQL that the tests compare them with.
 """
 
 from __future__ import annotations
