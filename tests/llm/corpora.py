@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -12,6 +12,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.comparing import tuples
+
 Rows = list[tuple[int | None, str | None]]
 
 # Names that the operators use for their working columns and results.
@@ -87,6 +89,15 @@ def bag(df: DataFrame, *columns: str) -> Counter:
     return Counter(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def sequence_lengths(packed: DataFrame) -> list[int]:
+    """The length of each sequence, after checking that its pieces leave no gaps."""
+    filled = defaultdict(int)
+    for sequence, offset, length in tuples(packed.select("sequence_id", "offset", "length")):
+        assert offset == filled[sequence]
+        filled[sequence] += length
+    return list(filled.values())
+
+
 def assert_extras_kept(result: DataFrame, *replaced: str) -> None:
     """Each column of a clashing name is still there, once and unchanged, unless it is a result."""
     assert len(set(result.columns)) == len(result.columns)

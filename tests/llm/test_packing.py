@@ -1,5 +1,5 @@
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from pathlib import Path
 from zlib import crc32
 
@@ -11,8 +11,15 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tests.comparing import physical_plan, tuples
-from tests.llm.corpora import assert_extras_kept, bag, corpus, odd_rows, sample_rows
+from tests.comparing import physical_plan
+from tests.llm.corpora import (
+    assert_extras_kept,
+    bag,
+    corpus,
+    odd_rows,
+    sample_rows,
+    sequence_lengths,
+)
 from tiermill.errors import DataCheckError
 from tiermill.llm.jobs import default_tokenizer_file, packed_pieces
 from tiermill.llm.packing import assemble_sequences, cut_pieces, pack
@@ -33,15 +40,6 @@ def encode_one_by_one(rows, capacity):
             yield doc_id, start // capacity, start, len(part), part.tobytes()
 
 
-def sequence_lengths(packed):
-    """The length of each sequence, after checking that its pieces leave no gaps."""
-    filled = defaultdict(int)
-    for sequence, offset, length in tuples(packed.select("sequence_id", "offset", "length")):
-        assert offset == filled[sequence]
-        filled[sequence] += length
-    return list(filled.values())
-
-
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_batches_get_the_ids_of_single_texts(name):
     definition = Path(default_tokenizer_file()).with_name(name).read_text()
@@ -68,7 +66,11 @@ def test_a_plan_places_every_piece_and_wastes_little(mean):
     lengths = np.sort(np.random.default_rng(mean).geometric(1 / mean, 20_000).clip(max=256))
     plan = plan_packing(np.bincount(lengths, minlength=257))
     ranks = np.arange(len(lengths)) - np.searchsorted(lengths, lengths)
-    filled = np.bincount(plan.sequences_of(lengths, ranks), lengths)
+    sequences, offsets = plan.slots_of(lengths, ranks)
+    filled = np.zeros(sequences.max() + 1, int)
+    for sequence, offset, length in sorted(zip(sequences, offsets, lengths)):
+        assert offset == filled[sequence]
+        filled[sequence] += length
     assert 0 < filled.min() and filled.max() <= 256
     assert len(filled) == plan.n_sequences <= 1.005 * math.ceil(lengths.sum() / 256)
 
@@ -102,10 +104,10 @@ def test_any_rows_with_a_length_can_be_packed_into_long_sequences(spark):
         pack(rows.withColumn("length", F.nullif("doc_id", F.lit(1))), 10_000)
 
 
-def test_pieces_are_shuffled_once_and_placed_alike_without_a_broadcast(spark, monkeypatch):
+def test_pieces_are_not_shuffled_and_placed_alike_without_a_broadcast(spark, monkeypatch):
     rows = spark.range(900, numPartitions=5).selectExpr("id", "greatest(id % 32, 12) AS length")
     packed = pack(rows, 32)
-    assert physical_plan(packed).count("hashpartitioning") == 1
+    assert "hashpartitioning" not in physical_plan(packed)
     assert max(sequence_lengths(packed)) == 32
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     assert bag(pack(rows, 32)) == bag(packed)
@@ -116,7 +118,7 @@ def test_the_broadcast_has_one_row_per_lane_however_many_lengths_there_are(spark
     rows = spark.range(640, numPartitions=5).selectExpr("id", "id % 64 + 1 AS length")
     packed = pack(rows, 64)
     plan = physical_plan(packed)
-    assert plan.count("hashpartitioning") == 1
+    assert "hashpartitioning" not in plan and plan.count("slots_of") == 1
     assert "shifts" not in next(step for step in plan.splitlines() if "EvalPython" in step)
     assert sum(sequence_lengths(packed)) == 10 * sum(range(65))
 

@@ -2,7 +2,8 @@
 
 Spark reduces the pieces to a histogram of lengths, for which :mod:`tiermill.llm.packing_plan` finds
 slots. Each partition, or lane, numbers its own pieces of a length and is told how many the lanes
-before it have. Every piece then looks up its own slot, so no task gathers all pieces of one length.
+before it have. Every piece then looks up its own sequence and offset where it lies, so no task
+gathers the pieces of one length or of one sequence.
 """
 
 from __future__ import annotations
@@ -82,6 +83,8 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     repeated ones included, take their slots in the order in which they are read. A length that is
     null or not from 1 to ``capacity`` raises :class:`DataCheckError`. Other columns are kept,
     unless they have the name of an added one, and an empty table gives an empty result.
+
+    Above a ``capacity`` of 2048, lengths are planned in steps, and a shuffle closes the gaps.
     """
     step = math.ceil(capacity / _MAX_PLANNED_LENGTHS)
     steps = F.least(F.ceil(F.col("length") / step), F.lit(capacity // step))
@@ -100,18 +103,25 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     plan = plan_packing(_histogram(per_lane, capacity // step))
     log.info("planned %d sequences of up to %d tokens", plan.n_sequences, capacity)
 
-    def sequences_of(sizes: pa.Array, ranks: pa.Array) -> pa.Array:
-        return pa.array(plan.sequences_of(sizes.to_numpy(), ranks.to_numpy()))
+    def slots_of(sizes: pa.Array, ranks: pa.Array) -> pa.Array:
+        slots = plan.slots_of(sizes.to_numpy(), ranks.to_numpy())
+        return pa.StructArray.from_arrays(slots, ["sequence_id", "offset"])
 
     shifts = scratch.materialize(_lane_shifts(per_lane), "shifts")
-    filled = F.sum("row.length").over(Window.partitionBy("sequence_id").orderBy("size", "rank"))
+    rank = F.col("place") + F.col("shifts")[F.col("size")]
+    slot = F.arrow_udf(slots_of, "struct<sequence_id: long, offset: long>")("size", "rank")
+    offset = F.col("slot.offset")
+    if step > 1:
+        in_sequence = Window.partitionBy("slot.sequence_id").orderBy(offset)
+        offset = F.sum("row.length").over(in_sequence) - F.col("row.length")
     kept = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
+    own_columns = (F.col("row")[name].alias(name) for name in kept)
+    # Spark would fold a plain column into the call, and queue a lane's shifts with every piece.
     return (
         lookup(stored, shifts, ["lane"], "inner")
-        .withColumn("rank", F.col("place") + F.col("shifts")[F.col("size")])
-        .withColumn("sequence_id", F.arrow_udf(sequences_of, "long")("size", "rank"))
-        .withColumn("offset", filled - F.col("row.length"))
-        .select(*(F.col("row")[name].alias(name) for name in kept), "sequence_id", "offset")
+        .select("row", "size", F.explode(F.array(rank)).alias("rank"))
+        .withColumn("slot", slot)
+        .select(*own_columns, "slot.sequence_id", offset.alias("offset"))
     )
 
 

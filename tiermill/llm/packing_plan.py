@@ -20,7 +20,8 @@ class Plan(NamedTuple):
     """Runs of slots for the pieces, taken in order of length.
 
     Run ``i`` begins with piece number ``first_pieces[i]``. It puts ``per_sequence[i]`` pieces into
-    each sequence from ``first_sequences[i]`` on. ``shorter[n]`` counts the pieces below length n.
+    each sequence from ``first_sequences[i]`` on, one after the other from ``first_offsets[i]``.
+    ``shorter[n]`` counts the pieces below length n.
     """
 
     n_sequences: int
@@ -28,13 +29,14 @@ class Plan(NamedTuple):
     first_pieces: np.ndarray
     first_sequences: np.ndarray
     per_sequence: np.ndarray
+    first_offsets: np.ndarray
 
-    def sequences_of(self, lengths: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-        """The sequence of each piece, given its rank from 0 among those of its length."""
+    def slots_of(self, lengths: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each piece's sequence and offset, given its rank from 0 among those of its length."""
         numbers = self.shorter[lengths] + ranks
         runs = np.searchsorted(self.first_pieces, numbers, "right") - 1
-        later = (numbers - self.first_pieces[runs]) // self.per_sequence[runs]
-        return self.first_sequences[runs] + later
+        later, behind = np.divmod(numbers - self.first_pieces[runs], self.per_sequence[runs])
+        return self.first_sequences[runs] + later, self.first_offsets[runs] + behind * lengths
 
 
 class _Run(NamedTuple):
@@ -42,6 +44,7 @@ class _Run(NamedTuple):
     first_sequence: int
     sequences: int
     per_sequence: int
+    first_offset: int
 
 
 def plan_packing(histogram: np.ndarray) -> Plan:
@@ -54,9 +57,12 @@ def plan_packing(histogram: np.ndarray) -> Plan:
 
     firsts = np.cumsum(repeats) - repeats
     rows, places = np.nonzero(patterns * (repeats > 0)[:, None])
-    fitted = [patterns[rows, places], firsts[rows], repeats[rows], np.ones_like(rows)]
+    lengths = patterns[rows, places]
+    starts = np.cumsum(patterns, axis=1)[rows, places] - lengths
+    fitted = [lengths, firsts[rows], repeats[rows], np.ones_like(rows), starts]
     runs = np.vstack([np.column_stack(fitted), *_best_fit(left, int(repeats.sum()))])
-    _, first_sequences, sequences, per_sequence = runs[np.argsort(runs[:, 0], kind="stable")].T
+    by_length = runs[np.argsort(runs[:, 0], kind="stable")]
+    _, first_sequences, sequences, per_sequence, first_offsets = by_length.T
     sizes = sequences * per_sequence
     return Plan(
         n_sequences=int((first_sequences + sequences).max(initial=0)),
@@ -64,6 +70,7 @@ def plan_packing(histogram: np.ndarray) -> Plan:
         first_pieces=np.cumsum(sizes) - sizes,
         first_sequences=first_sequences,
         per_sequence=per_sequence,
+        first_offsets=first_offsets,
     )
 
 
@@ -135,7 +142,7 @@ def _best_fit(histogram: np.ndarray, next_sequence: int) -> Iterator[_Run]:
             room, first, count = open_ranges.pop(bisect_left(open_ranges, (length,)))
             per_sequence = min(room // length, waiting)
             filled = min(count, waiting // per_sequence)
-            yield _Run(length, first, filled, per_sequence)
+            yield _Run(length, first, filled, per_sequence, capacity - room)
             waiting -= filled * per_sequence
             insort(open_ranges, (room - per_sequence * length, first, filled))
             if filled < count:
