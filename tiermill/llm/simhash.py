@@ -22,7 +22,7 @@ from tiermill import scratch
 from tiermill.functions import ColumnOrName
 from tiermill.llm.batches import begins_run, map_chunks, whole_groups
 from tiermill.llm.components import connected_components
-from tiermill.llm.corpus import DOCUMENT, document_key, spare_name
+from tiermill.llm.corpus import DOCUMENT, document_key
 from tiermill.llm.hamming_trie import cluster_leaders
 from tiermill.operators.joins import lookup
 from tiermill.operators.layout import union_all
@@ -89,13 +89,21 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
-    """Keep, unchanged, one row of each group: its representative, once even if it is repeated."""
+    """Keep, unchanged, one row of each group: its representative, once even if it is repeated.
+
+    Only the documents that lose a row are joined back, and only repeated rows are aggregated.
+    """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    key = spare_name(docs, "key")
-    # As text, the two keys have the very same type, so one shuffle of the rows serves both steps.
-    kept = groups.where("representative").select(F.col(DOCUMENT).cast("string").alias(key))
-    once = docs.withColumn(key, document_key().cast("string")).dropDuplicates([key])
-    return once.join(kept.distinct(), key, "left_semi").drop(key)
+    rows = groups.groupBy(DOCUMENT, "representative").count()
+    losing = rows.where(~F.col("representative") | (F.col("count") > 1))
+    losing = scratch.materialize(losing, "copies")
+    same_document = document_key() == losing[DOCUMENT]
+    untouched = docs.join(losing, same_document, "left_anti")
+    repeated = losing.where("representative")
+    if repeated.isEmpty():
+        return untouched
+    once = docs.join(repeated, same_document, "left_semi").dropDuplicates(["doc_id", "text"])
+    return untouched.union(once)
 
 
 def close_links(fingerprints: DataFrame, max_distance: int, max_task_rows: int) -> DataFrame:
