@@ -1,4 +1,5 @@
--- Different texts under one id are ordered by a hash that DuckDB lacks, so they must share no window.
+-- The job orders different texts under one id by a hash that DuckDB lacks, so this statement agrees
+-- with it only where such texts share no window.
 WITH texts AS (
     SELECT row_number() OVER (ORDER BY doc_id NULLS FIRST, text) AS document, doc_id, text
     FROM (SELECT DISTINCT doc_id, text FROM documents)

@@ -28,6 +28,7 @@ SELECT doc_id,
     count(place) AS n_bytes,
     count(*) FILTER (gone) AS n_removed,
     count(*) FILTER (opens_span) AS n_spans,
-    sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT gone), ''))) AS kept_sha256
+    sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT gone), '')))
+        AS kept_sha256
 FROM texts LEFT JOIN marked USING (number)
 GROUP BY number, doc_id
