@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tiermill.functions import ColumnOrName
@@ -19,6 +20,24 @@ WORD = re.compile(r"[^\W_]+")
 # Every row counts as this many bytes more than its text, which also bounds the rows of a chunk.
 ROW_BYTES = 1024
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SMALL_BATCH = "2m"
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, send rows to Python a few megabytes at a time.
+
+    A task holds several copies of its batch outside the heap, which work in small chunks can spare.
+    """
+    before = spark.conf.get(_BATCH_BYTES)
+    spark.conf.set(_BATCH_BYTES, _SMALL_BATCH)
+    try:
+        yield
+    finally:
+        if before != _SMALL_BATCH:
+            spark.conf.set(_BATCH_BYTES, before)
+
 
 def readable(text: ColumnOrName) -> Column:
     """The text as Python can take it: null is empty, and broken UTF-8 is replaced."""

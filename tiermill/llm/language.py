@@ -20,7 +20,15 @@ from pyspark.sql import functions as F
 
 from tiermill import scratch
 from tiermill.functions import ColumnOrName
-from tiermill.llm.batches import ROW_BYTES, chunks, map_chunks, offsets, readable, run_starts
+from tiermill.llm.batches import (
+    ROW_BYTES,
+    chunks,
+    map_chunks,
+    offsets,
+    readable,
+    run_starts,
+    small_batches,
+)
 from tiermill.llm.corpus import draw
 from tiermill.llm.ftrl import FtrlSettings, SparseRows, fit_temperature, fit_weights, softmax
 
@@ -74,7 +82,8 @@ def fit_language_model(
     if not languages:
         return model
 
-    model = model._replace(idf=_inverse_frequencies(examples, sum(sizes.values())))
+    with small_batches(labelled.sparkSession):
+        model = model._replace(idf=_inverse_frequencies(examples, sum(sizes.values())))
     sample = scratch.materialize(_training_sample(examples, sizes, max_rows), "sample")
     model = _fitted(model, sample.where(~F.col("aside")), settings)
     model = _calibrated(model, sample.where("aside"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tiermill import scratch
 from tiermill.functions import ColumnOrName
-from tiermill.llm.batches import begins_run, map_chunks, whole_groups
+from tiermill.llm.batches import begins_run, map_chunks, small_batches, whole_groups
 from tiermill.llm.components import connected_components
 from tiermill.llm.corpus import DOCUMENT, document_key
 from tiermill.llm.hamming_trie import cluster_leaders
@@ -67,7 +67,8 @@ def near_duplicate_groups(
     whole, and an empty table gives an empty result.
     """
     hashed = docs.select(document_key(), fingerprint("text", shingle_words).alias("fingerprint"))
-    hashed = scratch.materialize(hashed, "fingerprints")
+    with small_batches(docs.sparkSession):
+        hashed = scratch.materialize(hashed, "fingerprints")
     precedence = F.struct(F.col(f"{DOCUMENT}.doc_id").isNull().alias("nameless"), DOCUMENT)
     firsts = hashed.groupBy("fingerprint").agg(F.min(precedence).alias("first"))
     firsts = scratch.materialize(firsts, "distinct")
