@@ -58,8 +58,9 @@ def test_long_runs_that_almost_match_take_linear_time(unit):
 
 
 def test_odd_rows_are_masked_or_left_alone(spark):
+    """1.2.3.256 is no address, but "256" and "or" occur only with these entities, so they go."""
     exposed = "😀 ann@mail.test, 10.0.0.1, 1.2.3.256, 4111-1111-1111-1111 or +1 (555) 010-9999."
-    masked = "😀 [EMAIL], [IP], 1.2.3.256, [CARD] or [PHONE]."
+    masked = "😀 [EMAIL], [IP], 1.2.3., [CARD]  [PHONE]."
     rows = [(1, exposed), (1, exposed), (None, exposed), (2, "1.2.3.4@mail.test")]
     result = sanitise(corpus(spark, rows + odd_rows()))
     expected = [(1, masked), (1, masked), (None, masked), (2, "[EMAIL]"), *odd_rows()]
@@ -74,6 +75,8 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark):
 
     "Quibbleton" and "Zyxwell" occur only there and disclose all of it. The stem "qui" is in 94
     documents and discloses 2 %; "zyx" discloses all. "Harbour" is in 8 and discloses 78 %.
+    Of the opening words, "anranu" and "vulo" occur nowhere else, and only "anr" is a shared stem.
+    No word or stem of the six copies occurs without their address.
     """
     beside = "{} asks Quibbleton Zyxwell of the harbour at {} today"
     about = [(n, beside.format(prose(n, 1), "qz@mail.test")) for n in range(4)]
@@ -83,8 +86,9 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark):
     result = sanitise(corpus(spark, about + copies + others))
 
     hidden = beside.replace("Quibbleton Zyxwell", "Qui* ")
-    expected = [(n, hidden.format(prose(n, 1), "[EMAIL]")) for n in range(4)]
-    expected += [(n, "only Wombatson uses [EMAIL]") for n in range(4, 10)]
+    openings = ["anr*", "toor", "lora", ""]
+    expected = [(n, hidden.format(opening, "[EMAIL]")) for n, opening in enumerate(openings)]
+    expected += [(n, "   [EMAIL]") for n in range(4, 10)]
     assert bag(result, "doc_id", "text") == Counter(expected + others)
 
     stricter = sanitise(corpus(spark, about + copies + others), max_disclosure=0.7)
@@ -97,6 +101,15 @@ def test_a_rare_name_beside_a_single_mention_is_generalised(spark):
     assert bag(result, "doc_id", "text") == Counter([(0, "Please ask Wom* at [EMAIL]"), *others])
 
 
+@pytest.mark.parametrize(("n_copies", "n_docs"), [(1, 200), (3000, 10_000)])
+def test_a_name_is_hidden_whatever_the_number_of_copies_and_documents(spark, n_copies, n_docs):
+    copies = [(n, "Please ask Wombatson at w@mail.test") for n in range(n_copies)]
+    others = [(n, "please ask the woman at home") for n in range(n_copies, n_docs)]
+    expected = [(n, "Please ask Wom* at [EMAIL]") for n in range(n_copies)]
+    result = sanitise(corpus(spark, copies + others))
+    assert bag(result, "doc_id", "text") == Counter(expected + others)
+
+
 def test_the_job_lists_the_plain_matches_among_its_spans(spark, sample_dir):
     texts = dict(sample_rows(sample_dir, "documents", "doc_id", "text"))
     rows = personal_data(spark, sample_dir).collect()

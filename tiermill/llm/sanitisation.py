@@ -42,22 +42,14 @@ class Span(NamedTuple):
     replacement: str
 
 
-def sanitise(
-    docs: DataFrame,
-    max_disclosure: float = 0.9,
-    reach: int = 10,
-    min_contexts: int = 3,
-    rare_share: float = 0.001,
-) -> DataFrame:
+def sanitise(docs: DataFrame, max_disclosure: float = 0.9, reach: int = 10) -> DataFrame:
     """Replace identifiers by their kind, such as ``[EMAIL]``, and hide the terms that reveal them.
 
     A term co-occurs with an entity where it stands within ``reach`` words of it. It reveals the
-    entity if it discloses more than the share ``max_disclosure`` of its information and they meet
-    in at least ``min_contexts`` different surroundings; copies of one passage prove nothing. Most
-    people are mentioned only once, though, so one meeting is enough for a term that is in at most
-    ``rare_share`` of all documents, such as an unusual surname. A revealing term is hidden
-    throughout each document in which the two meet. Documents without an identifier are never
-    changed, and an entity that every document has carries no information.
+    entity if it discloses more than the share ``max_disclosure`` of its information, whether they
+    meet once or in thousands of copies. A revealing term is hidden throughout each document in
+    which the two meet. Documents without an identifier are never changed, and an entity that every
+    document has carries no information.
 
     ``text`` is rewritten and ``spans`` is added: ``kind``, ``start``, ``end`` (code points of the
     original text, end exclusive) and ``replacement``, ordered by start. A null or empty text stays
@@ -67,11 +59,8 @@ def sanitise(
     """
     exposed = scratch.materialize(_exposed_documents(docs, reach), "exposed")
     contexts = exposed.select(document_key(), F.inline("contexts"))
-    meetings = contexts.select(
-        DOCUMENT, "entity", F.xxhash64("terms").alias("context"), "terms"
-    ).select(DOCUMENT, "entity", "context", F.explode("terms").alias("term"))
-    proven = (F.col("n_contexts") >= min_contexts) | (F.col("term_share") <= rare_share)
-    disclosures = _disclosures(docs, contexts, meetings).where(proven)
+    meetings = contexts.select(DOCUMENT, "entity", F.explode("terms").alias("term"))
+    disclosures = _disclosures(docs, contexts, meetings)
     revealing = scratch.materialize(disclosures.where(F.col("share") > max_disclosure), "revealing")
     hidden = (
         meetings.join(revealing, ["entity", "term"], "left_semi")
@@ -102,13 +91,8 @@ def _exposed_documents(docs: DataFrame, reach: int) -> DataFrame:
 
 
 def _disclosures(docs: DataFrame, contexts: DataFrame, meetings: DataFrame) -> DataFrame:
-    """The ``share`` of an entity's information that each term seen around it discloses.
-
-    With it come the pair's ``n_contexts``, and the ``term_share`` of documents that have the term.
-    """
-    pairs = meetings.groupBy("entity", "term").agg(
-        F.count("*").alias("n_both"), F.count_distinct("context").alias("n_contexts")
-    )
+    """The ``share`` of an entity's information that each term seen around it discloses."""
+    pairs = meetings.groupBy("entity", "term").agg(F.count("*").alias("n_both"))
     pairs = scratch.materialize(pairs, "pairs")
     entities = contexts.groupBy("entity").agg(F.count("*").alias("n_entity"))
     terms = (
@@ -124,8 +108,7 @@ def _disclosures(docs: DataFrame, contexts: DataFrame, meetings: DataFrame) -> D
     # Letters that are glued to an identifier form a term that the corpus may not have by itself.
     remaining = F.log(F.greatest("n_term", "n_both") / F.col("n_both"))
     share = F.try_divide(information - remaining, information)
-    term_share = F.try_divide(F.zeroifnull("n_term"), n_docs).alias("term_share")
-    return counted.select("entity", "term", "n_contexts", term_share, share.alias("share"))
+    return counted.select("entity", "term", share.alias("share"))
 
 
 def _stem(word: str) -> str:
