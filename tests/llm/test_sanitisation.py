@@ -1,8 +1,11 @@
 """All names, addresses, phone numbers and card numbers here are made up for the tests."""
 
+import random
 import re
 from collections import Counter
 from hashlib import sha256
+from itertools import product
+from math import log
 
 import pytest
 from hypothesis import given, settings
@@ -110,6 +113,60 @@ def test_a_name_is_hidden_whatever_the_number_of_copies_and_documents(spark, n_c
     assert bag(result, "doc_id", "text") == Counter(expected + others)
 
 
+@pytest.mark.parametrize("n_near", [0, 3])
+def test_a_name_counts_however_far_it_is_from_the_address(spark, n_near):
+    gaps = ["and so on " * (1 if n < n_near else 500) for n in range(10)]
+    about = [(n, f"Wombatson {gap}w@mail.test") for n, gap in enumerate(gaps)]
+    others = [(n, "a woman and so on") for n in range(10, 200)]
+    expected = [(n, f"Wom* {gap}[EMAIL]") for n, gap in enumerate(gaps)]
+    result = sanitise(corpus(spark, about + others))
+    assert bag(result, "doc_id", "text") == Counter(expected + others)
+
+
+def test_a_name_inside_its_address_does_not_count_against_disclosure(spark):
+    about = [(n, "ask " + "Wombatson at " * (n < 3) + "wombatson@mail.test") for n in range(10)]
+    others = [(n, "ask the woman at home") for n in range(10, 200)]
+    expected = [(n, "ask " + "Wom* at " * (n < 3) + "[EMAIL]") for n in range(10)]
+    result = sanitise(corpus(spark, about + others))
+    assert bag(result, "doc_id", "text") == Counter(expected + others)
+
+
+def revealing_places(texts, max_disclosure):
+    """Where each text has a revealing word, found by scoring all pairs of address and word."""
+    address, word = re.compile(PLAIN_PATTERNS["email"]), re.compile(r"\w+")
+    held = [(set(m[0] for m in address.finditer(text)), set(word.findall(text))) for text in texts]
+    n = Counter(key for ours, words in held for key in (*ours, *words, *product(ours, words)))
+
+    def share(entity, term):
+        return 1 - log(n[term] / n[entity, term]) / log(len(texts) / n[entity])
+
+    for text, (entities, _) in zip(texts, held):
+        words = word.finditer(address.sub(lambda match: " " * len(match[0]), text))
+        yield [w.span() for w in words if any(share(e, w[0]) > max_disclosure for e in entities)]
+
+
+@pytest.mark.parametrize("max_disclosure", [0.55, 0.9])
+def test_hidden_terms_are_those_found_by_scoring_every_pair(spark, max_disclosure):
+    chance, texts = random.Random(1), []
+    for n in range(150):
+        parts = prose(n, 40).split()
+        for person in chance.sample(range(40), chance.randint(0, 3)):
+            parts += [f"p{person}@mail.test", f"p{person}@work.test", f"team{person // 3}"]
+            parts += [f"name{person}"] * chance.randint(0, 2)
+        texts += [" ".join(chance.sample(parts, len(parts)))] * chance.choice([1, 1, 1, 5])
+    rows = sanitise(corpus(spark, enumerate(texts)), max_disclosure).collect()
+    found = {row.doc_id: [s[1:3] for s in row.spans if s.kind == "term"] for row in rows}
+    assert found == dict(enumerate(revealing_places(texts, max_disclosure)))
+
+
+def test_a_long_directory_has_all_its_names_hidden(spark):
+    directory = "\n".join(f"Name{n} p{n}@mail.test" for n in range(10_000))
+    others = [(n, "no names") for n in range(1, 20)]
+    expected = [(0, "\n".join(["Nam* [EMAIL]"] * 10_000)), *others]
+    result = sanitise(corpus(spark, [(0, directory), *others]))
+    assert bag(result, "doc_id", "text") == Counter(expected)
+
+
 def test_the_job_lists_the_plain_matches_among_its_spans(spark, sample_dir):
     texts = dict(sample_rows(sample_dir, "documents", "doc_id", "text"))
     rows = personal_data(spark, sample_dir).collect()

@@ -1,6 +1,6 @@
 """Mask personal identifiers, and the words that would give them away.
 
-Masking an address is of little use while a word beside it occurs almost nowhere else. With
+Masking an address is of little use while a word of its text occurs almost nowhere else. With
 probabilities taken as shares of all documents, a protected entity carries ``-log p(entity)`` of
 information, and a term discloses ``log p(entity | term) - log p(entity)`` of it: their pointwise
 mutual information. A term that discloses too large a share is generalised to its stem, or removed
@@ -9,8 +9,7 @@ if the stem discloses too much as well (Sánchez and Batet, "C-sanitized", 2016)
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from re import Match
 from typing import NamedTuple
@@ -23,12 +22,11 @@ from tiermill import scratch
 from tiermill.llm.batches import WORD, chunks, readable
 from tiermill.llm.corpus import DOCUMENT, document_key, with_findings
 from tiermill.llm.identifiers import Identifier, find_identifiers
-from tiermill.operators.joins import lookup
+from tiermill.operators.joins import MAX_BROADCAST_ROWS, lookup
 
 TERM = "term"
 
 _SPANS = "array<struct<kind: string, start: int, end: int, replacement: string>>"
-_CONTEXTS = "array<struct<entity: string, terms: array<string>>>"
 _STEM_LETTERS = 3
 _COUNTED_BYTES = 16 << 20
 
@@ -42,10 +40,10 @@ class Span(NamedTuple):
     replacement: str
 
 
-def sanitise(docs: DataFrame, max_disclosure: float = 0.9, reach: int = 10) -> DataFrame:
+def sanitise(docs: DataFrame, max_disclosure: float = 0.9) -> DataFrame:
     """Replace identifiers by their kind, such as ``[EMAIL]``, and hide the terms that reveal them.
 
-    A term co-occurs with an entity where it stands within ``reach`` words of it. It reveals the
+    A term meets an entity in every document that has both, however far apart. It reveals the
     entity if it discloses more than the share ``max_disclosure`` of its information, whether they
     meet once or in thousands of copies. A revealing term is hidden throughout each document in
     which the two meet. Documents without an identifier are never changed, and an entity that every
@@ -57,16 +55,11 @@ def sanitise(docs: DataFrame, max_disclosure: float = 0.9, reach: int = 10) -> D
     separate documents and get the same result; ids may be null. Other columns are kept, unless one
     is called ``spans``, and an empty table gives an empty result.
     """
-    exposed = scratch.materialize(_exposed_documents(docs, reach), "exposed")
-    contexts = exposed.select(document_key(), F.inline("contexts"))
-    meetings = contexts.select(DOCUMENT, "entity", F.explode("terms").alias("term"))
-    disclosures = _disclosures(docs, contexts, meetings)
-    revealing = scratch.materialize(disclosures.where(F.col("share") > max_disclosure), "revealing")
-    hidden = (
-        meetings.join(revealing, ["entity", "term"], "left_semi")
-        .groupBy(DOCUMENT)
-        .agg(F.collect_set("term").alias("terms"))
-    )
+    with scratch.shuffles_released(docs.sparkSession):
+        exposed = scratch.materialize(_exposed_documents(docs), "exposed")
+        by_text = scratch.materialize(_revealing_terms(docs, exposed, max_disclosure), "hidden")
+    keys = exposed.select(document_key(), "digest").distinct()
+    hidden = lookup(keys, by_text, ["digest"], "inner", "large", key_source=exposed).drop("digest")
 
     def locate(found: Column) -> dict[str, Column]:
         terms = F.coalesce(found["terms"], F.array())
@@ -82,41 +75,100 @@ def sanitise(docs: DataFrame, max_disclosure: float = 0.9, reach: int = 10) -> D
     return with_findings(docs, located.select(document_key(), "spans"), rewrite)
 
 
-def _exposed_documents(docs: DataFrame, reach: int) -> DataFrame:
-    """The documents that mention an entity, with the ``contexts`` of their entities."""
-    contexts = F.udf(lambda text: _contexts(text, reach), _CONTEXTS, useArrow=True)
+def _exposed_documents(docs: DataFrame) -> DataFrame:
+    """The documents that mention ``entities``, with a ``digest`` that copies of a text share."""
+    entities = F.udf(_entities, "array<string>", useArrow=True)
     # Spark would call a deterministic function twice, for the filter and again for the column.
-    found = contexts.asNondeterministic()(readable("text")).alias("contexts")
-    return docs.select("doc_id", "text", found).where(F.size("contexts") > 0)
+    found = entities.asNondeterministic()(readable("text")).alias("entities")
+    exposed = docs.select("doc_id", "text", found).where(F.size("entities") > 0)
+    return exposed.withColumn("digest", F.substring(F.unhex(F.sha2("text", 256)), 1, 16))
+
 
+def _revealing_terms(docs: DataFrame, exposed: DataFrame, max_disclosure: float) -> DataFrame:
+    """The ``terms`` that reveal one of a text's entities, by the text's ``digest``."""
+    n_docs = docs.count()
 
-def _disclosures(docs: DataFrame, contexts: DataFrame, meetings: DataFrame) -> DataFrame:
-    """The ``share`` of an entity's information that each term seen around it discloses."""
-    pairs = meetings.groupBy("entity", "term").agg(F.count("*").alias("n_both"))
+    def reveals(n_both: Column) -> Column:
+        information = F.log(n_docs / F.col("n_entity"))
+        remaining = F.log(F.col("n_term") / n_both)
+        return F.try_divide(information - remaining, information) > max_disclosure
+
+    texts = scratch.materialize(_distinct_texts(exposed), "texts")
+    counts = scratch.materialize(_term_counts(docs), "terms")
+    meetings = texts.join(_mentions(texts), "digest").select(
+        "digest", "copies", "entity", "n_entity", F.explode("terms").alias("term")
+    )
+    # A pair shares at most the documents of the rarer of the two. That rules out most pairs with a
+    # common term before they are shuffled. Pairs with any other term are all counted.
+    possible = F.isnull("n_term") | reveals(F.least("n_term", "n_entity"))
+    meetings = lookup(meetings, _common_terms(counts), ["term"]).where(possible).drop("n_term")
+    meetings = scratch.materialize(meetings, "meetings")
+    pairs = meetings.groupBy("entity", "n_entity", "term").agg(F.sum("copies").alias("n_both"))
     pairs = scratch.materialize(pairs, "pairs")
-    entities = contexts.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    terms = (
+    revealing = lookup(pairs, counts, ["term"], "inner", "large").where(reveals(F.col("n_both")))
+    revealing = scratch.materialize(revealing.select("entity", "term"), "revealing")
+    return (
+        meetings.join(revealing, ["entity", "term"], "left_semi")
+        .groupBy("digest")
+        .agg(F.collect_set("term").alias("terms"))
+    )
+
+
+def _distinct_texts(exposed: DataFrame) -> DataFrame:
+    """Each text's ``digest``, ``entities``, ``terms`` and number of ``copies``."""
+    terms = F.udf(lambda text: sorted(_terms(text)), "array<string>", useArrow=True)
+    texts = exposed.groupBy("digest", "text", "entities").agg(F.count("*").alias("copies"))
+    return texts.withColumn("terms", terms(readable("text"))).drop("text")
+
+
+def _mentions(texts: DataFrame) -> DataFrame:
+    """Each ``entity`` of each text, with the number ``n_entity`` of documents that have it.
+
+    Entities that occur in exactly the same texts are revealed by the same terms, so one stands for
+    all. A directory would otherwise pair each of its addresses with each of its names.
+    """
+    mentions = texts.select("digest", "copies", F.explode("entities").alias("entity"))
+    same_texts = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "digest")) for seed in range(2)))
+    entities = (
+        mentions.groupBy("entity")
+        .agg(F.sum("copies").alias("n_entity"), same_texts.alias("texts"))
+        .groupBy("texts", "n_entity")
+        .agg(F.min("entity").alias("entity"))
+    )
+    chosen = lookup(mentions, entities.drop("texts"), ["entity"], "inner", "large")
+    return chosen.select("digest", "entity", "n_entity")
+
+
+def _term_counts(docs: DataFrame) -> DataFrame:
+    """The number ``n_term`` of documents that have each ``term``."""
+    return (
         docs.select(readable("text").alias("text"))
         .mapInArrow(_count_terms, "term string, documents long")
         .groupBy("term")
         .agg(F.sum("documents").alias("n_term"))
     )
-    counted = lookup(pairs, entities, ["entity"], "inner", "large")
-    counted = lookup(counted, terms, ["term"], "left", "large", key_source=pairs)
-    n_docs = F.lit(docs.count())
-    information = F.log(n_docs / F.col("n_entity"))
-    # Letters that are glued to an identifier form a term that the corpus may not have by itself.
-    remaining = F.log(F.greatest("n_term", "n_both") / F.col("n_both"))
-    share = F.try_divide(information - remaining, information)
-    return counted.select("entity", "term", share.alias("share"))
+
+
+def _common_terms(counts: DataFrame) -> DataFrame:
+    """The terms with so large a part of all counts that there are few enough to broadcast."""
+    total = counts.agg(F.sum("n_term")).first()[0] or 0
+    return counts.where(F.col("n_term") > total // MAX_BROADCAST_ROWS)
+
+
+def _entities(text: str) -> list[str]:
+    return sorted({f"{found.kind}:{found.value}" for found in find_identifiers(text)})
 
 
 def _stem(word: str) -> str:
     return word[:_STEM_LETTERS] + "*"
 
 
-def _terms(words: Iterable[str]) -> set[str]:
-    """The words in lower case, and the stems to which they could be generalised."""
+def _terms(text: str) -> set[str]:
+    """A text's words in lower case, and the stems to which they could be generalised."""
+    words = set(WORD.findall(text))
+    # Letters that are glued to an identifier become a word of their own once it is masked.
+    if identifiers := find_identifiers(text):
+        words.update(word[0] for word in _words_around(text, identifiers))
     lowered = set(map(str.lower, words))
     return lowered.union(map(_stem, lowered))
 
@@ -126,7 +178,7 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in chunks(batch["text"], _COUNTED_BYTES):
             counts: Counter[str] = Counter()
             for text in batch["text"][rows].to_pylist():
-                counts.update(_terms(WORD.findall(text)))
+                counts.update(_terms(text))
             terms, documents = pa.array(counts, pa.string()), pa.array(counts.values(), pa.int64())
             yield pa.record_batch({"term": terms, "documents": documents})
 
@@ -139,18 +191,6 @@ def _words_around(text: str, identifiers: list[Identifier]) -> list[Match[str]]:
     return list(WORD.finditer("".join(letters)))
 
 
-def _contexts(text: str, reach: int) -> list[tuple[str, list[str]]]:
-    """Each entity of a text, with the terms within ``reach`` words of any of its mentions."""
-    identifiers = find_identifiers(text)
-    words = _words_around(text, identifiers) if identifiers else []
-    nearby: defaultdict[str, set[str]] = defaultdict(set)
-    for identifier in identifiers:
-        after = bisect_left(words, identifier.start, key=Match.start)
-        around = words[max(0, after - reach) : after + reach]
-        nearby[f"{identifier.kind}:{identifier.value}"] |= _terms(word[0] for word in around)
-    return [(entity, sorted(terms)) for entity, terms in nearby.items()]
-
-
 def _spans(text: str, revealing_terms: list[str]) -> list[Span]:
     identifiers, revealing = find_identifiers(text), set(revealing_terms)
     spans = [Span(kind, start, end, f"[{kind.upper()}]") for kind, start, end, _ in identifiers]
