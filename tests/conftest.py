@@ -39,6 +39,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         yield session
 
 
+@pytest.fixture
+def wide_spark(spark: SparkSession) -> SparkSession:
+    """A session with as many shuffle partitions as a small cluster has."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 200)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", True)
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample tables, large enough for statistical checks."""

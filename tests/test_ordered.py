@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.comparing import rows_per_task, tuples
+from tests.comparing import physical_plan, rows_per_task, tuples
 from tiermill.operators import joins, ordered
 from tiermill.operators.layout import in_total_order
 from tiermill.operators.ranking import top_per_group
@@ -128,3 +128,11 @@ def test_total_order_runs_through_all_partitions(events):
         found = rows.collect()
     expected = sorted(events.collect(), key=lambda r: (r.value is None, -(r.value or 0), r.id))
     assert [(row.position, row.id) for row in found] == list(enumerate((r.id for r in expected), 1))
+
+
+def test_the_plan_has_each_step_of_the_search_for_a_slice_once_per_pass(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 16)
+    summed = ordered.scan_groups(session.range(100), [], ["id"], so_far=ordered.running_sum("id"))
+    assert physical_plan(summed).count("] <= _place") == 2 * 4
+    assert tuples(summed) == list(enumerate(accumulate(range(100))))

@@ -246,12 +246,15 @@ def _cuts(placed: DataFrame, rows: int, slices: int) -> Column:
 
 def _with_slice(placed: DataFrame, cuts: Column, slices: int) -> DataFrame:
     """Add each row's ``SLICE``, the number of cuts up to its place, by binary search."""
-    rows = placed.withColumn(SLICE, F.lit(0))
+    # Stored cuts have nullable fields. A cast in every step would make too much code to compile.
+    like_cuts = F.col(_PLACE).cast(placed.schema[_PLACE].dataType.toNullable())
+    rows = placed.withColumns({_PLACE: like_cuts, SLICE: F.lit(0)})
     for bit in reversed(range((slices - 1).bit_length())):
         further = F.col(SLICE) + 2**bit
         is_passed = F.get(cuts, further - 1) <= F.col(_PLACE)
         rows = rows.withColumn(SLICE, F.when(is_passed, further).otherwise(F.col(SLICE)))
-    return rows
+    # Spark would push a filter on a plain column below the search, and multiply it at every step.
+    return rows.withColumn(SLICE, F.explode(F.array(SLICE)))
 
 
 def _sum_of_earlier(own: Column, slices: WindowSpec) -> Column:
