@@ -136,3 +136,9 @@ def test_the_plan_has_each_step_of_the_search_for_a_slice_once_per_pass(spark):
     summed = ordered.scan_groups(session.range(100), [], ["id"], so_far=ordered.running_sum("id"))
     assert physical_plan(summed).count("] <= _place") == 2 * 4
     assert tuples(summed) == list(enumerate(accumulate(range(100))))
+
+
+def test_next_values_cross_hundreds_of_slices(wide_spark):
+    rows = wide_spark.range(1000).withColumn("key", F.col("id") % 3)
+    found = ordered.scan_groups(rows, ["key"], ["id"], ahead=ordered.next_value("id"))
+    assert tuples(found) == [(n, n % 3, n + 3 if n < 997 else None) for n in range(1000)]
