@@ -4,6 +4,7 @@ import os
 
 from tests.comparing import tuples
 from tiermill.plans.published.importing import published_files_import
+from tiermill.plans.ratings.recommendations import rating_holdout_predictions
 from tiermill.sources.tables import read_table
 
 
@@ -16,3 +17,12 @@ def test_imported_polls_are_numbered_in_the_order_they_were_saved(wide_spark, tm
     published_files_import(wide_spark, target, station_status=str(saved))
     polls = read_table(wide_spark, target, "station_status_feed")
     assert tuples(polls.select("poll_id", "payload")) == [(1, "c"), (2, "a"), (3, "b")]
+
+
+def test_the_newest_rating_of_five_is_held_out(wide_spark, tmp_path):
+    ratings = wide_spark.range(50).selectExpr(
+        "id div 5 AS userid", "id % 5 AS movieid", "3D AS rating", "(id + id div 5) % 5 AS rated_at"
+    )
+    ratings.write.parquet(f"{tmp_path}/movie_ratings.parquet")
+    found = rating_holdout_predictions(wide_spark, str(tmp_path)).select("userid", "movieid")
+    assert tuples(found) == [(user, (4 - user) % 5) for user in range(10)]
