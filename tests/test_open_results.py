@@ -36,10 +36,18 @@ def test_converted_trips_lose_nothing(spark, any_dir, tmp_path):
     assert all(size > 0 or not rows for _, rows, _, _, size in report)
     trips = read_trips(spark, any_dir)
     for text_format in ("csv", "json"):
-        copy = StoredCopy(text_format, "none", f"{tmp_path}/{text_format}_none")
+        copy = StoredCopy(text_format, "gzip", f"{tmp_path}/{text_format}_gzip")
         assert tuples(copy.read(spark, trips.schema)) == tuples(trips)
 
 
+def test_text_copies_are_compressed_unless_plain_ones_are_asked_for(spark, tmp_path):
+    data_dir = write_tables(tmp_path, taxi_trips=[trip(total_amount=n / 4) for n in range(1000)])
+    small = tuples(files.trip_format_conversion(spark, data_dir))
+    plain = tuples(files.trip_format_conversion(spark, data_dir, text_codec="none"))
+    assert [row[:4] for row in small] == [row[:4] for row in plain]
+    assert all(own[4] * 4 < other[4] for own, other in zip(small[:2], plain))
+
+
 def test_every_codec_gives_the_tables_figures(spark, any_dir):
     sql = "SELECT count(*), count(DISTINCT movieid), sum(rating) FROM movie_ratings"
     (figures,) = tuples(ask_duckdb(any_dir, sql))

@@ -97,13 +97,15 @@ def trip_partition_read(
 
 
 def trip_format_conversion(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, text_codec: str = "gzip"
 ) -> DataFrame:
     """Write the trips as CSV, JSON Lines and Parquet, and compare the copies' sizes and totals.
 
     The text copies are read back with inferred types, as a recipient without the schema would.
+    They are compressed, as plain text takes many times the table's space; to compare plain sizes,
+    pass ``none`` as ``text_codec``.
     """
-    forms = [("csv", "none"), ("json", "none"), ("parquet", "snappy")]
+    forms = [("csv", text_codec), ("json", text_codec), ("parquet", "snappy")]
     root = target or scratch.new_folder(spark, "trip-formats")
 
     def figures(copy: StoredCopy) -> DataFrame:
