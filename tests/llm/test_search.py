@@ -3,6 +3,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import physical_plan
@@ -97,3 +98,11 @@ def test_the_job_matches_scoring_every_document(spark, sample_dir):
     rows = sample_rows(sample_dir, "documents", "doc_id", "text")
     expected = score_every_document(rows, [row for row in rows if row[0] % 100 == 0], 10)
     assert sorted(map(tuple, similar_documents(spark, sample_dir).collect())) == list(expected)
+
+
+def test_segments_are_numbered_without_repeats_and_stored_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(search_module, "_SEGMENT_BYTES", 1)
+    words = "array_join(transform(sequence(1, 150000), n -> string(n + id)), ' ') AS text"
+    index = build_index(spark.range(9, numPartitions=3).selectExpr("id AS doc_id", words))
+    assert sorted(row.number for row in index.segments.select("number").collect()) == [*range(9)]
+    assert sum(pq.read_metadata(file).num_row_groups for file in index.segments.inputFiles()) == 9
