@@ -106,3 +106,25 @@ def test_segments_are_numbered_without_repeats_and_stored_one_by_one(spark, monk
     index = build_index(spark.range(9, numPartitions=3).selectExpr("id AS doc_id", words))
     assert sorted(row.number for row in index.segments.select("number").collect()) == [*range(9)]
     assert sum(pq.read_metadata(file).num_row_groups for file in index.segments.inputFiles()) == 9
+
+
+@pytest.mark.parametrize("table_cells", [1 << 9, 1 << 13])
+def test_queries_searched_together_get_the_documents_of_scoring_all(monkeypatch, table_cells):
+    monkeypatch.setattr("tiermill.llm.block_max_wand._TABLE_CELLS", table_cells)
+    monkeypatch.setattr("tiermill.llm.block_max_wand._BATCH_CELLS", table_cells)
+    chance = np.random.default_rng(0)
+    present = chance.random((200, 1500)) < 0.9 / np.arange(1, 201)[:, None]
+    # Many scores tie, or differ by less than single precision can tell.
+    impacts = present * chance.choice([0.5, 1, 1 + 1e-8], present.shape)
+    weights = (chance.random((80, 200)) < 0.03) * np.log(2 + np.arange(200)) / SCORE_UNIT
+    (queries, terms), top = np.nonzero(weights), TopDocuments(5, n_queries=80)
+    for doc_ids in np.split(chance.permutation(1500), 3):
+        lists, docs = np.nonzero(present[:, doc_ids])
+        held = np.unique(lists, return_counts=True)
+        segment = Segment(doc_ids, *held, docs.astype(np.uint16), impacts[lists, doc_ids[docs]])
+        segment.search(terms, weights[queries, terms], top, queries)
+    for query, own in enumerate(weights):
+        scores = np.rint(own[:, None] * impacts).sum(axis=0)
+        best = [doc for doc in np.argsort(-scores, kind="stable")[:5] if scores[doc]]
+        assert top.doc_ids[top.queries == query].tolist() == best
+        assert top.scores[top.queries == query].tolist() == scores[best].tolist()
