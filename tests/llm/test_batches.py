@@ -1,6 +1,7 @@
 import pyarrow as pa
+import pytest
 
-from tiermill.llm.batches import small_batches
+from tiermill.llm.batches import ROW_BYTES, rechunked, small_batches
 
 
 def test_batches_are_small_inside_the_block_only(spark):
@@ -14,3 +15,10 @@ def test_batches_are_small_inside_the_block_only(spark):
     with small_batches(spark):
         assert largest_batch() < 3_000_000
     assert largest_batch() > 10_000_000
+
+
+@pytest.mark.parametrize("rows_per_batch", [1, 3, 10])
+def test_batches_of_any_size_give_the_same_chunks(rows_per_batch):
+    rows = pa.record_batch({"text": [str(n) * ROW_BYTES for n in range(10)]})
+    batches = [rows[:0], *(rows[n : n + rows_per_batch] for n in range(0, 10, rows_per_batch))]
+    assert list(rechunked(batches, 8 * ROW_BYTES)) == [rows[:4], rows[4:8], rows[8:]]

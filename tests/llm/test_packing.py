@@ -130,3 +130,12 @@ def test_the_job_packs_all_tokens_close_to_the_lower_bound(spark, sample_dir):
     assert bag(packed, "doc_id", "piece", "start", "length", "ids_crc32") == expected
     lengths = sequence_lengths(packed)
     assert max(lengths) <= 2048 and len(lengths) <= 1.02 * sum(lengths) / 2048
+
+
+def test_texts_reach_python_in_small_batches_while_they_are_packed(spark):
+    def sizes(batches):
+        return (pa.record_batch({"length": [1], "bytes": [batch.nbytes]}) for batch in batches)
+
+    texts = spark.range(1000, numPartitions=1).selectExpr("repeat('a', 10000) AS text")
+    packed = pack(texts.mapInArrow(sizes, "length long, bytes long"), capacity=8)
+    assert max(row.bytes for row in packed.collect()) < 3_000_000
