@@ -11,7 +11,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.comparing import physical_plan
 from tests.llm.corpora import assert_extras_kept, bag, corpus, odd_rows, prose, sample_rows
+from tiermill import scratch
 from tiermill.llm.identifiers import find_identifiers
 from tiermill.llm.jobs import personal_data
 from tiermill.llm.sanitisation import sanitise
@@ -178,3 +180,21 @@ def test_the_job_lists_the_plain_matches_among_its_spans(spark, sample_dir):
         assert row.base_sha256 == sha256(listed.encode()).hexdigest()
         assert ",".join(s for s in row.spans.split(",") if not s.startswith("term")) == listed
         assert spans or not row.spans
+
+
+def test_common_and_rare_terms_are_scored_with_one_join_of_the_vocabulary(spark, monkeypatch):
+    plans, materialize = {}, scratch.materialize
+
+    def recording(df, label):
+        plans[label] = physical_plan(df)
+        return materialize(df, label)
+
+    monkeypatch.setattr(scratch, "materialize", recording)
+    monkeypatch.setattr("tiermill.llm.sanitisation.MAX_BROADCAST_ROWS", 100)
+    texts = [f"ask wombatson w@mail.test {'note' if n else 'quib'}{n}" for n in range(30)]
+    texts += ["ask zyxwell z@mail.test", *(f"ask note{n}" for n in range(100))]
+    rows = sanitise(corpus(spark, enumerate(texts))).collect()
+    found = {row.doc_id: [s[1:3] for s in row.spans if s.kind == "term"] for row in rows}
+    assert found == dict(enumerate(revealing_places(texts, 0.9)))
+    assert found[0] and found[30]
+    assert plans["revealing"].count("Join") == 1
