@@ -142,3 +142,12 @@ def test_next_values_cross_hundreds_of_slices(wide_spark):
     rows = wide_spark.range(1000).withColumn("key", F.col("id") % 3)
     found = ordered.scan_groups(rows, ["key"], ["id"], ahead=ordered.next_value("id"))
     assert tuples(found) == [(n, n % 3, n + 3 if n < 997 else None) for n in range(1000)]
+
+
+@pytest.mark.parametrize("task_rows, tasks", [(None, 4), (100, 10), (1, 200)])
+def test_the_tasks_of_a_scan_follow_its_rows(wide_spark, monkeypatch, task_rows, tasks):
+    if task_rows:
+        monkeypatch.setattr(ordered, "_ROWS_PER_TASK", task_rows)
+    found = ordered.scan_groups(wide_spark.range(1000), [], ["id"], no=ordered.row_number())
+    assert found.rdd.getNumPartitions() == tasks
+    assert tuples(found) == [(n, n + 1) for n in range(1000)]

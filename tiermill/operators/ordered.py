@@ -27,6 +27,8 @@ _OFFSET_BITS = 33
 # A run of equal rows is unfolded in pieces of at most this many rows.
 _PIECE_ROWS = 10_000
 _SAMPLED_ROWS_PER_SLICE = 100
+# Slices share a task until it has about this many rows, as long as no core is left idle.
+_ROWS_PER_TASK = 250_000
 _PLACE = "_place"
 
 
@@ -131,12 +133,12 @@ def scan_groups(
     ``df`` is read several times and must give the same partitions each time, as a scan does. Store
     a table that is costly to compute first.
     """
-    slices = shuffle_width(df.sparkSession)
+    slices, row_count = shuffle_width(df.sparkSession), df.count()
     # Tied rows are ordered by their content, and copies of one row by the partition they lie in.
     order = [*map(as_column, order), _content_hash(df)]
     ranks = (part.alias(f"rank_{no}") for no, part in enumerate([*order, F.spark_partition_id()]))
     placed = df.withColumn(_PLACE, F.struct(F.struct(F.lit(0), *keys).alias("group"), *ranks))
-    cuts = _cuts(placed, df.count(), slices)
+    cuts = _cuts(placed, row_count, slices)
     rows = _with_slice(placed, cuts, slices)
 
     # Only the first and the last group of a slice can cross a cut: at most two rows per slice.
@@ -147,7 +149,9 @@ def scan_groups(
         offset = F.row_number().over(Window.partitionBy(*keys, SLICE).orderBy(_PLACE)) - 1
     carried = F.broadcast(_carried(crossing.withColumn(OFFSET, offset), keys, scans))
 
-    dealt = rows.drop(_PLACE).repartitionById(slices, SLICE)
+    # Adaptive execution does not merge partitions that are dealt by id, however small they are.
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, row_count // _ROWS_PER_TASK)
+    dealt = rows.drop(_PLACE).repartitionById(min(tasks, slices), SLICE)
     return _finished(dealt, carried, keys, order, scans).select(*df.columns, *scans)
 
 
