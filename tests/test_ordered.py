@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from itertools import accumulate
 
 import pytest
@@ -151,3 +152,19 @@ def test_the_tasks_of_a_scan_follow_its_rows(wide_spark, monkeypatch, task_rows,
     found = ordered.scan_groups(wide_spark.range(1000), [], ["id"], no=ordered.row_number())
     assert found.rdd.getNumPartitions() == tasks
     assert tuples(found) == [(n, n + 1) for n in range(1000)]
+
+
+def test_only_the_groups_at_a_cut_are_searched_for_their_summaries(spark):
+    rows = spark.range(1000).withColumn("key", F.col("id") % 100)
+    found = ordered.scan_groups(rows, ["key"], ["id"], size=ordered.group_sum(F.lit(1)))
+    below_last_search = physical_plan(found).rpartition("] <= _place")[2]
+    assert re.search(r"BroadcastHashJoin .* LeftSemi", below_last_search)
+    assert tuples(found) == [(n, n % 100, 10) for n in range(1000)]
+
+
+def test_keys_that_are_null_not_a_number_or_a_signed_zero_stay_whole_groups(wide_spark):
+    keys = F.array(*map(F.lit, [None, math.nan, 0.0, -0.0, 1.5]))
+    rows = wide_spark.range(500).withColumn("key", keys[F.col("id") % 5])
+    found = ordered.scan_groups(rows, ["key"], ["id"], no=ordered.row_number())
+    plain = rows.select("id", F.row_number().over(Window.partitionBy("key").orderBy("id")))
+    assert tuples(found.select("id", "no")) == tuples(plain)

@@ -138,13 +138,15 @@ def scan_groups(
     order = [*map(as_column, order), _content_hash(df)]
     ranks = (part.alias(f"rank_{no}") for no, part in enumerate([*order, F.spark_partition_id()]))
     placed = df.withColumn(_PLACE, F.struct(F.struct(F.lit(0), *keys).alias("group"), *ranks))
-    cuts = _cuts(placed, row_count, slices)
+    stored_cuts = _cuts(placed, row_count, slices)
+    cuts = stored_cuts.scalar()
     rows = _with_slice(placed, cuts, slices)
 
-    # Only the first and the last group of a slice can cross a cut: at most two rows per slice.
-    first, following = (F.get(cuts, F.col(SLICE) + side) for side in (-1, 0))
-    crossing = rows.where(F.col(_PLACE)["group"].isin(first["group"], following["group"]))
-    offset = F.when(F.col(_PLACE) == first, 0)
+    # Only a group that holds a cut can cross one, so there are at most two summaries per slice.
+    cut_groups = F.broadcast(stored_cuts.select(F.explode("cuts.group").alias("_cut_group")))
+    crossing = placed.join(cut_groups, F.col(_PLACE)["group"] == F.col("_cut_group"), "left_semi")
+    crossing = _with_slice(crossing, cuts, slices)
+    offset = F.when(F.col(_PLACE) == F.get(cuts, F.col(SLICE) - 1), 0)
     if any(scan.leading_rows > 1 for scan in scans.values()):
         offset = F.row_number().over(Window.partitionBy(*keys, SLICE).orderBy(_PLACE)) - 1
     carried = F.broadcast(_carried(crossing.withColumn(OFFSET, offset), keys, scans))
@@ -239,13 +241,13 @@ def _content_hash(df: DataFrame) -> Column:
     return F.xxhash64(*hashable, *map(F.isnull, hashable))
 
 
-def _cuts(placed: DataFrame, rows: int, slices: int) -> Column:
-    """A constant array of places that cut the table into at most that many even slices."""
+def _cuts(placed: DataFrame, rows: int, slices: int) -> DataFrame:
+    """One row of ``cuts``: the places that cut the table into at most that many even slices."""
     share = min(1.0, _SAMPLED_ROWS_PER_SLICE * slices / max(rows, 1))
     sample = placed.sample(share, seed=0).agg(F.sort_array(F.collect_list(_PLACE)).alias("sample"))
     stride = F.ceil(F.size("sample") / slices)
     cuts = F.filter("sample", lambda _, index: (index > 0) & (index % stride == 0))
-    return scratch.materialize(sample.select(cuts.alias("cuts")), "cuts").scalar()
+    return scratch.materialize(sample.select(cuts.alias("cuts")), "cuts")
 
 
 def _with_slice(placed: DataFrame, cuts: Column, slices: int) -> DataFrame:
