@@ -5,6 +5,7 @@ import os
 from tests.comparing import tuples
 from tiermill.plans.published.importing import published_files_import
 from tiermill.plans.ratings.recommendations import rating_holdout_predictions
+from tiermill.plans.stations import feeds
 from tiermill.sources.tables import read_table
 
 
@@ -19,6 +20,24 @@ def test_imported_polls_are_numbered_in_the_order_they_were_saved(wide_spark, tm
     assert tuples(polls.select("poll_id", "payload")) == [(1, "c"), (2, "a"), (3, "b")]
 
 
+def test_numbering_saved_polls_scans_a_stored_list_and_not_their_folder(
+    wide_spark, tmp_path, monkeypatch
+):
+    scan_groups, scanned = feeds.scan_groups, []
+
+    def recording(files, *arguments, **scans):
+        scanned.extend(files.inputFiles())
+        return scan_groups(files, *arguments, **scans)
+
+    monkeypatch.setattr(feeds, "scan_groups", recording)
+    for no in range(1, 301):
+        (tmp_path / f"{no:03}").write_text(str(no))
+        os.utime(tmp_path / f"{no:03}", (no // 2, no // 2))
+    polls = feeds.read_poll_files(wide_spark, str(tmp_path))
+    assert tuples(polls.select("poll_id", "payload")) == [(no, str(no)) for no in range(1, 301)]
+    assert 0 < len(scanned) <= wide_spark.sparkContext.defaultParallelism
+
+
 def test_the_newest_rating_of_five_is_held_out(wide_spark, tmp_path):
     ratings = wide_spark.range(50).selectExpr(
         "id div 5 AS userid", "id % 5 AS movieid", "3D AS rating", "(id + id div 5) % 5 AS rated_at"

@@ -40,13 +40,16 @@ def read_status_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_poll_files(spark: SparkSession, path: str) -> DataFrame:
     """Read responses saved as one file each as polls, numbered in the order they were saved.
 
-    The numbers come from the file listing alone, so no payload is sorted.
+    The numbers come from the files' names and times alone, so no payload is sorted. Those are
+    stored first, as each listing of the folder, and each scan of it, holds every file's entry in
+    the memory of the process that plans the job.
     """
-    listing = spark.read.format("binaryFile").load(path)
-    files = listing.select("_metadata.file_path", F.col("modificationTime").alias("saved"))
+    responses = read_whole_files(spark, path)
+    files = responses.select("file_path", F.col("file_modification_time").alias("saved"))
+    files = scratch.materialize(files.coalesce(spark.sparkContext.defaultParallelism), "poll-files")
     numbered = scan_groups(files, [], ["saved", "file_path"], poll_id=row_number())
     numbered = scratch.materialize(numbered, "poll-numbers")
-    return lookup(read_whole_files(spark, path), numbered, ["file_path"], key_source=files).select(
+    return lookup(responses, numbered, ["file_path"], key_source=files).select(
         "poll_id",
         utc_time(F.unix_seconds("saved")).alias("fetched_at"),
         F.col("text").alias("payload"),
