@@ -5,7 +5,7 @@ import re
 import shutil
 from collections import Counter, defaultdict
 from contextlib import suppress
-from datetime import date
+from datetime import date, datetime
 from fractions import Fraction
 
 import pyarrow.parquet as pq
@@ -66,6 +66,29 @@ def test_rebalanced_and_compacted_files_hold_every_trip(spark, any_dir, tmp_path
     assert tuples(spark.read.parquet(f"{tmp_path}/compacted")) == tuples(read_trips(spark, any_dir))
 
 
+def test_compacted_files_are_even_when_a_split_is_smaller_than_a_file(spark, tmp_path):
+    data_dir = write_tables(tmp_path, taxi_trips=[trip(total_amount=n / 4) for n in range(4000)])
+    files.trip_files_rebalance_compact(spark, data_dir, f"{tmp_path}/copies")
+    split_bytes = str(stored_bytes(spark, f"{tmp_path}/copies/rebalanced") // 12)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    report = files.trip_files_rebalance_compact(session, data_dir)
+    found = tuples(report.select("layout", "file_count", "largest_file_rows"))
+    assert found == [("compacted", 2, 2000), ("rebalanced", 8, 500)]
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == split_bytes
+
+
+def test_rebalanced_files_are_sorted_by_pickup_and_tightly_compressed(spark, tmp_path):
+    pickups = [datetime(2024, 1, 1 + n * 11 % 28, n % 24) for n in range(200)]
+    data_dir = write_tables(tmp_path, taxi_trips=[trip(tpep_pickup_datetime=t) for t in pickups])
+    files.trip_files_rebalance_compact(spark, data_dir, f"{tmp_path}/copies")
+    stored = [pq.ParquetFile(path) for path in tmp_path.glob("copies/rebalanced/part-*")]
+    assert [file.metadata.row_group(0).column(0).compression for file in stored] == ["ZSTD"] * 8
+    for file in stored:
+        times = file.read()["tpep_pickup_datetime"].to_pylist()
+        assert times == sorted(times)
+
+
 def test_exported_files_continue_each_other(spark, awkward_dir, tmp_path):
     rows = files.trips_sorted_export(spark, awkward_dir, str(tmp_path)).count()
     parts = [pq.read_table(path)["sort_position"] for path in sorted(tmp_path.glob("part-*"))]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tiermill import scratch
 from tiermill.functions.numbers import money_sum
 from tiermill.functions.times import in_period, month_label
-from tiermill.operators.layout import compact, in_total_order, union_all
+from tiermill.operators.layout import compact, in_total_order, union_all, unsplit_files
 from tiermill.plans.taxi.data import (
     CONGESTION_FEE,
     PICKUP,
@@ -164,7 +164,8 @@ def trip_files_rebalance_compact(
     """Rewrite the trips as evenly filled files, compact those into fewer, and describe both.
 
     Each file is written by one task. So for a large table give a layout's file size in megabytes,
-    from which its number of files then follows.
+    from which its number of files then follows. A compacting task reads an equal share of the
+    rebalanced files, which are kept small by sorting them by pickup and compressing with Zstandard.
     """
 
     def files_for(folder: str, megabytes: float | None, otherwise: int) -> int:
@@ -172,9 +173,11 @@ def trip_files_rebalance_compact(
 
     root = target or scratch.new_folder(spark, "trip-layouts")
     files = files_for(table_path(data_dir, "taxi_trips"), rebalanced_megabytes, rebalanced_files)
-    rebalanced = overwrite(read_trips(spark, data_dir).repartition(files), f"{root}/rebalanced")
+    dealt = read_trips(spark, data_dir).repartition(files).sortWithinPartitions(PICKUP)
+    rebalanced = overwrite(dealt, f"{root}/rebalanced", compression="zstd")
     files = files_for(f"{root}/rebalanced", compacted_megabytes, compacted_files)
-    compacted = overwrite(compact(rebalanced, files), f"{root}/compacted")
+    with unsplit_files(spark):
+        compacted = overwrite(compact(rebalanced, files), f"{root}/compacted", compression="zstd")
 
     def figures(layout: str, copy: DataFrame) -> DataFrame:
         return totals_by(copy, "_metadata.file_name").agg(
